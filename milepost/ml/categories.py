@@ -7,18 +7,19 @@ looked up by a join, which is balanced because none of them is common.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import zlib
+from collections.abc import Iterator, Sequence
 from itertools import takewhile
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.param import TypeConverters
 from pyspark.ml.param.shared import HasInputCols
-from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.ml.transformers import Saveable, setting
+from milepost.ml.transformers import Saveable, SettingsWriter, setting
 from milepost.operators import running
 from milepost.schema import CATEGORIES
 from milepost.scratch import materialize
@@ -26,6 +27,7 @@ from milepost.scratch import materialize
 # At most this many values, of at most this many bytes each, are held in memory.
 COMMON_VALUES = 20_000
 COMMON_VALUE_BYTES = 256
+VALUES_PER_BUCKET = 8
 
 
 def index_column(category: str) -> str:
@@ -91,36 +93,38 @@ class CategoryIndexerModel(Model, HasInputCols, Saveable):
         self._set(inputCols=inputCols, commonValues=commonValues, valueCounts=valueCounts)
         self.table = table
 
-    def partly_held(self) -> list[tuple[str, int, int]]:
-        """The columns that need ``table``, with their numbers of held and of learned values."""
-        held = map(len, self.getOrDefault(self.commonValues))
-        columns = zip(self.getInputCols(), held, self.getOrDefault(self.valueCounts))
-        return [(name, common, learned) for name, common, learned in columns if common < learned]
+    def partly_held(self) -> dict[str, int]:
+        """The columns that need ``table``, each with its number of values in memory."""
+        return {name: len(held) for name, held, learned in self._columns() if len(held) < learned}
+
+    def _columns(self) -> Iterator[tuple[str, list[str], int]]:
+        held, learned = self.getOrDefault(self.commonValues), self.getOrDefault(self.valueCounts)
+        return zip(self.getInputCols(), held, learned)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        names = self.getInputCols()
-        lookup = StringIndexerModel.from_arrays_of_labels(
-            self.getOrDefault(self.commonValues), names, list(map(index_column, names)), "keep"
+        indexed = dataset.withColumns(
+            {index_column(name): _place_in(held, name) for name, held, _ in self._columns()}
+        )
+        for name, held in self.partly_held().items():
+            indexed = self._join_rare(indexed, name, held)
+        return indexed.withColumns(
+            {
+                index_column(name): F.coalesce(index_column(name), F.lit(float(learned)))
+                for name, _, learned in self._columns()
+            }
         )
-        indexed = lookup.transform(dataset)
-        for name, common, learned in self.partly_held():
-            indexed = self._join_rare(indexed, name, common, learned)
-        # The lookup lists all values in the columns' metadata, which every later plan would carry.
-        indices = [F.col(name).alias(name, metadata={"": ""}) for name in map(index_column, names)]
-        return indexed.select(*dataset.columns, *indices)
-
-    def _join_rare(self, rows: DataFrame, name: str, common: int, learned: int) -> DataFrame:
-        index = F.col(index_column(name))
-        rare = self.table.where((F.col("feature") == name) & (F.col("category_index") >= common))
+
+    def _join_rare(self, rows: DataFrame, name: str, held: int) -> DataFrame:
+        index = index_column(name)
+        rare = self.table.where((F.col("feature") == name) & (F.col("category_index") >= held))
         rare = rare.select(F.col("category").alias("_key"), F.col("category_index").alias("_rare"))
         # Rows that have their index already take a scattered key, so that they crowd no task.
         scattered = F.xxhash64(*rows.columns).cast("string")
-        keyed = rows.withColumn("_key", F.when(index < common, scattered).otherwise(F.col(name)))
-        found = F.coalesce(F.when(index < common, index), "_rare", F.lit(learned))
+        keyed = rows.withColumn("_key", F.when(F.isnull(index), F.col(name)).otherwise(scattered))
         joined = keyed.join(rare, "_key", "left")
-        return joined.withColumn(index_column(name), found).drop("_key", "_rare")
+        return joined.withColumn(index, F.coalesce(index, "_rare")).drop("_key", "_rare")
 
-    def write(self) -> DefaultParamsWriter:
+    def write(self) -> SettingsWriter:
         return _IndexWriter(self)
 
     @classmethod
@@ -128,7 +132,19 @@ class CategoryIndexerModel(Model, HasInputCols, Saveable):
         return _IndexReader(cls)
 
 
-class _IndexWriter(DefaultParamsWriter):
+def _place_in(values: Sequence[str], name: str) -> Column:
+    """The position of a column's value among ``values``, or null.
+
+    Spark searches a map entry by entry, so the values are spread over many small ones.
+    """
+    buckets = [{} for _ in range(len(values) // VALUES_PER_BUCKET + 1)]
+    for place, value in enumerate(values):
+        buckets[zlib.crc32(value.encode()) % len(buckets)][value] = place
+    maps = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, double>>")
+    return F.try_element_at(F.get(maps, (F.crc32(name) % len(buckets)).cast("int")), name)
+
+
+class _IndexWriter(SettingsWriter):
     def saveImpl(self, path: str) -> None:
         super().saveImpl(path)
         if self.instance.partly_held():

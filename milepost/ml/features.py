@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
 from milepost.ml.categories import CategoryIndexer, index_column
 from milepost.ml.frame import FeatureColumns
+from milepost.ml.scaling import UnitDeviation
 from milepost.ml.transformers import (
     PLACE_FEATURES,
     TIME_FEATURES,
     CyclicalTime,
     EarthCentred,
     FeatureDefaults,
+    ScorableRows,
 )
 
 # One larger reading would make its feature's variance overflow and so spoil every row.
@@ -43,9 +45,9 @@ def learning_steps(columns: FeatureColumns, scaled: bool = True) -> Pipeline:
     inputs = [index_column(n) if n in columns.categories else n for n in feature_names(columns)]
     stages = [CategoryIndexer(inputCols=columns.categories)] if columns.categories else []
     vector = "unscaled_features" if scaled else "features"
-    stages.append(VectorAssembler(inputCols=inputs, outputCol=vector, handleInvalid="skip"))
+    stages += [ScorableRows(), VectorAssembler(inputCols=inputs, outputCol=vector)]
     if scaled:
-        stages.append(StandardScaler(inputCol=vector, outputCol="features"))
+        stages.append(UnitDeviation(inputCol=vector, outputCol="features"))
     return Pipeline(stages=stages)
 
 

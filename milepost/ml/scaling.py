@@ -1,0 +1,39 @@
+"""Scaling features to unit standard deviation, without centring."""
+
+from __future__ import annotations
+
+from pyspark.ml import Estimator
+from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.param.shared import HasInputCol, HasOutputCol
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from milepost.ml.transformers import Saveable
+
+
+class UnitDeviation(Estimator, HasInputCol, HasOutputCol, Saveable):
+    """Learns to divide assembled features by their sample deviation. Constant ones become 0.
+
+    This is ``StandardScaler``, except that deviations are measured around one of the rows. That
+    keeps three more digits for the year, whose mean is a thousand times its deviation.
+    """
+
+    def __init__(self, *, inputCol: str = "unscaled_features", outputCol: str = "features"):
+        super().__init__()
+        self._set(inputCol=inputCol, outputCol=outputCol)
+
+    def _fit(self, dataset: DataFrame) -> ElementwiseProduct:
+        factors = [1 / size if size > 0 else 0.0 for size in self._deviations(dataset)]
+        return ElementwiseProduct(
+            scalingVec=factors, inputCol=self.getInputCol(), outputCol=self.getOutputCol()
+        )
+
+    def _deviations(self, dataset: DataFrame) -> list[float]:
+        values = vector_to_array(self.getInputCol())
+        origin = dataset.select(values).first()
+        if origin is None:
+            return [0.0] * dataset.schema[self.getInputCol()].metadata["ml_attr"]["num_attrs"]
+        offsets = F.zip_with(values, F.lit(origin[0]), lambda value, start: value - start)
+        return dataset.select(Summarizer.std(array_to_vector(offsets))).first()[0].tolist()

@@ -8,13 +8,14 @@ from collections.abc import Callable, Sequence
 from pyspark.ml import Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable, DefaultParamsWriter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.geo import earth_centred
-from milepost.ml.frame import FeatureColumns
+from milepost.ml.frame import FeatureColumns, is_scorable
 from milepost.schema import CATEGORIES, FLAGS, MEASURES
+from milepost.sources import files
 
 # The columns that CyclicalTime and EarthCentred add, in feature order.
 TIME_FEATURES = ("year_num", "month_sin", "month_cos", "day_sin", "day_cos", "hour_sin", "hour_cos")
@@ -28,9 +29,22 @@ def setting(name: str, meaning: str, convert: Callable) -> Param:
     return Param(Params._dummy(), name, meaning, convert)
 
 
+class SettingsWriter(DefaultParamsWriter):
+    """Writes Spark's usual metadata file directly, where Spark runs a Python job for the line."""
+
+    def saveImpl(self, path: str) -> None:
+        if files.exists(self.sparkSession, f"{path}/metadata"):
+            raise FileExistsError(f"{path} holds a saved step; use write().overwrite()")
+        metadata = self._get_metadata_to_save(self.instance, self.sparkSession)
+        files.write_text(self.sparkSession, f"{path}/metadata/part-00000", metadata + "\n")
+
+
 class Saveable(DefaultParamsReadable, DefaultParamsWritable):
     """A step that is stored as its settings."""
 
+    def write(self) -> SettingsWriter:
+        return SettingsWriter(self)
+
 
 class FeatureDefaults(Transformer, Saveable):
     """Fills in missing values, so that a saved model takes reports as they come."""
@@ -64,6 +78,13 @@ class FeatureDefaults(Transformer, Saveable):
         return dataset.withColumns(values)
 
 
+class ScorableRows(Transformer, Saveable):
+    """Drops the rows whose vector would hold null or NaN: those without a time or finite place."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.where(is_scorable())
+
+
 class CyclicalTime(Transformer, HasInputCol, Saveable):
     """Adds a time's year, and its month, day and hour as points on a circle.
 

@@ -4,10 +4,10 @@ SELECT
         'source', 'timezone', 'airport_code', 'wind_direction', 'weather_condition',
         'sunrise_sunset', 'civil_twilight', 'nautical_twilight', 'astronomical_twilight', 'state'
     ]), 'unknown') AS '\0',
-    coalesce(nullif(COLUMNS([
+    coalesce(list_filter([COLUMNS([
         'distance_mi', 'temperature_f', 'wind_chill_f', 'humidity_pct', 'pressure_in',
         'visibility_mi', 'wind_speed_mph', 'precipitation_in'
-    ]), 'NaN'::DOUBLE), 0) AS '\0',
+    ])], lambda x: NOT isnan(x))[1], 0) AS '\0',
     coalesce(COLUMNS([
         'amenity', 'bump', 'crossing', 'give_way', 'junction', 'no_exit', 'railway', 'roundabout',
         'station', 'stop', 'traffic_calming', 'traffic_signal', 'turning_loop'

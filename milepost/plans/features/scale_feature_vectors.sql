@@ -3,8 +3,8 @@ WITH cells AS (
     FROM {assemble_feature_vectors}
 ),
 deviations AS (
-    SELECT position, if(min(value) < max(value), stddev_samp(value), NULL) AS deviation
-    FROM cells
+    SELECT position, nullif(stddev_samp(value - least_value), 0) AS deviation
+    FROM (SELECT *, min(value) OVER (PARTITION BY position) AS least_value FROM cells)
     GROUP BY position
 )
 SELECT id, label, list(coalesce(value / deviation, 0) ORDER BY position) AS features

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions import geo
-from milepost.ml.layout import laid_out
-from milepost.scratch import materialize
+from milepost.ml.layout import laid_out, task_count
+from milepost.scratch import checkpoint, materialize
 from milepost.sources.datasets import read_dataset
 
 AXES = ("x", "y", "z")
@@ -34,10 +34,12 @@ def assign_zones(points: DataFrame, zones: int, seed: int = 42) -> DataFrame:
             .agg(F.count("*").alias("weight"), *(F.avg(axis).alias(axis) for axis in AXES))
             .select("weight", *AXES)
         )
-        if cells.isEmpty():
+        cell_count = cells.count()
+        if cell_count == 0:
             centre = {f"centre_{axis}": F.col(axis) for axis in AXES}
             return points.withColumns({"zone": F.lit(0), **centre})
-        model = clustering.fit(_with_vector(laid_out(cells, AXES)), {clustering.tol: side / 10})
+        vectors = _with_vector(laid_out(cells, task_count(points.sparkSession, cell_count)))
+        model = clustering.fit(checkpoint(vectors), {clustering.tol: side / 10})
         zoned = model.transform(_with_vector(points)).drop("features").withColumns(_centre(model))
         if _is_settled(zoned, zones):
             break

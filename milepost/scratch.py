@@ -50,6 +50,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut lineage in the shared folder, keeping the partitions and the order within them."""
+    context = rows.sparkSession.sparkContext
+    folder = shared_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """On leaving the block, remove the tables that ``materialize`` wrote within it."""
