@@ -1,31 +1,88 @@
-"""The command line: run stages of the batch flow on a workspace."""
+"""The command line: run the batch stages, import a database, or follow the live feed."""
 
 from __future__ import annotations
 
 import argparse
 import logging
 from collections.abc import Sequence
+from pathlib import Path
 
 from milepost.concurrency import JOBS_AT_ONCE
 from milepost.plans.end_to_end import STAGES, Stages
+from milepost.plans.ingest.exporting import EXPORT_FOLDER, import_database
 from milepost.session import build_session
+from milepost.sources.jdbc import Database
+from milepost.streaming import alerts, counts, intake, scoring
 from milepost.workspace import Workspace
 
+STREAMS = {
+    job.name: job
+    for job in (
+        intake.CleanRaw,
+        intake.ValidatedAppend,
+        intake.LatestReports,
+        counts.HourlyStateCounts,
+        counts.SeverityDistribution,
+        alerts.SeverityEscalations,
+        alerts.CityBursts,
+        scoring.ScoreSeverity,
+    )
+}
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="milepost", description=__doc__)
-    parser.add_argument("--root", required=True, help="folder for all outputs")
-    parser.add_argument("--database", default="milepost", help="catalog database for all tables")
-    parser.add_argument("--raw", help="raw CSV file or folder; needed to ingest")
-    parser.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
-    parser.add_argument("--fits-at-once", type=int, default=JOBS_AT_ONCE, help="per kind of model")
-    parser.add_argument("--hive", action="store_true", help="keep tables in the Hive metastore")
-    options = parser.parse_args(arguments)
-    if "ingest" in options.stages and not options.raw:
-        parser.error("the ingest stage needs --raw")
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("milepost").setLevel(logging.INFO)
-    workspace = Workspace(build_session(hive=options.hive), options.root, options.database)
+    options.run(Workspace(build_session(hive=options.hive), options.root, options.database), options)
+
+
+def _run_stages(workspace: Workspace, options: argparse.Namespace) -> None:
     stages = Stages(workspace, options.raw, fits_at_once=options.fits_at_once)
-    stages.run(options.stages).show(truncate=False)
+    stages.run(options.names or STAGES).show(truncate=False)
+
+
+def _import_tables(workspace: Workspace, options: argparse.Namespace) -> None:
+    login = {"user": options.user} if options.user else {}
+    if options.password_file:
+        login["password"] = options.password_file.read_text(encoding="utf-8").rstrip("\r\n")
+    database = Database(workspace.spark, options.url, login, options.connections)
+    profile = import_database(database, workspace.path(EXPORT_FOLDER))
+    workspace.report_rows("imported_columns", profile, ["table_name", "position"])
+
+
+def _follow_feed(workspace: Workspace, options: argparse.Namespace) -> None:
+    kind = STREAMS[options.job]
+    job = kind(workspace, options.model) if kind is scoring.ScoreSeverity else kind(workspace)
+    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
+    job.follow(options.inbox, **trigger).awaitTermination()
+
+
+def _parser() -> argparse.ArgumentParser:
+    shared = argparse.ArgumentParser(add_help=False)
+    shared.add_argument("--root", required=True, help="folder for all outputs")
+    shared.add_argument("--database", default="milepost", help="catalog database for all tables")
+    shared.add_argument("--hive", action="store_true", help="keep tables in the Hive metastore")
+    parser = argparse.ArgumentParser(prog="milepost", description=__doc__)
+    commands = parser.add_subparsers(required=True)
+
+    stages = commands.add_parser("stages", parents=[shared], help="run batch stages")
+    stages.add_argument("names", nargs="*", help=f"some of {', '.join(STAGES)}; all by default")
+    stages.add_argument("--raw", help="raw CSV file or folder; needed to ingest")
+    stages.add_argument("--fits-at-once", type=int, default=JOBS_AT_ONCE, help="per kind of model")
+    stages.set_defaults(run=_run_stages)
+
+    tables = commands.add_parser("import", parents=[shared], help="copy a database to Avro files")
+    tables.add_argument("url", help="JDBC address")
+    tables.add_argument("--user")
+    tables.add_argument("--password-file", type=Path)
+    tables.add_argument("--connections", type=int, default=Database.connections)
+    tables.set_defaults(run=_import_tables)
+
+    stream = commands.add_parser("stream", parents=[shared], help="run a streaming job")
+    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("inbox", help="folder in which Parquet files arrive")
+    stream.add_argument("--every", help="such as '1 minute'; by default, stop when caught up")
+    stream.add_argument("--model", help="saved model to score with; the tuned forest by default")
+    stream.set_defaults(run=_follow_feed)
+    return parser

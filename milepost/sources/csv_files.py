@@ -47,12 +47,12 @@ def read_accident_text(spark: SparkSession, path: str) -> DataFrame:
 
     An unquoted empty field is null and a quoted one is empty text. Files may bring ``line_no`` as
     their first column. Otherwise it follows the order of file names and of records within a file,
-    with gaps between files.
+    with gaps between files. A record with too few or too many fields fails the job.
     """
     files.first_existing(spark, "accident CSV input", path)
     header = spark.read.options(**DIALECT).csv(path, multiLine=True).columns
     # Spark reads the text named by nullValue as null even in quotes, so name a noncharacter.
-    options = {"nullValue": "\uffff"}
+    options = {"nullValue": "\uffff", "mode": "FAILFAST"}
     if header[:1] == ["line_no"]:
         return read_csv(spark, path, RAW_SCHEMA, lineSep="\n", **options)
     return _number_records(read_csv(spark, path, TEXT_SCHEMA, **options))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from milepost.functions.severity import HIGH_SEVERITY
+from milepost.ml.families import FOREST
 from milepost.ml.frame import CLASSES, FeatureColumns
 from milepost.ml.scoring import save_model, score_reports
 from milepost.plans.training.forest import SCORING_MODEL, fit_standard_forest
@@ -29,13 +30,13 @@ PREDICTION_SCHEMA = StructType(
 
 
 class ScoreSeverity(StreamJob):
-    """Stores one prediction for each message, by the model saved in ``model_folder``."""
+    """Stores one prediction for each message, by a saved model: the tuned forest by default."""
 
     name = "score_severity"
 
-    def __init__(self, workspace: Workspace, model_folder: str):
+    def __init__(self, workspace: Workspace, model_folder: str | None = None):
         super().__init__(workspace)
-        self.model = PipelineModel.load(model_folder)
+        self.model = PipelineModel.load(model_folder or workspace.path("models", FOREST.output))
         self.predictions = AppendTable(self.spark, f"{self.folder}/predictions", PREDICTION_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import math
 import os
 from collections.abc import Iterable
@@ -80,6 +81,15 @@ def write_datasets(folder: Path, **datasets: Iterable[dict]) -> str:
     return str(folder)
 
 
+def write_raw_file(path: Path, records: Iterable[dict]) -> str:
+    """A raw CSV file as providers deliver it: capitalised header, no line numbers."""
+    with path.open("w", newline="", encoding="utf-8") as file:
+        writer = csv.writer(file, lineterminator="\n")
+        writer.writerow(name.title() for name in COLUMNS)
+        writer.writerows([record[name] for name in COLUMNS] for record in records)
+    return str(path)
+
+
 def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
@@ -136,3 +146,14 @@ def _is_close(got, wanted) -> bool:
         both_nan = math.isnan(got) and math.isnan(wanted)
         return both_nan or math.isclose(got, wanted, rel_tol=1e-11, abs_tol=1e-9)
     return type(got) is type(wanted) and got == wanted
+
+
+def groups_of(nodes: Iterable, links: Iterable[tuple]) -> set[frozenset]:
+    """The connected groups of a small graph."""
+    group = {node: {node} for node in nodes}
+    for a, b in links:
+        if group[a] is not group[b]:
+            smaller, larger = sorted((group[a], group[b]), key=len)
+            larger |= smaller
+            group.update(dict.fromkeys(smaller, larger))
+    return {frozenset(members) for members in {id(g): g for g in group.values()}.values()}
