@@ -50,14 +50,19 @@ def is_marker(name: str) -> Column:
     return is_one_of(name, MISSING_MARKERS)
 
 
-def strip(text: Column | str) -> Column:
-    """``text`` without white space at its ends. Only the ends are read, however long it is."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def strip(name: str) -> Column:
+    """The column without white space at its ends.
+
+    Trimming by a list of characters is slow, so text that has visible ASCII at both ends skips it.
+    """
+    text = f"`{name}`"
+    has_plain_ends = f"{text} BETWEEN '!' AND '~' AND right({text}, 1) BETWEEN '!' AND '~'"
+    return F.expr(f"if({has_plain_ends}, {text}, btrim({text}, {sql_text(WHITE_SPACE)}))")
 
 
 def clean_text(name: str) -> Column:
     """The stripped column, or null where it is a missing-value marker, empty or blank."""
-    return F.when(~is_marker(name), F.nullif(strip(name), F.lit("")))
+    return F.nullif(F.when(~is_marker(name), strip(name)), F.lit(""))
 
 
 def strict_flag(text: Column) -> Column:

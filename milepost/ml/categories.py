@@ -102,17 +102,14 @@ class CategoryIndexerModel(Model, HasInputCols, Saveable):
         return zip(self.getInputCols(), held, learned)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        indexed = dataset.withColumns(
-            {index_column(name): _place_in(held, name) for name, held, _ in self._columns()}
-        )
+        names = self.getInputCols()
+        lookups = [_lookup(held, learned) for _, held, learned in self._columns()]
+        columns = [f"_indices[{place}] AS `{index_column(n)}`" for place, n in enumerate(names)]
+        indexed = dataset.withColumn("_indices", _look_up(names, lookups))
+        indexed = indexed.selectExpr("*", *columns).drop("_indices")
         for name, held in self.partly_held().items():
             indexed = self._join_rare(indexed, name, held)
-        return indexed.withColumns(
-            {
-                index_column(name): F.coalesce(index_column(name), F.lit(float(learned)))
-                for name, _, learned in self._columns()
-            }
-        )
+        return indexed
 
     def _join_rare(self, rows: DataFrame, name: str, held: int) -> DataFrame:
         index = index_column(name)
@@ -120,9 +117,9 @@ class CategoryIndexerModel(Model, HasInputCols, Saveable):
         rare = rare.select(F.col("category").alias("_key"), F.col("category_index").alias("_rare"))
         # Rows that have their index already take a scattered key, so that they crowd no task.
         scattered = F.xxhash64(*rows.columns).cast("string")
-        keyed = rows.withColumn("_key", F.when(F.isnull(index), F.col(name)).otherwise(scattered))
-        joined = keyed.join(rare, "_key", "left")
-        return joined.withColumn(index, F.coalesce(index, "_rare")).drop("_key", "_rare")
+        key = F.when(F.col(index) < held, scattered).otherwise(F.col(name))
+        joined = rows.withColumn("_key", key).join(rare, "_key", "left")
+        return joined.withColumn(index, F.least(index, "_rare")).drop("_key", "_rare")
 
     def write(self) -> SettingsWriter:
         return _IndexWriter(self)
@@ -132,16 +129,27 @@ class CategoryIndexerModel(Model, HasInputCols, Saveable):
         return _IndexReader(cls)
 
 
-def _place_in(values: Sequence[str], name: str) -> Column:
-    """The position of a column's value among ``values``, or null.
-
-    Spark searches a map entry by entry, so the values are spread over many small ones.
-    """
+def _lookup(values: Sequence[str], otherwise: int) -> dict:
+    """Spark searches a map entry by entry, so the values are spread over many small ones."""
     buckets = [{} for _ in range(len(values) // VALUES_PER_BUCKET + 1)]
     for place, value in enumerate(values):
         buckets[zlib.crc32(value.encode()) % len(buckets)][value] = place
-    maps = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, double>>")
-    return F.try_element_at(F.get(maps, (F.crc32(name) % len(buckets)).cast("int")), name)
+    return {"buckets": buckets, "otherwise": otherwise}
+
+
+def _look_up(names: Sequence[str], lookups: Sequence[dict]) -> Column:
+    """An array of each column's index by its lookup.
+
+    One loop serves all columns. Code for each would make a method too long for the JVM to compile.
+    """
+
+    def index(value: Column, lookup: Column) -> Column:
+        bucket = (F.crc32(value) % F.size(lookup["buckets"])).cast("int")
+        found = F.try_element_at(F.get(lookup["buckets"], bucket), value)
+        return F.coalesce(found, lookup["otherwise"])
+
+    schema = "array<struct<buckets: array<map<string, double>>, otherwise: double>>"
+    return F.zip_with(F.array(*names), F.from_json(F.lit(json.dumps(lookups)), schema), index)
 
 
 class _IndexWriter(SettingsWriter):

@@ -46,3 +46,8 @@ def summary_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     constants = [F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows]
     table = F.array(*constants).cast(f"array<struct<{schema}>>")
     return spark.range(1, numPartitions=1).select(F.inline(table))
+
+
+def name_frame(spark: SparkSession, column: str, names: Iterable[str]) -> DataFrame:
+    """One row for each of ``names``, for reports that list them all whatever the data holds."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias(column))

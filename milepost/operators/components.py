@@ -1,13 +1,18 @@
-"""Connected components by randomised contraction.
+"""Connected components by repeated contraction.
 
-In each pass every node takes the name of the neighbour, or its own, that comes first in a random
-order. The graph shrinks by a constant factor each time, so the number of passes grows with the
-logarithm of its size and not with the length of its paths. See Boegeholz, Brand and Todor,
-"In-database connected component analysis", ICDE 2020.
+In each pass the sorted links are cut into batches, and whatever a batch connects takes the name of
+the member that comes first in a random order. Only nodes that several batches share leave links
+for the next pass. Where near nodes sort together, as on a map, two or three passes do. At worst
+the graph shrinks by a constant factor each time, however long its paths are; see Boegeholz, Brand
+and Todor, "In-database connected component analysis", ICDE 2020.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,39 +23,46 @@ from milepost.scratch import materialize
 def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add a ``component`` to ``nodes`` that is equal exactly for connected ones.
 
-    ``nodes`` has one row per ``node``. ``links`` has pairs ``node`` and ``other``, in any
-    direction and with any repeats.
+    ``nodes`` has one row per ``node``, which is text, a whole number or a struct of whole numbers.
+    ``links`` has pairs ``node`` and ``other``, in any direction and with any repeats.
     """
-    both_ways = F.array(
-        record(node=F.col("node"), other=F.col("other")),
-        record(node=F.col("other"), other=F.col("node")),
-    )
-    links = _proper(links.select(F.inline(both_ways)))
-    renamings = []
+    renamings = [nodes.withColumn("component", F.col("node").cast("string"))]
+    links = _both_ways(links, "node", "other")
     while not links.isEmpty():
-        renamings.append(materialize(_choose_names(links, seed=len(renamings))))
-        links = _proper(_rename_and_turn(_rename_and_turn(links, renamings[-1]), renamings[-1]))
+        roots = materialize(_roots_by_batch(links.orderBy("node", "other"), seed=len(renamings)))
+        renamings.append(roots.groupBy("node").agg(F.min("root").alias("component")))
+        links = _both_ways(roots.join(renamings[-1], "node"), "root", "component")
 
     # Going backwards joins each table with a smaller one, and the nodes only once.
-    labelled = [nodes.withColumn("component", F.col("node")), *renamings]
-    final = labelled.pop()
-    while labelled:
+    final = renamings.pop()
+    while renamings:
         later = final.select(F.col("node").alias("component"), F.col("component").alias("_final"))
-        joined = labelled.pop().join(later, "component", "left")
-        final = joined.withColumn("component", F.coalesce("_final", "component")).drop("_final")
-    return final
+        joined = renamings.pop().join(later, "component", "left")
+        final = joined.withColumn("component", F.coalesce("_final", "component"))
+    return final.select(*nodes.columns, "component")
 
 
-def _proper(links: DataFrame) -> DataFrame:
-    return materialize(links.where(F.col("node") != F.col("other")).distinct())
+def _both_ways(pairs: DataFrame, left: str, right: str) -> DataFrame:
+    """Each link between two different nodes, once in either direction."""
+    a, b = F.col(left).cast("string"), F.col(right).cast("string")
+    directions = F.array(record(node=a, other=b), record(node=b, other=a))
+    return materialize(pairs.where(a != b).select(F.inline(directions)).distinct())
 
 
-def _choose_names(links: DataFrame, seed: int) -> DataFrame:
-    ends = [record(draw=F.xxhash64(F.lit(seed), end), name=F.col(end)) for end in links.columns]
-    return links.groupBy("node").agg(F.min(F.least(*ends))["name"].alias("component"))
+def _roots_by_batch(links: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` of each Arrow batch, with the ``root`` that the batch connects it to."""
 
+    # A nested function travels with the job, so executors needn't have this package.
+    def find_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            names = pd.unique(batch.to_numpy().ravel())
+            names = pd.Index(names[pd.util.hash_array(names, hash_key=f"{seed:016}").argsort()])
+            a, b = names.get_indexer(batch["node"]), names.get_indexer(batch["other"])
+            root = np.arange(len(names))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root != root[root]).any():
+                    root = root[root]
+            yield pd.DataFrame({"node": names, "root": names[root]})
 
-def _rename_and_turn(links: DataFrame, renaming: DataFrame) -> DataFrame:
-    """Rename one end of each link and swap the ends, so that doing it twice renames both."""
-    renamed = links.join(renaming, "node")
-    return renamed.select(F.col("other").alias("node"), F.col("component").alias("other"))
+    return links.mapInPandas(find_roots, "node string, root string")

@@ -25,25 +25,32 @@ SETTLED_GAIN = 0.005
 USED_ZONES = 0.9
 
 
-def assign_zones(points: DataFrame, zones: int, seed: int = 42) -> DataFrame:
-    """Add the nearest ``zone`` and its centre to points with ``x``, ``y`` and ``z``."""
+def assign_zones(accidents: DataFrame, zones: int = 50, seed: int = 42) -> DataFrame:
+    """The nearest ``zone`` of each accident on the map, and its centre in Earth-centred metres."""
+    place = zip(geo.earth_centred("start_lat", "start_lng"), AXES)
+    on_map = accidents.where(geo.starts_on_map())
+    points = on_map.select("id", *(metres.alias(axis) for metres, axis in place))
+
     clustering = KMeans(k=zones, seed=seed, maxIter=100, weightCol="weight", predictionCol="zone")
+    # This stands if no grid tells two points apart: the only spot is then its own centre.
+    zoned = points.withColumns({"zone": F.lit(0), **{f"centre_{a}": F.col(a) for a in AXES}})
     for side in GRID_METRES:
-        cells = materialize(
-            points.groupBy(*(F.floor(F.col(axis) / side) for axis in AXES))
-            .agg(F.count("*").alias("weight"), *(F.avg(axis).alias(axis) for axis in AXES))
-            .select("weight", *AXES)
-        )
+        cells = materialize(_weighted_cells(points, side))
         cell_count = cells.count()
-        if cell_count == 0:
-            centre = {f"centre_{axis}": F.col(axis) for axis in AXES}
-            return points.withColumns({"zone": F.lit(0), **centre})
+        if cell_count < 2:
+            continue
         vectors = _with_vector(laid_out(cells, task_count(points.sparkSession, cell_count)))
         model = clustering.fit(checkpoint(vectors), {clustering.tol: side / 10})
         zoned = model.transform(_with_vector(points)).drop("features").withColumns(_centre(model))
         if _is_settled(zoned, zones):
             break
-    return zoned
+    return zoned.drop(*AXES)
+
+
+def _weighted_cells(points: DataFrame, side: float) -> DataFrame:
+    cells = points.groupBy(*(F.floor(F.col(axis) / side) for axis in AXES))
+    means = cells.agg(F.count("*").alias("weight"), *(F.avg(axis).alias(axis) for axis in AXES))
+    return means.select("weight", *AXES)
 
 
 def _with_vector(points: DataFrame) -> DataFrame:
@@ -65,9 +72,6 @@ def _is_settled(zoned: DataFrame, zones: int) -> bool:
     return cost == 0 or (used >= USED_ZONES * zones and gain <= SETTLED_GAIN * cost)
 
 
-def response_zones(spark: SparkSession, data_dir: str, zones: int = 50) -> DataFrame:
-    """Each accident's zone and the zone's centre in Earth-centred metres, to place resources at."""
-    place = zip(geo.earth_centred("start_lat", "start_lng"), AXES)
-    accidents = read_dataset(spark, data_dir, "accidents").where(geo.starts_on_map())
-    points = accidents.select("id", *(metres.alias(axis) for metres, axis in place))
-    return assign_zones(points, zones).drop(*AXES)
+def response_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fifty compact zones of accidents, each with a centre to place emergency resources at."""
+    return assign_zones(read_dataset(spark, data_dir, "accidents"))

@@ -39,13 +39,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a Parquet table in the shared folder, and read from that.
 
     This cuts lineage as a checkpoint does. It also lets later steps prune columns, and gives the
-    optimizer the true size, by which it decides between a broadcast and a shuffle.
+    optimizer the true size, by which it decides between a broadcast and a shuffle. The table is
+    removed at the end of the enclosing ``scratch_scope``, or else of the application.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
     rows.write.parquet(folder)
     made = _made_in_scope.get()
-    if made is not None:
+    if made is None:
+        filesystem, path = files.locate(spark, folder)
+        filesystem.deleteOnExit(path)
+    else:
         made.append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

@@ -18,6 +18,8 @@ SETTINGS = {
     # Loops and streams run the same plans again and again. These let them reuse compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # The JVM interprets longer methods, and fused code over 46 columns is often longer.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression dominates planning on 46 columns.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

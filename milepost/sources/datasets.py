@@ -4,7 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.sources import files
 
-def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of them."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+# The least Parquet that is worth a task of its own, and the most that Spark gives to one.
+FEWEST_BYTES_PER_TASK = 2**18
+MOST_BYTES_PER_TASK = 2**27
+
+
+def dataset_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
+def read_dataset(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of them.
+
+    A row group can't be split, so a dataset of a few small files leaves most cores idle. Jobs with
+    costly work on each row ask to ``spread`` such a dataset. A large one is never shuffled.
+    """
+    path = dataset_path(data_dir, name)
+    rows = spark.read.parquet(path)
+    if not spread:
+        return rows
+    file_count, size = files.extent(spark, path)
+    tasks = min(spark.sparkContext.defaultParallelism, size // FEWEST_BYTES_PER_TASK)
+    is_cramped = max(file_count, size // MOST_BYTES_PER_TASK) < tasks
+    return rows.repartition(tasks) if is_cramped else rows

@@ -34,6 +34,13 @@ def first_existing(spark: SparkSession, what: str, *paths: str) -> str:
     raise FileNotFoundError(f"No {what} at {' or '.join(paths)}")
 
 
+def extent(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or under ``path``, and their size in bytes."""
+    filesystem, hadoop_path = locate(spark, path)
+    summary = filesystem.getContentSummary(hadoop_path)
+    return summary.getFileCount(), summary.getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     filesystem, hadoop_path = locate(spark, path)
     filesystem.mkdirs(hadoop_path)

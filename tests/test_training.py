@@ -17,7 +17,7 @@ from milepost.ml.families import FOREST, LOGISTIC, random_forest
 from milepost.ml.features import learning_steps, row_steps
 from milepost.ml.frame import FeatureColumns, examples
 from milepost.ml.scoring import score_reports
-from milepost.ml.splits import fold_number, training_rows
+from milepost.ml.splits import fold_number, held_out_rows, training_rows
 from milepost.ml.training import Score, TrainingSet, best, fit_model
 from milepost.plans.training import dispatch, forest, stage
 from milepost.schema import ACCIDENT_SCHEMA, FEED_SCHEMA
@@ -93,13 +93,14 @@ def test_neither_test_rows_nor_row_order_influence_a_model(spark, workspace, tmp
         rows = stage.split_examples(read_dataset(spark, data, "accidents"))
         with TrainingSet(training_rows(rows)) as training:
             predictions = stage.tune(workspace, rows, training, family).predictions
-        return {row.id: row.prediction for row in training_rows(predictions).collect()}
+        tested = {row.id for row in held_out_rows(predictions).collect()}
+        return {row.id: row.prediction for row in training_rows(predictions).collect()}, tested
 
-    original = tuned(odd_data)
+    original, tested = tuned(odd_data)
     spoiled = {"severity": 4, "state": "ZZ", "temperature_f": 1e9}
-    rows = [row if row["id"] in original else row | spoiled for row in read_rows(odd_data, "accidents")]
-    assert tuned(write_datasets(tmp_path / "spoiled", accidents=reversed(rows))) == original
-    assert len(set(original.values())) > 1
+    rows = [row | spoiled if row["id"] in tested else row for row in read_rows(odd_data, "accidents")]
+    assert tuned(write_datasets(tmp_path / "spoiled", accidents=rows[::-1])) == (original, tested)
+    assert len(set(original.values())) > 1 and tested
 
 
 def test_a_saved_model_scores_new_reports(spark, workspace, medium_data):

@@ -94,7 +94,7 @@ def test_the_stage_exports_ordered_files_and_can_be_repeated(spark, workspace, s
         (file,) = local(workspace.path("results", analysis.name)).glob("*.csv")
         header, *lines = file.read_text().splitlines()
         assert header.split(",") == workspace.table(f"{analysis.name}_out").read().columns
-        labels = [row.label for row in first if row.analysis == analysis.name]
+        labels = [row.label or "" for row in first if row.analysis == analysis.name]
         assert [line.split(",")[0] for line in lines] == labels
     assert not workspace.table(loading.STAGING_TABLE).exists()
     assert "start_time bigint" in local(workspace.path("reports/export_columns.txt")).read_text()
