@@ -34,7 +34,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("milepost").setLevel(logging.INFO)
-    options.run(Workspace(build_session(hive=options.hive), options.root, options.database), options)
+    spark = build_session(hive=options.hive)
+    options.run(Workspace(spark, options.root, options.database), options)
 
 
 def _run_stages(workspace: Workspace, options: argparse.Namespace) -> None:

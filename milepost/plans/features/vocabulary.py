@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from milepost.ml.categories import CategoryIndexer, category_counts, with_index
 from milepost.ml.frame import category_value, labelled
+from milepost.operators.columns import name_frame
 from milepost.schema import CATEGORIES
 from milepost.scratch import materialize
 from milepost.sources.datasets import read_dataset
@@ -16,19 +17,22 @@ def _categories(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.select(*keys, *map(category_value, CATEGORIES))
 
 
+def _training_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _categories(labelled(read_dataset(spark, data_dir, "accidents")))
+
+
 def _feed_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return _categories(read_dataset(spark, data_dir, "accident_feed"), "message_id").distinct()
 
 
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number that stands for each value of each categorical feature, commonest first."""
-    rows = _categories(labelled(read_dataset(spark, data_dir, "accidents")))
-    return with_index(category_counts(rows, CATEGORIES))
+    return with_index(category_counts(_training_categories(spark, data_dir), CATEGORIES))
 
 
 def encode_new_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's categories by indices learned from ``accidents``; unseen values get the last."""
-    indexer = CategoryIndexer().fit(_categories(labelled(read_dataset(spark, data_dir, "accidents"))))
+    indexer = CategoryIndexer().fit(_training_categories(spark, data_dir))
     return indexer.transform(_feed_categories(spark, data_dir)).drop(*CATEGORIES)
 
 
@@ -51,7 +55,7 @@ def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     unseen = F.col("old_rows") == 0
     shift = F.try_divide("old_rows", "old_total") - F.try_divide("new_rows", "new_total")
     # There is one row of totals for each feature. A bare row keeps it when there are no values.
-    every_feature = spark.range(1).select(F.explode(F.lit(list(CATEGORIES))).alias("feature"))
+    every_feature = name_frame(spark, "feature", CATEGORIES)
     return (
         counts.join(F.broadcast(totals), "feature")
         .unionByName(every_feature, allowMissingColumns=True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from milepost.functions.numbers import binned, is_finite
 from milepost.functions.severity import accident_count, has_valid_severity, high_count, is_high
 from milepost.ml.frame import category_value
-from milepost.operators.columns import record, summarise_each
+from milepost.operators.columns import name_frame, record, summarise_each
 from milepost.operators.counting import as_rates, severity_rates
 from milepost.operators.itemsets import combination_totals
 from milepost.plans.warehouse.analyses import VISIBILITY_RANGES, WIND_RANGES, Ranges
@@ -117,8 +117,12 @@ def category_severity_association(spark: SparkSession, data_dir: str) -> DataFra
         *(category_value(name) for name in CATEGORIES),
         *(F.when(F.col(name), "true").otherwise("false").alias(name) for name in FLAGS),
     ).unpivot("severity", features, "feature", "value")
-    observed = [F.count_if(F.col("severity") == level).alias(f"rows_{level}") for level in SEVERITIES]
-    table = materialize(values.groupBy("feature", "value").agg(F.count("*").alias("rows"), *observed))
+    table = materialize(
+        values.groupBy("feature", "value").agg(
+            F.count("*").alias("rows"),
+            *(F.count_if(F.col("severity") == n).alias(f"rows_{n}") for n in SEVERITIES),
+        )
+    )
     margins = table.groupBy("feature").agg(
         F.sum("rows").alias("total"),
         *(F.sum(f"rows_{level}").alias(f"total_{level}") for level in SEVERITIES),
@@ -136,7 +140,7 @@ def category_severity_association(spark: SparkSession, data_dir: str) -> DataFra
         .agg(F.count("*").alias("levels"), F.sum(sum(map(deviation, SEVERITIES))).alias("chi"))
     )
     freedom = F.least("levels", "severities") - 1
-    every_feature = spark.range(1).select(F.explode(F.lit(features)).alias("feature"))
+    every_feature = name_frame(spark, "feature", features)
     return every_feature.join(summary, "feature", "left").select(
         "feature",
         F.zeroifnull("levels").alias("level_count"),

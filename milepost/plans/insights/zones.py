@@ -32,6 +32,8 @@ def assign_zones(accidents: DataFrame, zones: int = 50, seed: int = 42) -> DataF
     points = on_map.select("id", *(metres.alias(axis) for metres, axis in place))
 
     clustering = KMeans(k=zones, seed=seed, maxIter=100, weightCol="weight", predictionCol="zone")
+    # The default block solver fails when there are fewer distinct points than zones.
+    clustering.setSolver("row")
     # This stands if no grid tells two points apart: the only spot is then its own centre.
     zoned = points.withColumns({"zone": F.lit(0), **{f"centre_{a}": F.col(a) for a in AXES}})
     for side in GRID_METRES:

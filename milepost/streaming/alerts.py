@@ -25,6 +25,10 @@ BURST_GAP = times.HOUR
 BURST_ACCIDENTS = 2
 
 
+def _once_each(rows: DataFrame) -> DataFrame:
+    return rows.distinct()
+
+
 class SeverityEscalations(StreamJob):
     """Alerts when a message with a high severity directly follows one with a low severity."""
 
@@ -32,9 +36,7 @@ class SeverityEscalations(StreamJob):
 
     def __init__(self, workspace: Workspace):
         super().__init__(workspace)
-        self.history = MergedTable(
-            self.spark, f"{self.folder}/history", RATING_SCHEMA, lambda rows: rows.distinct()
-        )
+        self.history = MergedTable(self.spark, f"{self.folder}/history", RATING_SCHEMA, _once_each)
         # Each severe message with its predecessor, as of the last batch that changed the pair.
         self.steps = MergedTable(
             self.spark,
@@ -88,7 +90,7 @@ class CityBursts(StreamJob):
         super().__init__(workspace)
         key = "city string, state string, hour bigint"
         self.sightings = MergedTable(
-            self.spark, f"{self.folder}/sightings", f"id string, {key}", lambda rows: rows.distinct()
+            self.spark, f"{self.folder}/sightings", f"id string, {key}", _once_each
         )
         self.hours = MergedTable(
             self.spark,

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import csv
+import inspect
 import math
 import os
-from collections.abc import Iterable
+import pkgutil
+from collections.abc import Callable, Iterable
 from datetime import datetime
+from importlib import import_module
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -17,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+import milepost
 from milepost.schema import ACCIDENT_SCHEMA, COLUMNS, FEED_SCHEMA, FLAGS, RAW_SCHEMA, TIMES
 
 _ACCIDENTS = to_arrow_schema(ACCIDENT_SCHEMA)
@@ -40,6 +44,24 @@ def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 
+def library_queries() -> list[Callable]:
+    """Every public function that needs only ``(spark, data_dir)`` and returns rows."""
+    names = [found.name for found in pkgutil.walk_packages(milepost.__path__, "milepost.")]
+    modules = [import_module(name) for name in names if not name.endswith("__main__")]
+    return [
+        function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and name[0] != "_" and _is_query(function)
+    ]
+
+
+def _is_query(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    needed = [name for name, each in signature.parameters.items() if each.default is each.empty]
+    return needed == ["spark", "data_dir"] and signature.return_annotation == "DataFrame"
+
+
 def accident(id: str | None, **changes) -> dict:
     """A made-up, valid accident."""
     usual = {

@@ -30,7 +30,7 @@ def test_a_frame_names_missing_columns_or_does_without(spark, workspace):
 
 
 def test_cycles_close_on_their_last_value_unless_periods_are_true(spark, tmp_path):
-    ends = frame(spark, [(datetime(2021, 1, 1),), (datetime(2021, 12, 31, 23),)], "at timestamp_ntz")
+    ends = frame(spark, zip([datetime(2021, 1, 1), datetime(2021, 12, 31, 23)]), "at timestamp_ntz")
     first, last = CyclicalTime().setInputCol("at").transform(ends).drop("at").collect()
     assert first.__fields__ == list(TIME_FEATURES)
     assert tuple(last) == pytest.approx(tuple(first), abs=1e-12)

@@ -54,7 +54,9 @@ def test_shares_are_not_adjusted_and_ties_follow_the_order(spark):
 
 def test_running_aggregates_carry_across_slices(spark):
     draw = random.Random(1)
-    rows = [(draw.choice(KEYS), n, draw.choice([None, draw.randrange(-99, 99)])) for n in range(900)]
+    rows = [
+        (draw.choice(KEYS), n, draw.choice([None, draw.randrange(-99, 99)])) for n in range(900)
+    ]
     got = running.with_preceding(
         frame(spark, rows, "key string, place int, value int"),
         ["key"],
@@ -117,7 +119,8 @@ def test_components_of_a_long_path_a_star_and_scattered_links(spark):
     links += [(draw.randrange(700, 1000), draw.randrange(700, 1000)) for _ in range(140)] * 2
     nodes = spark.range(1000).toDF("node")
     found = defaultdict(set)
-    for node, name in with_components(nodes, frame(spark, links, "node long, other long")).collect():
+    pairs = frame(spark, links, "node long, other long")
+    for node, name in with_components(nodes, pairs).collect():
         found[name].add(node)
     assert set(map(frozenset, found.values())) == groups_of(range(1000), links)
 

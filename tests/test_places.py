@@ -48,9 +48,8 @@ def compare_all(accidents: list[dict]) -> tuple[list[dict], np.ndarray, np.ndarr
     """The accidents on the map, which pairs are within a kilometre, and their gaps in seconds."""
     rows = [row for row in accidents if abs(row["start_lat"]) <= 90 >= abs(row["start_lng"]) / 2]
     lat, lng = (np.radians([[row[name]] for row in rows]) for name in ("start_lat", "start_lng"))
-    half_chord = np.sqrt(
-        np.sin((lat - lat.T) / 2) ** 2 + np.cos(lat) * np.cos(lat.T) * np.sin((lng - lng.T) / 2) ** 2
-    )
+    north, east = np.sin((lat - lat.T) / 2), np.sin((lng - lng.T) / 2)
+    half_chord = np.sqrt(north**2 + np.cos(lat) * np.cos(lat.T) * east**2)
     micros = np.array([[(row["start_time"] - START) // timedelta(microseconds=1)] for row in rows])
     close = 2 * 6_371_000 * np.arcsin(half_chord.clip(0, 1)) <= 1000
     return rows, close, (micros - micros.T) / 1e6

@@ -2,32 +2,15 @@
 
 from __future__ import annotations
 
-import inspect
-import pkgutil
-from collections.abc import Callable
-from importlib import import_module
-
 import pytest
 
-import milepost
 from milepost.plain_sql import plain_sql, sql_file
-from tests.support import assert_same_rows, duck
-
+from tests.support import assert_same_rows, duck, library_queries
 
-def queries_with_sql() -> list[Callable]:
-    names = [found.name for found in pkgutil.walk_packages(milepost.__path__, "milepost.")]
-    modules = [import_module(name) for name in names if not name.endswith("__main__")]
-    return [
-        function
-        for module in modules
-        for _, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
-        and "data_dir" in inspect.signature(function).parameters
-        and sql_file(function).exists()
-    ]
+QUERIES = [query for query in library_queries() if sql_file(query).exists()]
 
 
-@pytest.mark.parametrize("query", queries_with_sql(), ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, odd_data, query):
     expected = duck(odd_data).sql(plain_sql(query)).to_arrow_table()
     assert expected.num_rows > 0

@@ -34,7 +34,8 @@ def test_csv_files_return_any_text_exactly(spark, tmp_path):
 
     records = frame(spark, [(n, *(text() for _ in COLUMNS)) for n in range(1500)], RAW_SCHEMA)
     csv_files.write_csv(records, str(tmp_path))
-    assert_same_rows(csv_files.read_accident_text(spark, str(tmp_path)).toArrow(), records.toArrow())
+    got = csv_files.read_accident_text(spark, str(tmp_path))
+    assert_same_rows(got.toArrow(), records.toArrow())
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -65,7 +66,8 @@ def test_avro_files_are_compressed_and_replaced(spark, tmp_path):
     assert_same_rows(avro.read_avro(spark, folder).toArrow(), rows.toArrow())
     assert all(b"snappy" in file.read_bytes() for file in local(folder).glob("*.avro"))
     fields = json.loads((tmp_path / "readings.avsc").read_text())["fields"]
-    assert [field["type"] for field in fields] == [["null", k] for k in ("string", "double", "long")]
+    nullable = [["null", kind] for kind in ("string", "double", "long")]
+    assert [field["type"] for field in fields] == nullable
 
 
 def test_tables_follow_their_refresh_policy_and_keep_their_files(spark, workspace):

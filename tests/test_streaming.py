@@ -54,8 +54,9 @@ def test_any_order_with_a_crash_and_restarts(workspace, tmp_path, odd_data, kind
     for number, (first, last) in enumerate(zip(limits, limits[1:])):
         write_datasets(Path(inbox, str(number)), **{dataset: rows[first:last]})
         if number == 1:
+            doomed = failing_after(kind(workspace), 1)
             with pytest.raises(StreamingQueryException, match="stopped by the test"):
-                failing_after(kind(workspace), 1).follow(inbox, availableNow=True).awaitTermination()
+                doomed.follow(inbox, availableNow=True).awaitTermination()
         kind(workspace).follow(inbox, availableNow=True).awaitTermination()
 
     expected = duck(odd_data).sql(plain_sql(JOBS[kind])).to_arrow_table()

@@ -98,7 +98,8 @@ def test_neither_test_rows_nor_row_order_influence_a_model(spark, workspace, tmp
 
     original, tested = tuned(odd_data)
     spoiled = {"severity": 4, "state": "ZZ", "temperature_f": 1e9}
-    rows = [row | spoiled if row["id"] in tested else row for row in read_rows(odd_data, "accidents")]
+    accidents = read_rows(odd_data, "accidents")
+    rows = [row | spoiled if row["id"] in tested else row for row in accidents]
     assert tuned(write_datasets(tmp_path / "spoiled", accidents=rows[::-1])) == (original, tested)
     assert len(set(original.values())) > 1 and tested
 
@@ -135,7 +136,8 @@ def test_feature_importance_finds_the_one_that_matters(spark, tmp_path):
         accident(str(n), severity=3 if n % 3 else 2, junction=n % 3 > 0, humidity_pct=n % 7 * 1.0)
         for n in range(120)
     ]
-    got = forest.forest_feature_importance(spark, write_datasets(tmp_path, accidents=rows)).collect()
+    data = write_datasets(tmp_path, accidents=rows)
+    got = forest.forest_feature_importance(spark, data).collect()
     assert (got[0].feature, got[0].position, got[0].importance_rank) == ("junction", 33, 1)
     assert got == sorted(got, key=lambda row: (-row.importance, row.position))
     assert len(got) == 41 and got[0].importance + got[1].importance == pytest.approx(1)
@@ -164,7 +166,7 @@ def test_class_weights_make_the_worst_accidents_count(spark, medium_data):
 
 
 def test_the_chance_of_high_severity_ranks_well_and_is_calibrated(spark, medium_data):
-    tested = dispatch.high_severity_probability(spark, medium_data).where("split = 'test'").collect()
+    tested = held_out_rows(dispatch.high_severity_probability(spark, medium_data)).collect()
     chance, high = (np.array([row[name] for row in tested]) for name in ("probability", "is_high"))
     assert 0 <= chance.min() and chance.max() <= 1
     assert (chance[high][:, None] > chance[~high]).mean() >= 0.7

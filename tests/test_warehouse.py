@@ -43,7 +43,8 @@ def files_of(warehouse: Warehouse, state: str) -> dict[str, int]:
 
 
 def test_files_are_orc_by_state_and_severity_bucket(spark, warehouse):
-    described = dict(row[:2] for row in spark.sql(f"DESC EXTENDED {warehouse.table.name}").collect())
+    description = spark.sql(f"DESC EXTENDED {warehouse.table.name}")
+    described = dict(row[:2] for row in description.collect())
     assert (described["Num Buckets"], described["Bucket Columns"]) == ("4", "[`severity`]")
     assert len({re.search(r"_(\d{5})\.", name)[1] for name in files_of(warehouse, "AA")}) == 2
     assert warehouse.read().columns[-1] == "state"
