@@ -21,7 +21,7 @@ CELLS_PER_DEGREE = 64
 
 def is_on_map(lat: Column, lng: Column) -> Column:
     """Whether both degrees are in range. NaN is not."""
-    return lat.between(-90, 90) & lng.between(-180, 180)
+    return (F.abs(lat) <= 90) & (F.abs(lng) <= 180)
 
 
 def starts_on_map() -> Column:

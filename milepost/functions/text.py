@@ -45,24 +45,30 @@ def is_one_of(name: str, values: tuple[str, ...]) -> Column:
     return F.expr(f"`{name}` IN ({', '.join(map(sql_text, values))})")
 
 
-def is_marker(name: str) -> Column:
-    """Whether the column holds exactly a missing-value marker. A padded one is ordinary text."""
-    return is_one_of(name, MISSING_MARKERS)
+def is_marker(text: Column) -> Column:
+    """Whether ``text`` is exactly a missing-value marker. A padded one is ordinary text."""
+    return text.isin(*MISSING_MARKERS)
 
 
-def strip(name: str) -> Column:
-    """The column without white space at its ends.
+def strip(text: Column) -> Column:
+    """``text`` without white space at its ends."""
+    return F.when(_is_plain(text), text).otherwise(_trimmed(text))
 
-    Trimming by a list of characters is slow, so text that has visible ASCII at both ends skips it.
-    """
-    text = f"`{name}`"
-    has_plain_ends = f"{text} BETWEEN '!' AND '~' AND right({text}, 1) BETWEEN '!' AND '~'"
-    return F.expr(f"if({has_plain_ends}, {text}, btrim({text}, {sql_text(WHITE_SPACE)}))")
 
+def clean_text(text: Column) -> Column:
+    """The stripped text, or null where it is a missing-value marker, empty or blank."""
+    plain = F.when(_is_plain(text), F.when(~is_marker(text), text))
+    return plain.when(_trimmed(text) != "", _trimmed(text))
 
-def clean_text(name: str) -> Column:
-    """The stripped column, or null where it is a missing-value marker, empty or blank."""
-    return F.nullif(F.when(~is_marker(name), strip(name)), F.lit(""))
+
+def _is_plain(text: Column) -> Column:
+    """Whether ``text`` is ASCII with visible ends, and so can skip the slow trimming."""
+    is_ascii = F.length(text) == F.octet_length(text)
+    return is_ascii & (F.least(text, F.substring(text, -1, 1)) >= "!")
+
+
+def _trimmed(text: Column) -> Column:
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def strict_flag(text: Column) -> Column:

@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
 from milepost.ml.categories import CategoryIndexer, index_column
 from milepost.ml.frame import FeatureColumns
-from milepost.ml.scaling import UnitDeviation
 from milepost.ml.transformers import (
     PLACE_FEATURES,
     TIME_FEATURES,
@@ -17,6 +15,7 @@ from milepost.ml.transformers import (
     FeatureDefaults,
     ScorableRows,
 )
+from milepost.ml.vectors import FeatureVector, UnitDeviation
 
 # One larger reading would make its feature's variance overflow and so spoil every row.
 LARGEST_SCALABLE = 1e150
@@ -43,12 +42,9 @@ def learning_steps(columns: FeatureColumns, scaled: bool = True) -> Pipeline:
     Rows without a time or a finite place are dropped, after indices were learned from them too.
     """
     inputs = [index_column(n) if n in columns.categories else n for n in feature_names(columns)]
-    stages = [CategoryIndexer(inputCols=columns.categories)] if columns.categories else []
-    vector = "unscaled_features" if scaled else "features"
-    stages += [ScorableRows(), VectorAssembler(inputCols=inputs, outputCol=vector)]
-    if scaled:
-        stages.append(UnitDeviation(inputCol=vector, outputCol="features"))
-    return Pipeline(stages=stages)
+    indexers = [CategoryIndexer(inputCols=columns.categories)] if columns.categories else []
+    vector = UnitDeviation(inputCols=inputs) if scaled else FeatureVector(inputCols=inputs)
+    return Pipeline(stages=[*indexers, ScorableRows(), vector])
 
 
 def fit_features(rows: DataFrame, scaled: bool = True) -> PipelineModel:

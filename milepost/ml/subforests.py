@@ -1,0 +1,89 @@
+"""Predicting with the smaller forests that a fitted forest contains.
+
+A forest's trees are grown independently, and each from the top down. So its first trees, cut off
+at some depth, are a random forest of that size and depth. Tuning uses this to fit only the largest
+setting of a grid, which saves two thirds of the tree growing and five sixths of the fits.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Mapping
+
+import numpy as np
+import pandas as pd
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from milepost.scratch import scratch_folder, scratch_scope
+
+
+def subforest_predictions(
+    forest: RandomForestClassificationModel, rows: DataFrame, shapes: Mapping[str, tuple[int, int]]
+) -> DataFrame:
+    """``setting``, ``label`` and ``prediction`` for each row and each named ``(trees, depth)``."""
+    nodes = _nodes(rows.sparkSession, forest)
+    roots = np.flatnonzero(nodes["id"] == 0)
+    feature, threshold = nodes["feature"].to_numpy(), nodes["threshold"].to_numpy()
+    children = {depth: _cut_off(nodes, roots, depth) for _, depth in shapes.values()}
+    # As in Spark, each tree votes with the class shares of the leaf that a row ends in.
+    class_counts = np.stack(nodes["class_counts"])
+    shares = class_counts / class_counts.sum(axis=1, keepdims=True).clip(min=np.finfo(float).tiny)
+
+    # Nested functions travel with the job, so executors needn't have this package.
+    def leaves(values: np.ndarray, depth: int) -> np.ndarray:
+        at = np.tile(roots, (len(values), 1))
+        for _ in range(depth):
+            goes_right = np.take_along_axis(values, feature[at], axis=1) > threshold[at]
+            at = children[depth][at, goes_right.view(np.int8)]
+        return at.T
+
+    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            values = np.stack(batch["values"])
+            ends = {depth: leaves(values, depth) for depth in children}
+            for setting, (trees, depth) in shapes.items():
+                votes = sum(shares[in_tree] for in_tree in ends[depth][:trees])
+                yield batch[["label"]].assign(setting=setting, prediction=votes.argmax(axis=1))
+
+    labelled_values = rows.select("label", vector_to_array("features").alias("values"))
+    return labelled_values.mapInPandas(predict, "setting string, label double, prediction double")
+
+
+def _cut_off(nodes: pd.DataFrame, roots: np.ndarray, depth: int) -> np.ndarray:
+    """The places of each node's two children when trees end at ``depth``; a leaf is its own.
+
+    Spark finishes a tree by merging sibling leaves that predict the same class, so this does too.
+    """
+    own = np.arange(len(nodes))
+    children = nodes[["left", "right"]].to_numpy() + roots[nodes["tree"], None]
+    (left, right), predicted = children.T, nodes["prediction"].to_numpy()
+    deepest = roots
+    for _ in range(depth):
+        deepest = np.unique(children[deepest])
+    is_leaf = np.isin(own, deepest)
+    for _ in range(depth):
+        is_leaf |= is_leaf[left] & is_leaf[right] & (predicted[left] == predicted[right])
+    return np.where(is_leaf[:, None], own[:, None], children)
+
+
+def _nodes(spark: SparkSession, forest: RandomForestClassificationModel) -> pd.DataFrame:
+    """All nodes in order, from the forest's saved form. A leaf is its own child.
+
+    The forest's size and depth bound their number, whatever it was trained on.
+    """
+    with scratch_scope(spark):
+        folder = f"{scratch_folder(spark)}/forest"
+        forest.save(folder)
+        nodes = spark.read.parquet(f"{folder}/data").select(
+            F.col("treeID").alias("tree"),
+            "nodeData.id",
+            "nodeData.prediction",
+            F.greatest("nodeData.leftChild", "nodeData.id").alias("left"),
+            F.greatest("nodeData.rightChild", "nodeData.id").alias("right"),
+            F.greatest("nodeData.split.featureIndex", F.lit(0)).alias("feature"),
+            F.get("nodeData.split.leftCategoriesOrThreshold", 0).alias("threshold"),
+            F.col("nodeData.impurityStats").alias("class_counts"),
+        )
+        return nodes.toArrow().to_pandas().sort_values(["tree", "id"], ignore_index=True)

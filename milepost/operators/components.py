@@ -44,9 +44,10 @@ def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 def _both_ways(pairs: DataFrame, left: str, right: str) -> DataFrame:
     """Each link between two different nodes, once in either direction."""
-    a, b = F.col(left).cast("string"), F.col(right).cast("string")
+    a, b = F.col(left), F.col(right)
     directions = F.array(record(node=a, other=b), record(node=b, other=a))
-    return materialize(pairs.where(a != b).select(F.inline(directions)).distinct())
+    links = pairs.select(F.inline(directions)).where(F.col("node") != F.col("other")).distinct()
+    return materialize(links.select(*(links[name].cast("string") for name in links.columns)))
 
 
 def _roots_by_batch(links: DataFrame, seed: int) -> DataFrame:

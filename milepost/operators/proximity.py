@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from milepost.functions.numbers import floor_div
 from milepost.operators import running
 from milepost.operators.columns import record
-from milepost.operators.joins import join_skewed
+from milepost.operators.joins import join_skewed, without_keys
 from milepost.scratch import materialize
 
 AXES = ("x", "y", "z")
@@ -103,8 +103,7 @@ def _neighbour_groups(events: DataFrame, reach: Reach) -> DataFrame:
         crowded = materialize(_outlines(members, "cell").where(F.col("size") > SPARSE_CELL))
         if not groups and crowded.isEmpty():
             return _compare(probes.join(_partners(members), "cell"), reach)
-        sparse = _outlines(members, "cell").where(F.col("size") <= SPARSE_CELL).select("cell")
-        few = materialize(_partners(join_skewed(members, sparse, ["cell"])))
+        few = _partners(without_keys(members, crowded, ["cell"], "size"))
         groups.append(_compare(join_skewed(probes, few, ["cell"]), reach))
 
         facing = join_skewed(probes, crowded, ["cell"]).where(_touches(reach))

@@ -4,7 +4,7 @@ WITH split AS (
         line_no,
         regexp_full_match(csv_text || ',', '(("([^"]|"")*"|[^",\r\n]*),)*') AS is_csv,
         [
-            CASE WHEN token LIKE '"%' THEN replace(token[2:-2], '""', '"') ELSE nullif(token, '') END
+            if(token LIKE '"%', replace(token[2:-2], '""', '"'), nullif(token, ''))
             FOR token IN regexp_extract_all(csv_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1)
         ] AS f
     FROM accident_csv

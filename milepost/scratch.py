@@ -35,23 +35,31 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/milepost/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a Parquet table in the shared folder, and read from that.
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder in the shared one.
 
-    This cuts lineage as a checkpoint does. It also lets later steps prune columns, and gives the
-    optimizer the true size, by which it decides between a broadcast and a shuffle. The table is
-    removed at the end of the enclosing ``scratch_scope``, or else of the application.
+    It is removed at the end of the enclosing ``scratch_scope``, or else of the application.
     """
-    spark = rows.sparkSession
     folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
+    files.make_folder(spark, folder)
     made = _made_in_scope.get()
     if made is None:
         filesystem, path = files.locate(spark, folder)
         filesystem.deleteOnExit(path)
     else:
         made.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into a Parquet table in a scratch folder, and read from that.
+
+    This cuts lineage as a checkpoint does. It also lets later steps prune columns, and gives the
+    optimizer the true size, by which it decides between a broadcast and a shuffle.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -65,7 +73,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """On leaving the block, remove the tables that ``materialize`` wrote within it."""
+    """On leaving the block, remove the scratch folders that were made within it."""
     made: list[str] = []
     token = _made_in_scope.set(made)
     try:

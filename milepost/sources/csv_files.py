@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from milepost.schema import RAW_SCHEMA, TEXT_SCHEMA
 from milepost.sources import files
+from milepost.sources.csv_records import read_records
 
 DIALECT = {
     "header": "true",
@@ -20,6 +21,13 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Spark reads the text named by nullValue as null even in quotes, so this names a noncharacter.
+EXACT_TEXT = {"nullValue": "\uffff", "mode": "FAILFAST"}
+
+# Splitting a file costs an extra pass, which pays only if the file exceeds both of these.
+LARGE_FILE_BYTES = 2**27
+SHARES_PER_FILE = 3
+
 # monotonically_increasing_id() counts a task's rows in its lowest 33 bits.
 ROWS_PER_FILE = 2**33
 
@@ -47,15 +55,32 @@ def read_accident_text(spark: SparkSession, path: str) -> DataFrame:
 
     An unquoted empty field is null and a quoted one is empty text. Files may bring ``line_no`` as
     their first column. Otherwise it follows the order of file names and of records within a file,
-    with gaps between files. A record with too few or too many fields fails the job.
+    with gaps. A record with too few or too many fields fails the job.
+
+    Files of like size are read by one task each. Where that would leave the cluster waiting, as
+    for a provider's single file, they are split.
     """
     files.first_existing(spark, "accident CSV input", path)
-    header = spark.read.options(**DIALECT).csv(path, multiLine=True).columns
-    # Spark reads the text named by nullValue as null even in quotes, so name a noncharacter.
-    options = {"nullValue": "\uffff", "mode": "FAILFAST"}
-    if header[:1] == ["line_no"]:
-        return read_csv(spark, path, RAW_SCHEMA, lineSep="\n", **options)
-    return _number_records(read_csv(spark, path, TEXT_SCHEMA, **options))
+    header = spark.read.text(path).first()
+    is_numbered = header is not None and header.value.lstrip('"').startswith("line_no")
+    schema = RAW_SCHEMA if is_numbered else TEXT_SCHEMA
+    records = read_records(spark, path) if _has_oversized_file(spark, path) else None
+    if records is not None:
+        fields = F.from_csv("csv_text", schema.toDDL(), DIALECT | EXACT_TEXT).alias("fields")
+        parsed = records.select("line_no", fields)
+        return parsed.select("fields.*") if is_numbered else parsed.select("line_no", "fields.*")
+    if is_numbered:
+        return read_csv(spark, path, schema, lineSep="\n", **EXACT_TEXT)
+    return _number_records(read_csv(spark, path, schema, **EXACT_TEXT))
+
+
+def _has_oversized_file(spark: SparkSession, path: str) -> bool:
+    """Whether a file is large, and several times as large as one core's share of all files."""
+    _, size = files.extent(spark, path)
+    limit = max(LARGE_FILE_BYTES, SHARES_PER_FILE * size // spark.sparkContext.defaultParallelism)
+    if size <= limit:
+        return False
+    return not spark.read.load(path, "binaryFile").where(F.col("length") > limit).isEmpty()
 
 
 def _number_records(records: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from milepost.sources import files
 
@@ -25,7 +26,12 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str, spread: bool = F
     rows = spark.read.parquet(path)
     if not spread:
         return rows
-    file_count, size = files.extent(spark, path)
+    _, size = files.extent(spark, path)
     tasks = min(spark.sparkContext.defaultParallelism, size // FEWEST_BYTES_PER_TASK)
-    is_cramped = max(file_count, size // MOST_BYTES_PER_TASK) < tasks
+    is_cramped = max(1, size // MOST_BYTES_PER_TASK) < tasks and _busy_tasks(rows) * 2 <= tasks
     return rows.repartition(tasks) if is_cramped else rows
+
+
+def _busy_tasks(rows: DataFrame) -> int:
+    """How many tasks of the scan get rows. No column is read."""
+    return len(rows.select(F.spark_partition_id()).distinct().collect())

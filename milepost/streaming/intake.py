@@ -10,8 +10,8 @@ from milepost.concurrency import run_together
 from milepost.functions.geo import starts_on_map
 from milepost.functions.severity import has_valid_severity
 from milepost.operators import constraints
-from milepost.operators.dedup import keep_first, keep_last
-from milepost.plans.ingest.cleaning import has_usable_coordinates, tidy
+from milepost.operators.dedup import keep_last
+from milepost.plans.ingest.cleaning import first_copies
 from milepost.schema import FEED_ORDER, FEED_SCHEMA, FLAG, FLAGS, RAW_SCHEMA, TEXT
 from milepost.scratch import materialize
 from milepost.sources.datasets import read_dataset
@@ -54,14 +54,12 @@ class CleanRaw(StreamJob):
         self.seen = MergedTable(self.spark, f"{self.folder}/seen", "key string", lambda ids: ids)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # No clean id is empty, so empty text can stand for the one null id.
-        keyed = tidy(batch).withColumn("key", F.coalesce("id", F.lit("")))
-        firsts = materialize(keep_first(keyed, ["key"], ["line_no"]))
+        firsts = materialize(first_copies(batch))
         repeated = materialize(matching(self.seen.rows_before(batch_id), firsts, ["key"]))
         new = firsts.join(repeated, "key", "left_anti")
         run_together(
             self.spark,
-            lambda: self.clean.append(batch_id, new.where(has_usable_coordinates()).drop("key")),
+            lambda: self.clean.append(batch_id, new.where("usable").select(CLEAN_SCHEMA.names)),
             lambda: self.seen.upsert(batch_id, new.select("key")),
         )
 

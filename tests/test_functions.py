@@ -29,7 +29,7 @@ def test_white_space_is_what_python_strips():
 def test_markers_count_only_unpadded_and_in_their_case(apply):
     values = [" a ", "\ta\n", "\xa0a b　", "", "  ", None, "N/A", " N/A", "n/A"]
     expected = ["a", "a", "a b", None, None, None, None, "N/A", "n/A"]
-    assert apply(lambda _: text.clean_text("value"), values) == expected
+    assert apply(text.clean_text, values) == expected
 
 
 def test_flags_are_strict(apply):
@@ -95,7 +95,8 @@ def test_bins(apply):
 
 def test_floor_div_is_exact_for_large_and_negative_numbers(apply):
     values = [-1001, -1000, -1, 0, 999, 2**62 + 1]
-    assert apply(lambda n: numbers.floor_div(n, 1000), values, "long") == [n // 1000 for n in values]
+    got = apply(lambda n: numbers.floor_div(n, 1000), values, "long")
+    assert got == [n // 1000 for n in values]
 
 
 def test_draws_with_different_seeds_are_unrelated(spark):

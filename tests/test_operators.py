@@ -101,9 +101,9 @@ def test_peak_overlap(spark):
     assert set(got.collect()) == expected
 
 
-@pytest.mark.parametrize("size", [None, "size"])
-def test_skewed_join_equals_the_plain_one(spark, monkeypatch, size):
-    monkeypatch.setattr(joins, "HOT_KEYS", 2)
+@pytest.mark.parametrize(("size", "hot_keys"), [(None, 2), ("size", 2), (None, 100)])
+def test_skewed_joins_equal_the_plain_ones(spark, monkeypatch, size, hot_keys):
+    monkeypatch.setattr(joins, "HOT_KEYS", hot_keys)
     draw = random.Random(4)
     keys = [draw.choice([*KEYS, "unmatched"]) for _ in range(300)]
     many = frame(spark, enumerate(keys), "n int, key string")
@@ -111,6 +111,8 @@ def test_skewed_join_equals_the_plain_one(spark, monkeypatch, size):
     few = frame(spark, sizes.items(), "key string, size int")
     got = joins.join_skewed(many, few, ["key"], size)
     assert Counter(got.collect()) == Counter(many.join(few, "key").collect())
+    left_over = joins.without_keys(many, few, ["key"], "size")
+    assert Counter(left_over.collect()) == Counter(many.join(few, "key", "left_anti").collect())
 
 
 def test_components_of_a_long_path_a_star_and_scattered_links(spark):

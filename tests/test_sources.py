@@ -5,6 +5,7 @@ import json
 import math
 import random
 from collections import Counter
+from collections.abc import Iterator
 from datetime import date, datetime
 from decimal import Decimal
 from types import SimpleNamespace
@@ -21,10 +22,28 @@ from milepost.sources import avro, csv_files
 from milepost.sources.catalog import Refresh
 from milepost.sources.jdbc import Database
 from milepost.workspace import Workspace
-from tests.support import assert_same_rows, frame, local, raw_record, rows_of
-
-
-def test_csv_files_return_any_text_exactly(spark, tmp_path):
+from tests.support import (
+    assert_same_rows,
+    csv_record,
+    frame,
+    local,
+    raw_record,
+    rows_of,
+    write_raw_file,
+)
+
+
+@pytest.fixture(params=["whole", "split"])
+def reading(request, spark, monkeypatch) -> Iterator[str]:
+    """Both ways to read CSV files. Split ones are cut every 16 KB, which is often within quotes."""
+    monkeypatch.setattr(csv_files, "SHARES_PER_FILE", 0)
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 0 if request.param == "split" else 2**40)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    yield request.param
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_csv_files_return_any_text_exactly(spark, tmp_path, reading):
     # Made-up text of the characters that CSV readers trip over.
     pieces = [*"\",\\\n\r \ta#'\0\x85﻿ \U0001f697", "\r\n"]
     draw = random.Random(10)
@@ -39,7 +58,7 @@ def test_csv_files_return_any_text_exactly(spark, tmp_path):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_records_are_numbered_by_file_name_and_place(spark, tmp_path, line_end):
+def test_records_are_numbered_by_file_name_and_place(spark, tmp_path, reading, line_end):
     ids = {"a 1.csv": ["z", "y"], "b%.csv": [f"n{n}" for n in range(500)], "c.csv": ["a"]}
     for name, own in ids.items():
         with open(tmp_path / name, "w", newline="") as file:
@@ -49,10 +68,26 @@ def test_records_are_numbered_by_file_name_and_place(spark, tmp_path, line_end):
                 writer.writerow(raw_record(0, id, description="a,\nb")[name] for name in COLUMNS)
     got = rows_of(csv_files.read_accident_text(spark, str(tmp_path)).orderBy("line_no"))
     assert [row["id"] for row in got] == sum(ids.values(), [])
-    assert got[1] == raw_record(2, "y", description="a,\nb")
+    assert got[1] == raw_record({"whole": 2, "split": 3}[reading], "y", description="a,\nb")
+
+
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, reading):
+    path = write_raw_file(tmp_path / "raw.csv", [raw_record(0, str(n)) for n in range(1, 900)])
+    records = csv_files.read_accident_text(spark, path)
+    got = records.select("line_no", "id", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row[:2] for row in got) == [(n, str(n)) for n in range(1, 900)]
+    assert (len({row.task for row in got}) > 4) == (reading == "split")
+
+
+@pytest.mark.parametrize("texts", [['5" of snow'], ['5" of snow', "dry", 'up to 7"']])
+def test_stray_quotes_join_no_records(spark, tmp_path, reading, texts):
+    lines = [csv_record(0, "a", description=text)["csv_text"] for text in texts]
+    (tmp_path / "raw.csv").write_text("\n".join([",".join(COLUMNS), *lines, ""]))
+    got = csv_files.read_accident_text(spark, str(tmp_path)).orderBy("line_no")
+    assert [row.description for row in got.collect()] == texts
 
 
-def test_a_record_of_the_wrong_width_stops_the_reading(spark, tmp_path):
+def test_a_record_of_the_wrong_width_stops_the_reading(spark, tmp_path, reading):
     (tmp_path / "raw.csv").write_text(",".join(COLUMNS) + "\n" + "x," * 46 + "x\n")
     with pytest.raises(Exception, match="MALFORMED"):
         csv_files.read_accident_text(spark, str(tmp_path)).collect()

@@ -14,13 +14,15 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 
 from milepost.ml.families import FOREST, LOGISTIC, random_forest
-from milepost.ml.features import learning_steps, row_steps
+from milepost.ml.features import fit_features, learning_steps, row_steps
 from milepost.ml.frame import FeatureColumns, examples
 from milepost.ml.scoring import score_reports
 from milepost.ml.splits import fold_number, held_out_rows, training_rows
+from milepost.ml.subforests import subforest_predictions
 from milepost.ml.training import Score, TrainingSet, best, fit_model
 from milepost.plans.training import dispatch, forest, stage
 from milepost.schema import ACCIDENT_SCHEMA, FEED_SCHEMA
+from milepost.scratch import checkpoint
 from milepost.sources.datasets import read_dataset
 from tests.support import accident, frame, local, message, read_rows, write_datasets
 
@@ -86,6 +88,19 @@ def test_fold_scores_equal_those_of_whole_pipelines(spark, small_data):
         assert row.mean_f1 == pytest.approx(fmean(row.fold_f1))
 
 
+def test_the_forests_within_a_forest_predict_as_spark_would(spark, medium_data):
+    rows = examples(read_dataset(spark, medium_data, "accidents"))
+    vectors = checkpoint(fit_features(rows).transform(rows).select("features", "label").coalesce(1))
+    large, shallow = (random_forest(trees=7, depth=depth).fit(vectors) for depth in (9, 5))
+    expected = {"whole": large, "shallow": shallow, "first tree": large.trees[0]}
+    shapes = {"whole": (7, 9), "shallow": (7, 5), "first tree": (1, 9)}
+    got = subforest_predictions(large, vectors, shapes).collect()
+    for name, model in expected.items():
+        pairs = model.transform(vectors).select("label", "prediction").collect()
+        assert [row[1:] for row in got if row.setting == name] == pairs
+        assert len({pair.prediction for pair in pairs}) > 1
+
+
 def test_neither_test_rows_nor_row_order_influence_a_model(spark, workspace, tmp_path, odd_data):
     family = replace(FOREST, grid={"trees": (3,), "depth": (4, 8)})
 
