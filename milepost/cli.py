@@ -1,4 +1,4 @@
-"""The command line: run the batch stages, import a database, or follow the live feed."""
+"""The command line: run the batch stages, exchange tables with a database, or follow the live feed."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from pathlib import Path
 from milepost.concurrency import JOBS_AT_ONCE
 from milepost.plans.end_to_end import STAGES, Stages
 from milepost.plans.ingest.exporting import EXPORT_FOLDER, import_database
+from milepost.plans.ingest.loading import ACCIDENT_TABLE
+from milepost.plans.ingest.relational import copy_to_database
 from milepost.session import build_session
 from milepost.sources.jdbc import Database
 from milepost.streaming import alerts, counts, intake, scoring
@@ -44,12 +46,21 @@ def _run_stages(workspace: Workspace, options: argparse.Namespace) -> None:
 
 
 def _import_tables(workspace: Workspace, options: argparse.Namespace) -> None:
+    profile = import_database(_database(workspace, options), workspace.path(EXPORT_FOLDER))
+    workspace.report_rows("imported_columns", profile, ["table_name", "position"])
+
+
+def _copy_accidents(workspace: Workspace, options: argparse.Namespace) -> None:
+    accidents = workspace.spark.read.parquet(workspace.table(ACCIDENT_TABLE).location)
+    copied = copy_to_database(accidents, _database(workspace, options))
+    workspace.report_lines("database_copy", [f"Copied rows: {copied}"])
+
+
+def _database(workspace: Workspace, options: argparse.Namespace) -> Database:
     login = {"user": options.user} if options.user else {}
     if options.password_file:
         login["password"] = options.password_file.read_text(encoding="utf-8").rstrip("\r\n")
-    database = Database(workspace.spark, options.url, login, options.connections)
-    profile = import_database(database, workspace.path(EXPORT_FOLDER))
-    workspace.report_rows("imported_columns", profile, ["table_name", "position"])
+    return Database(workspace.spark, options.url, login, options.connections)
 
 
 def _follow_feed(workspace: Workspace, options: argparse.Namespace) -> None:
@@ -73,12 +84,15 @@ def _parser() -> argparse.ArgumentParser:
     stages.add_argument("--fits-at-once", type=int, default=JOBS_AT_ONCE, help="per kind of model")
     stages.set_defaults(run=_run_stages)
 
-    tables = commands.add_parser("import", parents=[shared], help="copy a database to Avro files")
-    tables.add_argument("url", help="JDBC address")
-    tables.add_argument("--user")
-    tables.add_argument("--password-file", type=Path)
-    tables.add_argument("--connections", type=int, default=Database.connections)
+    jdbc = argparse.ArgumentParser(add_help=False, parents=[shared])
+    jdbc.add_argument("url", help="JDBC address")
+    jdbc.add_argument("--user")
+    jdbc.add_argument("--password-file", type=Path)
+    jdbc.add_argument("--connections", type=int, default=Database.connections)
+    tables = commands.add_parser("import", parents=[jdbc], help="copy a database to Avro files")
     tables.set_defaults(run=_import_tables)
+    copy = commands.add_parser("copy", parents=[jdbc], help="copy loaded accidents to a database")
+    copy.set_defaults(run=_copy_accidents)
 
     stream = commands.add_parser("stream", parents=[shared], help="run a streaming job")
     stream.add_argument("job", choices=STREAMS)

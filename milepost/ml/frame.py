@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from milepost.functions.geo import has_finite_start
 from milepost.functions.severity import has_valid_severity
 from milepost.operators.columns import existing_columns, require_columns
-from milepost.schema import CATEGORIES, FLAGS, MEASURES, SEVERITIES
+from milepost.schema import CATEGORIES, FLAGS, MEASURES, SEVERITIES, WHEN_AND_WHERE
 
-WHEN_AND_WHERE = ("start_time", "start_lat", "start_lng")
 UNKNOWN_CATEGORY = "unknown"
 CLASSES = len(SEVERITIES)
 

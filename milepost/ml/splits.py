@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.numbers import md5_bucket, seeded_draw
-from milepost.ml.frame import WHEN_AND_WHERE
 from milepost.operators.columns import existing_columns
+from milepost.schema import WHEN_AND_WHERE
 
 TRAIN, TEST = "train", "test"
 TRAIN_PERCENT = 60

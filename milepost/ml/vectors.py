@@ -19,7 +19,7 @@ from milepost.ml.transformers import Saveable, setting
 
 
 class FeatureVector(Model, HasInputCols, Saveable):
-    """Adds the columns times their factors, as the array ``values`` and the vector ``features``."""
+    """Adds the columns times their factors, as the vector ``features`` and as ``feature_array``."""
 
     factors = setting("factors", "what to multiply each column by", TypeConverters.toListFloat)
 
@@ -30,8 +30,8 @@ class FeatureVector(Model, HasInputCols, Saveable):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         scaled = zip(self.getInputCols(), self.getOrDefault(self.factors))
         products = ", ".join(f"`{name}` * double('{factor!r}')" for name, factor in scaled)
-        gathered = dataset.withColumn("values", F.expr(f"array({products})"))
-        return gathered.withColumn("features", array_to_vector("values"))
+        gathered = dataset.withColumn("feature_array", F.expr(f"array({products})"))
+        return gathered.withColumn("features", array_to_vector("feature_array"))
 
 
 class UnitDeviation(Estimator, HasInputCols, Saveable):

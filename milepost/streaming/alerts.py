@@ -12,6 +12,7 @@ from milepost.functions.severity import is_high
 from milepost.operators import running
 from milepost.operators.counting import sums
 from milepost.operators.dedup import keep_last
+from milepost.operators.joins import join_skewed
 from milepost.schema import FEED_ORDER
 from milepost.scratch import materialize
 from milepost.sources.datasets import read_dataset
@@ -47,7 +48,8 @@ class SeverityEscalations(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(ratings(batch).distinct())
-        known = matching(self.history.rows_before(batch_id), arrived, ["id"])
+        revised = arrived.select("id").distinct()
+        known = join_skewed(self.history.rows_before(batch_id), revised, ["id"])
 
         def revise_alerts() -> None:
             steps = _changed_steps(known, arrived).where(is_high())
@@ -57,9 +59,8 @@ class SeverityEscalations(StreamJob):
 
     def result(self) -> DataFrame:
         alerts = self.steps.read().where(~is_high("previous_severity"))
-        return alerts.select(
-            "message_id", "id", "received_at", "severity", *alerts.columns[-3:-1]
-        )
+        own = ("message_id", "id", "received_at", "severity")
+        return alerts.select(*own, "previous_message_id", "previous_severity")
 
 
 def _changed_steps(known: DataFrame, arrived: DataFrame) -> DataFrame:

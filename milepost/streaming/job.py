@@ -111,9 +111,12 @@ def _with_delivery(rows: DataFrame, order: str, batches: int) -> DataFrame:
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they can be put back at once."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    # State is partitioned once and for good, and adaptive execution can't correct the number.
+    cores = spark.sparkContext.defaultParallelism
+    wanted = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(cores)}
+    unset = [key for key in wanted if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
+        spark.conf.set(key, wanted[key])
     try:
         yield
     finally:

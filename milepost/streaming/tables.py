@@ -91,8 +91,8 @@ def _segments(batches: int) -> Iterator[int]:
 def matching(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose non-null keys occur in ``wanted``, which should be materialized.
 
-    Files outside the range of the first key are skipped. Spark broadcasts ``wanted`` if its stored
-    size allows, so that the stored rows needn't be shuffled.
+    ``stored`` must have few rows per key. Its files outside the range of the first key are skipped.
+    Spark broadcasts ``wanted`` if its stored size allows, so that the others needn't be shuffled.
     """
     low, high = wanted.agg(F.min(keys[0]), F.max(keys[0])).first()
     in_range = stored.where(F.col(keys[0]).between(F.lit(low), F.lit(high)))

@@ -12,17 +12,19 @@ from types import SimpleNamespace
 from uuid import uuid4
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from milepost import scratch
+from milepost import cli, scratch
 from milepost.concurrency import map_together, run_together
-from milepost.plans.ingest.exporting import import_database
-from milepost.schema import COLUMNS, RAW_SCHEMA
+from milepost.plans.ingest.exporting import export_table, import_database
+from milepost.schema import ACCIDENT_SCHEMA, COLUMNS, RAW_SCHEMA
 from milepost.sources import avro, csv_files
 from milepost.sources.catalog import Refresh
 from milepost.sources.jdbc import Database
 from milepost.workspace import Workspace
 from tests.support import (
+    accident,
     assert_same_rows,
     csv_record,
     frame,
@@ -158,6 +160,21 @@ def test_every_table_is_imported_once(spark, database, tmp_path):
     assert Counter(imported) == Counter((k, 1_577_869_200_000, *rest) for k, _, *rest in readings)
 
 
+def test_accidents_go_to_a_database_and_come_back(spark, database, workspace):
+    rows = [accident("a", description="x" * 40_000, street=""), accident("b", state=None)]
+    accidents = workspace.table("accidents").store(frame(spark, rows, ACCIDENT_SCHEMA))
+    for command in ("copy", "copy", "import"):
+        cli.main([command, database.url, "--root", workspace.root])
+    assert local(workspace.path("reports/database_copy.txt")).read_text() == "Copied rows: 2\n"
+    assert_same_rows(
+        avro.read_avro(spark, workspace.path("export/accidents")).toArrow(),
+        export_table(accidents, workspace.path("direct")).toArrow(),
+    )
+    for change in ("\"id\" = 'a'", '"severity" = 5', '"source" = NULL', "\"state\" = 'AAA'"):
+        with pytest.raises(Py4JJavaError, match="IntegrityConstraintViolation"):
+            database.execute(f"UPDATE accidents SET {change}")
+
+
 def test_an_import_that_loses_rows_fails(spark, database, tmp_path, monkeypatch):
     database.write(spark.range(5), "numbers")
     monkeypatch.setattr(Database, "read", lambda *_: spark.range(4))

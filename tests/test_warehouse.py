@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import re
+from datetime import timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from milepost.plans.warehouse import analyses, loading
+from milepost.plans.warehouse.audit import compare_by_state
 from milepost.plans.warehouse.corrections import merge_messages
 from milepost.plans.warehouse.stage import run_warehouse_analyses
 from milepost.schema import ACCIDENT_SCHEMA, FEED_SCHEMA
+from milepost.sources.datasets import read_dataset
 from milepost.sources.warehouse import Warehouse
-from tests.support import accident, frame, local, message, plan_of
+from tests.support import START, accident, frame, local, message, plan_of, write_datasets
 
 STORED = [
     accident("a", state="AA", severity=1),
@@ -101,6 +104,21 @@ def test_the_stage_exports_ordered_files_and_can_be_repeated(spark, workspace, s
     assert "start_time bigint" in local(workspace.path("reports/export_columns.txt")).read_text()
 
 
+def test_an_audit_finds_a_value_that_moved_to_the_next_column(spark, tmp_path, warehouse):
+    warehouse.load(frame(spark, [accident("d", state="07", street="Elm")], ACCIDENT_SCHEMA))
+    millis = {"start_time": int(START.replace(tzinfo=timezone.utc).timestamp()) * 1000}
+    sent = [*STORED[:2], accident("d", state="07", description="Elm"), *STORED[4:]]
+    data = write_datasets(tmp_path, accident_export=[row | millis for row in sent])
+    export = read_dataset(spark, data, "accident_export")
+    assert set(compare_by_state(export, warehouse.read()).collect()) == {
+        ("AA", 2, 2, "equal"),
+        ("07", 1, 1, "differs"),
+        ("B'", 0, 1, "not_exported"),
+        ("", 1, 0, "no_state"),
+        (None, 1, 0, "no_state"),
+    }
+
+
 def test_conditions_need_more_than_the_minimum(spark):
     rows = [accident("a", weather_condition=str(n)) for n in (99, 100, 101) for _ in range(n)]
     rates = analyses.rates_by_weather(frame(spark, rows, ACCIDENT_SCHEMA))
