@@ -78,6 +78,17 @@ def write_odd_datasets(folder: Path, base: str) -> str:
     return write_datasets(folder, **{n: rows + read_rows(base, n) for n, rows in added.items()})
 
 
+def learnable_accidents(count: int) -> list[dict]:
+    """Accidents that are severe exactly at junctions, and a tenth as many odd ones."""
+    draw = random.Random(12)
+    junctions = [draw.random() < 0.3 for _ in range(count)]
+    usual = [
+        accident(f"A-{n}", severity=3 if at else 2, junction=at, humidity_pct=draw.uniform(0, 100))
+        for n, at in enumerate(junctions)
+    ]
+    return usual + [_odd_accident(draw, f"odd-{number}") for number in range(count // 10)]
+
+
 def _odd_accident(draw: random.Random, id: str | None) -> dict:
     lat, lng = draw.choice(PLACES)
     values = {

@@ -24,6 +24,7 @@ from milepost.plans.training import dispatch, forest, stage
 from milepost.schema import ACCIDENT_SCHEMA, FEED_SCHEMA
 from milepost.scratch import checkpoint
 from milepost.sources.datasets import read_dataset
+from tests.odd_data import learnable_accidents
 from tests.support import accident, frame, local, message, read_rows, write_datasets
 
 
@@ -62,6 +63,20 @@ def test_both_tuned_models_beat_guessing_and_agree_with_their_files(spark, works
         assert saved.stages[-1].numClasses == 4
 
 
+@pytest.mark.parametrize("query", [stage.train_random_forest, stage.train_logistic_regression])
+def test_a_tuned_model_finds_a_planted_rule_among_odd_rows(spark, tmp_path, query):
+    accidents = learnable_accidents(300)
+    got = query(spark, write_datasets(tmp_path, accidents=accidents)).collect()
+    assert sorted((row.id, row.label) for row in got) == sorted(
+        (row["id"], row["severity"] - 1)
+        for row in accidents
+        if 1 <= row["severity"] <= 4 and math.isfinite(row["start_lat"] + row["start_lng"])
+    )
+    assert {row.prediction for row in got} <= {0, 1, 2, 3}
+    tested = [row for row in got if row.split == "test" and row.id.startswith("A-")]
+    assert fmean(row.prediction == row.label for row in tested) >= 0.95
+
+
 def test_settings_are_named_and_ties_go_to_the_smaller(spark):
     assert list(FOREST.candidates())[:3] == [
         "trees=40,depth=6",
