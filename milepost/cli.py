@@ -1,4 +1,4 @@
-"""The command line: run the batch stages, exchange tables with a database, or follow the live feed."""
+"""The command line: run batch stages, exchange tables with a database, or follow the feed."""
 
 from __future__ import annotations
 

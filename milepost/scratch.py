@@ -51,15 +51,16 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, into a Parquet table in a scratch folder, and read from that.
 
     This cuts lineage as a checkpoint does. It also lets later steps prune columns, and gives the
-    optimizer the true size, by which it decides between a broadcast and a shuffle.
+    optimizer the true size, by which it decides between a broadcast and a shuffle. The result
+    belongs to the session ``reader``, by default that of ``rows``.
     """
     folder = scratch_folder(rows.sparkSession)
     rows.write.parquet(folder, mode="append")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ class SeverityEscalations(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(ratings(batch).distinct())
+        arrived = self.hold(ratings(batch).distinct())
         revised = arrived.select("id").distinct()
         known = join_skewed(self.history.rows_before(batch_id), revised, ["id"])
 
@@ -115,7 +115,7 @@ class CityBursts(StreamJob):
         return reports.withColumn("hour", floor_div(F.col("start"), BURST_GAP))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(
+        arrived = self.hold(
             batch.groupBy("id", *CITY, "hour").agg(
                 F.count("*").alias("report_count"),
                 F.min("start").alias("first"),

@@ -55,7 +55,7 @@ class HourlyStateCounts(StreamJob):
         return without_redeliveries(reports).drop("message_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.counts.upsert(batch_id, materialize(self.counts.merge(batch)))
+        self.counts.upsert(batch_id, self.hold(self.counts.merge(batch)))
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -77,7 +77,7 @@ class SeverityDistribution(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(newest_per_id(ratings(batch)))
+        arrived = self.hold(newest_per_id(ratings(batch)))
         before = materialize(matching(self.newest.rows_before(batch_id), arrived, ["id"]))
         leaving = newest_per_id(before).select("severity", F.lit(-1).alias("accident_count"))
         entering = newest_per_id(before.unionByName(arrived)).select("severity", F.lit(1))

@@ -54,7 +54,7 @@ class CleanRaw(StreamJob):
         self.seen = MergedTable(self.spark, f"{self.folder}/seen", "key string", lambda ids: ids)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        firsts = materialize(first_copies(batch))
+        firsts = self.hold(first_copies(batch))
         repeated = materialize(matching(self.seen.rows_before(batch_id), firsts, ["key"]))
         new = firsts.join(repeated, "key", "left_anti")
         run_together(
@@ -81,7 +81,7 @@ class ValidatedAppend(StreamJob):
         return without_redeliveries(stream).withColumn("verdict", verdict())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        checked, passed = materialize(batch), F.col("verdict") == ACCEPTED
+        checked, passed = self.hold(batch), F.col("verdict") == ACCEPTED
         run_together(
             self.spark,
             lambda: self.accepted.append(batch_id, checked.where(passed).drop("verdict")),

@@ -6,13 +6,15 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from milepost.schema import FEED_SCHEMA
-from milepost.scratch import scratch_scope
+from milepost.scratch import materialize, scratch_scope
 from milepost.sources import files
 from milepost.workspace import Workspace
 
@@ -24,19 +26,23 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-REDELIVERY_LANES = 256
 REPLAY_BATCHES = 3
 
 
 def without_redeliveries(messages: DataFrame) -> DataFrame:
     """Let each ``message_id`` of a stream pass once, however late its copies come.
 
-    Streaming deduplication doesn't combine before its shuffle. So copies first meet in one of many
-    lanes, and a flood of one message reaches the last step only once for each lane.
+    Streaming deduplication doesn't combine before its shuffle. So copies are first dropped within
+    each Arrow batch, and a flood of one message doesn't land in one task.
     """
-    in_lanes = messages.withColumn("_lane", F.spark_partition_id() % REDELIVERY_LANES)
-    thinned = in_lanes.dropDuplicates(["message_id", "_lane"]).drop("_lane")
-    return thinned.dropDuplicates(["message_id"])
+
+    # A nested function travels with the job, so executors needn't have this package.
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["message_id"]
+            yield batch.take(pc.index_in(ids.unique(), value_set=ids))
+
+    return messages.mapInArrow(thin_out, messages.schema).dropDuplicates(["message_id"])
 
 
 class StreamJob(ABC):
@@ -62,6 +68,13 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result so far."""
 
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Compute rows of a batch once, and take them out of the stream's own session.
+
+        Spark turns adaptive execution off there, and with it the balancing of joins and writes.
+        """
+        return materialize(rows, self.spark)
+
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start on any stream with the job's schema, or go on from the checkpoint."""
         writer = self.prepare(stream).writeStream.foreachBatch(self._apply_and_tidy)

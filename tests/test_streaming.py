@@ -16,7 +16,7 @@ from milepost.sources.datasets import read_dataset
 from milepost.streaming import alerts, counts, intake, scoring
 from milepost.streaming.job import StreamJob
 from milepost.streaming.tables import MergedTable
-from tests.support import assert_same_rows, duck, frame, local, read_rows, write_datasets
+from tests.support import assert_same_rows, duck, frame, local, message, read_rows, write_datasets
 
 JOBS = {
     intake.CleanRaw: intake.stream_clean_raw,
@@ -74,6 +74,15 @@ def test_a_stopped_replay_goes_on_where_it_was(spark, workspace, small_data):
     assert len(list(local(job.folder).glob("checkpoint/commits/[0-9]*"))) == 4
 
 
+def test_a_flood_of_copies_is_stored_once_in_one_file_per_state(workspace, tmp_path):
+    messages = [message(2**60 + n, "a", state="AB"[n % 2]) for n in range(200)]
+    inbox = write_datasets(tmp_path / "inbox", accident_feed=messages + messages[:1] * 25_000)
+    job = intake.ValidatedAppend(workspace)
+    job.follow(inbox, availableNow=True).awaitTermination()
+    assert sorted(row.message_id - 2**60 for row in job.result().collect()) == list(range(200))
+    assert len(job.accepted.read().inputFiles()) == 2
+
+
 def test_a_merged_table_reads_few_segments_and_ignores_repeats(spark, tmp_path):
     schema = "key int, total bigint"
     table = MergedTable(
