@@ -3,10 +3,12 @@
 Events have a unique ``id``, a position ``x``, ``y``, ``z`` and a whole-number time ``t``. Each is
 a *member* of one grid cell, and *probes* the cells that its reach overlaps.
 
-* In a sparse cell, a probe is compared with each of the few members.
-* A crowded cell that lies wholly within a probe's reach needs no comparisons. Two lookups in the
+* In a sparse cell, a probe is joined with each of the few members.
+* A cell of up to some thousand members is a *block*. A task compares it with a bounded share of its
+  probes in NumPy, and passes on only totals (see ``blocks``).
+* A larger cell that lies wholly within a probe's reach needs no comparisons. Two lookups in the
   cell's timeline tell how many members fall in the probe's time window, and which is the latest.
-* A crowded cell that lies partly within reach is divided, and its parts are treated the same way.
+* A larger cell that lies partly within reach is divided, and its parts are treated the same way.
 
 So a crowd at one spot costs a sort, and a crowd that is spread out is compared along the rim of
 each event's reach only. Nothing is capped or sampled.
@@ -17,22 +19,24 @@ from __future__ import annotations
 import math
 import operator
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import asdict, dataclass
+from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.numbers import floor_div
-from milepost.operators import running
+from milepost.operators import blocks, running
+from milepost.operators.blocks import AXES, EVENT
 from milepost.operators.columns import record
 from milepost.operators.joins import join_skewed, without_keys
 from milepost.scratch import materialize
 
-AXES = ("x", "y", "z")
-EVENT = ("id", *AXES, "t")
-
+# The most members of a sparse cell and of a block, and the probes that one task gives a block.
 SPARSE_CELL = 64
+BLOCK_MEMBERS = 8192
+BLOCK_PROBES = 4096
 PARTS_PER_AXIS = 4
 
 # The first grid is coarse, so that an event probes 2.4 cells on average.
@@ -42,27 +46,29 @@ FIRST_CELL_DURATIONS = 4
 
 @dataclass(frozen=True)
 class Reach:
-    """How far apart neighbours may be, both limits included.
-
-    With ``simultaneous``, an event at the same time counts as earlier if its id is smaller.
-    """
+    """How far apart neighbours may be, both limits included."""
 
     distance: float
     duration: int
-    simultaneous: bool = False
 
     def __post_init__(self):
         if self.distance <= 0 or self.duration <= 0:
             raise ValueError("A reach needs a positive distance and duration")
 
+    @property
+    def clique_side(self) -> float:
+        """The side of a cube whose diagonal is the distance."""
+        return self.distance / math.sqrt(len(AXES))
+
 
 def earlier_neighbours(events: DataFrame, reach: Reach) -> DataFrame:
-    """One row for each event that has earlier neighbours.
+    """One row for each event that has strictly earlier neighbours.
 
     Besides its ``id`` it holds their number ``neighbours``, the ``latest_id`` among them (the
     smallest on ties), and the ``gap`` in time since that one.
     """
-    found = _neighbour_groups(events, reach).groupBy("id", "t")
+    compare = partial(blocks.count_earlier, **asdict(reach))
+    found = _neighbour_groups(events, reach, compare, simultaneous=False).groupBy("id", "t")
     found = found.agg(F.sum("neighbours").alias("neighbours"), F.min("latest").alias("latest"))
     return found.where(F.col("neighbours") > 0).select(
         "id",
@@ -74,8 +80,7 @@ def earlier_neighbours(events: DataFrame, reach: Reach) -> DataFrame:
 
 def clique(reach: Reach, field: Callable[[str], Column] = F.col) -> Column:
     """An event's cell in a grid so fine that all events of a cell are neighbours."""
-    side = reach.distance / math.sqrt(len(AXES))
-    return _cell(floor_div(field("t"), reach.duration), side, field)
+    return _cell(floor_div(field("t"), reach.duration), reach.clique_side, field)
 
 
 def clique_links(events: DataFrame, reach: Reach) -> DataFrame:
@@ -83,45 +88,65 @@ def clique_links(events: DataFrame, reach: Reach) -> DataFrame:
 
     One link to each group of earlier neighbours will do, as its members are linked in turn.
     """
-    groups = _neighbour_groups(events, reach).where(F.col("latest").isNotNull())
-    return groups.select(
+    compare = partial(blocks.link_cliques, **asdict(reach), side=reach.clique_side)
+    groups = _neighbour_groups(events, reach, compare, simultaneous=True)
+    return groups.where(F.col("latest").isNotNull()).select(
         clique(reach).alias("node"), clique(reach, F.col("latest").getField).alias("other")
     )
 
 
-def _neighbour_groups(events: DataFrame, reach: Reach) -> DataFrame:
-    """Each event's earlier neighbours, as groups whose members are neighbours of each other.
+def _neighbour_groups(
+    events: DataFrame, reach: Reach, compare: Callable[[pa.Table], pa.Table], simultaneous: bool
+) -> DataFrame:
+    """Each event's earlier neighbours in groups, with a group's ``latest`` member.
 
-    An event's rows add up in ``neighbours``, and ``latest`` is the latest member of a group.
+    An event's rows add up in ``neighbours``. With ``simultaneous``, an event at the same time
+    counts as earlier if its id is smaller.
     """
     side = reach.distance * FIRST_CELL_DISTANCES
     period = reach.duration * FIRST_CELL_DURATIONS
     members = events.select(*EVENT, _cell(floor_div(F.col("t"), period), side).alias("cell"))
     probes = _first_probes(events, reach, side, period)
-    groups, timelines = [], []
+    crowded = materialize(_outlines(members, "cell").where(F.col("size") > SPARSE_CELL))
+    if crowded.isEmpty():
+        return _close_ones(probes.join(_partners(members), "cell"), reach, simultaneous)
+    few = _partners(without_keys(members, crowded, ["cell"], "size"))
+    groups = [_close_ones(join_skewed(probes, few, ["cell"]), reach, simultaneous)]
+
+    # At first, each crowded cell is its own only part.
+    members, parts = (rows.withColumn("part", F.col("cell")) for rows in (members, crowded))
     while True:
-        crowded = materialize(_outlines(members, "cell").where(F.col("size") > SPARSE_CELL))
-        if not groups and crowded.isEmpty():
-            return _compare(probes.join(_partners(members), "cell"), reach)
-        few = _partners(without_keys(members, crowded, ["cell"], "size"))
-        groups.append(_compare(join_skewed(probes, few, ["cell"]), reach))
-
-        facing = join_skewed(probes, crowded, ["cell"]).where(_touches(reach))
-        probes = materialize(facing.select(*EVENT, "cell", _covers(reach).alias("covers")))
-        demand = probes.groupBy("cell").agg(
-            F.bool_or("covers").alias("covered"), F.bool_or(~F.col("covers")).alias("divided")
-        )
-        members = materialize(join_skewed(members, demand, ["cell"]))
-        timeline = _timeline(probes.where("covers"), members.where("covered"), reach)
-        timelines.append(timeline.withColumn("level", F.lit(len(timelines))))
-
-        probes, members = probes.where(~F.col("covers")), members.where("divided")
-        if probes.isEmpty():
-            break
+        probes, members, demand = _enter_parts(probes, members, parts, reach)
+        ways = {
+            way: (probes.where(F.col("way") == way), members.where(F.col("way") == way))
+            for (way,) in demand.select("way").distinct().collect()
+        }
+        if "compare" in ways:
+            groups.append(_compare_blocks(*ways["compare"], demand, compare))
+        if "look up" in ways:
+            groups.append(_read_timeline(_timeline(*ways["look up"], reach, simultaneous), reach))
+        if "divide" not in ways:
+            return reduce(DataFrame.unionByName, groups)
         side /= PARTS_PER_AXIS
-        probes, members = _divide(probes, members, side, reach)
-    groups.append(_read_timelines(reduce(DataFrame.unionByName, timelines), reach))
-    return reduce(DataFrame.unionByName, groups)
+        probes, members = ways["divide"]
+        members = materialize(members.withColumn("part", _cell(F.col("cell.period"), side)))
+        parts = materialize(_outlines(members, "cell", "part"))
+
+
+def _enter_parts(
+    probes: DataFrame, members: DataFrame, parts: DataFrame, reach: Reach
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Move members to their part of a cell, and probes to all parts within their reach.
+
+    Probes get the ``way`` to search that part, and members a row for each way that they are needed
+    in. The third result has the ``count`` of probes for each ``cell`` and ``way``.
+    """
+    in_part = [*EVENT, F.col("part").alias("cell")]
+    way = F.when(F.col("size") <= BLOCK_MEMBERS, "compare").when(_covers(reach), "look up")
+    facing = join_skewed(probes, parts, ["cell"]).where(_touches(reach))
+    probes = materialize(facing.select(*in_part, way.otherwise("divide").alias("way")))
+    demand = materialize(probes.groupBy("cell", "way").count())
+    return probes, join_skewed(members.select(in_part), demand, ["cell"]), demand
 
 
 def _cell(period: Column, side: float, field: Callable[[str], Column] = F.col) -> Column:
@@ -175,37 +200,47 @@ def _covers(reach: Reach) -> Column:
     return is_point | (_within(reach, farthest) & _within(reach, widths))
 
 
-def _as_latest() -> Column:
+def _as_latest(field: Callable[[str], Column] = F.col) -> Column:
     """An event as a struct whose least value is the latest event with the smallest id."""
-    return F.struct((-F.col("t")).alias("age"), *EVENT)
+    return record(age=-field("t"), **{name: field(name) for name in EVENT})
 
 
 def _partners(members: DataFrame) -> DataFrame:
     return members.select("cell", _as_latest().alias("latest"))
 
 
-def _compare(meetings: DataFrame, reach: Reach) -> DataFrame:
+def _close_ones(meetings: DataFrame, reach: Reach, simultaneous: bool) -> DataFrame:
     other = F.col("latest")
     gap = F.col("t") - other["t"]
     earlier = gap.between(1, reach.duration)
-    if reach.simultaneous:
+    if simultaneous:
         earlier |= (gap == 0) & (other["id"] < F.col("id"))
     near = _within(reach, (F.col(axis) - other[axis] for axis in AXES))
     return meetings.where(earlier & near).select(*EVENT, F.lit(1).alias("neighbours"), "latest")
 
 
-def _divide(
-    probes: DataFrame, members: DataFrame, side: float, reach: Reach
-) -> tuple[DataFrame, DataFrame]:
-    """Move members to the smaller cells of ``side``, and probes to those of them within reach."""
-    members = members.withColumn("part", _cell(F.col("cell.period"), side))
-    parts = materialize(_outlines(members, "cell", "part"))
-    probes = join_skewed(probes, parts, ["cell"]).where(_touches(reach))
-    in_part = [*EVENT, F.col("part").alias("cell")]
-    return probes.select(*in_part), members.select(*in_part)
+def _compare_blocks(
+    probes: DataFrame,
+    members: DataFrame,
+    demand: DataFrame,
+    compare: Callable[[pa.Table], pa.Table],
+) -> DataFrame:
+    """A cell with many probes is copied into as many lanes as keep each block small."""
+    lanes = F.ceil(F.col("count") / BLOCK_PROBES)
+    own_lane = F.pmod(F.xxhash64("id"), lanes).alias("lane")
+    every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
+    probes = join_skewed(probes, demand, ["cell", "way"], size="count")
+    probes = probes.select(*EVENT, "cell", own_lane, F.lit(False).alias("is_member"))
+    both = probes.union(members.select(*EVENT, "cell", every_lane, F.lit(True)))
+    event = probes.select(*EVENT).schema.simpleString()
+    found = both.groupBy("cell", "lane").applyInArrow(
+        lambda block: compare(block), f"probe {event}, neighbours bigint, member {event}"
+    )
+    latest = _as_latest(F.col("member").getField)
+    return found.select("probe.*", "neighbours", latest.alias("latest"))
 
 
-def _timeline(probes: DataFrame, members: DataFrame, reach: Reach) -> DataFrame:
+def _timeline(probes: DataFrame, members: DataFrame, reach: Reach, simultaneous: bool) -> DataFrame:
     """The members of cells, and a mark at each end of every covering probe's time window.
 
     ``sign`` is -1 where a window opens, 1 where it closes and 0 for a member. At one moment,
@@ -214,7 +249,7 @@ def _timeline(probes: DataFrame, members: DataFrame, reach: Reach) -> DataFrame:
     t = F.col("t")
     marks = F.array(
         record(at=t - reach.duration, late=False, sign=-1),
-        record(at=t, late=reach.simultaneous, sign=1),
+        record(at=t, late=simultaneous, sign=1),
     )
     entry = F.array(record(at=t, late=True, sign=0))
     return probes.select(*EVENT, "cell", F.inline(marks)).unionByName(
@@ -222,12 +257,12 @@ def _timeline(probes: DataFrame, members: DataFrame, reach: Reach) -> DataFrame:
     )
 
 
-def _read_timelines(timelines: DataFrame, reach: Reach) -> DataFrame:
+def _read_timeline(timeline: DataFrame, reach: Reach) -> DataFrame:
     """The members in a window are those before its closing mark less those before its opening."""
     sign = F.col("sign")
     swept = running.with_preceding(
-        timelines,
-        ["level", "cell"],
+        timeline,
+        ["cell"],
         ["at", "late", "id", sign.desc()],
         passed=running.total((sign == 0).cast("int")),
         latest=running.least(F.when(sign == 0, _as_latest())),

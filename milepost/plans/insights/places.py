@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,7 +114,6 @@ def accident_chains(
     A chain is named by its earliest accident. The graph's nodes are small cells in which all
     accidents are related, so a crowd at one spot is one node for each hour.
     """
-    reach = replace(reach, simultaneous=True)
     events = materialize(as_events(read_dataset(spark, data_dir, "accidents")))
     placed = events.withColumn("node", proximity.clique(reach))
     cliques = placed.groupBy("node").agg(

@@ -9,6 +9,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from milepost.operators import proximity
 from milepost.plans.insights.places import accident_chains, secondary_accidents
 from milepost.plans.insights.zones import response_zones
 from tests.support import START, accident, groups_of, read_rows, write_datasets
@@ -44,6 +45,13 @@ def crowds() -> list[dict]:
     ]
 
 
+@pytest.fixture(params=[proximity.BLOCK_MEMBERS, 64])
+def block_size(request, monkeypatch) -> None:
+    """With small blocks, the crowds take the ways that are meant for much larger ones."""
+    monkeypatch.setattr(proximity, "BLOCK_MEMBERS", request.param)
+    monkeypatch.setattr(proximity, "BLOCK_PROBES", 200)
+
+
 def compare_all(accidents: list[dict]) -> tuple[list[dict], np.ndarray, np.ndarray]:
     """The accidents on the map, which pairs are within a kilometre, and their gaps in seconds."""
     rows = [row for row in accidents if abs(row["start_lat"]) <= 90 >= abs(row["start_lng"]) / 2]
@@ -55,7 +63,7 @@ def compare_all(accidents: list[dict]) -> tuple[list[dict], np.ndarray, np.ndarr
     return rows, close, (micros - micros.T) / 1e6
 
 
-def test_secondary_accidents_in_crowds(spark, tmp_path, crowds, many_tasks):
+def test_secondary_accidents_in_crowds(spark, tmp_path, crowds, block_size, many_tasks):
     rows, close, gaps = compare_all(crowds)
     expected = set()
     for row, own_gaps, earlier in zip(rows, gaps, close & (gaps > 0) & (gaps <= 3600)):
@@ -66,7 +74,7 @@ def test_secondary_accidents_in_crowds(spark, tmp_path, crowds, many_tasks):
     assert sorted(got.collect()) == sorted(expected)
 
 
-def test_chains_in_crowds(spark, tmp_path, crowds):
+def test_chains_in_crowds(spark, tmp_path, crowds, block_size):
     rows, close, gaps = compare_all(crowds)
     expected = []
     for group in groups_of(range(len(rows)), np.argwhere(close & (abs(gaps) <= 3600)).tolist()):
