@@ -1,18 +1,26 @@
-"""The command line: run batch stages, exchange tables with a database, or follow the feed."""
+"""Run Milepost's batch stages, queries and streaming jobs."""
 
 from __future__ import annotations
 
-import argparse
+import inspect
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from milepost.concurrency import JOBS_AT_ONCE
 from milepost.plans.end_to_end import STAGES, Stages
-from milepost.plans.ingest.exporting import EXPORT_FOLDER, import_database
+from milepost.plans.ingest.exporting import ACCIDENT_EXPORT, EXPORT_FOLDER, import_database
 from milepost.plans.ingest.loading import ACCIDENT_TABLE
 from milepost.plans.ingest.relational import copy_to_database
+from milepost.plans.warehouse import corrections
+from milepost.plans.warehouse.audit import compare_by_state
+from milepost.plans.warehouse.loading import open_warehouse
+from milepost.queries import all_queries
+from milepost.schema import FEED_SCHEMA
+from milepost.scratch import materialize
 from milepost.session import build_session
+from milepost.sources.avro import read_avro
 from milepost.sources.jdbc import Database
 from milepost.streaming import alerts, counts, intake, scoring
 from milepost.workspace import Workspace
@@ -40,64 +48,100 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.run(Workspace(spark, options.root, options.database), options)
 
 
-def _run_stages(workspace: Workspace, options: argparse.Namespace) -> None:
+def _stages(workspace: Workspace, options: Namespace) -> None:
+    """Run batch stages, and list what they stored."""
     stages = Stages(workspace, options.raw, fits_at_once=options.fits_at_once)
     stages.run(options.names or STAGES).show(truncate=False)
 
 
-def _import_tables(workspace: Workspace, options: argparse.Namespace) -> None:
+def _query(workspace: Workspace, options: Namespace) -> None:
+    """Run a query on a folder of datasets, and store what it returns as the table <name>_result."""
+    query = all_queries()[options.name]
+    extras = {"workspace": workspace} if "workspace" in inspect.signature(query).parameters else {}
+    result = query(workspace.spark, options.data_dir, **extras)
+    workspace.table(f"{options.name}_result").store(result).show()
+
+
+def _merge(workspace: Workspace, options: Namespace) -> None:
+    """Merge new and revised reports into the warehouse."""
+    messages = workspace.spark.read.schema(FEED_SCHEMA).parquet(options.messages)
+    quarantine = workspace.path(corrections.QUARANTINE_FOLDER)
+    outcomes = corrections.merge_messages(open_warehouse(workspace), messages, quarantine)
+    outcomes.groupBy("outcome").count().show()
+
+
+def _audit(workspace: Workspace, _: Namespace) -> None:
+    """Compare the warehouse with the export, and fail if a state differs."""
+    export = read_avro(workspace.spark, workspace.path(ACCIDENT_EXPORT))
+    states = materialize(compare_by_state(export, open_warehouse(workspace).read()))
+    workspace.report_rows("audit", states, ["state"])
+    if differing := states.where("status = 'differs'").count():
+        raise SystemExit(f"States that differ from the export: {differing}")
+
+
+def _import(workspace: Workspace, options: Namespace) -> None:
+    """Copy every table of a relational database to Avro files."""
     profile = import_database(_database(workspace, options), workspace.path(EXPORT_FOLDER))
     workspace.report_rows("imported_columns", profile, ["table_name", "position"])
 
 
-def _copy_accidents(workspace: Workspace, options: argparse.Namespace) -> None:
+def _copy(workspace: Workspace, options: Namespace) -> None:
+    """Copy the loaded accidents to a relational database."""
     accidents = workspace.spark.read.parquet(workspace.table(ACCIDENT_TABLE).location)
     copied = copy_to_database(accidents, _database(workspace, options))
     workspace.report_lines("database_copy", [f"Copied rows: {copied}"])
 
 
-def _database(workspace: Workspace, options: argparse.Namespace) -> Database:
+def _database(workspace: Workspace, options: Namespace) -> Database:
     login = {"user": options.user} if options.user else {}
     if options.password_file:
         login["password"] = options.password_file.read_text(encoding="utf-8").rstrip("\r\n")
     return Database(workspace.spark, options.url, login, options.connections)
 
 
-def _follow_feed(workspace: Workspace, options: argparse.Namespace) -> None:
+def _stream(workspace: Workspace, options: Namespace) -> None:
+    """Run a streaming job on the files that arrive in a folder."""
     kind = STREAMS[options.job]
     job = kind(workspace, options.model) if kind is scoring.ScoreSeverity else kind(workspace)
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     job.follow(options.inbox, **trigger).awaitTermination()
 
 
-def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--root", required=True, help="folder for all outputs")
-    shared.add_argument("--database", default="milepost", help="catalog database for all tables")
-    shared.add_argument("--hive", action="store_true", help="keep tables in the Hive metastore")
-    parser = argparse.ArgumentParser(prog="milepost", description=__doc__)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="milepost", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    stages = commands.add_parser("stages", parents=[shared], help="run batch stages")
+    def command(name: str, run: Callable, **details) -> ArgumentParser:
+        own = commands.add_parser(name, help=run.__doc__, description=run.__doc__, **details)
+        own.add_argument("--root", required=True, help="folder for all outputs")
+        own.add_argument("--database", default="milepost", help="catalog database for all tables")
+        own.add_argument("--hive", action="store_true", help="keep tables in the Hive metastore")
+        own.set_defaults(run=run)
+        return own
+
+    stages = command("stages", _stages)
     stages.add_argument("names", nargs="*", help=f"some of {', '.join(STAGES)}; all by default")
     stages.add_argument("--raw", help="raw CSV file or folder; needed to ingest")
     stages.add_argument("--fits-at-once", type=int, default=JOBS_AT_ONCE, help="per kind of model")
-    stages.set_defaults(run=_run_stages)
-
-    jdbc = argparse.ArgumentParser(add_help=False, parents=[shared])
-    jdbc.add_argument("url", help="JDBC address")
-    jdbc.add_argument("--user")
-    jdbc.add_argument("--password-file", type=Path)
-    jdbc.add_argument("--connections", type=int, default=Database.connections)
-    tables = commands.add_parser("import", parents=[jdbc], help="copy a database to Avro files")
-    tables.set_defaults(run=_import_tables)
-    copy = commands.add_parser("copy", parents=[jdbc], help="copy loaded accidents to a database")
-    copy.set_defaults(run=_copy_accidents)
-
-    stream = commands.add_parser("stream", parents=[shared], help="run a streaming job")
+
+    queries = all_queries()
+    listing = "\n".join(f"{name}\n    {q.__doc__.splitlines()[0]}" for name, q in queries.items())
+    query = command("query", _query, epilog=listing, formatter_class=RawDescriptionHelpFormatter)
+    query.add_argument("name", choices=queries, metavar="name", help="one of those below")
+    query.add_argument("data_dir", help="folder of Parquet datasets")
+
+    command("merge", _merge).add_argument("messages", help="Parquet file or folder of the feed")
+    command("audit", _audit)
+
+    for jdbc in (command("import", _import), command("copy", _copy)):
+        jdbc.add_argument("url", help="JDBC address")
+        jdbc.add_argument("--user")
+        jdbc.add_argument("--password-file", type=Path)
+        jdbc.add_argument("--connections", type=int, default=Database.connections)
+
+    stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("inbox", help="folder in which Parquet files arrive")
     stream.add_argument("--every", help="such as '1 minute'; by default, stop when caught up")
     stream.add_argument("--model", help="saved model to score with; the tuned forest by default")
-    stream.set_defaults(run=_follow_feed)
     return parser

@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 
 from milepost.plain_sql import plain_sql, sql_file
-from tests.support import assert_same_rows, duck, library_queries
+from milepost.queries import all_queries
+from tests.support import assert_same_rows, duck
 
-QUERIES = [query for query in library_queries() if sql_file(query).exists()]
+QUERIES = [query for query in all_queries().values() if sql_file(query).exists()]
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
