@@ -49,7 +49,9 @@ def with_preceding(
     )
     # Only the first group of a slice can have begun earlier: one row per slice at most.
     carried = F.broadcast(_carried_over(sliced, keys, columns))
-    joined = sliced.withColumn("_part", F.struct(*keys, "_slice")).join(carried, "_part", "left")
+    # One task for each slice. Hashing them, or adaptive execution, would bring some together again.
+    apart = sliced.repartitionById(len(sliced.inputFiles()) or 1, "_slice")
+    joined = apart.withColumn("_part", F.struct(*keys, "_slice")).join(carried, "_part", "left")
     before = Window.partitionBy(*keys, "_slice").orderBy(*order)
     before = before.rowsBetween(Window.unboundedPreceding, -1)
     results = [

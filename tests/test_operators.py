@@ -72,7 +72,7 @@ def test_running_aggregates_carry_across_slices(spark):
         own += [] if value is None else [value]
     assert set(got.collect()) == expected
     hot = got.select("*", F.spark_partition_id().alias("task")).where("key = 'hot'").collect()
-    assert len({row.task for row in hot}) > 2
+    assert max(Counter(row.task for row in hot).values()) < len(hot) / 4
 
 
 def test_exact_percentiles(spark):
