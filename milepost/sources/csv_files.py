@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -86,10 +88,10 @@ def _has_oversized_file(spark: SparkSession, path: str) -> bool:
 def _number_records(records: DataFrame) -> DataFrame:
     """One task reads a whole file in order, so its row counter orders the file's records."""
     names = sorted(records.inputFiles())
-    offsets = records.sparkSession.createDataFrame(
-        [(name, place * ROWS_PER_FILE) for place, name in enumerate(names)],
-        "file string, file_offset long",
-    )
+    starts = np.arange(len(names)) * ROWS_PER_FILE
+    # Spark knows the size of an Arrow table, and so broadcasts it if that allows.
+    listed = pa.table({"file": pa.array(names, pa.string()), "file_offset": starts})
+    offsets = records.sparkSession.createDataFrame(listed)
     placed = records.select(
         F.input_file_name().alias("file"),
         (F.monotonically_increasing_id() % ROWS_PER_FILE + 1).alias("place"),

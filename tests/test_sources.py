@@ -29,6 +29,7 @@ from tests.support import (
     csv_record,
     frame,
     local,
+    plan_of,
     raw_record,
     rows_of,
     write_raw_file,
@@ -79,6 +80,15 @@ def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, reading):
     got = records.select("line_no", "id", F.spark_partition_id().alias("task")).collect()
     assert sorted(row[:2] for row in got) == [(n, str(n)) for n in range(1, 900)]
     assert (len({row.task for row in got}) > 4) == (reading == "split")
+    assert "hashpartitioning" not in plan_of(records)
+
+
+@pytest.mark.parametrize(("line_end", "ids"), [("\r", "ab"), ("\n\n", "ab"), ("\n", "")])
+def test_unusual_line_ends_lose_no_record(spark, tmp_path, reading, line_end, ids):
+    lines = [",".join(COLUMNS), *(csv_record(0, id)["csv_text"] for id in ids)]
+    (tmp_path / "raw.csv").write_bytes(line_end.join(lines).encode("utf-8-sig"))
+    got = csv_files.read_accident_text(spark, str(tmp_path)).orderBy("line_no")
+    assert [row.id for row in got.collect()] == list(ids)
 
 
 @pytest.mark.parametrize("texts", [['5" of snow'], ['5" of snow', "dry", 'up to 7"']])
