@@ -131,7 +131,8 @@ class CityBursts(StreamJob):
             lambda: self.hours.upsert(batch_id, changes.withColumn("batch", F.lit(batch_id))),
             lambda: self.sightings.upsert(batch_id, sighted),
         )
-        hours = self.hours.rows_before(batch_id + 1).join(arrived, list(CITY), "left_semi")
+        cities = arrived.select(*CITY).distinct()
+        hours = self.hours.rows_before(batch_id + 1).join(cities, list(CITY), "left_semi")
         self.runs.upsert(batch_id, _changed_runs(hours, batch_id))
 
     def result(self) -> DataFrame:
