@@ -2,17 +2,45 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.llm.decontamination import flag_contaminated
+from milepost.llm.extraction import extract_main_text
+from milepost.llm.minhash import Similarity
+from milepost.llm.near_duplicates import find_near_duplicates
+from milepost.llm.packing import ids_checksum, pack_documents
 from milepost.llm.personal_data import BASE_RECOGNIZERS, find_personal_data
+from milepost.llm.quality_classifier import fit_quality, score_quality
 from milepost.llm.quality_rules import judge_by_rules
 from milepost.llm.runtime import whole_text
 from milepost.llm.sharding import shard_by_bytes
+from milepost.llm.toxicity import fit_toxicity, score_toxicity
 from milepost.llm.warc import read_records, write_archive
 from milepost.scratch import scratch_folder
 from milepost.sources.datasets import read_dataset
 
+VOCABULARY, END_ID = "word_bpe_49k.json", 2
+
+
+def tokenizer_file(folder: str | None = None) -> str:
+    """The production vocabulary in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page."""
+    pages = extract_main_text(read_dataset(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts whose three-word shingles are 85% alike."""
+    docs = read_dataset(spark, data_dir, "documents")
+    return find_near_duplicates(docs, Similarity(shingle_words=3, threshold=0.85))
+
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the pages, and describe each record as it is read back through the index."""
@@ -22,6 +50,45 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. The labels of a fifth are held out, so it can be measured."""
+    docs, labels = (read_dataset(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    return score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.to_json(F.slice("evidence", 1, 3)).alias("evidence"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and which one it has most of."""
+    docs, benchmark = (read_dataset(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return flag_contaminated(docs.select("doc_id", "text"), benchmark).drop("text")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4096 tokens, and its checksum."""
+    docs = read_dataset(spark, data_dir, "documents")
+    return pack_documents(docs, tokenizer_file(tokenizer_dir), END_ID).select(
+        "doc_id",
+        "start",
+        "length",
+        ids_checksum(F.col("ids"), F.col("length")).alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
+
+
+def weak_label_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality by a scorer that heuristics alone have trained."""
+    docs = read_dataset(spark, data_dir, "documents")
+    return score_quality(docs, fit_quality(docs)).select("doc_id", "score", "kept")
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in eight shards of nearly equal bytes, and a checksum of its text."""
     return shard_by_bytes(read_dataset(spark, data_dir, "documents"), shards=8).select(

@@ -79,6 +79,23 @@ def map_batches(
     return rows.mapInArrow(compute, schema)
 
 
+def sum_batches(
+    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]], size: int
+) -> np.ndarray:
+    """The sum of all vectors of ``size`` that ``compute`` makes from the batches of ``rows``.
+
+    Each task adds up its own, and Spark adds those by position.
+    """
+
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(compute(batches), np.zeros(size))
+        yield pa.record_batch({"at": np.flatnonzero(total), "value": total[total != 0]})
+
+    added = map_batches(rows, of_task, "at long, value double").groupBy("at").sum("value")
+    at, values = (column.to_numpy() for column in added.toArrow().columns)
+    return np.bincount(at, values, size).astype(float)
+
+
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
 
