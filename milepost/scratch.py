@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -63,6 +63,15 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Like ``materialize``, but the tables that ``compute`` makes on the way are removed."""
+    folder = scratch_folder(spark)
+    with scratch_scope(spark):
+        rows = compute()
+        rows.write.parquet(folder, mode="append")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut lineage in the shared folder, keeping the partitions and the order within them."""
     context = rows.sparkSession.sparkContext

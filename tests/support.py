@@ -37,6 +37,8 @@ START = datetime(2022, 5, 17, 8, 30)
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 
