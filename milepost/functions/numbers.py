@@ -14,6 +14,21 @@ def is_finite(number: Column | str) -> Column:
     return F.abs(number) < math.inf
 
 
+def unit_scale(least: float, greatest: float) -> float:
+    """A factor that brings numbers in this range near 1, where their squares can't overflow.
+
+    It is a power of two, so it changes no digit.
+    """
+    _, exponent = math.frexp(max(abs(least), abs(greatest)))
+    return 2.0 ** -min(max(exponent, -1000), 1000)
+
+
+def rescaled(name: str, least: float, greatest: float) -> Column:
+    """How far a column lies above its least value, times its ``unit_scale``."""
+    scale = unit_scale(least, greatest)
+    return F.expr(f"`{name}` * double('{scale!r}') - double('{least * scale!r}')")
+
+
 def floor_div(number: Column, divisor: Column | int) -> Column:
     """Whole-number division that rounds down, exact over the full range of a long."""
     divisor = F.lit(divisor)

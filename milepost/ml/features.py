@@ -17,9 +17,6 @@ from milepost.ml.transformers import (
 )
 from milepost.ml.vectors import FeatureVector, UnitDeviation
 
-# One larger reading would make its feature's variance overflow and so spoil every row.
-LARGEST_SCALABLE = 1e150
-
 
 def feature_names(columns: FeatureColumns) -> list[str]:
     return [*columns.categories, *TIME_FEATURES, *PLACE_FEATURES, *columns.measures, *columns.flags]
@@ -31,7 +28,7 @@ def row_steps(columns: FeatureColumns, scaled: bool = True) -> list[Transformer]
         categoryCols=columns.categories,
         measureCols=columns.measures,
         flagCols=columns.flags,
-        measureLimit=LARGEST_SCALABLE if scaled else None,
+        finiteOnly=scaled,
     )
     return [defaults, CyclicalTime(), EarthCentred()]
 

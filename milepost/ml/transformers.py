@@ -8,14 +8,14 @@ from collections.abc import Callable, Sequence
 from pyspark.ml import Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable, DefaultParamsWriter
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.geo import earth_centred
+from milepost.functions.numbers import is_finite
 from milepost.ml.frame import FeatureColumns, is_scorable
 from milepost.schema import CATEGORIES, FLAGS, MEASURES
-from milepost.sources import files
 
 # The columns that CyclicalTime and EarthCentred add, in feature order.
 TIME_FEATURES = ("year_num", "month_sin", "month_cos", "day_sin", "day_cos", "hour_sin", "hour_cos")
@@ -29,22 +29,9 @@ def setting(name: str, meaning: str, convert: Callable) -> Param:
     return Param(Params._dummy(), name, meaning, convert)
 
 
-class SettingsWriter(DefaultParamsWriter):
-    """Writes Spark's usual metadata file directly, where Spark runs a Python job for the line."""
-
-    def saveImpl(self, path: str) -> None:
-        if files.exists(self.sparkSession, f"{path}/metadata"):
-            raise FileExistsError(f"{path} holds a saved step; use write().overwrite()")
-        metadata = self._get_metadata_to_save(self.instance, self.sparkSession)
-        files.write_text(self.sparkSession, f"{path}/metadata/part-00000", metadata + "\n")
-
-
 class Saveable(DefaultParamsReadable, DefaultParamsWritable):
     """A step that is stored as its settings."""
 
-    def write(self) -> SettingsWriter:
-        return SettingsWriter(self)
-
 
 class FeatureDefaults(Transformer, Saveable):
     """Fills in missing values, so that a saved model takes reports as they come."""
@@ -52,7 +39,7 @@ class FeatureDefaults(Transformer, Saveable):
     categoryCols = setting("categoryCols", "columns of text", TypeConverters.toListString)
     measureCols = setting("measureCols", "columns of numbers", TypeConverters.toListString)
     flagCols = setting("flagCols", "columns of flags", TypeConverters.toListString)
-    measureLimit = setting("measureLimit", "larger sizes count as missing", TypeConverters.toFloat)
+    finiteOnly = setting("finiteOnly", "infinities count as missing", TypeConverters.toBoolean)
 
     def __init__(
         self,
@@ -60,21 +47,19 @@ class FeatureDefaults(Transformer, Saveable):
         categoryCols: Sequence[str] = CATEGORIES,
         measureCols: Sequence[str] = MEASURES,
         flagCols: Sequence[str] = FLAGS,
-        measureLimit: float | None = None,
+        finiteOnly: bool = False,
     ):
         super().__init__()
         self._set(categoryCols=categoryCols, measureCols=measureCols, flagCols=flagCols)
-        if measureLimit is not None:
-            self._set(measureLimit=measureLimit)
+        self._set(finiteOnly=finiteOnly)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         kinds = (self.categoryCols, self.measureCols, self.flagCols)
         columns = FeatureColumns(*(tuple(self.getOrDefault(kind)) for kind in kinds))
         values = columns.with_defaults()
-        if self.isSet(self.measureLimit):
-            limit = self.getOrDefault(self.measureLimit)
+        if self.getOrDefault(self.finiteOnly):
             for name in columns.measures:
-                values[name] = F.when(F.abs(name) <= limit, values[name]).otherwise(0.0)
+                values[name] = F.when(is_finite(name), values[name]).otherwise(0.0)
         return dataset.withColumns(values)
 
 

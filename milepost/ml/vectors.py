@@ -15,6 +15,7 @@ from pyspark.ml.param.shared import HasInputCols
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milepost.functions.numbers import rescaled, unit_scale
 from milepost.ml.transformers import Saveable, setting
 
 
@@ -37,9 +38,8 @@ class FeatureVector(Model, HasInputCols, Saveable):
 class UnitDeviation(Estimator, HasInputCols, Saveable):
     """Learns a ``FeatureVector`` that divides by sample deviations, without centring.
 
-    Deviations are measured around one of the rows. That keeps three more digits for the year, whose
-    mean is a thousand times its deviation, and gives exactly 0 for a constant column. Such a column
-    becomes 0.
+    Each column is first rescaled by its range. So no finite value can make its variance overflow,
+    and a constant column's is exactly 0. Such a column becomes 0.
     """
 
     def __init__(self, *, inputCols: Sequence[str] = ()):
@@ -48,8 +48,11 @@ class UnitDeviation(Estimator, HasInputCols, Saveable):
 
     def _fit(self, dataset: DataFrame) -> FeatureVector:
         names = self.getInputCols()
-        origin = dataset.select(names).first() or [0.0] * len(names)
-        offsets = (f"`{name}` - double('{at!r}') AS `{name}`" for name, at in zip(names, origin))
-        deviations = dataset.selectExpr(*offsets).agg(*map(F.stddev_samp, names)).first()
-        factors = [1 / deviation if deviation else 0.0 for deviation in deviations]
+        extremes = dataset.selectExpr(*(f"array(min(`{n}`), max(`{n}`))" for n in names)).first()
+        ranges = [(least or 0.0, greatest or 0.0) for least, greatest in extremes]
+        spreads = (F.stddev_samp(rescaled(name, *limits)) for name, limits in zip(names, ranges))
+        factors = [
+            unit_scale(*limits) / deviation if deviation else 0.0
+            for limits, deviation in zip(ranges, dataset.agg(*spreads).first())
+        ]
         return FeatureVector(inputCols=names, factors=factors)

@@ -11,7 +11,7 @@ from milepost.ml.families import random_forest
 from milepost.ml.features import feature_names
 from milepost.ml.frame import FeatureColumns, examples, is_scorable, labelled
 from milepost.ml.scoring import save_model, score_reports
-from milepost.ml.training import fit_model
+from milepost.ml.training import NothingToLearn, fit_model
 from milepost.operators.columns import summary_frame
 from milepost.plans.training.stage import Quality
 from milepost.scratch import materialize
@@ -20,6 +20,7 @@ from milepost.sources.datasets import read_dataset
 from milepost.workspace import Workspace
 
 SCORING_MODEL = "severity_forest"
+SCORES = "message_id bigint, label double, prediction double, probabilities array<double>"
 
 
 def fit_standard_forest(accidents: DataFrame) -> PipelineModel:
@@ -39,7 +40,10 @@ def score_with_saved_model(
 ) -> DataFrame:
     """Train and save the forest, then score the feed with the loaded copy and write the result."""
     workspace = workspace or Workspace.fresh(spark)
-    original = fit_standard_forest(read_dataset(spark, data_dir, "accidents"))
+    try:
+        original = fit_standard_forest(read_dataset(spark, data_dir, "accidents"))
+    except NothingToLearn:
+        return summary_frame(spark, [], SCORES)
     loaded = PipelineModel.load(save_model(workspace, SCORING_MODEL, original))
     feed = read_dataset(spark, data_dir, "accident_feed")
     predictions = materialize(score_messages(loaded, feed))
@@ -54,8 +58,11 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's share of the forest's fall in Gini impurity, and its rank by that."""
     accidents = read_dataset(spark, data_dir, "accidents")
     names = feature_names(FeatureColumns.found_in(accidents))
-    shares = fit_standard_forest(accidents).stages[-1].featureImportances.toArray().tolist()
-    ranked = sorted(range(len(names)), key=lambda place: -shares[place])
+    try:
+        shares = fit_standard_forest(accidents).stages[-1].featureImportances.toArray().tolist()
+    except NothingToLearn:
+        shares = []
+    ranked = sorted(range(len(shares)), key=lambda place: -shares[place])
     return summary_frame(
         spark,
         [(names[place], place + 1, shares[place], rank) for rank, place in enumerate(ranked, 1)],

@@ -6,6 +6,7 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 
 from milepost.ml.categories import CategoryIndexer, CategoryIndexerModel
@@ -38,7 +39,7 @@ def test_cycles_close_on_their_last_value_unless_periods_are_true(spark, tmp_pat
     CyclicalTime(inputCol="at", truePeriods=True).save(str(tmp_path / "step"))
     _, last = CyclicalTime.load(str(tmp_path / "step")).transform(ends).collect()
     assert (last.month_sin, last.hour_sin) == pytest.approx((-0.5, -math.sin(math.tau / 24)))
-    with pytest.raises(FileExistsError):
+    with pytest.raises(AnalysisException, match="already exists"):
         CyclicalTime().save(str(tmp_path / "step"))
 
 
@@ -65,14 +66,21 @@ def test_indices_are_the_same_however_many_fit_in_memory(spark, tmp_path, in_mem
     ]
 
 
-def test_constant_and_infinite_features_spoil_nothing(spark):
-    readings = [1.0, 3.0, math.inf]
+@pytest.mark.parametrize(
+    ("readings", "scaled"),
+    [
+        ([1.0, 3.0, math.inf], np.array([1, 3, 0]) / np.std([1, 3, 0], ddof=1)),
+        ([1.0, 3.0, 2e150], [0, 0, math.sqrt(3)]),
+        ([-1e308, 0.0, 1e308], [-1, 0, 1]),
+    ],
+)
+def test_constant_huge_and_infinite_features_spoil_nothing(spark, readings, scaled):
     rows = [accident(str(n), humidity_pct=x, pressure_in=0.1) for n, x in enumerate(readings)]
     given = labelled(frame(spark, rows, ACCIDENT_SCHEMA).drop("state"))
     got = vectors.as_vectors(fit_features(given), given).orderBy("id").collect()
     expected = np.zeros((3, 40))
     humidity = feature_names(FeatureColumns.found_in(given)).index("humidity_pct")
-    expected[:, humidity] = np.array([1, 3, 0]) / np.std([1, 3, 0], ddof=1)
+    expected[:, humidity] = scaled
     assert np.array([row.features for row in got]) == pytest.approx(expected)
 
 

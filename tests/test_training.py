@@ -6,6 +6,7 @@ import csv
 import math
 from collections import Counter
 from dataclasses import replace
+from hashlib import md5
 from statistics import fmean, median
 
 import numpy as np
@@ -16,12 +17,13 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from milepost.ml.families import FOREST, LOGISTIC, random_forest
 from milepost.ml.features import fit_features, learning_steps, row_steps
 from milepost.ml.frame import FeatureColumns, examples
+from milepost.ml.layout import laid_out, task_count
 from milepost.ml.scoring import score_reports
 from milepost.ml.splits import fold_number, held_out_rows, training_rows
-from milepost.ml.subforests import subforest_predictions
 from milepost.ml.training import Score, TrainingSet, best, fit_model
-from milepost.plans.training import dispatch, forest, stage
-from milepost.schema import ACCIDENT_SCHEMA, FEED_SCHEMA
+from milepost.plans.features.vectors import vector_table
+from milepost.plans.training import dispatch, forest, promotion, stage
+from milepost.schema import ACCIDENT_SCHEMA, FEED_SCHEMA, REQUIRED
 from milepost.scratch import checkpoint
 from milepost.sources.datasets import read_dataset
 from tests.odd_data import learnable_accidents
@@ -103,17 +105,56 @@ def test_fold_scores_equal_those_of_whole_pipelines(spark, small_data):
         assert row.mean_f1 == pytest.approx(fmean(row.fold_f1))
 
 
-def test_the_forests_within_a_forest_predict_as_spark_would(spark, medium_data):
-    rows = examples(read_dataset(spark, medium_data, "accidents"))
-    vectors = checkpoint(fit_features(rows).transform(rows).select("features", "label").coalesce(1))
-    large, shallow = (random_forest(trees=7, depth=depth).fit(vectors) for depth in (9, 5))
-    expected = {"whole": large, "shallow": shallow, "first tree": large.trees[0]}
-    shapes = {"whole": (7, 9), "shallow": (7, 5), "first tree": (1, 9)}
-    got = subforest_predictions(large, vectors, shapes).collect()
-    for name, model in expected.items():
-        pairs = model.transform(vectors).select("label", "prediction").collect()
-        assert [row[1:] for row in got if row.setting == name] == pairs
-        assert len({pair.prediction for pair in pairs}) > 1
+def test_every_forest_setting_is_scored_by_fits_of_its_own(spark, small_data):
+    family = replace(FOREST, grid={"trees": (1, 6), "depth": (9,)})
+    got = stage.cross_validation_scores(spark, small_data, [family]).collect()
+
+    rows = training_rows(stage.split_examples(read_dataset(spark, small_data, "accidents")))
+    rows = laid_out(rows.select("id", *FeatureColumns().inputs(), "label"), tasks=1)
+    expected = np.zeros((2, 3))
+    for number in range(3):
+        held_out = fold_number(rows, 3, family.fold_seed) == number
+        vectors = checkpoint(fit_features(rows.where(~held_out)).transform(rows))
+        for place, learner in enumerate(family.candidates().values()):
+            predicted = learner.fit(vectors.where(~held_out)).transform(vectors.where(held_out))
+            expected[place, number] = weighted_f1(predicted.select("label", "prediction").collect())
+    assert np.array([row.fold_f1 for row in got]) == pytest.approx(expected)
+    assert [row.is_best for row in got].index(True) == expected.mean(axis=1).argmax()
+    assert got[0].fold_f1 != got[1].fold_f1
+
+
+def test_folds_without_rows_are_reported_and_not_scored(spark, caplog):
+    with TrainingSet(examples(frame(spark, [accident("a")], ACCIDENT_SCHEMA))) as training:
+        scores = training.cross_validate(FOREST)
+    assert {(*score.fold_f1, score.mean_f1) for score in scores} == {(None,) * 4}
+    assert best(scores) is scores[0] and "0 of 3 folds" in caplog.text
+    assert Score("a", [0.5, None, 1.0]).mean_f1 == 0.75
+
+
+def test_tasks_grow_in_number_and_size_with_the_rows():
+    assert [task_count(rows) for rows in (0, 50_000, 5_000_000, 10**11)] == [1, 2, 20, 25_000]
+
+
+def test_a_retrained_model_comes_into_use_only_if_it_is_better(spark, workspace):
+    """In the feed, junctions have become dangerous. A second run has nothing left to learn."""
+    accidents = [accident(f"old{n}", junction=n % 2 > 0) for n in range(20)]
+    table = workspace.table("training")
+    table.store(frame(spark, accidents, ACCIDENT_SCHEMA).select(*REQUIRED, "junction"))
+    feed = [message(n, f"new{n}", junction=n % 2 > 0, severity=2 + n % 2) for n in range(200)]
+    got = promotion.retrain(workspace, table.name, frame(spark, feed * 2, FEED_SCHEMA)).collect()
+    held_out = [
+        row["id"] for row in feed if int(md5(row["id"].encode()).hexdigest()[:8], 16) % 100 >= 60
+    ]
+    assert sorted(row.id for row in got) == sorted(held_out)
+    assert {row[1:] for row in got} == {(1, 1, 1, True, 1), (2, 1, 2, True, 2)}
+
+    again = promotion.retrain(workspace, table.name, frame(spark, feed, FEED_SCHEMA)).collect()
+    assert {row[1:] for row in again} == {(1, 1, 1, False, 1), (2, 2, 2, False, 2)}
+    shelf = local(workspace.path(promotion.SHELF_FOLDER))
+    assert sorted(path.name for path in shelf.glob("in_use/*")) == ["1", "2"]
+    assert "Version 3 is not in use" in local(workspace.path("reports/retraining.txt")).read_text()
+    with pytest.raises(ValueError, match="severity"):
+        promotion.retrain(workspace, table.read().drop("severity"), frame(spark, feed, FEED_SCHEMA))
 
 
 def test_neither_test_rows_nor_row_order_influence_a_model(spark, workspace, tmp_path, odd_data):
@@ -122,7 +163,8 @@ def test_neither_test_rows_nor_row_order_influence_a_model(spark, workspace, tmp
     def tuned(data):
         rows = stage.split_examples(read_dataset(spark, data, "accidents"))
         with TrainingSet(training_rows(rows)) as training:
-            predictions = stage.tune(workspace, rows, training, family).predictions
+            vectors = vector_table(training.features, rows)
+            predictions = stage.tune(workspace, vectors, training, family).predictions
         tested = {row.id for row in held_out_rows(predictions).collect()}
         return {row.id: row.prediction for row in training_rows(predictions).collect()}, tested
 
