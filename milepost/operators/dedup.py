@@ -7,6 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.operators.joins import join_skewed
+from milepost.scratch import materialize
+
 
 def keep_first(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
@@ -25,6 +28,17 @@ def keep_last(
     return _keep(F.max_by, rows, keys, order, totals)
 
 
+def later_copies(places: DataFrame, key: str, place: str) -> DataFrame:
+    """The ``key`` and ``place`` of every row but its key's first, to anti-join wide rows on."""
+    first, copies = F.min(place).alias("_first"), F.count("*").alias("_copies")
+    repeated = materialize(places.groupBy(key).agg(first, copies).where("_copies > 1"))
+    if repeated.isEmpty():
+        # Told that there are none, the optimizer leaves out the joins and their scans.
+        return places.select(key, place).limit(0)
+    joined = join_skewed(places.select(key, place), repeated, [key], size="_copies")
+    return materialize(joined.where(F.col(place) > F.col("_first")).select(key, place))
+
+
 def _keep(
     pick: Callable[[Column, Column], Column],
     rows: DataFrame,

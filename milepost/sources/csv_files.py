@@ -4,16 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from milepost.schema import RAW_SCHEMA, TEXT_SCHEMA
-from milepost.sources import files
-from milepost.sources.csv_records import read_records
-
 DIALECT = {
     "header": "true",
     "quote": '"',
@@ -23,16 +16,6 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Spark reads the text named by nullValue as null even in quotes, so this names a noncharacter.
-EXACT_TEXT = {"nullValue": "\uffff", "mode": "FAILFAST"}
-
-# Splitting a file costs an extra pass, which pays only if the file exceeds both of these.
-LARGE_FILE_BYTES = 2**27
-SHARES_PER_FILE = 3
-
-# monotonically_increasing_id() counts a task's rows in its lowest 33 bits.
-ROWS_PER_FILE = 2**33
-
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write headed files in parallel, replacing any older ones."""
@@ -45,57 +28,8 @@ def write_one_file(summary: DataFrame, folder: str, order: Sequence[Column | str
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, **options: str) -> DataFrame:
-    """Read fields by position, whatever the header calls them.
+    """Read results that ``write_csv`` wrote, by position. For raw input, see ``deliveries``.
 
     Quoted fields may span lines. Spark can't split such files, so it reads one task per file.
     """
     return spark.read.options(**DIALECT, **options).csv(path, schema=schema, multiLine=True)
-
-
-def read_accident_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read accident files with every field as text, and each record's place as ``line_no``.
-
-    An unquoted empty field is null and a quoted one is empty text. Files may bring ``line_no`` as
-    their first column. Otherwise it follows the order of file names and of records within a file,
-    with gaps. A record with too few or too many fields fails the job.
-
-    Files of like size are read by one task each. Where that would leave the cluster waiting, as
-    for a provider's single file, they are split.
-    """
-    files.first_existing(spark, "accident CSV input", path)
-    header = spark.read.text(path).first()
-    is_numbered = header is not None and header.value.lstrip('"').startswith("line_no")
-    schema = RAW_SCHEMA if is_numbered else TEXT_SCHEMA
-    records = read_records(spark, path) if _has_oversized_file(spark, path) else None
-    if records is not None:
-        fields = F.from_csv("csv_text", schema.toDDL(), DIALECT | EXACT_TEXT).alias("fields")
-        parsed = records.select("line_no", fields)
-        return parsed.select("fields.*") if is_numbered else parsed.select("line_no", "fields.*")
-    if is_numbered:
-        return read_csv(spark, path, schema, lineSep="\n", **EXACT_TEXT)
-    return _number_records(read_csv(spark, path, schema, **EXACT_TEXT))
-
-
-def _has_oversized_file(spark: SparkSession, path: str) -> bool:
-    """Whether a file is large, and several times as large as one core's share of all files."""
-    _, size = files.extent(spark, path)
-    limit = max(LARGE_FILE_BYTES, SHARES_PER_FILE * size // spark.sparkContext.defaultParallelism)
-    if size <= limit:
-        return False
-    return not spark.read.load(path, "binaryFile").where(F.col("length") > limit).isEmpty()
-
-
-def _number_records(records: DataFrame) -> DataFrame:
-    """One task reads a whole file in order, so its row counter orders the file's records."""
-    names = sorted(records.inputFiles())
-    starts = np.arange(len(names)) * ROWS_PER_FILE
-    # Spark knows the size of an Arrow table, and so broadcasts it if that allows.
-    listed = pa.table({"file": pa.array(names, pa.string()), "file_offset": starts})
-    offsets = records.sparkSession.createDataFrame(listed)
-    placed = records.select(
-        F.input_file_name().alias("file"),
-        (F.monotonically_increasing_id() % ROWS_PER_FILE + 1).alias("place"),
-        "*",
-    )
-    line_no = (F.col("file_offset") + F.col("place")).alias("line_no")
-    return placed.join(offsets, "file").select(line_no, *records.columns)

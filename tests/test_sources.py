@@ -1,108 +1,26 @@
 from __future__ import annotations
 
-import csv
 import json
 import math
-import random
 from collections import Counter
-from collections.abc import Iterator
 from datetime import date, datetime
 from decimal import Decimal
 from types import SimpleNamespace
 from uuid import uuid4
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from milepost import cli, scratch
 from milepost.concurrency import map_together, run_together
 from milepost.plans.ingest.exporting import export_table, import_database
-from milepost.schema import ACCIDENT_SCHEMA, COLUMNS, RAW_SCHEMA
-from milepost.sources import avro, csv_files
+from milepost.plans.ingest.relational import attempt_copy
+from milepost.schema import ACCIDENT_SCHEMA
+from milepost.sources import avro
 from milepost.sources.catalog import Refresh
-from milepost.sources.jdbc import Database
+from milepost.sources.jdbc import ConstraintViolation, Database
 from milepost.workspace import Workspace
-from tests.support import (
-    accident,
-    assert_same_rows,
-    csv_record,
-    frame,
-    local,
-    plan_of,
-    raw_record,
-    rows_of,
-    write_raw_file,
-)
-
-
-@pytest.fixture(params=["whole", "split"])
-def reading(request, spark, monkeypatch) -> Iterator[str]:
-    """Both ways to read CSV files. Split ones are cut every 16 KB, which is often within quotes."""
-    monkeypatch.setattr(csv_files, "SHARES_PER_FILE", 0)
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 0 if request.param == "split" else 2**40)
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
-    yield request.param
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
-
-
-def test_csv_files_return_any_text_exactly(spark, tmp_path, reading):
-    # Made-up text of the characters that CSV readers trip over.
-    pieces = [*"\",\\\n\r \ta#'\0\x85﻿ \U0001f697", "\r\n"]
-    draw = random.Random(10)
-
-    def text():
-        return None if draw.random() < 0.1 else "".join(draw.choices(pieces, k=draw.randrange(5)))
-
-    records = frame(spark, [(n, *(text() for _ in COLUMNS)) for n in range(1500)], RAW_SCHEMA)
-    csv_files.write_csv(records, str(tmp_path))
-    got = csv_files.read_accident_text(spark, str(tmp_path))
-    assert_same_rows(got.toArrow(), records.toArrow())
-
-
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_records_are_numbered_by_file_name_and_place(spark, tmp_path, reading, line_end):
-    ids = {"a 1.csv": ["z", "y"], "b%.csv": [f"n{n}" for n in range(500)], "c.csv": ["a"]}
-    for name, own in ids.items():
-        with open(tmp_path / name, "w", newline="") as file:
-            writer = csv.writer(file, lineterminator=line_end)
-            writer.writerow(f"{column.title()}(x)" for column in COLUMNS)
-            for id in own:
-                writer.writerow(raw_record(0, id, description="a,\nb")[name] for name in COLUMNS)
-    got = rows_of(csv_files.read_accident_text(spark, str(tmp_path)).orderBy("line_no"))
-    assert [row["id"] for row in got] == sum(ids.values(), [])
-    assert got[1] == raw_record({"whole": 2, "split": 3}[reading], "y", description="a,\nb")
-
-
-def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, reading):
-    path = write_raw_file(tmp_path / "raw.csv", [raw_record(0, str(n)) for n in range(1, 900)])
-    records = csv_files.read_accident_text(spark, path)
-    got = records.select("line_no", "id", F.spark_partition_id().alias("task")).collect()
-    assert sorted(row[:2] for row in got) == [(n, str(n)) for n in range(1, 900)]
-    assert (len({row.task for row in got}) > 4) == (reading == "split")
-    assert "hashpartitioning" not in plan_of(records)
-
-
-@pytest.mark.parametrize(("line_end", "ids"), [("\r", "ab"), ("\n\n", "ab"), ("\n", "")])
-def test_unusual_line_ends_lose_no_record(spark, tmp_path, reading, line_end, ids):
-    lines = [",".join(COLUMNS), *(csv_record(0, id)["csv_text"] for id in ids)]
-    (tmp_path / "raw.csv").write_bytes(line_end.join(lines).encode("utf-8-sig"))
-    got = csv_files.read_accident_text(spark, str(tmp_path)).orderBy("line_no")
-    assert [row.id for row in got.collect()] == list(ids)
-
-
-@pytest.mark.parametrize("texts", [['5" of snow'], ['5" of snow', "dry", 'up to 7"']])
-def test_stray_quotes_join_no_records(spark, tmp_path, reading, texts):
-    lines = [csv_record(0, "a", description=text)["csv_text"] for text in texts]
-    (tmp_path / "raw.csv").write_text("\n".join([",".join(COLUMNS), *lines, ""]))
-    got = csv_files.read_accident_text(spark, str(tmp_path)).orderBy("line_no")
-    assert [row.description for row in got.collect()] == texts
-
-
-def test_a_record_of_the_wrong_width_stops_the_reading(spark, tmp_path, reading):
-    (tmp_path / "raw.csv").write_text(",".join(COLUMNS) + "\n" + "x," * 46 + "x\n")
-    with pytest.raises(Exception, match="MALFORMED"):
-        csv_files.read_accident_text(spark, str(tmp_path)).collect()
+from tests.support import START, accident, assert_same_rows, frame, local
 
 
 def test_avro_files_are_compressed_and_replaced(spark, tmp_path):
@@ -181,10 +99,19 @@ def test_accidents_go_to_a_database_and_come_back(spark, database, workspace):
         export_table(accidents, workspace.path("direct")).toArrow(),
     )
     for change in ("\"id\" = 'a'", '"severity" = 5', '"source" = NULL', "\"state\" = 'AAA'"):
-        with pytest.raises(Py4JJavaError, match="IntegrityConstraintViolation"):
+        with pytest.raises(ConstraintViolation):
             database.execute(f"UPDATE accidents SET {change}")
 
 
+def test_a_refused_copy_leaves_an_empty_table_with_all_its_constraints(spark, database, workspace):
+    def attempt(*rows):
+        return attempt_copy(workspace, frame(spark, rows, ACCIDENT_SCHEMA), database).first()
+
+    assert attempt(accident("a", end_lat=math.inf)) == ("loaded", 1, 1, 24, START, START, 10)
+    assert attempt(accident("a"), accident("b", severity=5)) == ("aborted", 2, 0, 0, None, None, 10)
+    assert database.tables() == ["ACCIDENTS"]
+
+
 def test_an_import_that_loses_rows_fails(spark, database, tmp_path, monkeypatch):
     database.write(spark.range(5), "numbers")
     monkeypatch.setattr(Database, "read", lambda *_: spark.range(4))
