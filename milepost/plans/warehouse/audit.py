@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.plans.warehouse.loading import export_files, load_export, with_utc_times
+from milepost.plans.warehouse.loading import load_export_dataset, with_utc_times
 from milepost.schema import COLUMNS
 from milepost.sources.datasets import read_dataset
 from milepost.sources.warehouse import has_state
@@ -42,5 +42,5 @@ def reconcile_warehouse(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
     """Load the export, then compare it with the warehouse state by state."""
-    warehouse = load_export(workspace or Workspace.fresh(spark), export_files(spark, data_dir))
+    warehouse = load_export_dataset(workspace or Workspace.fresh(spark), data_dir)
     return compare_by_state(read_dataset(spark, data_dir, "accident_export"), warehouse.read())

@@ -11,6 +11,7 @@ from milepost.operators.dedup import keep_last
 from milepost.plans.warehouse.loading import open_warehouse
 from milepost.schema import FEED_ORDER, WAREHOUSE_SCHEMA
 from milepost.scratch import materialize
+from milepost.sources import files
 from milepost.sources.datasets import read_dataset
 from milepost.sources.warehouse import Warehouse, has_state, states_in
 from milepost.workspace import Workspace
@@ -27,14 +28,19 @@ def is_usable() -> Column:
 def merge_messages(warehouse: Warehouse, messages: DataFrame, quarantine: str) -> DataFrame:
     """Let each id's newest usable message replace its stored row, or add it.
 
-    Only states that gain or lose a row are rewritten. Unusable messages replace the contents of
-    the ``quarantine`` folder. Returns the ``outcome`` for each merged ``id``.
+    A message loses against a newer one of any earlier merge, and only states that gain or lose a
+    row are rewritten. Unusable messages are added to the ``quarantine`` folder, each once. So
+    merges may come in any order and be repeated. Returns the ``outcome`` for each merged ``id``.
     """
     unusable = messages.where(~is_usable()).dropDuplicates(["message_id"])
-    unusable.write.parquet(quarantine, mode="overwrite")
+    _add_new(unusable, quarantine)
 
-    newest = keep_last(messages.where(is_usable()), ["id"], FEED_ORDER)
-    winners = materialize(newest.select(*WAREHOUSE_SCHEMA.names))
+    newest = materialize(keep_last(messages.where(is_usable()), ["id"], FEED_ORDER))
+    # Noted before the rewrite, so that after a stop in between, the same message wins again.
+    merged = _add_new(newest.select("id", *FEED_ORDER), f"{warehouse.table.location}_messages")
+    latest = keep_last(merged.join(newest, "id", "left_semi"), ["id"], FEED_ORDER)
+    unbeaten = newest.join(latest, "message_id", "left_semi")
+    winners = materialize(unbeaten.select(WAREHOUSE_SCHEMA.names))
     ids, stored = winners.select("id"), warehouse.read()
     replaced = materialize(stored.select("id", "state").join(ids, "id", "left_semi").distinct())
 
@@ -46,6 +52,15 @@ def merge_messages(warehouse: Warehouse, messages: DataFrame, quarantine: str) -
     return ids.union(replaced.select("id")).groupBy("id").agg(outcome.alias("outcome"))
 
 
+def _add_new(messages: DataFrame, folder: str) -> DataFrame:
+    """Append the messages that a Parquet folder doesn't have yet, and return all that it holds."""
+    reader = messages.sparkSession.read.schema(messages.schema)
+    files.make_folder(messages.sparkSession, folder)
+    new = messages.join(reader.parquet(folder), "message_id", "left_anti")
+    new.write.parquet(folder, mode="append")
+    return reader.parquet(folder)
+
+
 def merge_feed_corrections(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:

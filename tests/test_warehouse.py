@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import re
-from datetime import timezone
+from datetime import timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
-from milepost.plans.warehouse import analyses, loading
+from milepost.plans.warehouse import analyses, history, loading
 from milepost.plans.warehouse.audit import compare_by_state
 from milepost.plans.warehouse.corrections import merge_messages
 from milepost.plans.warehouse.stage import run_warehouse_analyses
@@ -80,6 +81,46 @@ def test_a_merge_moves_rows_and_empties_a_state_for_good(spark, workspace, wareh
     assert contents(loading.open_warehouse(workspace)) == MERGED
 
 
+def test_later_merges_keep_newer_rows_and_earlier_rejects(spark, workspace, warehouse):
+    newer = message(1, "a", START + timedelta(hours=1), severity=4)
+    older = message(9, "a", severity=3, state="CC")
+    rejects, quarantine = [message(n, None) for n in (5, 6, 7)], workspace.path("quarantine")
+    for messages in ([newer, *rejects[:2]], [older, *rejects[1:]], [older, newer]):
+        merge_messages(warehouse, frame(spark, messages, FEED_SCHEMA), quarantine)
+        stored = warehouse.read().where("id = 'a'")
+        assert stored.select("severity", "state").collect() == [(4, "AA")]
+    assert sorted(row.message_id for row in spark.read.parquet(quarantine).collect()) == [5, 6, 7]
+
+
+def test_history_shows_the_accidents_as_known_at_any_moment(spark, workspace, tmp_path):
+    noon, one = (START.replace(hour=hour) for hour in (12, 13))
+    same = {"end_lat": math.nan}
+    feed = [
+        message(1, "a", START, **same),
+        *[message(3, "a", noon, severity=4, city=None, **same)] * 2,
+        message(4, "a", noon, severity=3, city=None, **same),
+        message(2, "b", one),
+        message(5, None),
+    ]
+    data = write_datasets(tmp_path, accidents=[accident("a", **same)], accident_feed=feed)
+    got = history.accident_revision_history(spark, data, workspace)
+    assert [row[:7] for row in sorted(got.collect())] == [
+        ("a", 1, None, None, noon, False, []),
+        ("a", 2, 3, noon, noon, False, ["severity", "city"]),
+        ("a", 3, 4, noon, None, True, ["severity"]),
+        ("b", 1, 2, one, None, True, []),
+    ]
+    stored = workspace.table(history.HISTORY_TABLE).read()
+    for moment, known in {
+        START: [("a", 2)],
+        noon: [("a", 3)],
+        "2030-01-01": [("a", 3), ("b", 2)],
+    }.items():
+        assert sorted(
+            history.as_known_at(stored, moment).select("id", "severity").collect()
+        ) == known
+
+
 def test_a_merge_that_stops_halfway_is_completed_on_opening(spark, workspace, warehouse):
     def lose_a_state_and_stop(_):
         Warehouse.load(warehouse, frame(spark, [accident("half", state="AA")], ACCIDENT_SCHEMA))
