@@ -13,6 +13,7 @@ from milepost.plans.end_to_end import STAGES, Stages
 from milepost.plans.ingest.exporting import ACCIDENT_EXPORT, EXPORT_FOLDER, import_database
 from milepost.plans.ingest.loading import ACCIDENT_TABLE
 from milepost.plans.ingest.relational import copy_to_database
+from milepost.plans.training.promotion import retrain
 from milepost.plans.warehouse import corrections
 from milepost.plans.warehouse.audit import compare_by_state
 from milepost.plans.warehouse.loading import open_warehouse
@@ -22,7 +23,7 @@ from milepost.scratch import materialize
 from milepost.session import build_session
 from milepost.sources.avro import read_avro
 from milepost.sources.jdbc import Database
-from milepost.streaming import alerts, counts, intake, scoring
+from milepost.streaming import alerts, counts, dashboard, intake, scoring
 from milepost.workspace import Workspace
 
 STREAMS = {
@@ -36,6 +37,7 @@ STREAMS = {
         alerts.SeverityEscalations,
         alerts.CityBursts,
         scoring.ScoreSeverity,
+        dashboard.RefreshDashboard,
     )
 }
 
@@ -50,7 +52,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _stages(workspace: Workspace, options: Namespace) -> None:
     """Run batch stages, and list what they stored."""
-    stages = Stages(workspace, options.raw, fits_at_once=options.fits_at_once)
+    training = {"fits_at_once": options.fits_at_once, "training_table": options.training_table}
+    stages = Stages(workspace, options.raw, **training)
     stages.run(options.names or STAGES).show(truncate=False)
 
 
@@ -70,6 +73,13 @@ def _merge(workspace: Workspace, options: Namespace) -> None:
     outcomes.groupBy("outcome").count().show()
 
 
+def _retrain(workspace: Workspace, options: Namespace) -> None:
+    """Retrain the severity model with new reports, and use the new one if it is better."""
+    messages = workspace.spark.read.schema(FEED_SCHEMA).parquet(options.messages)
+    accidents = options.training_table or open_warehouse(workspace).read()
+    retrain(workspace, accidents, messages, options.models)
+
+
 def _audit(workspace: Workspace, _: Namespace) -> None:
     """Compare the warehouse with the export, and fail if a state differs."""
     export = read_avro(workspace.spark, workspace.path(ACCIDENT_EXPORT))
@@ -104,7 +114,7 @@ def _stream(workspace: Workspace, options: Namespace) -> None:
     kind = STREAMS[options.job]
     job = kind(workspace, options.model) if kind is scoring.ScoreSeverity else kind(workspace)
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    job.follow(options.inbox, **trigger).awaitTermination()
+    job.follow(options.inbox, options.state_partitions, **trigger).awaitTermination()
 
 
 def _parser() -> ArgumentParser:
@@ -124,6 +134,12 @@ def _parser() -> ArgumentParser:
     stages.add_argument("--raw", help="raw CSV file or folder; needed to ingest")
     stages.add_argument("--fits-at-once", type=int, default=JOBS_AT_ONCE, help="per kind of model")
 
+    retraining = command("retrain", _retrain)
+    retraining.add_argument("messages", help="Parquet file or folder of the feed")
+    retraining.add_argument("--models", help="folder of the versions; by default in the root")
+    for training in (stages, retraining):
+        training.add_argument("--training-table", help="as database.name; the warehouse by default")
+
     queries = all_queries()
     listing = "\n".join(f"{name}\n    {q.__doc__.splitlines()[0]}" for name, q in queries.items())
     query = command("query", _query, epilog=listing, formatter_class=RawDescriptionHelpFormatter)
@@ -144,4 +160,5 @@ def _parser() -> ArgumentParser:
     stream.add_argument("inbox", help="folder in which Parquet files arrive")
     stream.add_argument("--every", help="such as '1 minute'; by default, stop when caught up")
     stream.add_argument("--model", help="saved model to score with; the tuned forest by default")
+    stream.add_argument("--state-partitions", type=int, help="fixed for good by the first start")
     return parser

@@ -2,185 +2,196 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+from itertools import groupby, pairwise
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from milepost.concurrency import run_together
 from milepost.functions import times
 from milepost.functions.numbers import floor_div
-from milepost.functions.severity import is_high
-from milepost.operators import running
+from milepost.functions.severity import HIGH_SEVERITY
+from milepost.operators.columns import record
+from milepost.operators.constraints import any_of
 from milepost.operators.counting import sums
-from milepost.operators.dedup import keep_last
-from milepost.operators.joins import join_skewed
-from milepost.schema import FEED_ORDER
 from milepost.scratch import materialize
 from milepost.sources.datasets import read_dataset
-from milepost.streaming.counts import RATING_SCHEMA, ratings
-from milepost.streaming.job import StreamJob, without_redeliveries
-from milepost.streaming.tables import MergedTable, matching
+from milepost.streaming.counts import ratings
+from milepost.streaming.job import StreamJob
+from milepost.streaming.state import Fact, keyed_changes
+from milepost.streaming.tables import MergedTable
 from milepost.workspace import Workspace
 
+# An accident's messages are remembered by second, its seconds by hour, and its hours all together.
+PERIODS = (times.SECOND, times.HOUR)
+
 CITY = ("city", "state")
 BURST_GAP = times.HOUR
 BURST_ACCIDENTS = 2
-
-
-def _once_each(rows: DataFrame) -> DataFrame:
-    return rows.distinct()
+COUNTS = ("accident_count", "report_count")
+NEVER_BEFORE = -(2**62)
+MOST_TIME_RANGES = 32
 
 
 class SeverityEscalations(StreamJob):
-    """Alerts when a message with a high severity directly follows one with a low severity."""
+    """Alerts when a message with a high severity directly follows one with a low severity.
+
+    A late message can fall between any two, so all must be remembered, yet one accident may have
+    very many. They are therefore kept on three levels. Each knows just the first and last message
+    of the periods below it, and answers for the steps from one such period to the next.
+    """
 
     name = "severity_escalations"
+    ALERT = ("received_at", "message_id", "severity", "previous_message_id", "previous_severity")
 
     def __init__(self, workspace: Workspace):
         super().__init__(workspace)
-        self.history = MergedTable(self.spark, f"{self.folder}/history", RATING_SCHEMA, _once_each)
-        # Each severe message with its predecessor, as of the last batch that changed the pair.
-        self.steps = MergedTable(
+        self.alerts = MergedTable(
             self.spark,
             f"{self.folder}/alerts",
-            f"{RATING_SCHEMA}, previous_message_id bigint, previous_severity int, batch bigint",
-            lambda rows: keep_last(rows, ["message_id"], ["batch"]),
+            ", ".join(["id string", *(f"{name} bigint" for name in (*self.ALERT, "change"))]),
+            lambda rows: rows.groupBy("id", *self.ALERT).agg(*sums("change")).where("change != 0"),
         )
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        periods = F.array(*(floor_div(F.col("fact")[0], length) for length in PERIODS), F.lit(0))
+        facts = ratings(stream).select("*", F.posexplode(periods).alias("level", "period"))
+        changes = keyed_changes(facts, ["id", "level", "period"], _period_ends, _escalations)
+        return changes.select("id", *_named(F.col("result"), *self.ALERT), "change")
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.hold(ratings(batch).distinct())
-        revised = arrived.select("id").distinct()
-        known = join_skewed(self.history.rows_before(batch_id), revised, ["id"])
+        self.alerts.upsert(batch_id, self.hold(batch))
 
-        def revise_alerts() -> None:
-            steps = _changed_steps(known, arrived).where(is_high())
-            self.steps.upsert(batch_id, steps.withColumn("batch", F.lit(batch_id)))
+    def result(self) -> DataFrame:
+        return self.alerts.read().select(
+            "message_id",
+            "id",
+            times.from_micros(F.col("received_at")).alias("received_at"),
+            F.col("severity").cast("int"),
+            "previous_message_id",
+            F.col("previous_severity").cast("int"),
+        )
 
-        run_together(self.spark, revise_alerts, lambda: self.history.upsert(batch_id, arrived))
 
-    def result(self) -> DataFrame:
-        alerts = self.steps.read().where(~is_high("previous_severity"))
-        own = ("message_id", "id", "received_at", "severity")
-        return alerts.select(*own, "previous_message_id", "previous_severity")
-
-
-def _changed_steps(known: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Messages with their predecessors, where one of the two has just arrived."""
-    both = known.withColumn("new", F.lit(False)).unionByName(arrived.withColumn("new", F.lit(True)))
-    messages = both.groupBy(*arrived.columns).agg(F.bool_and("new").alias("new"))
-    previous = running.greatest(F.struct(*FEED_ORDER, "severity", "new"))
-    steps = running.with_preceding(messages, ["id"], FEED_ORDER, previous=previous)
-    return steps.where(F.isnotnull("previous") & (F.col("new") | F.col("previous.new"))).select(
-        *arrived.columns,
-        F.col("previous.message_id").alias("previous_message_id"),
-        F.col("previous.severity").alias("previous_severity"),
-    )
+def _named(values: Column, *names: str) -> list[Column]:
+    return [values[place].alias(name) for place, name in enumerate(names)]
+
+
+def _periods(key: tuple, messages: list[Fact]) -> list[list[Fact]]:
+    """The messages by period of the level below the key's. On the lowest, each stands alone."""
+    _, level, _ = key
+    if level == 0:
+        return [[message] for message in messages]
+    by_period = groupby(messages, key=lambda message: message[0] // PERIODS[level - 1])
+    return [list(period) for _, period in by_period]
+
+
+def _period_ends(key: tuple, messages: list[Fact]) -> list[Fact]:
+    return sorted({end for period in _periods(key, messages) for end in (period[0], period[-1])})
+
+
+def _escalations(key: tuple, messages: list[Fact]) -> Iterator[Fact]:
+    for (*_, previous), (message, *_) in pairwise(_periods(key, messages)):
+        if previous[-1] < HIGH_SEVERITY <= message[-1]:
+            yield *message, *previous[1:]
 
 
 class CityBursts(StreamJob):
     """Finds runs of reports in a city that start at most an hour apart.
 
-    All reports of one clock hour are in the same run. So runs are found among a city's *hours*,
-    of which the calendar allows only so many, and never among its messages. To count distinct
-    accidents that way, each accident counts in each of its hours under its hour before: it is new
-    to a run exactly where that earlier hour lies before the run.
+    All reports of one clock hour are in the same run. To count distinct accidents without keeping
+    their ids, each accident counts in each of its hours under its hour before: it is new to a run
+    exactly where that earlier hour lies before the run. A batch joins its hours with the stored
+    runs near them in time, and stores the difference that this makes.
     """
 
     name = "city_bursts"
 
     def __init__(self, workspace: Workspace):
         super().__init__(workspace)
-        key = "city string, state string, hour bigint"
-        self.sightings = MergedTable(
-            self.spark, f"{self.folder}/sightings", f"id string, {key}", _once_each
-        )
-        self.hours = MergedTable(
-            self.spark,
-            f"{self.folder}/hours",
-            f"{key}, hour_before bigint, accident_count bigint, report_count bigint, "
-            "first bigint, last bigint, batch bigint",
-            lambda rows: _add_up(rows, "hour", "hour_before"),
-        )
-        # Each run under its first hour. A row without counts withdraws one that began there.
-        self.runs = MergedTable(
-            self.spark,
-            f"{self.folder}/runs",
-            f"{key}, accident_count bigint, report_count bigint, "
-            "first bigint, last bigint, batch bigint",
-            lambda rows: keep_last(rows, [*CITY, "hour"], ["batch", "report_count"]),
-        )
+        numbers = (f"{name} bigint" for name in ("first", "last", "hour_before", *COUNTS))
+        schema = ", ".join(["city string, state string", *numbers])
+        self.runs = MergedTable(self.spark, f"{self.folder}/runs", schema, _net_runs)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        start = times.to_micros(F.col("start_time")).alias("start")
-        reports = without_redeliveries(stream.select("message_id", "id", *CITY, start).dropna())
-        return reports.withColumn("hour", floor_div(F.col("start"), BURST_GAP))
+        start = F.array(times.to_micros(F.col("start_time"))).alias("fact")
+        subjects = F.array(
+            record(is_report=True, message_id=F.col("message_id")),
+            record(is_report=False, message_id=F.lit(0).cast("long")),
+        )
+        reports = stream.dropna(subset=["id", *CITY, "start_time"])
+        facts = reports.select(F.inline(subjects), "id", *CITY, start)
+        changes = keyed_changes(facts, facts.columns[:-1], _first_of_each_hour, _with_hours_before)
+        sightings = _named(F.col("result"), "start", "hour_before")
+        return changes.select(*CITY, "is_report", "change", *sightings)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.hold(
-            batch.groupBy("id", *CITY, "hour").agg(
-                F.count("*").alias("report_count"),
-                F.min("start").alias("first"),
-                F.max("start").alias("last"),
-            )
-        )
-        sighted = arrived.select("id", *CITY, "hour")
-        known = materialize(matching(self.sightings.rows_before(batch_id), sighted, ["id", *CITY]))
-        recounted = _hours_before(known, -1).union(_hours_before(known.unionByName(sighted), 1))
-        changes = recounted.unionByName(arrived.drop("id"), allowMissingColumns=True)
-        run_together(
-            self.spark,
-            lambda: self.hours.upsert(batch_id, changes.withColumn("batch", F.lit(batch_id))),
-            lambda: self.sightings.upsert(batch_id, sighted),
+        change, is_report = F.col("change"), F.col("is_report")
+        hour = floor_div(F.col("start"), BURST_GAP).alias("hour")
+        hours = batch.groupBy(*CITY, hour, "hour_before").agg(
+            F.min("start").alias("first"),
+            F.max("start").alias("last"),
+            F.sum(F.when(is_report, 0).otherwise(change)).alias("accident_count"),
+            F.sum(F.when(is_report, change).otherwise(0)).alias("report_count"),
         )
-        cities = arrived.select(*CITY).distinct()
-        hours = self.hours.rows_before(batch_id + 1).join(cities, list(CITY), "left_semi")
-        self.runs.upsert(batch_id, _changed_runs(hours, batch_id))
+        hours = self.hold(hours.drop("hour"))
+        if self.runs.holds(batch_id):
+            return
+        near = self.runs.unmerged().where(_touches(hours))
+        near = materialize(_net_runs(near.join(hours.select(*CITY).distinct(), list(CITY), "semi")))
+        withdrawn = near.withColumns({name: -F.col(name) for name in COUNTS})
+        self.runs.upsert(batch_id, _joined_up(near.unionByName(hours)).unionByName(withdrawn))
 
     def result(self) -> DataFrame:
-        bursts = self.runs.read().where(F.col("accident_count") >= BURST_ACCIDENTS)
-        return bursts.select(
-            *CITY,
-            times.from_micros(F.col("first")).alias("first_start"),
-            times.from_micros(F.col("last")).alias("last_start"),
-            "accident_count",
-            "report_count",
-        )
+        limits = (times.from_micros(F.col(end)).alias(f"{end}_start") for end in ("first", "last"))
+        runs = self.runs.unmerged().groupBy(*CITY, *limits).agg(*sums(*COUNTS))
+        return runs.where(F.col("accident_count") >= BURST_ACCIDENTS)
 
 
-def _add_up(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*CITY, *keys).agg(
-        *sums("accident_count", "report_count"),
-        F.min("first").alias("first"),
-        F.max("last").alias("last"),
-        F.max("batch").alias("batch"),
-    )
+def _first_of_each_hour(_: tuple, starts: list[Fact]) -> list[Fact]:
+    return [next(own) for _, own in groupby(starts, key=lambda start: start[0] // BURST_GAP)]
 
 
-def _hours_before(sightings: DataFrame, count: int) -> DataFrame:
-    """Each hour of an accident in a city, with its hour before there, counting ``count``."""
-    before = F.lag("hour").over(Window.partitionBy("id", *CITY).orderBy("hour"))
-    return sightings.distinct().select(
-        *CITY, "hour", before.alias("hour_before"), F.lit(count).alias("accident_count")
-    )
+def _with_hours_before(_: tuple, starts: list[Fact]) -> list[Fact]:
+    hours_before = [NEVER_BEFORE, *(start // BURST_GAP for (start,) in starts)]
+    return [(*start, hour) for start, hour in zip(starts, hours_before)]
+
 
+def _net_runs(rows: DataFrame) -> DataFrame:
+    """Withdrawn runs cancel out. The order lets Parquet skip all that lie at other times."""
+    net = rows.groupBy(*CITY, "first", "last", "hour_before").agg(*sums(*COUNTS))
+    return net.where(any_of(F.col(name) != 0 for name in COUNTS)).sortWithinPartitions("last")
 
-def _changed_runs(hours: DataFrame, batch_id: int) -> DataFrame:
-    """The runs that a batch has changed, and a withdrawal wherever one may have begun before."""
-    in_order = Window.partitionBy(*CITY).orderBy("hour")
-    continues = F.col("first") - F.lag("last").over(in_order) <= BURST_GAP
-    just_joined = continues & (F.greatest("batch", F.lag("batch").over(in_order)) == batch_id)
-    marked = _add_up(hours, "hour").select(
-        *CITY, "hour", continues.alias("continues"), just_joined.alias("just_joined")
+
+def _touches(hours: DataFrame) -> Column:
+    """A few ranges of time, which every run that can join one of ``hours`` reaches into."""
+    days = hours.select(floor_div(F.col("first"), times.DAY)).distinct().collect()
+    days = sorted(day for (day,) in days)
+    widest_gaps = sorted(pairwise(days), key=lambda gap: gap[0] - gap[1])[: MOST_TIME_RANGES - 1]
+    limits = sorted([*days[:1], *days[-1:], *(day for gap in widest_gaps for day in gap)])
+    reaches = (
+        (F.col("last") >= first * times.DAY - BURST_GAP)
+        & (F.col("first") <= (last + 1) * times.DAY + BURST_GAP)
+        for first, last in zip(limits[::2], limits[1::2])
     )
-    opening = F.when(~F.col("continues").eqNullSafe(True), F.col("hour"))
-    placed = materialize(marked.withColumn("run", F.max(opening).over(in_order)))
+    return any_of([F.lit(False), *reaches])
+
 
-    seen_in_run = F.col("hour_before") >= F.col("run")
-    counted = hours.join(placed, [*CITY, "hour"]).withColumn(
-        "accident_count", F.when(seen_in_run, 0).otherwise(F.col("accident_count"))
+def _joined_up(pieces: DataFrame) -> DataFrame:
+    """Give hours and earlier runs the limits of the run that they now form.
+
+    A city has only as many pieces as the calendar allows in the batch's ranges of time.
+    """
+    in_order = Window.partitionBy(*CITY).orderBy("first")
+    reach = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("first") - reach > BURST_GAP, F.lit(True))
+    return (
+        pieces.withColumn("opening", F.when(opens, F.col("first")))
+        .withColumn("first", F.max("opening").over(in_order))
+        .withColumn("last", F.max("last").over(Window.partitionBy(*CITY, "first")))
+        .where(F.col("hour_before") < floor_div(F.col("first"), BURST_GAP))
+        .drop("opening")
     )
-    runs = _add_up(counted, "run").where(F.col("batch") == batch_id)
-    withdrawn = placed.where("just_joined").select(*CITY, "hour", F.lit(batch_id).alias("batch"))
-    return runs.withColumnRenamed("run", "hour").unionByName(withdrawn, allowMissingColumns=True)
 
 
 def stream_severity_escalations(

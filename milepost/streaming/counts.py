@@ -5,25 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.concurrency import run_together
 from milepost.functions import times
 from milepost.functions.severity import has_valid_severity, is_high
 from milepost.operators.counting import sums, with_percentage
-from milepost.schema import FEED_ORDER
-from milepost.scratch import materialize
 from milepost.sources.datasets import read_dataset
-from milepost.streaming.intake import newest_per_id
-from milepost.streaming.job import StreamJob, without_redeliveries
-from milepost.streaming.tables import MergedTable, matching
+from milepost.streaming.job import StreamJob
+from milepost.streaming.state import Fact, first_deliveries, keyed_changes, with_delivery_counts
+from milepost.streaming.tables import MergedTable
 from milepost.workspace import Workspace
 
-RATING_SCHEMA = "id string, received_at timestamp_ntz, message_id bigint, severity int"
-
 
 def ratings(messages: DataFrame) -> DataFrame:
-    """The messages that give an accident a valid severity."""
-    usable = messages.where(F.isnotnull("id") & has_valid_severity())
-    return usable.select("id", *FEED_ORDER, "severity")
+    """Each ``id`` with a valid severity, and as its ``fact`` the arrival, message and severity."""
+    fact = F.array(times.to_micros(F.col("received_at")), "message_id", "severity")
+    return messages.where(F.isnotnull("id") & has_valid_severity()).select("id", fact.alias("fact"))
 
 
 class HourlyStateCounts(StreamJob):
@@ -52,10 +47,10 @@ class HourlyStateCounts(StreamJob):
             times.hour_start(start).alias("hour_start"),
             *(condition.cast("long").alias(name) for name, condition in counted),
         )
-        return without_redeliveries(reports).drop("message_id")
+        return with_delivery_counts(reports)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.counts.upsert(batch_id, self.hold(self.counts.merge(batch)))
+        self.counts.upsert(batch_id, first_deliveries(self.hold(batch)).drop("message_id"))
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -68,7 +63,6 @@ class SeverityDistribution(StreamJob):
 
     def __init__(self, workspace: Workspace):
         super().__init__(workspace)
-        self.newest = MergedTable(self.spark, f"{self.folder}/newest", RATING_SCHEMA, newest_per_id)
         self.counts = MergedTable(
             self.spark,
             f"{self.folder}/counts",
@@ -76,21 +70,25 @@ class SeverityDistribution(StreamJob):
             lambda rows: rows.groupBy("severity").agg(*sums("accident_count")),
         )
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        changes = keyed_changes(ratings(stream), ["id"], _newest, _severities)
+        return changes.selectExpr("int(result[0]) AS severity", "change AS accident_count")
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.hold(newest_per_id(ratings(batch)))
-        before = materialize(matching(self.newest.rows_before(batch_id), arrived, ["id"]))
-        leaving = newest_per_id(before).select("severity", F.lit(-1).alias("accident_count"))
-        entering = newest_per_id(before.unionByName(arrived)).select("severity", F.lit(1))
-        run_together(
-            self.spark,
-            lambda: self.counts.upsert(batch_id, leaving.union(entering)),
-            lambda: self.newest.upsert(batch_id, arrived),
-        )
+        self.counts.upsert(batch_id, self.hold(self.counts.merge(batch)))
 
     def result(self) -> DataFrame:
         return with_percentage(self.counts.read().where(F.col("accident_count") > 0))
 
 
+def _newest(_: tuple, messages: list[Fact]) -> list[Fact]:
+    return messages[-1:]
+
+
+def _severities(_: tuple, messages: list[Fact]) -> list[Fact]:
+    return [message[-1:] for message in messages]
+
+
 def stream_hourly_state_counts(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:

@@ -11,13 +11,18 @@ from milepost.functions.geo import starts_on_map
 from milepost.functions.severity import has_valid_severity
 from milepost.operators import constraints
 from milepost.operators.dedup import keep_last
-from milepost.plans.ingest.cleaning import first_copies
+from milepost.plans.ingest.cleaning import has_usable_coordinates, id_key, tidy
 from milepost.schema import FEED_ORDER, FEED_SCHEMA, FLAG, FLAGS, RAW_SCHEMA, TEXT
-from milepost.scratch import materialize
 from milepost.sources.datasets import read_dataset
 from milepost.sources.warehouse import has_state
-from milepost.streaming.job import StreamJob, without_redeliveries
-from milepost.streaming.tables import AppendTable, MergedTable, matching
+from milepost.streaming.job import StreamJob
+from milepost.streaming.state import (
+    first_deliveries,
+    rows_and_memory,
+    with_delivery_counts,
+    with_memory,
+)
+from milepost.streaming.tables import AppendTable, MergedTable
 from milepost.workspace import Workspace
 
 ACCEPTED = "accepted"
@@ -51,17 +56,15 @@ class CleanRaw(StreamJob):
     def __init__(self, workspace: Workspace):
         super().__init__(workspace)
         self.clean = AppendTable(self.spark, f"{self.folder}/clean", CLEAN_SCHEMA)
-        self.seen = MergedTable(self.spark, f"{self.folder}/seen", "key string", lambda ids: ids)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return with_memory(stream.select("*", id_key()), "key", F.min("line_no"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        firsts = self.hold(first_copies(batch))
-        repeated = materialize(matching(self.seen.rows_before(batch_id), firsts, ["key"]))
-        new = firsts.join(repeated, "key", "left_anti")
-        run_together(
-            self.spark,
-            lambda: self.clean.append(batch_id, new.where("usable").select(CLEAN_SCHEMA.names)),
-            lambda: self.seen.upsert(batch_id, new.select("key")),
-        )
+        records, memory = rows_and_memory(self.hold(batch), "key")
+        firsts = records.join(memory.toDF("key", "line_no"), ["line_no", "key"], "left_semi")
+        kept = firsts.where(has_usable_coordinates()).select(RAW_SCHEMA.names)
+        self.clean.append(batch_id, tidy(kept))
 
     def result(self) -> DataFrame:
         return self.clean.read()
@@ -78,10 +81,11 @@ class ValidatedAppend(StreamJob):
         self.quarantine = AppendTable(self.spark, f"{self.folder}/quarantine", QUARANTINE_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return without_redeliveries(stream).withColumn("verdict", verdict())
+        return with_delivery_counts(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        checked, passed = self.hold(batch), F.col("verdict") == ACCEPTED
+        checked = self.hold(first_deliveries(self.hold(batch)).withColumn("verdict", verdict()))
+        passed = F.col("verdict") == ACCEPTED
         run_together(
             self.spark,
             lambda: self.accepted.append(batch_id, checked.where(passed).drop("verdict")),
@@ -94,13 +98,18 @@ class ValidatedAppend(StreamJob):
 
 
 class LatestReports(StreamJob):
-    """Keeps each accident's newest message. Order decides, so copies need no state to be caught."""
+    """Keeps each accident's newest message. Order decides, so copies need no state to be caught.
+
+    The view ``latest_reports`` in the workspace's database shows the result after every batch.
+    """
 
     name = "latest_reports"
 
     def __init__(self, workspace: Workspace):
         super().__init__(workspace)
-        self.latest = MergedTable(self.spark, f"{self.folder}/latest", FEED_SCHEMA, newest_per_id)
+        self.view = workspace.table(self.name)
+        folder = f"{self.folder}/latest"
+        self.latest = MergedTable(self.spark, folder, FEED_SCHEMA, newest_per_id, self._expose)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.latest.upsert(batch_id, batch.where(F.isnotnull("id")))
@@ -108,6 +117,19 @@ class LatestReports(StreamJob):
     def result(self) -> DataFrame:
         return self.latest.read()
 
+    def _expose(self, segments: list[str]) -> None:
+        scans = (f"SELECT * FROM parquet.`{folder.replace('`', '``')}`" for folder in segments)
+        self.spark.sql(
+            f"""
+            CREATE OR REPLACE VIEW {self.view.name} AS
+            SELECT newest.* FROM (
+                SELECT max_by(struct(*), struct({", ".join(FEED_ORDER)})) AS newest
+                FROM ({" UNION ALL ".join(scans)})
+                GROUP BY id
+            )
+            """
+        )
+
 
 def stream_clean_raw(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None

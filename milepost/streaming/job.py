@@ -6,8 +6,6 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,22 +25,7 @@ STATE_SETTINGS = {
 }
 
 REPLAY_BATCHES = 3
-
-
-def without_redeliveries(messages: DataFrame) -> DataFrame:
-    """Let each ``message_id`` of a stream pass once, however late its copies come.
-
-    Streaming deduplication doesn't combine before its shuffle. So copies are first dropped within
-    each Arrow batch, and a flood of one message doesn't land in one task.
-    """
-
-    # A nested function travels with the job, so executors needn't have this package.
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch["message_id"]
-            yield batch.take(pc.index_in(ids.unique(), value_set=ids))
-
-    return messages.mapInArrow(thin_out, messages.schema).dropDuplicates(["message_id"])
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 class StreamJob(ABC):
@@ -55,6 +38,7 @@ class StreamJob(ABC):
     def __init__(self, workspace: Workspace):
         self.spark = workspace.spark
         self.folder = workspace.path("streams", self.name)
+        self._checkpoint = f"{self.folder}/checkpoint"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The steps that run on the stream itself, with Spark's own state."""
@@ -75,23 +59,37 @@ class StreamJob(ABC):
         """
         return materialize(rows, self.spark)
 
-    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Start on any stream with the job's schema, or go on from the checkpoint."""
+    def start(
+        self, stream: DataFrame, state_partitions: int | None = None, **trigger: str | bool
+    ) -> StreamingQuery:
+        """Start on any stream with the job's schema, or go on from the checkpoint.
+
+        The first start fixes ``state_partitions`` for good, so it should suit the largest cluster
+        that will run the job. By default it is the session's number of shuffle partitions.
+        """
         writer = self.prepare(stream).writeStream.foreachBatch(self._apply_and_tidy)
-        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _state_settings(self.spark):
+        writer = writer.outputMode("update").option("checkpointLocation", self._checkpoint)
+        with _state_settings(self.spark, state_partitions):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def follow(self, inbox: str, **trigger: str | bool) -> StreamingQuery:
+    def follow(
+        self, inbox: str, state_partitions: int | None = None, **trigger: str | bool
+    ) -> StreamingQuery:
         """Start on the Parquet files that arrive in a folder or its subfolders."""
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        return self.start(reader.parquet(inbox), **trigger)
+        return self.start(reader.parquet(inbox), state_partitions, **trigger)
+
+    def has_started(self) -> bool:
+        return files.exists(self.spark, self._checkpoint)
 
-    def replay(self, stored: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
+    def replay(
+        self, stored: DataFrame, batches: int = REPLAY_BATCHES, state_partitions: int | None = None
+    ) -> DataFrame:
         """Stream a stored table through the job in order of arrival, and return the result.
 
         The table is written once, as one folder of files for each batch. A batch is delivered by
-        moving its folder, so a stopped replay goes on with those that are left.
+        moving its folder, so a stopped replay goes on with those that are left. A replay ends,
+        so by default its state is partitioned for the cores at hand.
         """
         outbox, inbox = f"{self.folder}/outbox", f"{self.folder}/inbox"
         if not files.exists(self.spark, inbox):
@@ -99,7 +97,7 @@ class StreamJob(ABC):
             numbered.write.parquet(outbox, mode="overwrite", partitionBy="delivery")
             files.make_folder(self.spark, inbox)
         waiting = [int(name.split("=")[1]) for name in files.subfolders(self.spark, outbox)]
-        query = self.follow(inbox)
+        query = self.follow(inbox, state_partitions or self.spark.sparkContext.defaultParallelism)
         try:
             query.processAllAvailable()
             for number in sorted(waiting):
@@ -122,16 +120,19 @@ def _with_delivery(rows: DataFrame, order: str, batches: int) -> DataFrame:
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they can be put back at once."""
-    # State is partitioned once and for good, and adaptive execution can't correct the number.
-    cores = spark.sparkContext.defaultParallelism
-    wanted = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(cores)}
-    unset = [key for key in wanted if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, wanted[key])
+    wanted = {key: spark.conf.get(key, None) or value for key, value in STATE_SETTINGS.items()}
+    if partitions:
+        wanted[PARTITIONS_SETTING] = str(partitions)
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -11,10 +11,13 @@ from milepost.functions.severity import HIGH_SEVERITY
 from milepost.ml.families import FOREST
 from milepost.ml.frame import CLASSES, FeatureColumns
 from milepost.ml.scoring import save_model, score_reports
+from milepost.ml.training import NothingToLearn
+from milepost.operators.columns import summary_frame
 from milepost.plans.training.forest import SCORING_MODEL, fit_standard_forest
 from milepost.schema import FEED_SCHEMA, FLAG, INTEGER, NUMBER
 from milepost.sources.datasets import read_dataset
-from milepost.streaming.job import StreamJob, without_redeliveries
+from milepost.streaming.job import StreamJob
+from milepost.streaming.state import first_deliveries, with_delivery_counts
 from milepost.streaming.tables import AppendTable
 from milepost.workspace import Workspace
 
@@ -41,17 +44,18 @@ class ScoreSeverity(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         inputs = stream.select("message_id", "id", *FeatureColumns.found_in(stream).inputs())
+        return with_delivery_counts(inputs)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         severe = sum(F.col("probabilities")[label] for label in range(HIGH_SEVERITY - 1, CLASSES))
-        return score_reports(self.model, without_redeliveries(inputs)).select(
+        predictions = score_reports(self.model, first_deliveries(self.hold(batch))).select(
             "message_id",
             "id",
             "scored",
             (F.col("prediction") + 1).cast("int").alias("predicted_severity"),
             severe.alias("high_probability"),
         )
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.predictions.append(batch_id, batch)
+        self.predictions.append(batch_id, predictions)
 
     def result(self) -> DataFrame:
         return self.predictions.read()
@@ -62,6 +66,9 @@ def stream_score_severity(
 ) -> DataFrame:
     """Train and save the standard forest, score the feed as a stream, and return the scores."""
     workspace = workspace or Workspace.fresh(spark)
-    model = fit_standard_forest(read_dataset(spark, data_dir, "accidents"))
+    try:
+        model = fit_standard_forest(read_dataset(spark, data_dir, "accidents"))
+    except NothingToLearn:
+        return summary_frame(spark, [], PREDICTION_SCHEMA.toDDL())
     job = ScoreSeverity(workspace, save_model(workspace, SCORING_MODEL, model))
     return job.replay(read_dataset(spark, data_dir, "accident_feed"))

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,59 +41,57 @@ class MergedTable:
     Rewriting the table for each batch would make every batch cost as much as all history. So it
     is kept in segments of 1, 2, 4, ... batches, like the digits of a binary counter: a batch is
     merged with the segments that its number carries over. Each row is rewritten, and each read
-    opens segments, only a logarithmic number of times. Segments never change once complete.
+    opens segments, only a logarithmic number of times.
+
+    ``announce`` is told the live segments after every batch. Then the absorbed ones that this run
+    has written are removed. One left by an earlier run is replaced when its size is next needed.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType | str
     merge: Callable[[DataFrame], DataFrame]
+    announce: Callable[[list[str]], None] | None = None
+    _written: set[str] = field(default_factory=set, init=False)
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Merge a batch's rows in. Every batch must be given, also an empty one."""
-        version = batch_id + 1
-        if self._is_complete(version):
-            return
-        absorbed = set(_segments(batch_id)) - set(_segments(version))
-        merged = self.merge(self._scan(sorted(absorbed)).unionByName(rows))
-        merged.write.parquet(self._segment(version), mode="overwrite")
-        files.write_text(self.spark, self._marker(version), "")
-
-    def rows_before(self, batch_id: int) -> DataFrame:
-        """What earlier batches left, not yet merged, so that it can be narrowed down first."""
-        return self._scan(list(_segments(batch_id)))
+        before, after = self._segments(batch_id), self._segments(batch_id + 1)
+        absorbed = [segment for segment in before if segment not in after]
+        if not self.holds(batch_id):
+            merged = self.merge(self._scan(absorbed).unionByName(rows))
+            merged.write.parquet(after[0], mode="overwrite")
+            files.write_text(self.spark, f"{after[0]}/_BATCHES", str(batch_id + 1))
+            self._written.add(after[0])
+        if self.announce:
+            self.announce(after)
+        for segment in self._written.intersection(absorbed):
+            filesystem, path = files.locate(self.spark, segment)
+            filesystem.delete(path, True)
+            self._written.remove(segment)
+
+    def holds(self, batch_id: int) -> bool:
+        return self._batches() > batch_id
+
+    def unmerged(self) -> DataFrame:
+        """The rows of the live segments, so that they can be narrowed down before merging."""
+        return self._scan(self._segments(self._batches()))
 
     def read(self) -> DataFrame:
         """The table as of the last complete batch."""
-        versions = sorted(map(int, files.subfolders(self.spark, self.folder)), reverse=True)
-        return self.merge(self.rows_before(next(filter(self._is_complete, versions), 0)))
-
-    def _scan(self, versions: Sequence[int]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*map(self._segment, versions))
-
-    def _segment(self, version: int) -> str:
-        return f"{self.folder}/{version:012d}"
-
-    def _marker(self, version: int) -> str:
-        return f"{self._segment(version)}/_COMPLETE"
-
-    def _is_complete(self, version: int) -> bool:
-        return files.exists(self.spark, self._marker(version))
-
-
-def _segments(batches: int) -> Iterator[int]:
-    """The segments that hold so many batches, each named by its last: 7, 6 and 4 for seven."""
-    while batches:
-        yield batches
-        batches &= batches - 1
-
-
-def matching(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose non-null keys occur in ``wanted``, which should be materialized.
-
-    ``stored`` must have few rows per key. Its files outside the range of the first key are skipped.
-    Spark broadcasts ``wanted`` if its stored size allows, so that the others needn't be shuffled.
-    """
-    low, high = wanted.agg(F.min(keys[0]), F.max(keys[0])).first()
-    in_range = stored.where(F.col(keys[0]).between(F.lit(low), F.lit(high)))
-    return in_range.join(wanted, list(keys), "left_semi")
+        return self.merge(self.unmerged())
+
+    def _scan(self, segments: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*segments)
+
+    def _segments(self, batches: int) -> list[str]:
+        """The segments that hold so many batches, named by their sizes: 2 and 4 for six."""
+        sizes = (2**digit for digit in range(batches.bit_length()))
+        return [f"{self.folder}/{size}" for size in sizes if batches & size]
+
+    def _batches(self) -> int:
+        """Each complete segment records the number of batches at the time it was written."""
+        names = files.subfolders(self.spark, self.folder)
+        records = (f"{self.folder}/{name}/_BATCHES" for name in names)
+        texts = [files.read_text(self.spark, at) for at in records if files.exists(self.spark, at)]
+        return max((int(text) for text in texts if text), default=0)

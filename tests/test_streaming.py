@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -16,7 +17,17 @@ from milepost.sources.datasets import read_dataset
 from milepost.streaming import alerts, counts, intake, scoring
 from milepost.streaming.job import StreamJob
 from milepost.streaming.tables import MergedTable
-from tests.support import assert_same_rows, duck, frame, local, message, read_rows, write_datasets
+from tests.support import (
+    START,
+    assert_same_rows,
+    duck,
+    frame,
+    local,
+    message,
+    raw_record,
+    read_rows,
+    write_datasets,
+)
 
 JOBS = {
     intake.CleanRaw: intake.stream_clean_raw,
@@ -56,8 +67,8 @@ def test_any_order_with_a_crash_and_restarts(workspace, tmp_path, odd_data, kind
         if number == 1:
             doomed = failing_after(kind(workspace), 1)
             with pytest.raises(StreamingQueryException, match="stopped by the test"):
-                doomed.follow(inbox, availableNow=True).awaitTermination()
-        kind(workspace).follow(inbox, availableNow=True).awaitTermination()
+                doomed.follow(inbox, 3, availableNow=True).awaitTermination()
+        kind(workspace).follow(inbox, 3, availableNow=True).awaitTermination()
 
     expected = duck(odd_data).sql(plain_sql(JOBS[kind])).to_arrow_table()
     assert_same_rows(kind(workspace).result().toArrow(), expected)
@@ -71,6 +82,7 @@ def test_a_stopped_replay_goes_on_where_it_was(spark, workspace, small_data):
     expected = duck(small_data).sql(plain_sql(intake.stream_upsert_accidents)).to_arrow_table()
     assert 0 < job.result().count() < expected.num_rows
     assert_same_rows(job.replay(feed, batches=4).toArrow(), expected)
+    assert_same_rows(workspace.table("latest_reports").read().toArrow(), expected)
     assert len(list(local(job.folder).glob("checkpoint/commits/[0-9]*"))) == 4
 
 
@@ -83,16 +95,59 @@ def test_a_flood_of_copies_is_stored_once_in_one_file_per_state(workspace, tmp_p
     assert len(job.accepted.read().inputFiles()) == 2
 
 
-def test_a_merged_table_reads_few_segments_and_ignores_repeats(spark, tmp_path):
+def test_a_merged_table_keeps_few_segments_and_ignores_repeats(spark, tmp_path):
     schema = "key int, total bigint"
     table = MergedTable(
         spark, str(tmp_path), schema, lambda r: r.groupBy("key").agg(F.sum("total").alias("total"))
     )
     assert table.read().collect() == []
-    for batch_id in (0, 1, 1, 2, 3, 4, 5, 6, 6):
+    for batch_id in (0, 1, 1, 2, 3, 4, 5, 5):
         table.upsert(batch_id, frame(spark, [(batch_id % 2, 10**batch_id)], schema))
-    assert sorted(table.read().collect()) == [(0, 1_010_101), (1, 101_010)]
-    assert {int(local(file).parent.name) for file in table.read().inputFiles()} == {4, 6, 7}
+    assert sorted(table.read().collect()) == [(0, 10_101), (1, 101_010)]
+    live = {local(file) for file in table.read().inputFiles()}
+    assert {file.parent.name for file in live} == {"2", "4"} and live == {
+        *tmp_path.glob("*/*.parquet")
+    }
+
+
+def rows_scanned(spark, stage_ids: set[int]) -> int:
+    """The rows that stages have read from files, by the session's own task metrics."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stage_ids)
+
+
+@pytest.mark.parametrize(
+    "kind",
+    [intake.CleanRaw, counts.SeverityDistribution, alerts.SeverityEscalations, alerts.CityBursts],
+    ids=lambda kind: kind.name,
+)
+def test_a_batch_does_not_read_the_history(spark, workspace, tmp_path, kind):
+    def deliver(name: str, numbers: range) -> int:
+        if kind is intake.CleanRaw:
+            rows = {"accidents_raw": [raw_record(n, str(n % 300)) for n in numbers]}
+        else:
+            days = {n: START + timedelta(n) for n in numbers}
+            rows = {
+                "accident_feed": [
+                    message(n, str(n % 300), at, start_time=at) for n, at in days.items()
+                ]
+            }
+        write_datasets(tmp_path / "inbox" / name, **rows)
+        query = kind(workspace).follow(
+            str(tmp_path / "inbox"), state_partitions=2, availableNow=True
+        )
+        query.awaitTermination()
+        tracker = spark.sparkContext.statusTracker()
+        jobs = tracker.getJobIdsForGroup(str(query.runId))
+        return rows_scanned(
+            spark, {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+        )
+
+    assert deliver("history", range(300)) >= 300
+    assert 0 < deliver("news", range(601, 700, 49)) < 50
+    state = local(kind(workspace).folder).glob("checkpoint/state/0/[0-9]*")
+    assert len(list(state)) == 2 and spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_scoring_a_stream_equals_scoring_a_table(spark, workspace, medium_data):
