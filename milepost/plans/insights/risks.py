@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import combinations, permutations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.functions.numbers import binned, is_finite
+from milepost.functions.numbers import binned, is_finite, rescaled
 from milepost.functions.severity import accident_count, has_valid_severity, high_count, is_high
 from milepost.ml.frame import category_value
 from milepost.operators.columns import name_frame, record, summarise_each
@@ -83,29 +83,29 @@ def frequent_risk_combinations(spark: SparkSession, data_dir: str, one_in: int =
 
 
 def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pearson's correlation for each pair of severity and the measures, where both are finite."""
+    """Pearson's correlation for each pair of severity and the measures, where both are finite.
+
+    A first pass finds each pair's ranges. They tell for sure whether a column is constant, and
+    rescale it so that no absurd value overflows. All pairs are aggregated side by side.
+    """
     names = ("severity", *MEASURES)
-    pairs = list(combinations(names, 2))
     finite = read_dataset(spark, data_dir, "accidents").select(
         *(F.when(is_finite(name), F.col(name).cast("double")).alias(name) for name in names)
     )
-    entries = [record(pair=place, a=F.col(a), b=F.col(b)) for place, (a, b) in enumerate(pairs)]
-    # Only the extremes tell for sure that a column is constant; its variance may not be exactly 0.
-    varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
-    pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
-    summary = (
-        finite.select(F.inline(F.array(*entries)))
-        .dropna()
-        .groupBy("pair")
-        .agg(F.count("*").alias("pair_count"), F.when(varies, pearson).alias("r"))
-    )
-    titles = F.array(*(record(column_a=a, column_b=b) for a, b in pairs))
-    every_pair = spark.range(1).select(F.posexplode(titles).alias("pair", "names"))
-    return every_pair.join(summary, "pair", "left").select(
-        "names.*",
-        F.zeroifnull("pair_count").alias("pair_count"),
-        F.when(F.abs("r") > 1, F.signum("r")).otherwise(F.col("r")).alias("correlation"),
-    )
+    beside = {(a, b): f"if({b} IS NULL, NULL, {a})" for a, b in permutations(names, 2)}
+    extremes = finite.selectExpr(*(f"array(min({each}), max({each}))" for each in beside.values()))
+    ranges = dict(zip(beside, extremes.first()))
+
+    def summary(a: str, b: str) -> Column:
+        correlation = F.lit(None).cast("double")
+        if all(least != greatest for least, greatest in (ranges[a, b], ranges[b, a])):
+            pearson = F.corr(rescaled(a, *ranges[a, b]), rescaled(b, *ranges[b, a]))
+            correlation = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson))
+        count = F.expr(f"count({a}, {b})")
+        return record(column_a=a, column_b=b, pair_count=count, correlation=correlation)
+
+    summaries = F.array(*(summary(a, b) for a, b in combinations(names, 2)))
+    return finite.agg(summaries.alias("pairs")).select(F.inline("pairs"))
 
 
 def category_severity_association(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ over all accidents then checks the zones, and the grid is refined if they aren't
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +18,8 @@ from milepost.ml.layout import laid_out, task_count
 from milepost.scratch import checkpoint, materialize
 from milepost.sources.datasets import read_dataset
 
+log = logging.getLogger(__name__)
+
 AXES = ("x", "y", "z")
 GRID_METRES = (20_000, 1_000, 50, 1, 1e-9)
 
@@ -36,16 +40,19 @@ def assign_zones(accidents: DataFrame, zones: int = 50, seed: int = 42) -> DataF
     clustering.setSolver("row")
     # This stands if no grid tells two points apart: the only spot is then its own centre.
     zoned = points.withColumns({"zone": F.lit(0), **{f"centre_{a}": F.col(a) for a in AXES}})
+    is_settled = True
     for side in GRID_METRES:
         cells = materialize(_weighted_cells(points, side))
         cell_count = cells.count()
         if cell_count < 2:
             continue
-        vectors = _with_vector(laid_out(cells, task_count(points.sparkSession, cell_count)))
+        vectors = _with_vector(laid_out(cells, task_count(cell_count)))
         model = clustering.fit(checkpoint(vectors), {clustering.tol: side / 10})
         zoned = model.transform(_with_vector(points)).drop("features").withColumns(_centre(model))
-        if _is_settled(zoned, zones):
+        if is_settled := _is_settled(zoned, zones):
             break
+    if not is_settled:
+        log.warning("The zones haven't settled: some are unused, or their centres could be better")
     return zoned.drop(*AXES)
 
 

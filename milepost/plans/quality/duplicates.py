@@ -16,15 +16,19 @@ from milepost.scratch import materialize
 from milepost.sources.datasets import read_dataset
 
 
+def _placed(accidents: DataFrame) -> DataFrame:
+    """The point (0, 0) stands for an unknown place, so reports there match nothing."""
+    is_known = (F.col("start_lat") != 0) | (F.col("start_lng") != 0)
+    return accidents.where(starts_on_map() & is_known)
+
+
 def repeated_reports(accidents: DataFrame) -> DataFrame:
     """Each report that has the start time and start point of one with a smaller id.
 
-    The smallest such id is the ``first_id``. The point (0, 0) stands for an unknown place, so
-    reports there match nothing.
+    The smallest such id is the ``first_id``.
     """
-    is_placed = starts_on_map() & ((F.col("start_lat") != 0) | (F.col("start_lng") != 0))
     described = ("id", "source", "severity")
-    reports = accidents.where(is_placed).select(*WHEN_AND_WHERE, *described)
+    reports = _placed(accidents).select(*WHEN_AND_WHERE, *described)
     firsts = keep_first(reports, WHEN_AND_WHERE, ["id"], report_count=F.count("*"))
     repeated = firsts.where(F.col("report_count") > 1).withColumnsRenamed(
         {name: f"first_{name}" for name in described}
@@ -41,18 +45,26 @@ def duplicate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_severity_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often two providers give one accident the same severity, which shows the label's noise.
 
-    Each repeated report is compared with the accident's first. ``mean_difference`` is how much
-    higher ``source_b`` rates than ``source_a``.
+    Reports with one start time and start point are one accident, which counts once for each pair
+    of its providers. A provider's rating is the highest that it gave. ``mean_difference`` is how
+    much higher ``source_b`` rates than ``source_a``.
     """
-    own, first = F.col("source"), F.col("first_source")
-    rise = F.col("severity").cast("long") - F.col("first_severity")
-    pairs = duplicate_reports(spark, data_dir).where(own != first)
-    return pairs.groupBy(
-        F.least(own, first).alias("source_a"), F.greatest(own, first).alias("source_b")
-    ).agg(
+    reports = _placed(read_dataset(spark, data_dir, "accidents"))
+    ratings = reports.groupBy(*WHEN_AND_WHERE, "source").agg(F.max("severity").alias("severity"))
+    # An accident has at most one rating for each provider, however many reports it has.
+    listed = F.sort_array(F.collect_list(F.struct("source", "severity"))).alias("ratings")
+    later = F.slice("ratings", F.col("place") + 2, F.size("ratings"))
+    pairs = (
+        ratings.groupBy(*WHEN_AND_WHERE)
+        .agg(listed)
+        .select("ratings", F.posexplode("ratings").alias("place", "a"))
+        .select("a", F.explode(later).alias("b"))
+    )
+    rise = F.col("b.severity").cast("long") - F.col("a.severity")
+    return pairs.groupBy(*(F.col(f"{side}.source").alias(f"source_{side}") for side in "ab")).agg(
         F.count("*").alias("pair_count"),
         percent(F.count_if(rise == 0), F.count("*")).alias("agreement_pct"),
-        F.avg(F.when(own > first, rise).otherwise(-rise)).alias("mean_difference"),
+        F.avg(rise).alias("mean_difference"),
     )
 
 

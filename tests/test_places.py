@@ -122,3 +122,10 @@ def test_response_zones_of_a_single_spot(spark, tmp_path):
     data = write_datasets(tmp_path, accidents=[accident("a"), accident("b")])
     for row in response_zones(spark, data).collect():
         assert row[2:] == pytest.approx(on_ellipsoid(accident("a")))
+
+
+def test_zones_that_do_not_settle_are_reported(spark, tmp_path, monkeypatch, caplog):
+    monkeypatch.setattr("milepost.plans.insights.zones.GRID_METRES", (2_000_000,))
+    rows = [accident(str(n), start_lat=float(n)) for n in range(60)]
+    assert response_zones(spark, write_datasets(tmp_path, accidents=rows)).count() == 60
+    assert "haven't settled" in caplog.text

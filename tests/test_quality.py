@@ -23,7 +23,24 @@ def test_reports_of_one_accident_point_to_the_first(spark, tmp_path):
         ("c", "sensor", 2, "a", "camera", 2, 3),
     ]
     agreement = duplicates.source_severity_agreement(spark, data)
-    assert agreement.collect() == [("camera", "sensor", 2, 50.0, 1.0)]
+    assert agreement.collect() == [("camera", "sensor", 1, 0.0, 2.0)]
+
+
+def test_every_pair_of_an_accidents_providers_is_compared(spark, tmp_path):
+    ratings = {"A": 2, "B": 3, "C": 3}
+    rows = [
+        accident(f"{id}{lat}", source=source, severity=ratings[source], start_lat=lat)
+        for lat, ids in ((10.0, "xyz"), (20.0, "zyx"))
+        for id, source in zip(ids, ratings)
+    ]
+    agreement = duplicates.source_severity_agreement(
+        spark, write_datasets(tmp_path, accidents=rows)
+    )
+    assert sorted(agreement.collect()) == [
+        ("A", "B", 2, 0.0, 1.0),
+        ("A", "C", 2, 0.0, 1.0),
+        ("B", "C", 2, 100.0, 0.0),
+    ]
 
 
 def test_spellings_ignore_case_padding_and_form_but_not_accents_or_states(spark, tmp_path):
