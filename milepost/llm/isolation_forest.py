@@ -1,6 +1,8 @@
 """Isolation forest: random splits cut off an unusual point sooner than a usual one.
 
-See Liu, Ting and Zhou, "Isolation forest", ICDM 2008.
+See Liu, Ting and Zhou, "Isolation forest", ICDM 2008. A feature is drawn for a split in proportion
+to its range, so that a small step away from a common value doesn't count like a large one; see Guha
+et al., "Robust random cut forest based anomaly detection on streams", ICML 2016.
 """
 
 from __future__ import annotations
@@ -50,12 +52,13 @@ class IsolationForest:
         while waiting:
             node, level, points = waiting.pop()
             can_split = level < self.depth and len(points) > 1
-            varying = np.flatnonzero((points != points[0]).any(axis=0)) if can_split else ()
-            if not len(varying):
+            reach = np.cumsum(np.ptp(points, axis=0)) if can_split else [0]
+            if not reach[-1]:
                 length = level + expected_path(len(points))
                 self.path[tree, node << (self.depth - level)] = length / usual
                 continue
-            feature = self.feature[tree, node] = varying[random.integers(len(varying))]
+            feature = np.searchsorted(reach, random.uniform(0, reach[-1]), side="right")
+            self.feature[tree, node] = feature
             values = points[:, feature]
             limit = self.limit[tree, node] = random.uniform(values.min(), values.max())
             waiting.append((2 * node, level + 1, points[values <= limit]))

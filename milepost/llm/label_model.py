@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from math import inf
 from typing import NamedTuple
 
 import numpy as np
@@ -28,24 +27,25 @@ class Labeller(NamedTuple):
 
     def vote(self, measures: Mapping[str, np.ndarray]) -> np.ndarray:
         values = measures[self.measure]
-        within = [(low <= values) & (values <= high) for low, high in (self.typical, self.tolerable)]
+        limits = (self.typical, self.tolerable)
+        within = [(low <= values) & (values <= high) for low, high in limits]
         return np.select(within, [GOOD, ABSTAIN], BAD).astype(np.uint8)
 
 
 # Rules of thumb for running prose, over the measures of ``text_statistics``.
 LABELLERS = (
-    Labeller("n_words", (50, inf), (20, inf)),
     Labeller("word_length", (3.5, 7), (2.5, 12)),
     Labeller("symbols", (0, 0.005), (0, 0.05)),
     Labeller("capitals", (0.002, 0.08), (0, 0.3)),
-    Labeller("digits", (0, 0.03), (0, 0.3)),
     Labeller("punctuation", (0.005, 0.07), (0.002, 0.13)),
     Labeller("short_words", (0.1, 0.6), (0.03, 0.85)),
     Labeller("plain_words", (0.7, 0.97), (0.5, 0.995)),
     Labeller("sentences", (0.02, 0.2), (0.005, 0.5)),
     Labeller("stutters", (0, 0.03), (0, 0.2)),
     Labeller("repeats", (0, 0.1), (0, 0.7)),
-    Labeller("dup_lines", (0, 0.1), (0, 0.7)),
+    Labeller("dup_lines", (0, 0.1), (0, 0.4)),
+    Labeller("top_word", (0, 0.12), (0, 0.35)),
+    Labeller("variety", (0.8, 1), (0.65, 1)),
 )
 
 
@@ -60,11 +60,11 @@ class LabelModel:
     def fit(cls, patterns: np.ndarray, counts: np.ndarray, iterations: int = 200) -> LabelModel:
         """Fit to the different rows of votes in ``patterns``, each seen ``counts`` times.
 
-        It starts from the guess that every bad vote halves a text's chance, which also settles
+        It starts from the guess that every bad vote quarters a text's chance, which also settles
         which class is the good one.
         """
         cast = np.eye(3)[patterns]
-        good = 0.5 ** (patterns == BAD).sum(axis=1)
+        good = 0.25 ** (patterns == BAD).sum(axis=1)
         for _ in range(iterations):
             texts = np.stack([1 - good, good]) * counts
             tallies = np.einsum("tp,plv->tlv", texts, cast) + 1

@@ -15,7 +15,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from milepost.llm.label_model import LABELLERS, LabelModel, Labeller
 from milepost.llm.logistic import log_loss, minimise, sigmoid
@@ -63,7 +62,8 @@ class QualityModel:
     def judge(self, texts: pa.Array) -> pa.StructArray:
         words = Words.between_spaces(texts)
         bounds, features = _features(words, words.hashes())
-        margins = _margins(self.weights, bounds, features["bucket"], features["value"] / VALUE_SCALE)
+        buckets, values = features["bucket"], features["value"] / VALUE_SCALE
+        margins = _margins(self.weights, bounds, buckets, values)
         score = np.where(np.diff(bounds) > 0, sigmoid(margins), 0.0)
         return struct_array(score=score, kept=score >= 0.5)
 
@@ -85,8 +85,8 @@ def fit_quality(
     with scratch_scope(docs.sparkSession):
         rows = materialize(docs.select(described.alias("described")).select("described.*"))
         patterns, counts = rows.groupBy("votes").count().toArrow().sort_by("votes").columns
-        label_model = LabelModel.fit(_votes(patterns.combine_chunks(), len(labellers)), counts.to_numpy())
-        n_rows = max(counts.to_numpy().sum(), 1)
+        patterns, counts = _votes(patterns.combine_chunks(), len(labellers)), counts.to_numpy()
+        label_model, n_rows = LabelModel.fit(patterns, counts), max(counts.sum(), 1)
 
         def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
             means = sum_batches(rows, partial(_loss, label_model, weights), BUCKETS + 2) / n_rows
@@ -135,7 +135,8 @@ def _features(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     bounds, used, counts = distinct(2 * words.bounds, buckets.ravel())
     features = np.empty(len(used), FEATURE)
     features["bucket"] = used
-    features["value"] = VALUE_SCALE * np.sqrt(counts / np.repeat(np.diff(words.bounds), np.diff(bounds)))
+    shares = counts / np.repeat(np.diff(words.bounds), np.diff(bounds))
+    features["value"] = VALUE_SCALE * np.sqrt(shares)
     return bounds, features
 
 
@@ -143,7 +144,9 @@ def _votes(column: pa.Array, n_labellers: int) -> np.ndarray:
     return binary_values(column, np.uint8)[1].reshape(-1, n_labellers)
 
 
-def _margins(weights: np.ndarray, bounds: np.ndarray, buckets: np.ndarray, values: np.ndarray) -> np.ndarray:
+def _margins(
+    weights: np.ndarray, bounds: np.ndarray, buckets: np.ndarray, values: np.ndarray
+) -> np.ndarray:
     return sums(bounds, weights[buckets] * values) + weights[-1]
 
 

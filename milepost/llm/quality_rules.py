@@ -26,7 +26,7 @@ def judge_by_rules(
 
     A text fails the base rules with fewer than 20 words, as null and empty ones do, or with over
     30% of its words in repeated passages. An isolation forest scores all texts; each of its trees
-    is grown on ``rows_per_tree`` documents drawn from all that pass, as that method prescribes.
+    is grown on ``rows_per_tree`` documents drawn from the whole corpus, as that method prescribes.
     Those that pass are kept up to the score that best agrees with ``labels.quality`` on all
     labelled ones. Without such labels, only the base rules reject.
 
@@ -39,8 +39,8 @@ def judge_by_rules(
     counts = docs.select("doc_id", counted.alias("counts")).select("doc_id", "counts.*")
     counts = materialize(counts.withColumn("base_failed", failed))
 
-    passing = counts.where(~F.col("base_failed")).select(*COUNTS).distinct()
-    drawn = passing.orderBy(F.xxhash64(F.lit(seed), *COUNTS)).limit(trees * rows_per_tree)
+    different = counts.select(*COUNTS).distinct()
+    drawn = different.orderBy(F.xxhash64(F.lit(seed), *COUNTS)).limit(trees * rows_per_tree)
     forest = IsolationForest.grow(_points(drawn.toArrow().columns), trees, rows_per_tree, seed)
     scored = materialize(counts.withColumn("anomaly_score", _score(forest)))
 
@@ -67,8 +67,10 @@ def _count(texts: pa.Array) -> pa.StructArray:
 
 
 def _points(counts: list[pa.Array]) -> np.ndarray:
-    by_name = {name: column.to_numpy() for name, column in zip(COUNTS, counts)}
-    return np.column_stack(list(ratios(by_name).values()))
+    """The ratios, all on a scale of about 0 to 1."""
+    measures = ratios({name: column.to_numpy() for name, column in zip(COUNTS, counts)})
+    measures["word_length"] = np.log1p(measures["word_length"]) / 2
+    return np.column_stack(list(measures.values()))
 
 
 def _score(forest: IsolationForest) -> Column:

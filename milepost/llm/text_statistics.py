@@ -9,7 +9,6 @@ import string
 from collections.abc import Mapping
 
 import numpy as np
-import pyarrow as pa
 
 from milepost.llm.words import (
     GOLDEN,
@@ -27,6 +26,9 @@ SENTENCE_ENDS = ".?!\"')"
 REPEAT_WINDOW = 8
 SHORT_WORD_BYTES = 3
 
+# Shares of lines count this many more, since one repeat among three lines says little.
+EXTRA_LINES = 10
+
 COUNTS = (
     "n_words",
     "word_chars",
@@ -41,6 +43,8 @@ COUNTS = (
     "n_plain_words",
     "n_sentences",
     "n_stutters",
+    "n_distinct_words",
+    "n_top_word",
 )
 
 
@@ -50,7 +54,7 @@ def count_text(words: Words, hashes: np.ndarray) -> dict[str, np.ndarray]:
     ``word_chars`` are the code points in words. ``n_dup_lines`` equal an earlier line.
     ``n_repeat_words`` lie in a window of eight words that occurs twice or more. Plain words end in
     a small or non-ASCII letter, and short words are plain ones of at most three bytes, as function
-    words are. Stutters repeat the word before them.
+    words are. Stutters repeat the word before them. The top word is the text's commonest.
     """
     in_texts = np.split(words.data, words.byte_bounds[1:])[:-1]
     histogram = np.array([np.bincount(text, minlength=256) for text in in_texts]).reshape(-1, 256)
@@ -66,6 +70,9 @@ def count_text(words: Words, hashes: np.ndarray) -> dict[str, np.ndarray]:
     continuation_bytes = histogram[:, 0x80:0xC0].sum(axis=1)
     own_hashes = hashes + owners(words.bounds).astype(np.uint64) * GOLDEN
     n_lines, n_distinct_lines = _count_lines(words)
+    vocabulary_bounds, _, uses = distinct(words.bounds, hashes)
+    n_top_word = np.zeros(len(n_lines), np.int64)
+    np.maximum.at(n_top_word, owners(vocabulary_bounds), uses)
     return {
         "n_words": np.diff(words.bounds),
         "word_chars": sums(words.bounds, lengths) - continuation_bytes,
@@ -80,6 +87,8 @@ def count_text(words: Words, hashes: np.ndarray) -> dict[str, np.ndarray]:
         "n_plain_words": words_that(is_plain),
         "n_sentences": words_that(np.isin(last, np.frombuffer(SENTENCE_ENDS.encode(), np.uint8))),
         "n_stutters": words_that(np.diff(own_hashes, prepend=np.uint64(0)) == 0),
+        "n_distinct_words": np.diff(vocabulary_bounds),
+        "n_top_word": n_top_word,
     }
 
 
@@ -100,7 +109,9 @@ def ratios(counts: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
         "sentences": share("n_sentences", "n_words"),
         "stutters": share("n_stutters", "n_words"),
         "repeats": share("n_repeat_words", "n_words"),
-        "dup_lines": share("n_dup_lines", "n_lines"),
+        "dup_lines": counts["n_dup_lines"] / (counts["n_lines"] + EXTRA_LINES),
+        "top_word": share("n_top_word", "n_words"),
+        "variety": np.log1p(counts["n_distinct_words"]) / np.log(2 + counts["n_words"]),
     }
 
 
