@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from math import sqrt
 from typing import NamedTuple
 
@@ -28,39 +29,45 @@ class Block(NamedTuple):
     text: str
     around: tuple[Node, ...]
     worth: float
+    times_seen: int
     is_fixed: bool
     is_links: bool
     record: Node | None
 
+    @property
+    def container(self) -> Node:
+        return next(node for node in self.around if node.tag in CONTAINERS)
+
 
 def article_text(page: Node, wrapper: Wrapper) -> str:
-    """The article's blocks in page order, with a blank line between them."""
-    blocks = list(_blocks(page, wrapper.root, wrapper.root.count, (page,), None))
-    worths: Counter[Node] = Counter()
-    for block in blocks:
-        if not block.is_links:
-            worths[next(node for node in block.around if node.tag in CONTAINERS)] += block.worth
-    if not worths:
+    """The article's blocks in page order, with a blank line between them.
+
+    Its body is the container whose own blocks are worth most.
+    """
+    blocks = _blocks(page, wrapper.root, wrapper.root.count, (page,), None)
+    blocks = [block for block in blocks if not block.is_links or block.around[0].tag == "h1"]
+    worths, last_places = Counter(), {}
+    for at, block in enumerate(blocks):
+        container = block.container
+        worths[container] += block.worth
+        last_places[container] = at
+    if not blocks:
         return ""
     body = max(worths, key=worths.get)
-    inside = [at for at, block in enumerate(blocks) if body in block.around]
-    titles = [block for block in blocks[: inside[-1] + 1] if _is_title(block) and not block.is_fixed]
-    title = titles[-1] if titles else None
-    region = _region(body, title)
+    before_end = reversed(blocks[: last_places[body] + 1])
+    title = next((b for b in before_end if b.around[0].tag == "h1" and not b.is_fixed), None)
+    region, sections = _region(body, title), {node.label for node in body.lineage()}
 
     def belongs(at: int, block: Block) -> bool:
-        is_comment = at > inside[-1] and block.record and block.record.parent is not body.parent
-        return region in block.around and not block.is_links and not is_comment
+        is_comment = at > last_places[body] and block.record and block.record.label not in sections
+        return block is title or (region in block.around and not is_comment)
 
-    kept = [block for at, block in enumerate(blocks) if block is title or belongs(at, block)]
+    kept = [block for at, block in enumerate(blocks) if belongs(at, block)]
+    whole = "\n\n".join(block.text for block in kept)
+    own = "\n\n".join(block.text for block in kept if not block.is_fixed)
     # Where most of an article looks fixed, the site holds many copies of it.
-    if 2 * sum(len(block.text) for block in kept if block.is_fixed) < sum(len(b.text) for b in kept):
-        kept = [block for block in kept if not block.is_fixed]
-    return "\n\n".join(block.text for block in kept)
-
-
-def _is_title(block: Block) -> bool:
-    return block.around[0].tag == "h1"
+    is_copy = 2 * len(own) <= len(whole) and not (title and title.times_seen < 2)
+    return whole if is_copy else own
 
 
 def _region(body: Node, title: Block | None) -> Node:
@@ -77,21 +84,22 @@ def _region(body: Node, title: Block | None) -> Node:
 
 
 def _blocks(
-    element: Node, pattern: Pattern | None, pages: int, around: tuple[Node, ...], record: Node | None
+    node: Node, pattern: Pattern | None, pages: int, around: tuple[Node, ...], record: Node | None
 ) -> Iterator[Block]:
-    """Parse ``element`` with its pattern, and pass over what is marked as chrome."""
+    """Parse an element with its pattern. Of chrome, only an article's own headings are taken."""
     at = 0
-    for part in element.parts:
-        if part.is_chrome and not _wraps_article(part, around[-1]):
-            yield from _title_blocks(part, around)
+    for part in node.parts:
+        is_chrome = part.is_chrome and not _wraps_article(part, around[-1])
+        if is_chrome and "header" not in part.label:
             continue
         at = pattern.find(part.label, at or 0) if pattern else None
         own = None if at is None else pattern.parts[at]
         if part.tag == TEXT:
             yield _block(part, own, pages, around, record)
-        else:
-            is_record = part.tag in RECORD_TAGS and own and _is_record(own, pattern)
-            yield from _blocks(part, own, pages, (part, *around), record or (part if is_record else None))
+            continue
+        is_record = not record and part.tag in RECORD_TAGS and own and _is_record(own, pattern)
+        inner = _blocks(part, own, pages, (part, *around), part if is_record else record)
+        yield from filter(_heads_article, inner) if is_chrome else inner
 
 
 def _block(
@@ -105,9 +113,19 @@ def _block(
     worth = sqrt((length - node.linked) * (slot.chars - slot.linked) / slot.count) / max(seen, 1)
     if record:
         worth /= 4
-    elif any(each.tag in ARTICLE_TAGS for each in around):
+    elif _in_article(around):
         worth *= 4
-    return Block(node.text, around, worth, is_fixed, is_links, record)
+    return Block(node.text, around, worth, seen, is_fixed, is_links, record)
+
+
+def _in_article(around: tuple[Node, ...]) -> bool:
+    return any(node.tag in ARTICLE_TAGS for node in around)
+
+
+def _heads_article(block: Block) -> bool:
+    """A site's name stands at the top of the page, or is the same on other pages."""
+    is_unique = block.times_seen < 2 and len(block.around) > 3
+    return block.around[0].tag in HEADINGS and (is_unique or _in_article(block.around))
 
 
 def _is_record(pattern: Pattern, parent: Pattern) -> bool:
@@ -122,30 +140,20 @@ def _is_record(pattern: Pattern, parent: Pattern) -> bool:
     return not is_outline and 0 < first.chars <= SHORT_FIELD_CHARS * first.count
 
 
-def _texts(element: Node, through_chrome: bool = True) -> Iterator[Node]:
+def _texts(element: Node) -> Iterator[Node]:
     for part in element.parts:
-        if part.tag == TEXT:
-            yield part
-        elif through_chrome or not part.is_chrome:
-            yield from _texts(part, through_chrome)
+        yield from [part] if part.tag == TEXT else _texts(part)
 
 
 def _wraps_article(element: Node, page: Node) -> bool:
     """Whether a form, or a name like ``with-sidebar``, really encloses the page's content."""
     if element.tag in ("aside", "footer", "header", "nav"):
         return False
-    own = list(_texts(element))
-    has_title = element.tag == "main" or any(text.parent.tag == "h1" for text in own)
-    return has_title and 2 * _length(own) > _length(_texts(page))
-
-
-def _length(texts: Iterator[Node] | list[Node]) -> int:
-    return sum(len(text.text) - text.linked for text in texts)
+    if not any(text.parent.tag == "h1" for text in _texts(element)):
+        return element.tag == "main"
+    return element.tag in ARTICLE_TAGS or 2 * _length(element) > _length(page)
 
 
-def _title_blocks(chrome: Node, around: tuple[Node, ...]) -> Iterator[Block]:
-    """The headings in an article's own header."""
-    if "header" in chrome.label and any(each.tag in ARTICLE_TAGS for each in around):
-        for text in _texts(chrome, through_chrome=False):
-            if text.parent.tag in HEADINGS:
-                yield _block(text, None, 1, (text.parent, *around), None)
+@lru_cache(maxsize=2)
+def _length(element: Node) -> int:
+    return sum(len(text.text) - text.linked for text in _texts(element))

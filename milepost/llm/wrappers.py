@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import json
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from milepost.llm.html_tree import TEXT, Node
 
@@ -24,7 +26,7 @@ MOST_STRINGS = 64
 class Pattern:
     """An element or text of the template, with what was seen in its place on all pages.
 
-    A repeated group is a run of ``repeated`` parts, each but the first ``joined`` to the one before.
+    A repeated group is a run of ``repeated`` parts, in which all but the first are ``joined``.
     ``strings`` counts the commonest texts by checksum; its counts may be too low, but never high.
     """
 
@@ -45,6 +47,11 @@ class Pattern:
                 return at % len(self.parts)
         return None
 
+    def groups(self) -> list[list[Pattern]]:
+        """The parts, with those of each repeated group together."""
+        starts = [at for at, part in enumerate(self.parts) if not part.joined]
+        return [self.parts[start:end] for start, end in pairwise([*starts, len(self.parts)])]
+
     def times_seen(self, text: str) -> int:
         return self.strings.get(_checksum(text), 0) if self.strings else 0
 
@@ -53,10 +60,9 @@ class Pattern:
         if self.label == TEXT:
             return "#fixed" if self.count in self.strings.values() else "#slot"
         pieces = []
-        for part, following in zip(self.parts, [*self.parts[1:], None]):
-            opens = part.repeated and not part.joined
-            closes = part.repeated and not (following and following.joined)
-            pieces += ["(" * opens, f"({part})?" if part.optional else str(part), ")+" * closes]
+        for group in self.groups():
+            inner = "".join(f"({part})?" if part.optional else str(part) for part in group)
+            pieces.append(f"({inner})+" if group[0].repeated else inner)
         return f"<{self.label}>{''.join(pieces)}</{self.label}>"
 
 
@@ -80,19 +86,17 @@ class Wrapper:
             _add_text(pattern, len(node.text), node.linked, {_checksum(node.text): 1})
 
     def _add_pattern(self, pattern: Pattern, other: Pattern) -> None:
-        previous = None
         for at, part in self._align(pattern, other.parts):
-            own = pattern.parts[at]
-            own.optional |= part.optional
-            if part.repeated:
-                start = pattern.find(previous.label) if part.joined and previous else at
-                _repeat(pattern.parts, min(start, at), max(start, at))
-            self._add_pattern(own, part)
-            previous = part
+            pattern.parts[at].optional |= part.optional
+            self._add_pattern(pattern.parts[at], part)
+        for group in other.groups():
+            places = {pattern.find(part.label) for part in group} - {None}
+            if group[0].repeated and places:
+                _repeat(pattern.parts, min(places), max(places))
         pattern.count += other.count
         _add_text(pattern, other.chars, other.linked, other.strings)
 
-    def _align(self, pattern: Pattern, sample: list[Node] | list[Pattern]):
+    def _align(self, pattern: Pattern, sample: list[Node] | list[Pattern]) -> Iterator[tuple]:
         """Generalise ``pattern`` to accept ``sample``; yield each part with its index there."""
         parts, at, is_first_pass = pattern.parts, -1, pattern.count == 0
         for part in sample:
@@ -132,16 +136,18 @@ class Wrapper:
 
 
 def _repeat(parts: list[Pattern], first: int, last: int) -> None:
-    """Let ``parts[first:last + 1]`` repeat. The rest of a group around them becomes optional."""
-    parts[first].repeated = True
-    for part in parts[first + 1 : last + 1]:
-        part.repeated = part.joined = True
-    while parts[first].joined:
-        first -= 1
-        parts[first].optional = True
-    while last + 1 < len(parts) and parts[last + 1].joined:
-        last += 1
-        parts[last].optional = True
+    """Let ``parts[first:last + 1]`` repeat. Groups that overlap become one of optional parts."""
+    start, end = first, last + 1
+    while parts[start].joined:
+        start -= 1
+    while end < len(parts) and parts[end].joined:
+        end += 1
+    group = parts[start:end]
+    is_same_group = (start, end) == (first, last + 1) and all(part.joined for part in group[1:])
+    overlaps = not is_same_group and any(part.repeated for part in group)
+    for part in group:
+        part.repeated, part.joined = True, part is not group[0]
+        part.optional |= overlaps
 
 
 def _add_text(pattern: Pattern, chars: int, linked: int, strings: dict[int, int]) -> None:
