@@ -77,7 +77,8 @@ def ids_checksum(ids: Column, length: Column) -> Column:
         sums = []
         for piece, count in zip(pieces, lengths.to_pylist()):
             stored = piece.as_buffer()
-            sums.append(zlib.crc32(np.frombuffer(stored, f"<u{len(stored) // count}").astype("<u4")))
+            numbers = np.frombuffer(stored, f"<u{len(stored) // count}")
+            sums.append(zlib.crc32(numbers.astype("<u4")))
         return pa.array(sums, pa.int64())
 
     return checksum(ids, length)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 from itertools import chain
 
@@ -13,15 +15,23 @@ from tokenizers import Tokenizer
 from milepost.llm.words import Words, bounds_of, ranges
 
 MOST_REMEMBERED_IDS = 2**24
-TEXTS_AT_ONCE = 2048
-SPACING_PROBE = " It's  the\ttime,\r\nof 12 3.5 É ́x ΟΔΟΣ <a> 's 日本 語 !\x0b?\x0c. \n"
+
+# Most words are Latin letters and perhaps some closing marks.
+LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+MARKS = ".,;:!?#$%&*"
+PLAIN_WORD = re.compile(f"([{LETTERS}]+)([{re.escape(MARKS)}]*)")
+
+# A shortcut is taken only if it encodes these as the tokenizer does.
+SPACING_PROBE = " It's  the\ttime,\r\nof 12 3.5 É \u0301x ΟΔΟΣ <a> 's 日本 語 !\v?\f. \n"
+PLAIN_PROBES = [LETTERS + MARKS, *LETTERS, *(f"The{each}" for each in LETTERS + MARKS)]
 
 
 class Encoder:
     """Encodes whole texts without special tokens, truncation or padding.
 
     If the tokenizer drops white space, a text's ids are those of its words one after the other.
-    Words are then looked up by hash, and only new ones reach the tokenizer.
+    Words are then looked up by hash, and only new ones reach the tokenizer. Plain ones go straight
+    to its model, spelled letter by letter, because normalising and splitting take most of its time.
     """
 
     def __init__(self, definition: str) -> None:
@@ -29,14 +39,19 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 2**16 else "<u4")
-        whole, by_word = self._encode([SPACING_PROBE]), self._encode(SPACING_PROBE.split())
-        self.drops_spaces = np.array_equal(whole[1], by_word[1])
+        by_word = chain.from_iterable(map(self._text_ids, SPACING_PROBE.split()))
+        self.drops_spaces = self._text_ids(SPACING_PROBE) == list(by_word)
+        self._tokenize = self._tokenizer.model.tokenize
+        self._spelling = {ord(letter): self._spelled(letter) for letter in LETTERS}
+        self.spells_plainly = all(self._word_ids(w) == self._text_ids(w) for w in PLAIN_PROBES)
         self._forget()
 
-    def encode(self, texts: pa.Array, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def encode(
+        self, texts: pa.Array, words: Words, hashes: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The bounds and ids of ``texts``, given their ``words`` between spaces."""
         if not self.drops_spaces:
-            counts, ids = self._encode(texts.to_pylist())
+            counts, ids = self._encode(texts.to_pylist(), self._text_ids)
             return bounds_of(counts), ids
         codes, different = pd.factorize(hashes)
         examples = np.empty(len(different), np.int64)
@@ -55,7 +70,8 @@ class Encoder:
         is_new = self._hashes[at] != hashes
         new, data = examples[is_new], words.data.tobytes()
         spans = zip(words.starts[new].tolist(), words.ends[new].tolist())
-        counts, ids = self._encode([data[start:end].decode() for start, end in spans])
+        ids_of = self._word_ids if self.spells_plainly else self._text_ids
+        counts, ids = self._encode((data[start:end].decode() for start, end in spans), ids_of)
         self._hashes = np.insert(self._hashes, at[is_new], hashes[is_new])
         self._starts = np.insert(self._starts, at[is_new], len(self._ids) + bounds_of(counts)[:-1])
         self._counts = np.insert(self._counts, at[is_new], counts)
@@ -68,15 +84,31 @@ class Encoder:
         self._starts, self._counts = np.zeros((2, 1), np.int32)
         self._ids = np.zeros(0, self.dtype)
 
-    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        counts, parts = [], [np.zeros(0, self.dtype)]
-        for start in range(0, len(texts), TEXTS_AT_ONCE):
-            some = texts[start : start + TEXTS_AT_ONCE]
-            encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ids = [each.ids for each in encoded]
-            counts += map(len, ids)
-            parts.append(np.fromiter(chain.from_iterable(ids), self.dtype))
-        return np.array(counts, np.int32), np.concatenate(parts)
+    def _encode(self, texts: Iterable[str], ids_of: Callable) -> tuple[np.ndarray, np.ndarray]:
+        """The number of ids of each text, and all of them."""
+        counts, all_ids = [], []
+        for ids in map(ids_of, texts):
+            counts.append(len(ids))
+            all_ids += ids
+        return np.array(counts, np.int32), np.array(all_ids, self.dtype)
+
+    def _text_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _word_ids(self, word: str) -> list[int]:
+        plain = PLAIN_WORD.fullmatch(word)
+        if plain is None:
+            return self._text_ids(word)
+        letters, marks = plain.groups()
+        tokens = self._tokenize(letters.translate(self._spelling))
+        return [token.id for token in (tokens + self._tokenize(marks) if marks else tokens)]
+
+    def _spelled(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = normalizer.normalize_str(letter) if normalizer is not None else letter
+        if splitter is None:
+            return normal
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(normal))
 
 
 @lru_cache(maxsize=1)
