@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from milepost.llm.articles import article_text
 from milepost.llm.html_tree import parse
 from milepost.llm.lookup import look_up
-from milepost.llm.runtime import map_batches, ship_library, spare_name, whole_text
+from milepost.llm.runtime import map_batches, spare_name, whole_text
 from milepost.llm.wrappers import Wrapper
+from milepost.scratch import materialize
+from milepost.shipping import ship_library
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 WRAPPERS = "host string, wrapper binary"
@@ -33,7 +35,7 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
     for keys in (["host", F.crc32("wrapper") % MERGERS_PER_HOST], ["host"]):
         together = wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper")
         wrappers = map_batches(together, _merge, WRAPPERS)
-    return wrappers
+    return materialize(wrappers)
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:

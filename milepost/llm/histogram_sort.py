@@ -115,8 +115,8 @@ def _probe(keys: DataFrame, coarse: Sequence[Bin]) -> list[Bin]:
 
 
 def _count(keys: DataFrame, prefix: Column) -> list[Bin]:
-    counted = keys.groupBy(prefix).agg(F.min("key"), F.max("key"), F.count("*"), F.sum("weight"))
-    return sorted(Bin(bytes(low), bytes(high), *sizes) for _, low, high, *sizes in counted.collect())
+    bins = keys.groupBy(prefix).agg(F.min("key"), F.max("key"), F.count("*"), F.sum("weight"))
+    return sorted(Bin(bytes(low), bytes(high), *sizes) for _, low, high, *sizes in bins.collect())
 
 
 def _nearest_edges(below: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray]:

@@ -55,7 +55,8 @@ class Voters:
 
     @classmethod
     def of(cls, examples: pa.Table, idf: np.ndarray, neighbours: int) -> Voters:
-        index = BlockMaxIndex(tf_idf(examples["counts"].combine_chunks(), idf), len(idf), neighbours)
+        vectors = tf_idf(examples["counts"].combine_chunks(), idf)
+        index = BlockMaxIndex(vectors, len(idf), neighbours)
         return cls(index, examples["doc_id"].to_numpy(), examples["label"].to_numpy())
 
     def vote(self, vectors: SparseRows) -> tuple[np.ndarray, pa.ListArray]:
@@ -66,8 +67,8 @@ class Voters:
         is_toxic[found] = self.labels[rows[found]]
         weights = cosines**2 / self.index.k
         toxic, clean = (weights * is_toxic).sum(axis=1), (weights * ~is_toxic).sum(axis=1)
-        rows = rows[found]
-        who = struct_array(doc_id=self.doc_ids[rows], similarity=cosines[found], toxic=self.labels[rows])
+        doc_ids, labels = self.doc_ids[rows[found]], self.labels[rows[found]]
+        who = struct_array(doc_id=doc_ids, similarity=cosines[found], toxic=labels)
         evidence = list_array(bounds_of(found.sum(axis=1)), who)
         return np.column_stack([np.ones(len(toxic)), toxic, clean]), evidence
 
@@ -161,7 +162,7 @@ def _choose_markers(examples: DataFrame, most: int) -> np.ndarray:
     schema = "word long, toxic long, clean long"
     partial_counts = map_batches(examples.select("text", "label"), _count_words, schema)
     toxic, clean = F.col("toxic"), F.col("clean")
-    counts = partial_counts.groupBy("word").agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
+    counts = partial_counts.groupBy("word").sum("toxic", "clean").toDF(*partial_counts.columns)
     apart = _log_likelihood(toxic, n_toxic) + _log_likelihood(clean, n_clean)
     g = 2 * (apart - _log_likelihood(toxic + clean, n_toxic + n_clean))
     markers = counts.where((g >= MIN_G) & (toxic / n_toxic >= MIN_LIFT * clean / n_clean))
@@ -183,7 +184,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = Words.terms(texts)
             codes, hashes = pd.factorize(words.hashes())
             code, text = np.divmod(pd.unique(codes * len(texts) + owners(words.bounds)), len(texts))
-            clean, toxic = np.bincount(2 * code + labels[text], minlength=2 * len(hashes)).reshape(-1, 2).T
+            counts = np.bincount(2 * code + labels[text], minlength=2 * len(hashes))
+            clean, toxic = counts[0::2], counts[1::2]
             yield pa.record_batch({"word": hashes.view(np.int64), "toxic": toxic, "clean": clean})
             labels = labels[len(texts) :]
 
