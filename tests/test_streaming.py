@@ -144,7 +144,8 @@ def test_a_batch_does_not_read_the_history(spark, workspace, tmp_path, kind):
             spark, {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
         )
 
-    assert deliver("history", range(300)) >= 300
+    # Every second batch also merges segments of the result, so the third one is measured.
+    assert deliver("first", range(150)) + deliver("second", range(150, 300)) >= 300
     assert 0 < deliver("news", range(601, 700, 49)) < 50
     state = local(kind(workspace).folder).glob("checkpoint/state/0/[0-9]*")
     assert len(list(state)) == 2 and spark.conf.get("spark.sql.shuffle.partitions") == "8"
