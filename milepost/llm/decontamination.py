@@ -52,7 +52,9 @@ class Overlap:
     coverage: float = 0.7
 
 
-def flag_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+def flag_contaminated(
+    docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
+) -> DataFrame:
     """Add ``contaminated``, ``n_items``, and for the best covered item its ``item_id``,
     ``coverage`` and whether it is ``reparameterised``. Ties go to the smallest item id.
 
@@ -72,13 +74,15 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
         "coverage": F.coalesce(-finding["gap"], F.lit(0.0)),
         "reparameterised": F.coalesce(finding["changed"], F.lit(False)),
     }
-    found = look_up(docs, text_digest(), findings.select("digest", "n_items", "best.*"), name)
-    return found.withColumns(results).drop(name)
+    findings = materialize(findings.select("digest", "n_items", "best.*"))
+    return look_up(docs, text_digest(), findings, name).withColumns(results).drop(name)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
+) -> DataFrame:
     """The rows that ``flag_contaminated`` finds clean, unchanged."""
-    digests = _occurrences(docs, benchmark, overlap).select("digest").distinct()
+    digests = materialize(_occurrences(docs, benchmark, overlap).select("digest").distinct())
     name = spare_name(docs, "finding")
     return look_up(docs, text_digest(), digests, name).where(F.col(name).isNull()).drop(name)
 
@@ -90,7 +94,7 @@ def _occurrences(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> Dat
     occurrence may have words put in or left out.
     """
     by_shift = Window.partitionBy("digest", "item").orderBy("shift")
-    is_new = F.coalesce(F.col("shift") - F.lag("shift").over(by_shift) > overlap.window, F.lit(True))
+    is_new = F.col("shift") - F.lag("shift").over(by_shift) > overlap.window
     matches = _matches(docs, benchmark, overlap.window).withColumn("is_new", is_new)
     matches = matches.withColumn("occurrence", F.count_if("is_new").over(by_shift))
 
@@ -181,7 +185,8 @@ def _windows(texts: DataFrame, width: int) -> DataFrame:
     )
     last = F.size("words") - width
     # The outer form keeps the optimizer from tokenising again, for a filter on the array's size.
-    starts = views.withColumn("start", F.explode_outer(F.when(last >= 0, F.sequence(F.lit(0), last))))
+    every_start = F.explode_outer(F.when(last >= 0, F.sequence(F.lit(0), last)))
+    starts = views.withColumn("start", every_start)
     keys = [
         F.xxhash64(*(F.col(view)[F.col("start") + offset] for offset in range(width)))
         for view in ("template", "caseless")
@@ -208,4 +213,5 @@ def _probably_among(windows: DataFrame, items: DataFrame) -> DataFrame:
     word = key.bitwiseAND(size - 1).alias("word")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(key >> {at} & 63))" for at in (32, 40, 48, 56)))
     words = F.broadcast(items.groupBy(word).agg(F.bit_or(bits).alias("bits")))
-    return windows.select("*", word).join(words, "word").where(F.col("bits").bitwiseAND(bits) == bits)
+    has_all_bits = F.col("bits").bitwiseAND(bits) == bits
+    return windows.select("*", word).join(words, "word").where(has_all_bits)

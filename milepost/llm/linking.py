@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import islice
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +22,12 @@ from pyspark.sql import functions as F
 
 from milepost.llm.runtime import map_batches
 from milepost.operators.columns import record
+from milepost.operators.components import with_components
 from milepost.scratch import materialize
 
 ANCHORS = 16
+BLOCKS_PER_TASK = 2
+LINKS_AT_ONCE = 2**21
 
 # Given the row numbers of pairs, a test returns the indices of those that are linked.
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -40,20 +45,47 @@ def spanning_links(
     sizes = members.groupBy("group").agg(F.count("*").alias("size"), blocks)
     members = materialize(members.join(sizes.where("size > 1"), "group"))
 
-    def connect(placed: DataFrame) -> DataFrame:
-        rows = placed.select("group", "node", "known", "side", "tiles").join(payloads, "node")
-        rows = rows.withColumn("tile", F.explode("tiles")).drop("tiles")
-        rows = rows.withColumn("tile", F.xxhash64("group", "tile"))
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        in_order = rows.repartition(tasks, "tile").sortWithinPartitions("tile", "side")
-        schema = "group long, node long, other long"
+    def connect(placed: DataFrame, load: float) -> DataFrame:
+        rows = placed.select("group", "node", "load", "is_divided", "known", "side", "tiles")
+        rows = rows.join(payloads, "node").withColumn("tile", F.explode("tiles")).drop("tiles")
+        tasks = min(ceil(load / BLOCKS_PER_TASK), int(conf.get("spark.sql.shuffle.partitions")))
+        dealt = rows.withColumn("tile", F.xxhash64("group", "tile")).repartition(tasks, "tile")
+        schema = "group long, node long, load double, is_divided boolean, known long"
+        in_order = dealt.sortWithinPartitions("tile", "side")
         return materialize(map_batches(in_order, partial(_connect_tiles, test_for), schema))
 
-    links = connect(_single_blocks(members))
-    divided = members.where("blocks > 1")
-    if not divided.isEmpty():
-        links = links.union(connect(_block_pairs(divided, links)))
-    return links.select("node", "other")
+    conf = members.sparkSession.conf
+    members = members.withColumn("is_divided", F.col("blocks") > 1)
+    load, divided_load = members.selectExpr("sum(load)", "sum(if(is_divided, load, 0))").first()
+    found = connect(_single_blocks(members), load or 1)
+    if divided_load:
+        found = found.union(connect(_block_pairs(found.where("is_divided")), divided_load))
+    return found.where("node != known").select("node", F.col("known").alias("other"))
+
+
+def components(links: DataFrame) -> DataFrame:
+    """A ``component`` number for each ``node`` of stored ``links``.
+
+    Every band of a signature finds much the same links. So each task first contracts as many as fit
+    in its memory, and only the nodes on which tasks disagree go into the iterative algorithm.
+    """
+    tasks = max(1, ceil(links.count() / LINKS_AT_ONCE))
+    contracted = map_batches(links.coalesce(tasks), _contract, "node long, root long")
+    roots = (F.min("root").alias("root"), F.collect_set("root").alias("roots"))
+    named = materialize(contracted.groupBy("node").agg(*roots).coalesce(tasks))
+    rest = named.where(F.size("roots") > 1).select("root", F.explode("roots")).toDF("node", "other")
+    if rest.isEmpty():
+        return named.select("node", F.col("root").alias("component"))
+    merged = with_components(named.select("node", "root").toDF("member", "node"), rest)
+    return merged.select(F.col("member").alias("node"), F.col("component").cast("long"))
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for first in batches:
+        links = pa.Table.from_batches([first, *islice(batches, LINKS_AT_ONCE // len(first))])
+        nodes, ends = np.unique([side.to_numpy() for side in links.columns], return_inverse=True)
+        root = _merge(np.arange(len(nodes)), *ends.reshape(2, -1))
+        yield pa.record_batch({"node": nodes, "root": nodes[root]})
 
 
 def _draw(purpose: str, choices: str) -> Column:
@@ -73,11 +105,8 @@ def _single_blocks(members: DataFrame) -> DataFrame:
     )
 
 
-def _block_pairs(members: DataFrame, links: DataFrame) -> DataFrame:
+def _block_pairs(members: DataFrame) -> DataFrame:
     """Each block of loose members meets itself, every other such block and those of the core."""
-    roots = links.groupBy("group", "node").agg(F.min("other").alias("known"))
-    members = members.join(roots, ["group", "node"], "left")
-    members = materialize(members.withColumn("known", F.coalesce("known", "node")))
     parts = members.groupBy("group", "known").agg(F.sum("load").alias("load"))
     layouts = parts.groupBy("group").agg(
         F.max(F.struct(F.round("load", 6), "known"))["known"].alias("core"),
@@ -97,17 +126,19 @@ def _block_pairs(members: DataFrame, links: DataFrame) -> DataFrame:
     )
     members = members.withColumn("side", block)
     with_itself = {"tiles": F.array(record(low=side, high=side)), "side": F.col("node")}
-    return members.withColumn("tiles", tiles).union(members.where(is_loose).withColumns(with_itself))
+    within = members.where(is_loose).withColumns(with_itself)
+    return members.withColumn("tiles", tiles).union(within)
 
 
 def _connect_tiles(
     test_for: Callable[[pa.RecordBatch], PairTest], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Each member of each tile, with the first node there that it is now ``known`` to reach."""
     for rows in _whole_tiles(batches):
         tile, known, side = (rows[name].to_numpy() for name in ("tile", "known", "side"))
         root = _roots(tile, known, side, test_for(rows))
-        links = {"group": rows["group"], "node": rows["node"], "other": rows["node"].take(root)}
-        yield pa.record_batch(links).filter(root != np.arange(len(root)))
+        members = rows.select(["group", "node", "load", "is_divided"])
+        yield members.append_column("known", rows["node"].take(root))
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +176,8 @@ def _roots(tile: np.ndarray, known: np.ndarray, side: np.ndarray, test: PairTest
 
 def _merge(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     while (root[left] != root[right]).any():
-        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        ends = root[left], root[right]
+        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
         while (root != root[root]).any():
             root = root[root]
     return root

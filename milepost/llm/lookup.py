@@ -17,11 +17,10 @@ MOST_SALTED_KEYS = 2**15
 def look_up(rows: DataFrame, key: Column, table: DataFrame, into: str) -> DataFrame:
     """Add the struct ``into``: the row of ``table`` whose first column equals ``key``, or null.
 
-    ``table`` has flat columns and one row per key. It is broadcast if it measures at most
-    ``BROADCAST_BYTES``, so that ``rows`` stay where they are. Otherwise both sides are shuffled,
-    and the rows of each common key are dealt to as many tasks as they need.
+    ``table`` should be stored, with flat columns and one row per key. It is broadcast if it
+    measures at most ``BROADCAST_BYTES``, so that ``rows`` stay where they are. Otherwise both sides
+    are shuffled, and the rows of each common key are dealt to as many tasks as they need.
     """
-    table = materialize(table)
     name = spare_name(rows, "key")
     rows = rows.withColumn(name, key).drop(into)
     entries = table.select(F.col(table.columns[0]).alias(name), F.struct("*").alias(into))

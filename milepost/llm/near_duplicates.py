@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.llm.linking import PairTest, spanning_links
+from milepost.llm.linking import PairTest, components, spanning_links
 from milepost.llm.lookup import look_up
 from milepost.llm.minhash import Similarity
 from milepost.llm.runtime import (
@@ -27,8 +27,7 @@ from milepost.llm.runtime import (
     struct_array,
     text_digest,
 )
-from milepost.operators.components import with_components
-from milepost.scratch import materialize
+from milepost.scratch import materialize, materialize_result
 
 BLOCK_ROWS = 2**10
 BLOCK_SHINGLES = 2**19
@@ -45,7 +44,8 @@ def find_near_duplicates(
     their id are judged apart. Other columns are ignored. ``block_rows`` changes no result.
     """
     sketches = _sketches(docs, similarity)
-    groups = _groups(docs, sketches, similarity, block_rows).select("digest", "component_id")
+    grouping = partial(_groups, docs, sketches, similarity, block_rows)
+    groups = materialize_result(docs.sparkSession, grouping).select("digest", "component_id")
     component = F.coalesce("group.component_id", "doc_id")
     return look_up(sketches.drop("signature"), F.col("digest"), groups, "group").select(
         "doc_id",
@@ -60,15 +60,16 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Exactly one row of each group stays, even where the smallest id is repeated.
     """
-    groups = materialize(_groups(docs, _sketches(docs, similarity), similarity, BLOCK_ROWS))
+    groups = materialize_result(
+        docs.sparkSession,
+        lambda: _groups(docs, _sketches(docs, similarity), similarity, BLOCK_ROWS),
+    )
     name = spare_name(docs, "group")
     group, doc_id = F.col(name), F.col("doc_id")
     marked = look_up(docs, F.when(doc_id.isNotNull(), text_digest()), groups, name)
     leads = group["is_first"] & (doc_id == group["component_id"])
-    kept = marked.where(group.isNull() | (leads & ~group["is_repeated"]))
-    if not groups.where("is_first AND is_repeated").isEmpty():
-        kept = kept.union(marked.where(leads & group["is_repeated"]).dropDuplicates([name]))
-    return kept.drop(name)
+    single = marked.where(group.isNull() | (leads & ~group["has_copies"]))
+    return single.union(marked.where(leads & group["has_copies"]).dropDuplicates([name])).drop(name)
 
 
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -94,31 +95,21 @@ def _groups(
         relatives.select("node", "signature", "shingles"),
         partial(_exact_test, similarity),
     )
-    components = materialize(with_components(relatives.select("node", "doc_id", "digest"), links))
-    firsts = components.groupBy("component").agg(F.min(F.struct("doc_id", "digest")).alias("first"))
-    linked = components.join(firsts, "component").select("node", "first")
-    first = F.coalesce("first", F.struct("doc_id", "digest"))
-    return (
-        texts.join(linked, "node", "left")
-        .where(F.col("first").isNotNull() | (F.col("copies") > 1))
-        .select(
-            "digest",
-            first["doc_id"].alias("component_id"),
-            (first["digest"] == F.col("digest")).alias("is_first"),
-            "is_repeated",
-        )
+    joined = relatives.select("node", "doc_id", "digest").join(components(links), "node")
+    firsts = joined.groupBy("component").agg(F.min(F.struct("doc_id", "digest")).alias("first"))
+    linked = joined.join(firsts, "component").selectExpr("digest", "first", "false AS has_copies")
+    copied = texts.where("has_copies").select("digest", F.struct("doc_id", "digest"), "has_copies")
+    return linked.union(copied).groupBy("digest").agg(
+        F.min("first")["doc_id"].alias("component_id"),
+        (F.min("first")["digest"] == F.col("digest")).alias("is_first"),
+        F.bool_or("has_copies").alias("has_copies"),
     )
 
 
 def _distinct_texts(sketches: DataFrame) -> DataFrame:
-    """One ``node`` per text, with its smallest ``doc_id`` and whether that row ``is_repeated``."""
-    text = ["digest", "n_shingles", "signature"]
-    by_id = sketches.where(F.col("digest").isNotNull()).groupBy(*text, "doc_id").count()
-    texts = by_id.groupBy(text).agg(
-        F.min("doc_id").alias("doc_id"),
-        F.sum("count").alias("copies"),
-        (F.min_by("count", "doc_id") > 1).alias("is_repeated"),
-    )
+    """One ``node`` per text, with its smallest ``doc_id`` and whether it ``has_copies``."""
+    by_text = sketches.where(F.isnotnull("digest")).groupBy("digest", "signature")
+    texts = by_text.agg(F.min("doc_id").alias("doc_id"), (F.count("*") > 1).alias("has_copies"))
     return materialize(texts.withColumn("node", F.monotonically_increasing_id()))
 
 
@@ -133,13 +124,12 @@ def _families(texts: DataFrame, similarity: Similarity, block_rows: int) -> Data
     )
     signatures = texts.select("node", "signature")
     links = spanning_links(buckets, signatures, partial(_sequential_test, similarity))
-    nodes = links.select(F.explode(F.array("node", "other")).alias("node")).distinct()
-    return with_components(nodes, links).select("node", F.xxhash64("component").alias("group"))
+    return components(links).toDF("node", "group")
 
 
 def _with_sets(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The whole ``shingles`` of ``texts``, and their signatures, each from one of its rows."""
-    wanted = texts.select("digest", "doc_id", "node", "group")
+    wanted = materialize(texts.select("digest", "doc_id", "node", "group"))
     rows = look_up(docs.select("doc_id", "text"), text_digest(), wanted, "wanted")
     rows = rows.where("doc_id = wanted.doc_id").select("wanted.*", "text").distinct()
     fields = "n_shingles long, signature binary, shingles binary"

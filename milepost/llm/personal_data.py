@@ -25,7 +25,9 @@ CONTEXT_CHARS = 40
 SUPPORT, DOUBT = 0.35, -0.2
 
 FINDINGS = "spans array<struct<kind string, start long, end long, score double>>, masked string"
-SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64()})
+SPAN = pa.struct(
+    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64()}
+)
 WORD = regex.compile(r"\p{L}+")
 NOT_DIGITS = regex.compile(r"[^0-9]+")
 
@@ -217,7 +219,9 @@ def scan(
             proposed = recognizer.spans(texts[at].as_py())
             spans[at] += [span for span in proposed if span[-1] >= threshold]
     spans = [sorted(own, key=lambda span: span[1]) for own in spans]
-    masked = [_masked(text.as_py(), own) if mask and own else None for text, own in zip(texts, spans)]
+    masked = [
+        _masked(text.as_py(), own) if mask and own else None for text, own in zip(texts, spans)
+    ]
     return struct_array(spans=pa.array(spans, pa.list_(SPAN)), masked=pa.array(masked, pa.string()))
 
 

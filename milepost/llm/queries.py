@@ -69,7 +69,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_contaminated(docs.select("doc_id", "text"), benchmark).drop("text")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in sequences of 4096 tokens, and its checksum."""
     docs = read_dataset(spark, data_dir, "documents")
     return pack_documents(docs, tokenizer_file(tokenizer_dir), END_ID).select(

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from milepost.llm.lookup import look_up
 from milepost.llm.runtime import map_batches, whole_text
 from milepost.llm.warc_records import Record, decode, encode
-from milepost.scratch import scratch_scope
+from milepost.scratch import materialize, scratch_scope
 from milepost.sources import files
 
 INDEX = (
@@ -106,7 +106,7 @@ def read_pages(selection: DataFrame, folder: str) -> DataFrame:
     needed = responses.dropDuplicates(["payload_digest"]).join(
         selection.select("payload_digest").distinct(), "payload_digest", "left_semi"
     )
-    payloads = read_records(needed, folder).select("payload_digest", "payload")
+    payloads = materialize(read_records(needed, folder).select("payload_digest", "payload"))
     pages = look_up(selection, F.col("payload_digest"), payloads, "response")
     return pages.select("page_id", "url", F.col("response.payload").cast("string").alias("html"))
 
@@ -115,7 +115,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     page_id, payload = F.col("page_id").cast("long"), whole_text("html").cast("binary")
     pages = pages.select(page_id, F.col("url").cast("string"), payload.alias("payload"))
     content = F.when(F.length("payload") >= min_revisit_bytes, F.unhex(F.sha2("payload", 256)))
-    originals = (
+    originals = materialize(
         pages.groupBy(content.alias("content"))
         .agg(F.min("page_id").alias("page_id"), F.count("*").alias("copies"))
         .where("copies > 1")
