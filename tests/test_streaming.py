@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from milepost.ml.scoring import score_reports
 from milepost.plain_sql import plain_sql
 from milepost.sources.datasets import read_dataset
-from milepost.streaming import alerts, counts, intake, scoring
+from milepost.streaming import alerts, counts, dashboard, intake, scoring
 from milepost.streaming.job import StreamJob
 from milepost.streaming.tables import MergedTable
 from tests.support import (
@@ -151,6 +151,27 @@ def test_a_batch_does_not_read_the_history(spark, workspace, tmp_path, kind):
     assert len(list(state)) == 2 and spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_the_dashboard_follows_revisions_across_a_crash(spark, workspace, tmp_path):
+    inbox, later = tmp_path / "inbox", START + timedelta(hours=1)
+    first = [message(1, "a", later, severity=4), message(2, "b"), message(3, None)]
+    write_datasets(inbox / "0", accident_feed=first)
+    doomed = failing_after(dashboard.RefreshDashboard(workspace), 0)
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        doomed.follow(str(inbox), availableNow=True).awaitTermination()
+
+    second = [message(4, "a", severity=1), message(5, "b", later, severity=4, state="BB"), *first]
+    write_datasets(inbox / "1", accident_feed=second)
+    job = dashboard.RefreshDashboard(workspace)
+    job.follow(str(inbox), availableNow=True).awaitTermination()
+    assert sorted(job.result().collect()) == [
+        ("q4", 1, "Easton", "AA", 1, None),
+        ("q4", 2, "Easton", "BB", 1, None),
+        ("q5", 1, "8", None, 2, None),
+        ("q7", 1, "4", None, 2, 100.0),
+    ]
+    assert spark.read.parquet(workspace.path("quarantine/corrections")).count() == 1
+
+
 def test_scoring_a_stream_equals_scoring_a_table(spark, workspace, medium_data):
     got = scoring.stream_score_severity(spark, medium_data, workspace)
     model = PipelineModel.load(workspace.path("models/severity_forest"))
