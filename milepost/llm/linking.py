@@ -17,16 +17,17 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.llm.lookup import look_up
 from milepost.llm.runtime import map_batches
 from milepost.operators.columns import record
 from milepost.operators.components import with_components
 from milepost.scratch import materialize
 
 ANCHORS = 16
-BLOCKS_PER_TASK = 2
 LINKS_AT_ONCE = 2**21
 
 # Given the row numbers of pairs, a test returns the indices of those that are linked.
@@ -34,30 +35,32 @@ PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def spanning_links(
-    members: DataFrame, payloads: DataFrame, test_for: Callable[[pa.RecordBatch], PairTest]
+    members: DataFrame, payloads: DataFrame, test_for: Callable[[pa.Array], PairTest]
 ) -> DataFrame:
     """Links ``node``, ``other`` that connect just what testing all pairs in each group would.
 
     ``members`` has ``group``, ``node`` and ``load``: the share of a block that the node fills.
-    ``payloads`` has one row per ``node`` with what ``test_for`` needs to test pairs of such rows.
+    ``payloads`` has each ``node`` with its ``payload``, from which ``test_for`` makes a test.
     """
-    blocks = F.ceil(F.sum("load")).alias("blocks")
-    sizes = members.groupBy("group").agg(F.count("*").alias("size"), blocks)
-    members = materialize(members.join(sizes.where("size > 1"), "group"))
+    most_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kept = [*members.columns, "payload", "is_divided"]
 
     def connect(placed: DataFrame, load: float) -> DataFrame:
-        rows = placed.select("group", "node", "load", "is_divided", "known", "side", "tiles")
-        rows = rows.join(payloads, "node").withColumn("tile", F.explode("tiles")).drop("tiles")
-        tasks = min(ceil(load / BLOCKS_PER_TASK), int(conf.get("spark.sql.shuffle.partitions")))
-        dealt = rows.withColumn("tile", F.xxhash64("group", "tile")).repartition(tasks, "tile")
-        schema = "group long, node long, load double, is_divided boolean, known long"
+        rows = placed.select(*kept, "known", "side", F.explode("tiles").alias("tile"))
+        rows = rows.withColumn("tile", F.xxhash64("group", "tile"))
+        dealt = rows.repartition(min(ceil(load), most_tasks), "tile")
         in_order = dealt.sortWithinPartitions("tile", "side")
+        schema = rows.drop("side", "tile").schema.toNullable().toDDL()
         return materialize(map_batches(in_order, partial(_connect_tiles, test_for), schema))
 
-    conf = members.sparkSession.conf
-    members = members.withColumn("is_divided", F.col("blocks") > 1)
-    load, divided_load = members.selectExpr("sum(load)", "sum(if(is_divided, load, 0))").first()
-    found = connect(_single_blocks(members), load or 1)
+    sizes = members.groupBy("group").agg(F.count("*").alias("size"), F.sum("load").alias("total"))
+    sizes = materialize(sizes.where("size > 1"))
+    load, divided_load = sizes.selectExpr("sum(total)", "sum(if(total > 1, total, 0))").first()
+    shared = look_up(members, F.col("group"), sizes, "whole").where(F.isnotnull("whole"))
+    shared = look_up(shared, F.col("node"), payloads, "own").selectExpr(
+        "*", "own.payload", "whole.size", "ceil(whole.total) blocks", "whole.total > 1 is_divided"
+    )
+    found = connect(_single_blocks(shared), load or 1)
     if divided_load:
         found = found.union(connect(_block_pairs(found.where("is_divided")), divided_load))
     return found.where("node != known").select("node", F.col("known").alias("other"))
@@ -124,21 +127,26 @@ def _block_pairs(members: DataFrame) -> DataFrame:
         F.array_remove(F.sequence(F.lit(0), partners - 1), side),
         lambda partner: record(low=F.least(side, partner), high=F.greatest(side, partner)),
     )
-    members = members.withColumn("side", block)
+    members = members.withColumns({"side": block, "is_divided": F.lit(False)})
     with_itself = {"tiles": F.array(record(low=side, high=side)), "side": F.col("node")}
     within = members.where(is_loose).withColumns(with_itself)
     return members.withColumn("tiles", tiles).union(within)
 
 
 def _connect_tiles(
-    test_for: Callable[[pa.RecordBatch], PairTest], batches: Iterator[pa.RecordBatch]
+    test_for: Callable[[pa.Array], PairTest], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each member of each tile, with the first node there that it is now ``known`` to reach."""
+    """Members with the first node of their tile that they are now ``known`` to reach.
+
+    Those of a divided group must still meet its other blocks, so they all stay, with their payload.
+    """
     for rows in _whole_tiles(batches):
         tile, known, side = (rows[name].to_numpy() for name in ("tile", "known", "side"))
-        root = _roots(tile, known, side, test_for(rows))
-        members = rows.select(["group", "node", "load", "is_divided"])
-        yield members.append_column("known", rows["node"].take(root))
+        roots = rows["node"].take(_roots(tile, known, side, test_for(rows["payload"])))
+        payload = pc.if_else(rows["is_divided"], rows["payload"], None)
+        columns = dict(zip(rows.schema.names, rows.columns)) | {"known": roots, "payload": payload}
+        matters = pc.or_(rows["is_divided"], pc.not_equal(roots, rows["known"]))
+        yield pa.record_batch(columns).drop_columns(["side", "tile"]).filter(matters)
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

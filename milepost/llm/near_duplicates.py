@@ -26,11 +26,13 @@ from milepost.llm.runtime import (
     spare_name,
     struct_array,
     text_digest,
+    text_slices,
 )
 from milepost.scratch import materialize, materialize_result
 
-BLOCK_ROWS = 2**10
-BLOCK_SHINGLES = 2**19
+# A block is a few seconds of work for a task if none of its pairs can be skipped.
+BLOCK_ROWS = 2**12
+BLOCK_BYTES = 2**22
 
 
 def find_near_duplicates(
@@ -87,15 +89,14 @@ def _groups(
     """Each ``digest`` with a copy or near copy: its ``component_id``, and if it ``is_first``."""
     texts = _distinct_texts(sketches)
     families = _families(texts, similarity, block_rows)
-    relatives = _with_sets(docs, texts.join(families, "node"), similarity)
-
-    load = F.greatest(F.lit(1 / block_rows), F.col("n_shingles") / BLOCK_SHINGLES)
-    links = spanning_links(
-        relatives.select("group", "node", load.alias("load")),
-        relatives.select("node", "signature", "shingles"),
-        partial(_exact_test, similarity),
-    )
-    joined = relatives.select("node", "doc_id", "digest").join(components(links), "node")
+    relatives = _with_texts(docs, look_up(texts, F.col("node"), families, "family"))
+
+    load = F.greatest(F.lit(1 / block_rows), F.octet_length("text") / BLOCK_BYTES).alias("load")
+    members = relatives.select("group", "node", load)
+    payloads = relatives.select("node", F.col("text").alias("payload"))
+    links = spanning_links(members, payloads, partial(_exact_test, similarity))
+    joined = look_up(relatives, F.col("node"), components(links), "linked")
+    joined = joined.select("doc_id", "digest", "linked.component").dropna()
     firsts = joined.groupBy("component").agg(F.min(F.struct("doc_id", "digest")).alias("first"))
     linked = joined.join(firsts, "component").selectExpr("digest", "first", "false AS has_copies")
     copied = texts.where("has_copies").select("digest", F.struct("doc_id", "digest"), "has_copies")
@@ -122,40 +123,37 @@ def _families(texts: DataFrame, similarity: Similarity, block_rows: int) -> Data
         "node",
         F.lit(1 / block_rows).alias("load"),
     )
-    signatures = texts.select("node", "signature")
+    signatures = texts.select("node", F.col("signature").alias("payload"))
     links = spanning_links(buckets, signatures, partial(_sequential_test, similarity))
     return components(links).toDF("node", "group")
 
 
-def _with_sets(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The whole ``shingles`` of ``texts``, and their signatures, each from one of its rows."""
-    wanted = materialize(texts.select("digest", "doc_id", "node", "group"))
+def _with_texts(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of ``texts`` that have a ``family``, each with its whole ``text``."""
+    related = texts.where(F.isnotnull("family"))
+    wanted = materialize(related.select("digest", "doc_id", "node", "family.group"))
     rows = look_up(docs.select("doc_id", "text"), text_digest(), wanted, "wanted")
-    rows = rows.where("doc_id = wanted.doc_id").select("wanted.*", "text").distinct()
-    fields = "n_shingles long, signature binary, shingles binary"
-    sketch = from_text(rows, partial(_sketch, similarity, with_sets=True), fields)
-    return materialize(rows.withColumn("sketch", sketch).select(*wanted.columns, "sketch.*"))
+    return materialize(rows.where("doc_id = wanted.doc_id").select("wanted.*", "text").distinct())
 
 
-def _sketch(similarity: Similarity, texts: pa.Array, with_sets: bool = False) -> pa.StructArray:
+def _sketch(similarity: Similarity, texts: pa.Array) -> pa.StructArray:
     bounds, shingles = similarity.shingles(texts)
     signatures = similarity.signatures(bounds, shingles)
     return struct_array(
         n_shingles=np.diff(bounds),
         signature=binary_array(np.arange(len(bounds)) * signatures.shape[1], signatures.ravel()),
-        **({"shingles": binary_array(bounds, shingles)} if with_sets else {}),
     )
 
 
-def _sequential_test(similarity: Similarity, rows: pa.RecordBatch) -> PairTest:
-    _, signatures = binary_values(rows["signature"], np.uint8)
-    return partial(similarity.survivors, signatures)
+def _sequential_test(similarity: Similarity, signatures: pa.Array) -> PairTest:
+    return partial(similarity.survivors, binary_values(signatures, np.uint8)[1])
 
 
-def _exact_test(similarity: Similarity, rows: pa.RecordBatch) -> PairTest:
-    survivors = _sequential_test(similarity, rows)
-    bounds, shingles = binary_values(rows["shingles"], np.uint64)
-    sets = np.split(shingles, bounds[1:-1])
+def _exact_test(similarity: Similarity, texts: pa.Array) -> PairTest:
+    shingled = [similarity.shingles(part) for part in text_slices(texts)]
+    signatures = np.concatenate([similarity.signatures(*part) for part in shingled])
+    survivors = partial(similarity.survivors, signatures)
+    sets = [each for bounds, shingles in shingled for each in np.split(shingles, bounds[1:-1])]
 
     def test(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         alive = survivors(left, right)
