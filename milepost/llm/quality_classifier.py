@@ -59,7 +59,7 @@ class QualityModel:
     def accuracies(self) -> list[tuple[Labeller, float]]:
         return list(zip(self.labellers, self.label_model.accuracies().tolist()))
 
-    def judge(self, texts: pa.Array) -> pa.StructArray:
+    def assess(self, texts: pa.Array) -> pa.StructArray:
         words = Words.between_spaces(texts)
         bounds, features = _features(words, words.hashes())
         buckets, values = features["bucket"], features["value"] / VALUE_SCALE
@@ -103,7 +103,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     A text without words, null included, scores 0. Only the text counts, so repeated rows score
     alike and any id will do. Nothing is shuffled, and other columns pass through.
     """
-    return with_fields(docs, from_text(docs, model.judge, "score double, kept boolean"))
+    return with_fields(docs, from_text(docs, model.assess, "score double, kept boolean"))
 
 
 def _describe(labellers: Sequence[Labeller], texts: pa.Array) -> pa.StructArray:

@@ -80,7 +80,7 @@ class ToxicityModel:
     voters: Voters
     calibration: np.ndarray
 
-    def judge(self, texts: pa.Array) -> pa.StructArray:
+    def assess(self, texts: pa.Array) -> pa.StructArray:
         votes, evidence = self.voters.vote(tf_idf(count_terms(self.markers, texts), self.idf))
         score = np.where(votes[:, 1:].any(axis=1), sigmoid(votes @ self.calibration), 0.0)
         return struct_array(score=score, evidence=evidence)
@@ -126,12 +126,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     are taken in order of id. A text without words, null included, has no neighbours and scores 0,
     as all texts do under a model without examples. Nothing is shuffled.
     """
-    return with_fields(docs, from_text(docs, model.judge, VERDICT))
+    return with_fields(docs, from_text(docs, model.assess, VERDICT))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows that ``score_toxicity`` scores below ``threshold``, unchanged."""
-    return docs.where(from_text(docs, model.judge, VERDICT)["score"] < threshold)
+    return docs.where(from_text(docs, model.assess, VERDICT)["score"] < threshold)
 
 
 def count_terms(markers: np.ndarray, texts: pa.Array) -> pa.StructArray:
