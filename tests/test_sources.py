@@ -68,6 +68,22 @@ def test_a_table_is_read_in_even_ranges_of_a_text_key(spark, database):
     assert list(Counter(task for _, task in things).values()) == pytest.approx([100] * 4, abs=4)
 
 
+@pytest.mark.parametrize(
+    "value",
+    [
+        "cast(id / 8 as decimal(9, 3))",
+        "date_add(date'2020-01-01', int(id))",
+        "timestamp_ntz'2020-01-01 00:00:00' + make_dt_interval(0, int(id), 0, 0.25)",
+    ],
+    ids=["decimal", "date", "time"],
+)
+def test_a_table_without_whole_numbers_or_text_is_split_too(spark, database, value):
+    database.write(spark.range(401).selectExpr(f"if(id = 0, null, {value}) AS mark"), "marks")
+    marks = database.read("MARKS").select("mark", F.spark_partition_id()).collect()
+    assert len(marks) == len({mark for mark, _ in marks}) == 401
+    assert list(Counter(task for _, task in marks).values()) == pytest.approx([100] * 4, abs=4)
+
+
 def test_every_table_is_imported_once(spark, database, tmp_path):
     noon = datetime(2020, 1, 1, 12)
     readings = [(key, noon, date(2020, 1, 2), Decimal("1.50")) for key in [None, 1, 1, 1, 5, 9] * 3]
