@@ -6,6 +6,7 @@ import pytest
 
 from milepost import cli
 from milepost.plans.ingest.exporting import ACCIDENT_EXPORT, export_table
+from milepost.plans.training import stage as training_stage
 from milepost.plans.warehouse.loading import load_export
 from milepost.queries import all_queries
 from milepost.schema import ACCIDENT_SCHEMA
@@ -44,6 +45,16 @@ def test_an_audit_passes_until_a_merge_changes_the_warehouse(spark, run, workspa
         run("audit")
 
 
+def test_training_reads_the_table_that_is_named(spark, run, workspace, monkeypatch):
+    def stop_with_first_id(rows):
+        raise SystemExit(rows.first().id)
+
+    monkeypatch.setattr(training_stage, "split_examples", stop_with_first_id)
+    workspace.table("chosen").store(frame(spark, [accident("only-here")], ACCIDENT_SCHEMA))
+    with pytest.raises(SystemExit, match="only-here"):
+        run("stages", "train", "--training-table", f"{workspace.database}.chosen")
+
+
 def test_a_stream_stops_when_it_has_caught_up(run, workspace, tmp_path):
     messages = [message(1, "a"), message(2, "a", severity=4)]
     run("stream", "latest_reports", write_datasets(tmp_path / "feed", accident_feed=messages))
