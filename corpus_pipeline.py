@@ -2,11 +2,14 @@
 
 Toxic documents go, then near copies, then those with benchmark items. Personal data is masked in
 the rest, which is packed. Each stage's result is stored as Parquet in the shared folder and read
-again by the next, so a lost executor costs at most the stage at hand.
+again by the next, so a lost executor costs at most the stage at hand. A stage's working tables are
+removed as soon as its result is stored.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from milepost.llm.packing import pack_documents
 from milepost.llm.personal_data import mask_personal_data
 from milepost.llm.queries import END_ID, tokenizer_file
 from milepost.llm.toxicity import drop_toxic, fit_toxicity
-from milepost.scratch import materialize
+from milepost.scratch import materialize_result
 from milepost.sources.datasets import read_dataset
 
 
@@ -61,5 +64,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` in ``sf_dir``. No documents give no pieces."""
     docs = read_dataset(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
     return docs

@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from milepost.llm.queries import END_ID, tokenizer_file
+from milepost.scratch import materialize_result, shared_folder
 from tests.llm.corpus import ODD_DOCUMENTS, Writer, documents
 from tests.llm.test_toxicity import INSULTS
 from tests.support import frame
@@ -43,14 +44,20 @@ def test_planted_documents_go_and_clean_ones_are_packed(spark, tmp_path, monkeyp
     rows = [*(clean | toxic | planted).items(), *ODD_DOCUMENTS]
     data = write_corpus(spark, tmp_path, rows, labels, [(1, item)])
 
-    stored, store = [], corpus_pipeline.materialize
-    monkeypatch.setattr(
-        corpus_pipeline, "materialize", lambda docs: stored.append(store(docs)) or stored[-1]
-    )
+    stored = []
+
+    def store(session, compute):
+        stored.append(materialize_result(session, compute))
+        return stored[-1]
+
+    monkeypatch.setattr(corpus_pipeline, "materialize_result", store)
+    scratch = Path(shared_folder(spark))
+    earlier = set(scratch.glob("*/step-*"))
     packed = defaultdict(list)
     for piece in corpus_pipeline.run(spark, data).orderBy("sequence_id", "offset").collect():
         packed[piece.doc_id] += np.frombuffer(piece.ids, "<u2").tolist()
 
+    assert len(set(scratch.glob("*/step-*")) - earlier) == len(corpus_pipeline.STAGES)
     assert [len(rows) - docs.count() for docs in stored[:-1]] == [60, 63, 64, 64]
     given = spark.read.parquet(f"{data}/documents.parquet")
     assert all(docs.dtypes == given.dtypes for docs in stored[:-1])
