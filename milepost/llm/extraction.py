@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from milepost.llm.articles import article_text
 from milepost.llm.html_tree import parse
 from milepost.llm.lookup import look_up
-from milepost.llm.runtime import map_batches, spare_name, whole_text
+from milepost.llm.runtime import map_batches, prepare_workers, spare_name, whole_text
 from milepost.llm.wrappers import Wrapper
 from milepost.scratch import materialize
-from milepost.shipping import ship_library
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 WRAPPERS = "host string, wrapper binary"
@@ -49,7 +48,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     far as it goes. A page whose url is null or names no known host is its own template. Repeated
     rows get equal texts, ids play no part, and other columns pass through.
     """
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     wrappers = learn_wrappers(pages) if wrappers is None else wrappers.select("host", "wrapper")
     site = spare_name(pages, "site")
     text = F.arrow_udf(_extract, "string")(whole_text("html"), F.col(site)["wrapper"])

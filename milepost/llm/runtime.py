@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.shipping import ship_library
@@ -16,6 +16,19 @@ from milepost.shipping import ship_library
 # Texts are worked on in slices of about this size, so that NumPy's temporaries stay small.
 SLICE_BYTES = 2**19
 
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and limit Arrow batches to ``BATCH_BYTES`` unless the session has a limit.
+
+    On its way to Python a batch is held several times outside the JVM's heap. With Spark's own
+    limit, that takes hundreds of megabytes for each task that reads long texts.
+    """
+    ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """``texts`` in runs of about ``slice_bytes``, with nulls made empty. No text is cut."""
@@ -32,11 +45,13 @@ def from_text(
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """The column that ``compute`` makes from slices of the ``text`` of ``docs``."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf(result_type)
-    def on_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in text_slices(texts, slice_bytes)])
+    def on_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.concat_arrays([compute(part) for part in text_slices(texts, slice_bytes)])
+        _release_memory()
 
     # Otherwise the optimizer copies the call into every filter on its result.
     return on_texts.asNondeterministic()(F.col("text").cast("string"))
@@ -48,8 +63,19 @@ def map_batches(
     schema: str,
 ) -> DataFrame:
     """``mapInArrow`` for a function that needs this library."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(compute, schema)
+    prepare_workers(rows.sparkSession)
+
+    def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from compute(batches)
+        _release_memory()
+
+    return rows.mapInArrow(on_batches, schema)
+
+
+def _release_memory() -> None:
+    """A worker outlives its task, and its allocators would keep what Arrow and NumPy have freed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def sum_batches(
