@@ -7,6 +7,7 @@ are checked for consistency. Everything is a Spark SQL expression.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -44,7 +45,7 @@ class Overlap:
 
     Either ``quoted_tokens`` of it appear word for word, whatever their case and punctuation, or
     its template covers the share ``coverage`` of it with consistent slots. Matches are made of
-    windows of ``window`` tokens, so a shorter item is never found.
+    windows of ``window`` tokens, and a shorter item must be quoted whole.
     """
 
     window: int = 6
@@ -104,14 +105,19 @@ def _occurrences(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> Dat
     def is_unchanged(token: Column) -> Column:
         return token["was"] == token["now"]
 
-    places = F.col("aligned.place")
+    def matched(counts: Column) -> Column:
+        """The lesser of both sides, since a short run of equal tokens fits all over a long one."""
+        sides = (F.col("aligned.place"), F.col("text_places"))
+        return F.least(*(F.size(gathered(F.when(counts, places))) for places in sides))
+
     occurrences = matches.groupBy("digest", "item", "item_id", "length", "occurrence").agg(
         gathered(F.col("aligned")).alias("tokens"),
-        (F.size(gathered(places)) / F.col("length")).alias("coverage"),
-        F.size(gathered(F.when(F.forall("aligned", is_unchanged), places))).alias("quoted"),
+        (matched(F.lit(True)) / F.col("length")).alias("coverage"),
+        matched(F.forall("aligned", is_unchanged)).alias("quoted"),
     )
+    is_quoted = F.col("quoted") >= F.least(F.lit(overlap.quoted_tokens), "length")
     is_instance = (F.col("coverage") >= overlap.coverage) & _slots_agree(F.col("tokens"))
-    enough = occurrences.where((F.col("quoted") >= overlap.quoted_tokens) | is_instance)
+    enough = occurrences.where(is_quoted | is_instance)
     return enough.withColumn("changed", ~F.forall("tokens", is_unchanged))
 
 
@@ -133,48 +139,84 @@ def _slots_agree(tokens: Column) -> Column:
 def _matches(docs: DataFrame, benchmark: DataFrame, width: int) -> DataFrame:
     """Each window that a distinct text shares with an item, with its tokens ``aligned``."""
     items = _item_windows(benchmark, width)
-    windows = _windows(docs.select(text_digest().alias("digest"), "text"), width)
+    literal = items.where("is_literal").select(F.size("was")).distinct()
+    literal_widths = sorted(each for (each,) in literal.collect())
+    windows = _windows(docs.select(text_digest().alias("digest"), "text"), width, literal_widths)
+    first = F.greatest(F.col("start") - F.col("before"), F.lit(0))
+    near = F.slice("tokens", first + 1, F.col("start") - first + width + F.col("after"))
     candidates = _probably_among(windows, items).select(
-        "key", "digest", "start", F.slice("words", F.col("start") + 1, width).alias("now")
+        "key", "digest", "start", first.alias("first"), near.alias("near")
     )
-    places = F.sequence("item_start", F.col("item_start") + width - 1).alias("place")
-    return candidates.distinct().join(items, "key").select(
+
+    start, size = F.col("start") + F.col("offset"), F.size("was")
+    tokens = F.when(start >= 0, F.slice("near", start - F.col("first") + 1, size))
+    now = F.transform(tokens, lambda token: F.lower(token))
+    caseless = F.transform(now, _typed)
+    has_shape = F.col("shape").isin(caseless, F.zip_with(tokens, caseless, _with_name))
+    shared = candidates.distinct().join(items, "key").where((F.col("offset") == 0) | has_shape)
+    places = F.sequence("item_start", F.col("item_start") + size - 1).alias("place")
+    return shared.select(
         "digest",
         "item",
         "item_id",
         "length",
-        (F.col("start") - F.col("item_start")).alias("shift"),
-        F.arrays_zip(places, "kind", "was", "now").alias("aligned"),
+        (start - F.col("item_start")).alias("shift"),
+        F.sequence(start, start + size - 1).alias("text_places"),
+        F.arrays_zip(places, "kind", "was", now.alias("now")).alias("aligned"),
     )
 
 
 def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
-    """Windows with fewer than two real words would match any table, and are left out."""
+    """Every window of the items, which a text may have ``offset`` tokens from one with ``key``.
+
+    A window with fewer than two real words would match any table. So it is found by its literal
+    words, and by its ``shape`` only in its place beside the nearest telling window on either side.
+    An item shorter than ``width`` is one literal window.
+    """
     items = benchmark.select("item_id", "text").distinct()
-    windows = _windows(items.withColumn("item", F.xxhash64("item_id", "text")), width)
+    items = items.withColumn("item", F.xxhash64("item_id", "text"))
+    view, length = F.col("view"), F.size("words")
+    size = F.least(length, F.lit(width))
 
     def inside(tokens: Column | str) -> Column:
         return F.slice(tokens, F.col("start") + 1, width)
 
-    hashed = F.when(F.col("view") == 0, F.col("template")).otherwise(F.col("caseless"))
-    real_words = F.size(F.filter(inside(hashed), lambda token: ~token.startswith("<")))
-    telling = windows.where(real_words >= 2).select(
-        "key",
+    shape = inside(F.when(view == 0, F.col("template")).otherwise(F.col("caseless")))
+    real_words = F.size(F.filter(shape, lambda token: ~token.startswith("<")))
+    is_literal, is_telling = view >= 2, (size == width) & (real_words >= 2)
+    is_needed = F.when(is_literal, (view == size + 1) & ~is_telling).otherwise(size == width)
+    windows = _windows(items, width, range(1, width + 1))
+    windows = windows.where((F.col("start") + size <= length) & is_needed).select(
         "item",
         "item_id",
-        F.size("words").alias("length"),
+        "view",
+        length.alias("length"),
         F.col("start").alias("item_start"),
         inside("template").alias("kind"),
         inside("words").alias("was"),
+        shape.alias("shape"),
+        is_literal.alias("is_literal"),
+        F.when(is_literal | is_telling, F.struct("key", "start")).alias("anchor"),
+    )
+    nearest = [
+        F.last("anchor", ignorenulls=True).over(Window.partitionBy("item", "view").orderBy(order))
+        for order in (F.asc("item_start"), F.desc("item_start"))
+    ]
+    offset = F.col("item_start") - F.col("start")
+    anchored = (
+        windows.withColumn("anchor", F.array(*nearest))
+        .select("*", F.inline(F.array_distinct(F.array_compact("anchor"))))
+        .withColumns({"offset": offset, "shape": F.when(offset != 0, F.col("shape"))})
     )
-    return materialize(telling.distinct())
+    return materialize(anchored.drop("anchor", "start", "view").distinct())
 
 
-def _windows(texts: DataFrame, width: int) -> DataFrame:
-    """The ``key`` of each window in both views of a text's ``words``.
+def _windows(texts: DataFrame, width: int, literal_widths: Sequence[int]) -> DataFrame:
+    """The ``key`` of each window in each ``view`` of a text's ``words``.
 
     Names are known by their capital, which a copy may have lost or gained. So there is a
-    ``caseless`` view, in which they stay words, beside the ``template``.
+    ``caseless`` view, in which they stay words, after the ``template``. The words themselves
+    follow, once for each of ``literal_widths``.
     """
     tokens = F.regexp_extract_all(whole_text(), F.lit(TOKEN), 0)
     views = (
@@ -183,14 +225,16 @@ def _windows(texts: DataFrame, width: int) -> DataFrame:
         .withColumn("caseless", F.transform("words", _typed))
         .withColumn("template", F.zip_with("tokens", "caseless", _with_name))
     )
-    last = F.size("words") - width
+    last = F.size("words") - min(literal_widths, default=width)
     # The outer form keeps the optimizer from tokenising again, for a filter on the array's size.
     every_start = F.explode_outer(F.when(last >= 0, F.sequence(F.lit(0), last)))
     starts = views.withColumn("start", every_start)
-    keys = [
-        F.xxhash64(*(F.col(view)[F.col("start") + offset] for offset in range(width)))
-        for view in ("template", "caseless")
-    ]
+
+    def inside(view: str, size: int) -> list[Column]:
+        return [F.get(view, F.col("start") + offset) for offset in range(size)]
+
+    keys = [F.xxhash64(*inside(view, width)) for view in ("template", "caseless")]
+    keys += [F.xxhash64(F.lit(size), *inside("words", size)) for size in literal_widths]
     return starts.select("*", F.posexplode_outer(F.array(*keys)).alias("view", "key"))
 
 
@@ -207,11 +251,15 @@ def _with_name(token: Column, caseless: Column) -> Column:
 
 
 def _probably_among(windows: DataFrame, items: DataFrame) -> DataFrame:
-    """The windows that pass a Bloom filter of the items' keys, which loses no match."""
+    """The windows that pass a Bloom filter of the items' keys, which loses no match.
+
+    The item windows under a key lie at most ``before`` and ``after`` tokens from it.
+    """
     key = F.col("key")
     size = min(MOST_FILTER_WORDS, 2 ** items.count().bit_length())
     word = key.bitwiseAND(size - 1).alias("word")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(key >> {at} & 63))" for at in (32, 40, 48, 56)))
-    words = F.broadcast(items.groupBy(word).agg(F.bit_or(bits).alias("bits")))
+    reach = (-F.min("offset")).alias("before"), F.max("offset").alias("after")
+    words = F.broadcast(items.groupBy(word).agg(F.bit_or(bits).alias("bits"), *reach))
     has_all_bits = F.col("bits").bitwiseAND(bits) == bits
     return windows.select("*", word).join(words, "word").where(has_all_bits)

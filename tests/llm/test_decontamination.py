@@ -40,7 +40,8 @@ CASES = [
     (ORIGINAL.replace("work, so", "work and back, so"), 1, False),
     (" ".join(PASSAGE.split()[20:36]), 2, False),
     (" ".join(PASSAGE.split()[20:29]), None, False),
-    ("far too short", None, False),
+    ("far too short", 5, False),
+    ("far too long", None, False),
     ("Ann Bob 1 2 3 4 5 6 km Cy Di 7 8 9", None, False),
 ]
 
@@ -64,6 +65,37 @@ def test_copies_and_consistent_variants_are_found_and_nothing_else(spark):
     ]
 
 
+def test_short_and_number_heavy_items_are_found(spark):
+    numbers = "12, 7, 3, 5, 2, 8, 19, 23, 41, 6, 9, 14"
+    others = ", ".join(map(str, range(50, 62)))
+    items = [
+        (1, f"Find the median of {numbers}."),
+        (2, "What is 12 + 7?"),
+        (3, "1 1 2 3 5 8 13 21 34 55 89 144 233 377 610 987 1597 2584 4181 6765"),
+        (4, f"{numbers}: which comes next?"),
+        (5, "Add up all of " + "0 " * 20),
+    ]
+    cases = [
+        (items[0][1], 1, 1, False),
+        (f"now find the median of {others} by hand", 1, 1, True),
+        (f"find the median of 50 51 52 53 and then read this table {others}", None, 0, False),
+        ("What is 12 + 7?", 2, 1, False),
+        ("and so we ask once more: what is 12+7", 2, 1, False),
+        ("What is 12 + 8?", None, 0, False),
+        ("we get 2 3 5 8 13 21 34 55 89 144 233 377 610 here", 3, 0.65, False),
+        (f"{others}: which comes next?", 4, 1, True),
+        ("50 51 52 53: which comes next?", None, 0, False),
+        (f"{others}, {others}", None, 0, False),
+        (items[4][1], 5, 1, False),
+        ("0 " * 7, None, 0, False),
+    ]
+    docs = documents(spark, [(n, case[0]) for n, case in enumerate(cases)])
+    got = flag_contaminated(docs, frame(spark, items, ITEMS)).collect()
+    assert [(row.text, row.item_id, row.coverage, row.reparameterised) for row in got] == cases
+    kept = drop_contaminated(docs, frame(spark, items, ITEMS)).collect()
+    assert [row.text for row in kept] == [case[0] for case in cases if case[1] is None]
+
+
 @pytest.mark.parametrize(
     ("rows", "items", "kept"),
     [
