@@ -44,6 +44,7 @@ def article_text(page: Node, wrapper: Wrapper) -> str:
 
     Its body is the container whose own blocks are worth most.
     """
+    wrapper.forget_rare_names(page)
     blocks = _blocks(page, wrapper.root, wrapper.root.count, (page,), None)
     blocks = [block for block in blocks if not block.is_links or block.around[0].tag == "h1"]
     worths, last_places = Counter(), {}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import groupby
@@ -10,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.llm.articles import article_text
+from milepost.llm.articles import MIN_SIGHTINGS, article_text
 from milepost.llm.html_tree import parse
 from milepost.llm.lookup import look_up
 from milepost.llm.runtime import map_batches, prepare_workers, spare_name, whole_text
@@ -19,9 +21,13 @@ from milepost.scratch import materialize
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 WRAPPERS = "host string, wrapper binary"
+LABELS = "host string, tag string, label string, pages long"
 PATTERNS_PER_TASK = 2**16
 MERGERS_PER_HOST = 256
 
+# A tag with more rare names than this on one host is named after its content, not its place.
+VARYING_NAMES = 32
+
 
 def learn_wrappers(pages: DataFrame) -> DataFrame:
     """One stored ``wrapper`` for each ``host``, learned from all of its pages.
@@ -30,7 +36,9 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
     in two steps, which spreads those of a large host over many tasks.
     """
     read = pages.select(_host().alias("host"), whole_text("html").alias("html"))
-    wrappers = map_batches(read.where(F.col("host").isNotNull()), _learn, WRAPPERS)
+    read = read.where(F.col("host").isNotNull())
+    named = look_up(read, F.col("host"), _recurring_names(read), "site")
+    wrappers = map_batches(named.select("host", "html", "site.names"), _learn, WRAPPERS)
     for keys in (["host", F.crc32("wrapper") % MERGERS_PER_HOST], ["host"]):
         together = wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper")
         wrappers = map_batches(together, _merge, WRAPPERS)
@@ -55,14 +63,28 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     return look_up(pages, _host(), wrappers, site).withColumn("text", text).drop(site)
 
 
+def _recurring_names(read: DataFrame) -> DataFrame:
+    """``Wrapper.names`` as JSON for each host that has any, counted over all of its pages."""
+    by_label = map_batches(read, _count_labels, LABELS).groupBy("host", "tag", "label")
+    by_tag = by_label.agg(F.sum("pages").alias("pages")).groupBy("host", "tag")
+    recurs = F.col("pages") >= MIN_SIGHTINGS
+    tags = by_tag.agg(
+        F.count_if(~recurs).alias("rare"),
+        F.collect_list(F.when(recurs, F.col("label"))).alias("labels"),
+    )
+    names = F.to_json(F.map_from_entries(F.collect_list(F.struct("tag", "labels"))))
+    varying = tags.where(F.col("rare") > VARYING_NAMES)
+    return materialize(varying.groupBy("host").agg(names.alias("names")))
+
+
 def _host() -> Column:
     return F.nullif(F.lower(F.regexp_extract(whole_text("url"), HOST, 1)), F.lit(""))
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
-        for host, content in zip(*batch.columns):
-            yield host.as_py(), content.as_py()
+        for row in zip(*batch.columns):
+            yield tuple(value.as_py() for value in row)
 
 
 def _stored(wrappers: dict[str, Wrapper]) -> pa.RecordBatch:
@@ -70,13 +92,25 @@ def _stored(wrappers: dict[str, Wrapper]) -> pa.RecordBatch:
     return pa.record_batch({"host": pa.array(list(wrappers), pa.string()), "wrapper": stored})
 
 
+def _count_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pages = Counter()
+        for host, html in _rows([batch]):
+            pages.update({(host, node.tag, node.label) for node in parse(html).named()})
+        if pages:
+            columns = [pa.array(column) for column in (*zip(*pages), list(pages.values()))]
+            yield pa.record_batch(columns, names=["host", "tag", "label", "pages"])
+
+
 def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     wrappers, held = {}, 0
-    for host, html in _rows(batches):
+    for host, html, names in _rows(batches):
         page = parse(html)
         if not page.parts:
             continue
-        wrapper = wrappers.get(host) or wrappers.setdefault(host, Wrapper())
+        if host not in wrappers:
+            wrappers[host] = Wrapper(names=json.loads(names or "{}"))
+        wrapper = wrappers[host]
         held -= wrapper.size
         wrapper.add_page(page)
         held += wrapper.size

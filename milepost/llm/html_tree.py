@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
 
@@ -76,6 +77,22 @@ class Node:
             nodes.append(nodes[-1].parent)
         return nodes
 
+    def walk(self) -> list[Node]:
+        """This node and all within it, level by level."""
+        nodes = [self]
+        for node in nodes:
+            nodes += node.parts
+        return nodes
+
+    def named(self) -> Iterator[Node]:
+        """The elements within this one whose label holds a class, id or role."""
+        return (node for node in self.walk() if "." in node.label)
+
+    def forget_name(self) -> None:
+        """Keep of the name only whether it marks a header or other chrome."""
+        role = "header" if "header" in self.label else "chrome"
+        self.label = f"{self.tag}.*{role if self.is_chrome else ''}"
+
 
 def parse(html: str) -> Node:
     """The page's body. Any string is read to its end, in time linear in its length."""

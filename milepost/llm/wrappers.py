@@ -17,8 +17,6 @@ from itertools import pairwise
 
 from milepost.llm.html_tree import TEXT, Node
 
-# Limits on what is learned of one site. A page's parts beyond them are judged by themselves.
-MOST_PATTERNS = 2048
 MOST_STRINGS = 64
 
 
@@ -67,15 +65,32 @@ class Pattern:
 
 
 class Wrapper:
-    """The template of one site. ``root.count`` is the number of pages it was learned from."""
+    """The template of one site. ``root.count`` is the number of pages it was learned from.
 
-    def __init__(self, root: Pattern | None = None, size: int = 1) -> None:
+    ``names`` has the tags whose names vary from page to page, such as headings named after their
+    text, each with the labels that do recur. Its other elements share one pattern in each place.
+    """
+
+    def __init__(
+        self, root: Pattern | None = None, size: int = 1, names: dict[str, list[str]] | None = None
+    ) -> None:
         self.root, self.size = root or Pattern("body"), size
+        self.names = {tag: set(labels) for tag, labels in (names or {}).items()}
+
+    def forget_rare_names(self, page: Node) -> None:
+        """Give the elements of ``page`` the labels by which this wrapper knows them."""
+        if not self.names:
+            return
+        for node in page.named():
+            if node.tag in self.names and node.label not in self.names[node.tag]:
+                node.forget_name()
 
     def add_page(self, page: Node) -> None:
+        self.forget_rare_names(page)
         self._add_node(self.root, page)
 
     def merge(self, other: Wrapper) -> None:
+        self.names |= other.names
         self._add_pattern(self.root, other.root)
 
     def _add_node(self, pattern: Pattern, node: Node) -> None:
@@ -99,11 +114,11 @@ class Wrapper:
     def _align(self, pattern: Pattern, sample: list[Node] | list[Pattern]) -> Iterator[tuple]:
         """Generalise ``pattern`` to accept ``sample``; yield each part with its index there."""
         parts, at, is_first_pass = pattern.parts, -1, pattern.count == 0
+        labels = {part.label for part in parts}
         for part in sample:
-            found = pattern.find(part.label, max(at, 0))
+            found = pattern.find(part.label, max(at, 0)) if part.label in labels else None
             if found is None:
-                if self.size >= MOST_PATTERNS:
-                    continue
+                labels.add(part.label)
                 found = at + 1
                 in_group = found < len(parts) and parts[found].joined
                 parts.insert(found, Pattern(part.label, not is_first_pass, in_group, in_group))
@@ -122,7 +137,8 @@ class Wrapper:
         def fields(pattern: Pattern) -> list:
             return [getattr(pattern, name) for name in Pattern.__slots__]
 
-        return zlib.compress(json.dumps([self.root, self.size], default=fields).encode(), 1)
+        names = {tag: sorted(self.names[tag]) for tag in sorted(self.names)}
+        return zlib.compress(json.dumps([self.root, self.size, names], default=fields).encode(), 1)
 
     @classmethod
     def from_bytes(cls, stored: bytes) -> Wrapper:
@@ -131,8 +147,8 @@ class Wrapper:
             counts = {int(checksum): count for checksum, count in strings.items()}
             return Pattern(*plain, counts, [pattern(part) for part in parts])
 
-        root, size = json.loads(zlib.decompress(stored))
-        return cls(pattern(root), size)
+        root, size, names = json.loads(zlib.decompress(stored))
+        return cls(pattern(root), size, names)
 
 
 def _repeat(parts: list[Pattern], first: int, last: int) -> None:
