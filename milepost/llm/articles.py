@@ -108,7 +108,7 @@ def _block(
 ) -> Block:
     length = len(node.text)
     slot = slot or Pattern(TEXT, count=1, chars=length, linked=node.linked)
-    seen = slot.times_seen(node.text)
+    seen = node.times_seen or slot.times_seen(node.text)
     is_fixed = seen >= max(MIN_SIGHTINGS, FIXED_SHARE * min(slot.count, pages))
     is_links = 2 * slot.linked > slot.chars and 2 * node.linked > length
     worth = sqrt((length - node.linked) * (slot.chars - slot.linked) / slot.count) / max(seen, 1)

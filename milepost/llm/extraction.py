@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import groupby
@@ -16,11 +16,12 @@ from milepost.llm.articles import MIN_SIGHTINGS, article_text
 from milepost.llm.html_tree import parse
 from milepost.llm.lookup import look_up
 from milepost.llm.runtime import map_batches, prepare_workers, spare_name, whole_text
-from milepost.llm.wrappers import Wrapper
+from milepost.llm.wrappers import Wrapper, checksum, slots
 from milepost.scratch import materialize
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 WRAPPERS = "host string, wrapper binary"
+LEARNED = f"{WRAPPERS}, page binary, slots array<long>, texts array<long>"
 LABELS = "host string, tag string, label string, pages long"
 PATTERNS_PER_TASK = 2**16
 MERGERS_PER_HOST = 256
@@ -28,21 +29,18 @@ MERGERS_PER_HOST = 256
 # A tag with more rare names than this on one host is named after its content, not its place.
 VARYING_NAMES = 32
 
+# A text's count goes with the wrapper if it is seen once in so many pages, and else with its pages.
+COMMON_ONE_IN = 16
+
 
 def learn_wrappers(pages: DataFrame) -> DataFrame:
     """One stored ``wrapper`` for each ``host``, learned from all of its pages.
 
-    Each task learns from the pages that it reads, so only wrappers are shuffled. They are merged
-    in two steps, which spreads those of a large host over many tasks.
+    Each task learns from the pages that it reads, so only wrappers and counts are shuffled.
+    Wrappers are merged in two steps, which spreads those of a large host over many tasks.
     """
-    read = pages.select(_host().alias("host"), whole_text("html").alias("html"))
-    read = read.where(F.col("host").isNotNull())
-    named = look_up(read, F.col("host"), _recurring_names(read), "site")
-    wrappers = map_batches(named.select("host", "html", "site.names"), _learn, WRAPPERS)
-    for keys in (["host", F.crc32("wrapper") % MERGERS_PER_HOST], ["host"]):
-        together = wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper")
-        wrappers = map_batches(together, _merge, WRAPPERS)
-    return materialize(wrappers)
+    learned = _learn_in_parts(pages)
+    return _merged(learned, _repeated_texts(learned))
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -57,10 +55,63 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     rows get equal texts, ids play no part, and other columns pass through.
     """
     prepare_workers(pages.sparkSession)
-    wrappers = learn_wrappers(pages) if wrappers is None else wrappers.select("host", "wrapper")
-    site = spare_name(pages, "site")
-    text = F.arrow_udf(_extract, "string")(whole_text("html"), F.col(site)["wrapper"])
-    return look_up(pages, _host(), wrappers, site).withColumn("text", text).drop(site)
+    learned = _learn_in_parts(pages)
+    repeated = _repeated_texts(learned)
+    if wrappers is None:
+        wrappers = _merged(learned, repeated)
+    site, own = spare_name(pages, "site"), spare_name(pages, "own")
+    pages = look_up(pages, _page_digest(), _counts_by_page(learned, repeated), own)
+    pages = look_up(pages, _host(), wrappers.select("host", "wrapper"), site)
+    extract = F.arrow_udf(_extract, "string")
+    text = extract(whole_text("html"), F.col(site)["wrapper"], F.col(own)["counts"])
+    return pages.withColumn("text", text).drop(site, own)
+
+
+def _learn_in_parts(pages: DataFrame) -> DataFrame:
+    """Rows with a task's ``wrapper`` for a host, and rows with the checksums of a ``page``."""
+    read = pages.select(_host().alias("host"), whole_text("html").alias("html"), _page_digest())
+    read = read.where(F.col("host").isNotNull())
+    named = look_up(read, F.col("host"), _recurring_names(read.drop("page")), "site")
+    return materialize(map_batches(named.select(*read.columns, "site.names"), _learn, LEARNED))
+
+
+def _sightings(learned: DataFrame) -> DataFrame:
+    each = F.posexplode(F.arrays_zip("slots", "texts")).alias("at", "seen")
+    slot, text = F.col("seen.slots").alias("slot"), F.col("seen.texts").alias("text")
+    return learned.select("host", "page", each).select("host", "page", "at", slot, text)
+
+
+def _repeated_texts(learned: DataFrame) -> DataFrame:
+    """The exact ``count`` of every text that a host has more than once in one slot."""
+    counts = _sightings(learned).groupBy("host", "slot", "text").count().where(F.col("count") > 1)
+    sizes = materialize(learned.groupBy("host").agg(F.count("page").alias("pages")))
+    is_common = F.col("count") * COMMON_ONE_IN >= F.col("site.pages")
+    counts = look_up(counts, F.col("host"), sizes, "site").withColumn("is_common", is_common)
+    return materialize(counts.drop("site"))
+
+
+def _merged(learned: DataFrame, repeated: DataFrame) -> DataFrame:
+    def merge(rows: DataFrame, *keys: Column) -> DataFrame:
+        together = rows.repartition("host", *keys).sortWithinPartitions("host", "wrapper")
+        return map_batches(together, _merge, WRAPPERS)
+
+    wrappers = learned.select("host", "wrapper").where(F.col("wrapper").isNotNull())
+    wrappers = merge(wrappers, F.crc32("wrapper") % MERGERS_PER_HOST)
+    common = repeated.where("is_common").groupBy("host")
+    counts = common.agg(F.collect_list(F.array("slot", "text", "count")).alias("counts"))
+    return materialize(merge(wrappers.unionByName(counts, allowMissingColumns=True)))
+
+
+def _counts_by_page(learned: DataFrame, repeated: DataFrame) -> DataFrame:
+    """As JSON, the places and counts of each page's repeated texts that are not in its wrapper.
+
+    Their number grows with the host, so a wrapper would carry ever more of them to every page.
+    """
+    key = F.concat_ws(" ", "host", "slot", "text")
+    rare = repeated.where(~F.col("is_common")).select(key.alias("key"), "count")
+    seen = look_up(_sightings(learned), key, rare, "rare").where(F.col("rare").isNotNull())
+    counts = F.to_json(F.collect_set(F.array("at", "rare.count")))
+    return materialize(seen.groupBy("page").agg(counts.alias("counts")))
 
 
 def _recurring_names(read: DataFrame) -> DataFrame:
@@ -81,6 +132,12 @@ def _host() -> Column:
     return F.nullif(F.lower(F.regexp_extract(whole_text("url"), HOST, 1)), F.lit(""))
 
 
+def _page_digest() -> Column:
+    """Sixteen bytes that are equal for equal pages of one host, and null without a host."""
+    page = F.concat(_host(), F.lit("/"), whole_text("html"))
+    return F.substring(F.unhex(F.sha2(page, 256)), 1, 16).alias("page")
+
+
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for row in zip(*batch.columns):
@@ -103,29 +160,45 @@ def _count_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    checksums = dict.fromkeys(("slots", "texts"), pa.list_(pa.int64()))
+    schema = pa.schema({"host": pa.utf8(), "wrapper": pa.binary(), "page": pa.binary()} | checksums)
     wrappers, held = {}, 0
-    for host, html, names in _rows(batches):
-        page = parse(html)
-        if not page.parts:
-            continue
-        if host not in wrappers:
-            wrappers[host] = Wrapper(names=json.loads(names or "{}"))
-        wrapper = wrappers[host]
-        held -= wrapper.size
-        wrapper.add_page(page)
-        held += wrapper.size
-        if held > PATTERNS_PER_TASK:
-            yield _stored(wrappers)
-            wrappers, held = {}, 0
-    yield _stored(wrappers)
+    for batch in batches:
+        learned = []
+        for host, html, digest, names in _rows([batch]):
+            page = parse(html)
+            if not page.parts:
+                continue
+            if host not in wrappers:
+                wrappers[host] = Wrapper(names=json.loads(names or "{}"))
+            wrapper = wrappers[host]
+            held -= wrapper.size
+            wrapper.add_page(page, count_texts=False)
+            held += wrapper.size
+            found = slots(page)
+            paths, texts = [path for path, _ in found], [checksum(node.text) for _, node in found]
+            learned.append({"host": host, "page": digest, "slots": paths, "texts": texts})
+            if held > PATTERNS_PER_TASK:
+                learned += _stored(wrappers).to_pylist()
+                wrappers, held = {}, 0
+        yield pa.RecordBatch.from_pylist(learned, schema)
+    yield pa.RecordBatch.from_pylist(_stored(wrappers).to_pylist(), schema)
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge the wrappers of each host. A row without one has the counts of its common texts."""
     wrappers, held = {}, 0
     for host, rows in groupby(_rows(batches), key=lambda row: row[0]):
         wrapper = wrappers[host] = Wrapper()
-        for _, stored in rows:
-            wrapper.merge(Wrapper.from_bytes(stored))
+        strings = defaultdict(dict)
+        for _, stored, *counts in rows:
+            if stored is None:
+                for path, text, count in counts[0]:
+                    strings[path][text] = count
+            else:
+                wrapper.merge(Wrapper.from_bytes(stored))
+        for path, slot in slots(wrapper.root):
+            slot.strings = strings[path]
         held += wrapper.size
         if held > PATTERNS_PER_TASK:
             yield _stored(wrappers)
@@ -133,15 +206,19 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield _stored(wrappers)
 
 
-def _extract(pages: pa.Array, wrappers: pa.Array) -> pa.Array:
+def _extract(pages: pa.Array, wrappers: pa.Array, counts: pa.Array) -> pa.Array:
     load = lru_cache(maxsize=256)(Wrapper.from_bytes)
     texts = []
-    for html, stored in zip(pages, wrappers):
+    for html, stored, own_counts in zip(pages, wrappers, counts):
         page = parse(html.as_py())
         if stored.is_valid:
             wrapper = load(stored.as_py())
         else:
             wrapper = Wrapper()
             wrapper.add_page(page)
+        if own_counts.is_valid:
+            nodes = [node for _, node in slots(page)]
+            for at, count in json.loads(own_counts.as_py()):
+                nodes[at].times_seen = count
         texts.append(article_text(page, wrapper))
     return pa.array(texts, pa.string())

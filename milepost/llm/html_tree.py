@@ -56,14 +56,17 @@ CHROME_WORDS = frozenset(
 
 
 class Node:
-    """An element with its ``parts``, or a block of ``text`` of which ``linked`` characters link."""
+    """An element with its ``parts``, or a block of ``text`` of which ``linked`` characters link.
 
-    __slots__ = ("tag", "label", "is_chrome", "parent", "parts", "text", "linked")
+    ``times_seen`` is how often the site has that text in this place, if its wrapper doesn't tell.
+    """
+
+    __slots__ = ("tag", "label", "is_chrome", "parent", "parts", "text", "linked", "times_seen")
 
     def __init__(self, tag: str, label: str, parent: Node | None, is_chrome: bool = False) -> None:
         self.tag, self.label, self.is_chrome, self.parent = tag, label, is_chrome, parent
         self.parts: list[Node] = []
-        self.text, self.linked = "", 0
+        self.text, self.linked, self.times_seen = "", 0, 0
         if parent is not None:
             # A container without a name is known by what it starts with.
             if not parent.parts and parent.label in ("div", "section", "td"):

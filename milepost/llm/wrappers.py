@@ -13,19 +13,19 @@ import json
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
+from hashlib import blake2b
 from itertools import pairwise
 
 from milepost.llm.html_tree import TEXT, Node
 
-MOST_STRINGS = 64
-
 
 @dataclass(slots=True)
 class Pattern:
     """An element or text of the template, with what was seen in its place on all pages.
 
     A repeated group is a run of ``repeated`` parts, in which all but the first are ``joined``.
-    ``strings`` counts the commonest texts by checksum; its counts may be too low, but never high.
+    ``strings`` has exact counts of texts, by checksum.
     """
 
     label: str
@@ -51,7 +51,7 @@ class Pattern:
         return [self.parts[start:end] for start, end in pairwise([*starts, len(self.parts)])]
 
     def times_seen(self, text: str) -> int:
-        return self.strings.get(_checksum(text), 0) if self.strings else 0
+        return self.strings.get(checksum(text), 0) if self.strings else 0
 
     def __str__(self) -> str:
         """The expression, such as ``<ul>(<li>#slot</li>)+</ul>``."""
@@ -85,20 +85,21 @@ class Wrapper:
             if node.tag in self.names and node.label not in self.names[node.tag]:
                 node.forget_name()
 
-    def add_page(self, page: Node) -> None:
+    def add_page(self, page: Node, count_texts: bool = True) -> None:
         self.forget_rare_names(page)
-        self._add_node(self.root, page)
+        self._add_node(self.root, page, count_texts)
 
     def merge(self, other: Wrapper) -> None:
         self.names |= other.names
         self._add_pattern(self.root, other.root)
 
-    def _add_node(self, pattern: Pattern, node: Node) -> None:
+    def _add_node(self, pattern: Pattern, node: Node, count_texts: bool) -> None:
         for at, part in self._align(pattern, node.parts):
-            self._add_node(pattern.parts[at], part)
+            self._add_node(pattern.parts[at], part, count_texts)
         pattern.count += 1
         if node.text:
-            _add_text(pattern, len(node.text), node.linked, {_checksum(node.text): 1})
+            strings = {checksum(node.text): 1} if count_texts else {}
+            _add_text(pattern, len(node.text), node.linked, strings)
 
     def _add_pattern(self, pattern: Pattern, other: Pattern) -> None:
         for at, part in self._align(pattern, other.parts):
@@ -144,7 +145,7 @@ class Wrapper:
     def from_bytes(cls, stored: bytes) -> Wrapper:
         def pattern(fields: list) -> Pattern:
             *plain, strings, parts = fields
-            counts = {int(checksum): count for checksum, count in strings.items()}
+            counts = {int(text): count for text, count in strings.items()}
             return Pattern(*plain, counts, [pattern(part) for part in parts])
 
         root, size, names = json.loads(zlib.decompress(stored))
@@ -169,12 +170,22 @@ def _repeat(parts: list[Pattern], first: int, last: int) -> None:
 def _add_text(pattern: Pattern, chars: int, linked: int, strings: dict[int, int]) -> None:
     pattern.chars += chars
     pattern.linked += linked
-    for checksum, count in strings.items():
-        pattern.strings[checksum] = pattern.strings.get(checksum, 0) + count
-    if len(pattern.strings) > 2 * MOST_STRINGS:
-        by_count = sorted(pattern.strings, key=pattern.strings.get)
-        pattern.strings = {each: pattern.strings[each] for each in by_count[-MOST_STRINGS:]}
+    for text, count in strings.items():
+        pattern.strings[text] = pattern.strings.get(text, 0) + count
+
+
+def slots(root: Node | Pattern) -> list[tuple[int, Node | Pattern]]:
+    """Each text of a page or template, after a checksum of the labels that lead to it."""
+    found = [(0, root)]
+    for path, each in found:
+        found += [(_longer_path(path, part.label), part) for part in each.parts]
+    return [(path, each) for path, each in found if each.label == TEXT]
+
+
+@lru_cache(maxsize=2**14)
+def _longer_path(path: int, label: str) -> int:
+    return checksum(f"{path} {label}")
 
 
-def _checksum(text: str) -> int:
-    return zlib.crc32(text.encode())
+def checksum(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), signed=True)
