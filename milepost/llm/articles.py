@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 from math import sqrt
 from typing import NamedTuple
 
@@ -23,20 +22,40 @@ RECORD_TAGS = frozenset("article div li section".split())
 ARTICLE_TAGS = frozenset(["article", "main"])
 
 
+class Place(NamedTuple):
+    """An ``element``, and what it and all elements around it mean for the text within."""
+
+    element: Node
+    container: Node
+    depth: int = 1
+    in_article: bool = False
+    in_chrome: bool = False
+    record: Node | None = None
+
+    def enter(self, element: Node, is_chrome: bool, is_record: bool) -> Place:
+        return Place(
+            element,
+            element if element.tag in CONTAINERS else self.container,
+            self.depth + 1,
+            self.in_article or element.tag in ARTICLE_TAGS,
+            self.in_chrome or is_chrome,
+            self.record or (element if is_record else None),
+        )
+
+
 class Block(NamedTuple):
-    """A run of text, the elements ``around`` it from the inside out, and its worth as prose."""
+    """A run of text, its ``place`` in the page, and its worth as prose."""
 
     text: str
-    around: tuple[Node, ...]
+    place: Place
     worth: float
     times_seen: int
     is_fixed: bool
     is_links: bool
-    record: Node | None
 
     @property
-    def container(self) -> Node:
-        return next(node for node in self.around if node.tag in CONTAINERS)
+    def tag(self) -> str:
+        return self.place.element.tag
 
 
 def article_text(page: Node, wrapper: Wrapper) -> str:
@@ -45,23 +64,24 @@ def article_text(page: Node, wrapper: Wrapper) -> str:
     Its body is the container whose own blocks are worth most.
     """
     wrapper.forget_rare_names(page)
-    blocks = _blocks(page, wrapper.root, wrapper.root.count, (page,), None)
-    blocks = [block for block in blocks if not block.is_links or block.around[0].tag == "h1"]
+    blocks = _blocks(page, wrapper.root)
+    blocks = [block for block in blocks if not block.is_links or block.tag == "h1"]
     worths, last_places = Counter(), {}
     for at, block in enumerate(blocks):
-        container = block.container
+        container = block.place.container
         worths[container] += block.worth
         last_places[container] = at
     if not blocks:
         return ""
     body = max(worths, key=worths.get)
     before_end = reversed(blocks[: last_places[body] + 1])
-    title = next((b for b in before_end if b.around[0].tag == "h1" and not b.is_fixed), None)
-    region, sections = _region(body, title), {node.label for node in body.lineage()}
+    title = next((b for b in before_end if b.tag == "h1" and not b.is_fixed), None)
+    region, sections = set(_region(body, title).walk()), {node.label for node in body.lineage()}
 
     def belongs(at: int, block: Block) -> bool:
-        is_comment = at > last_places[body] and block.record and block.record.label not in sections
-        return block is title or (region in block.around and not is_comment)
+        record = block.place.record
+        is_comment = at > last_places[body] and record and record.label not in sections
+        return block is title or (block.place.element in region and not is_comment)
 
     kept = [block for at, block in enumerate(blocks) if belongs(at, block)]
     whole = "\n\n".join(block.text for block in kept)
@@ -78,55 +98,56 @@ def _region(body: Node, title: Block | None) -> Node:
         if node.tag == "article":
             return node
     for node in lineage[:-1][:3]:
-        if title and node in title.around:
+        if title and node in title.place.element.lineage():
             return node
     is_section = body.parent and sum(part.label == body.label for part in body.parent.parts) > 1
     return body.parent if is_section else body
 
 
-def _blocks(
-    node: Node, pattern: Pattern | None, pages: int, around: tuple[Node, ...], record: Node | None
-) -> Iterator[Block]:
-    """Parse an element with its pattern. Of chrome, only an article's own headings are taken."""
+def _blocks(page: Node, root: Pattern) -> Iterator[Block]:
+    """Parse a page with its pattern. Of chrome, only an article's own headings are taken."""
+    stack = [(page, root, Place(page, page))]
+    while stack:
+        node, pattern, place = stack.pop()
+        if node.tag != TEXT:
+            stack += reversed(list(_parts(node, pattern, place, page)))
+            continue
+        block = _block(node, pattern, root.count, place)
+        if not place.in_chrome or _heads_article(block):
+            yield block
+
+
+def _parts(node: Node, pattern: Pattern | None, place: Place, page: Node) -> Iterator[tuple]:
+    """The parts of an element that may hold some of the article, with their patterns and places."""
     at = 0
     for part in node.parts:
-        is_chrome = part.is_chrome and not _wraps_article(part, around[-1])
+        is_chrome = part.is_chrome and not _wraps_article(part, page)
         if is_chrome and "header" not in part.label:
             continue
         at = pattern.find(part.label, at or 0) if pattern else None
         own = None if at is None else pattern.parts[at]
-        if part.tag == TEXT:
-            yield _block(part, own, pages, around, record)
-            continue
-        is_record = not record and part.tag in RECORD_TAGS and own and _is_record(own, pattern)
-        inner = _blocks(part, own, pages, (part, *around), part if is_record else record)
-        yield from filter(_heads_article, inner) if is_chrome else inner
+        is_record = part.tag in RECORD_TAGS and own is not None and _is_record(own, pattern)
+        yield part, own, place if part.tag == TEXT else place.enter(part, is_chrome, is_record)
 
 
-def _block(
-    node: Node, slot: Pattern | None, pages: int, around: tuple[Node, ...], record: Node | None
-) -> Block:
+def _block(node: Node, slot: Pattern | None, pages: int, place: Place) -> Block:
     length = len(node.text)
     slot = slot or Pattern(TEXT, count=1, chars=length, linked=node.linked)
     seen = node.times_seen or slot.times_seen(node.text)
     is_fixed = seen >= max(MIN_SIGHTINGS, FIXED_SHARE * min(slot.count, pages))
     is_links = 2 * slot.linked > slot.chars and 2 * node.linked > length
     worth = sqrt((length - node.linked) * (slot.chars - slot.linked) / slot.count) / max(seen, 1)
-    if record:
+    if place.record:
         worth /= 4
-    elif _in_article(around):
+    elif place.in_article:
         worth *= 4
-    return Block(node.text, around, worth, seen, is_fixed, is_links, record)
-
-
-def _in_article(around: tuple[Node, ...]) -> bool:
-    return any(node.tag in ARTICLE_TAGS for node in around)
+    return Block(node.text, place, worth, seen, is_fixed, is_links)
 
 
 def _heads_article(block: Block) -> bool:
     """A site's name stands at the top of the page, or is the same on other pages."""
-    is_unique = block.times_seen < 2 and len(block.around) > 3
-    return block.around[0].tag in HEADINGS and (is_unique or _in_article(block.around))
+    is_unique = block.times_seen < 2 and block.place.depth > 3
+    return block.tag in HEADINGS and (is_unique or block.place.in_article)
 
 
 def _is_record(pattern: Pattern, parent: Pattern) -> bool:
@@ -141,20 +162,10 @@ def _is_record(pattern: Pattern, parent: Pattern) -> bool:
     return not is_outline and 0 < first.chars <= SHORT_FIELD_CHARS * first.count
 
 
-def _texts(element: Node) -> Iterator[Node]:
-    for part in element.parts:
-        yield from [part] if part.tag == TEXT else _texts(part)
-
-
 def _wraps_article(element: Node, page: Node) -> bool:
     """Whether a form, or a name like ``with-sidebar``, really encloses the page's content."""
     if element.tag in ("aside", "footer", "header", "nav"):
         return False
-    if not any(text.parent.tag == "h1" for text in _texts(element)):
+    if not element.has_title:
         return element.tag == "main"
-    return element.tag in ARTICLE_TAGS or 2 * _length(element) > _length(page)
-
-
-@lru_cache(maxsize=2)
-def _length(element: Node) -> int:
-    return sum(len(text.text) - text.linked for text in _texts(element))
+    return element.tag in ARTICLE_TAGS or 2 * element.length > page.length

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
 
 TEXT = "#text"
-MAX_DEPTH = 100
 
 MARKUP = re.compile(
     r"""<(?:(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)"""
@@ -59,14 +59,16 @@ class Node:
     """An element with its ``parts``, or a block of ``text`` of which ``linked`` characters link.
 
     ``times_seen`` is how often the site has that text in this place, if its wrapper doesn't tell.
+    ``length`` counts all unlinked characters within it, and ``has_title`` tells of text in an h1.
     """
 
-    __slots__ = ("tag", "label", "is_chrome", "parent", "parts", "text", "linked", "times_seen")
+    __slots__ = "tag label is_chrome parent parts text linked times_seen length has_title".split()
 
     def __init__(self, tag: str, label: str, parent: Node | None, is_chrome: bool = False) -> None:
         self.tag, self.label, self.is_chrome, self.parent = tag, label, is_chrome, parent
         self.parts: list[Node] = []
         self.text, self.linked, self.times_seen = "", 0, 0
+        self.length, self.has_title = 0, False
         if parent is not None:
             # A container without a name is known by what it starts with.
             if not parent.parts and parent.label in ("div", "section", "td"):
@@ -120,8 +122,7 @@ def parse(html: str) -> Node:
             else:
                 never_closed.add(tag)
     builder.add_text(html[at:])
-    builder.end_block()
-    return builder.root
+    return builder.finish()
 
 
 @lru_cache(maxsize=len(UNREAD))
@@ -145,7 +146,7 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
 class _Builder:
     def __init__(self) -> None:
         self.root = self.current = Node("body", "body", None)
-        self.depth = 0
+        self.open_tags: dict[str, int] = defaultdict(int)
         self.pieces: list[str] = []
         self.linked, self.in_link = 0, False
         self.muted: list[str] = []
@@ -165,6 +166,9 @@ class _Builder:
         if text := " ".join("".join(self.pieces).split()):
             block = Node(TEXT, TEXT, self.current)
             block.text, block.linked = text, min(self.linked, len(text))
+            block.length = len(text) - block.linked
+            self.current.length += block.length
+            self.current.has_title |= self.current.tag == "h1"
         self.pieces, self.linked = [], 0
 
     def open(self, tag: str, attributes: str) -> None:
@@ -174,10 +178,9 @@ class _Builder:
             self.end_block()
             while self.current.tag == "p" or self.current.tag in ENDED_BY.get(tag, ()):
                 self._leave()
-            if self.depth < MAX_DEPTH:
-                label, is_chrome = _describe(tag, attributes)
-                self.current = Node(tag, label, self.current, is_chrome)
-                self.depth += 1
+            label, is_chrome = _describe(tag, attributes)
+            self.current = Node(tag, label, self.current, is_chrome)
+            self.open_tags[tag] += 1
         elif tag == "br":
             self.pieces.append(" ")
         elif tag not in VOID:
@@ -192,7 +195,7 @@ class _Builder:
         elif tag in BLOCKS or "-" in tag:
             self.end_block()
             self.in_link = False
-            if self.current.tag == tag or any(node.tag == tag for node in self.current.lineage()):
+            if self.open_tags[tag]:
                 while self._leave() != tag:
                     pass
         else:
@@ -200,7 +203,15 @@ class _Builder:
             if tag in self.muted[-1:]:
                 self.muted.pop()
 
+    def finish(self) -> Node:
+        self.end_block()
+        while self.current is not self.root:
+            self._leave()
+        return self.root
+
     def _leave(self) -> str:
-        tag, self.current = self.current.tag, self.current.parent
-        self.depth -= 1
-        return tag
+        left, self.current = self.current, self.current.parent
+        self.current.length += left.length
+        self.current.has_title |= left.has_title
+        self.open_tags[left.tag] -= 1
+        return left.tag

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from hashlib import blake2b
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 from milepost.llm.html_tree import TEXT, Node
 
@@ -87,30 +87,35 @@ class Wrapper:
 
     def add_page(self, page: Node, count_texts: bool = True) -> None:
         self.forget_rare_names(page)
-        self._add_node(self.root, page, count_texts)
+        pairs = [(self.root, page)]
+        for pattern, node in pairs:
+            if node.text:
+                strings = {checksum(node.text): 1} if count_texts else {}
+                _add_text(pattern, len(node.text), node.linked, strings)
+            else:
+                for at, part in self._align(pattern, node.parts):
+                    pairs.append((pattern.parts[at], part))
+            pattern.count += 1
 
     def merge(self, other: Wrapper) -> None:
         self.names |= other.names
-        self._add_pattern(self.root, other.root)
+        pairs = [(self.root, other.root)]
+        for pair in pairs:
+            pairs += self._add_pattern(*pair)
 
-    def _add_node(self, pattern: Pattern, node: Node, count_texts: bool) -> None:
-        for at, part in self._align(pattern, node.parts):
-            self._add_node(pattern.parts[at], part, count_texts)
-        pattern.count += 1
-        if node.text:
-            strings = {checksum(node.text): 1} if count_texts else {}
-            _add_text(pattern, len(node.text), node.linked, strings)
-
-    def _add_pattern(self, pattern: Pattern, other: Pattern) -> None:
+    def _add_pattern(self, pattern: Pattern, other: Pattern) -> list[tuple[Pattern, Pattern]]:
+        """Merge one level, and return the pairs of parts that are left to merge."""
+        pairs = []
         for at, part in self._align(pattern, other.parts):
             pattern.parts[at].optional |= part.optional
-            self._add_pattern(pattern.parts[at], part)
+            pairs.append((pattern.parts[at], part))
         for group in other.groups():
             places = {pattern.find(part.label) for part in group} - {None}
             if group[0].repeated and places:
                 _repeat(pattern.parts, min(places), max(places))
         pattern.count += other.count
         _add_text(pattern, other.chars, other.linked, other.strings)
+        return pairs
 
     def _align(self, pattern: Pattern, sample: list[Node] | list[Pattern]) -> Iterator[tuple]:
         """Generalise ``pattern`` to accept ``sample``; yield each part with its index there."""
@@ -135,21 +140,26 @@ class Wrapper:
             missing.optional = True
 
     def to_bytes(self) -> bytes:
-        def fields(pattern: Pattern) -> list:
-            return [getattr(pattern, name) for name in Pattern.__slots__]
-
+        """The patterns are listed level by level, each with the number of its parts."""
+        patterns, rows = [self.root], []
+        for pattern in patterns:
+            *fields, parts = (getattr(pattern, name) for name in Pattern.__slots__)
+            rows.append([*fields, len(parts)])
+            patterns += parts
         names = {tag: sorted(self.names[tag]) for tag in sorted(self.names)}
-        return zlib.compress(json.dumps([self.root, self.size, names], default=fields).encode(), 1)
+        return zlib.compress(json.dumps([rows, names]).encode(), 1)
 
     @classmethod
     def from_bytes(cls, stored: bytes) -> Wrapper:
-        def pattern(fields: list) -> Pattern:
-            *plain, strings, parts = fields
-            counts = {int(text): count for text, count in strings.items()}
-            return Pattern(*plain, counts, [pattern(part) for part in parts])
-
-        root, size, names = json.loads(zlib.decompress(stored))
-        return cls(pattern(root), size, names)
+        rows, names = json.loads(zlib.decompress(stored))
+        patterns = [
+            Pattern(*plain, {int(text): count for text, count in strings.items()})
+            for *plain, strings, _ in rows
+        ]
+        bounds = accumulate((row[-1] for row in rows), initial=1)
+        for pattern, (start, end) in zip(patterns, pairwise(bounds)):
+            pattern.parts = patterns[start:end]
+        return cls(patterns[0], len(patterns), names)
 
 
 def _repeat(parts: list[Pattern], first: int, last: int) -> None:
