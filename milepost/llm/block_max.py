@@ -9,6 +9,8 @@ retrieval using block-max indexes", SIGIR 2011.
 from __future__ import annotations
 
 from collections import Counter
+from functools import cached_property
+from hashlib import blake2b
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -19,6 +21,11 @@ from milepost.llm.words import bounds_of, owners, ranges
 # Scores are rounded to this many decimals, so that equal ones tie whatever the order of their sums.
 DECIMALS = 9
 
+QUERIES_AT_ONCE = 128
+
+# For a term in more than this share of the rows, a matrix product is faster than its postings.
+DENSE_SHARE = 1 / 8
+
 
 class SparseRows(NamedTuple):
     """Row i has the positive ``weights`` of ``terms`` from ``bounds[i]`` to ``bounds[i + 1]``."""
@@ -27,16 +34,82 @@ class SparseRows(NamedTuple):
     terms: np.ndarray
     weights: np.ndarray
 
+    def between(self, start: int, end: int) -> SparseRows:
+        bounds = self.bounds[start : end + 1]
+        entries = slice(bounds[0], bounds[-1])
+        return SparseRows(bounds - bounds[0], self.terms[entries], self.weights[entries])
+
+    def only(self, is_kept: np.ndarray) -> SparseRows:
+        """The same rows with just the marked entries, in double precision."""
+        kept = np.flatnonzero(is_kept)
+        bounds = np.searchsorted(kept, self.bounds)
+        return SparseRows(bounds, self.terms[kept], self.weights[kept].astype(float))
+
+
+class LightTerms:
+    """Plain postings of the terms from ``first`` on, for the rows in the given ``order``."""
+
+    def __init__(self, rows: SparseRows, first: int, order: np.ndarray, n_places: int) -> None:
+        def entries(row: int) -> SparseRows:
+            whole = rows.between(row, row + 1)
+            return whole.only(whole.terms >= first)
+
+        sizes = np.zeros(rows.terms.max(initial=0) + 1, np.int64)
+        for row in order:
+            sizes[entries(row).terms] += 1
+        self.n_places, self.bounds = n_places, bounds_of(sizes)
+        self.is_dense = sizes > DENSE_SHARE * n_places
+        self.dense_terms = np.flatnonzero(self.is_dense)
+        self.places = np.empty(self.bounds[-1], np.min_scalar_type(n_places))
+        self.weights = np.empty(self.bounds[-1], rows.weights.dtype)
+        free = self.bounds.copy()
+        for place, row in enumerate(order):
+            _, terms, weights = entries(row)
+            self.places[free[terms]], self.weights[free[terms]] = place, weights
+            free[terms] += 1
+
+    @cached_property
+    def _matrix(self) -> np.ndarray:
+        matrix = np.zeros((len(self.dense_terms), self.n_places))
+        for line, span in zip(matrix, self._spans(self.dense_terms)):
+            line[self.places[span]] = self.weights[span]
+        return matrix
+
+    def _spans(self, terms: np.ndarray) -> list[slice]:
+        return list(map(slice, self.bounds[terms].tolist(), self.bounds[terms + 1].tolist()))
+
+    def products(self, queries: SparseRows) -> np.ndarray:
+        """What these terms add to the score of each query against each row."""
+        queries = queries.only(queries.terms < len(self.is_dense))
+        is_dense = self.is_dense[queries.terms]
+        common, rare = queries.only(is_dense), queries.only(~is_dense)
+        dense = np.zeros((len(queries.bounds) - 1, len(self.dense_terms)))
+        dense[owners(common.bounds), self.dense_terms.searchsorted(common.terms)] = common.weights
+        totals = dense @ self._matrix
+        sizes = self.bounds[rare.terms + 1] - self.bounds[rare.terms]
+        for total, (start, end) in zip(totals, pairwise(rare.bounds.tolist())):
+            if spans := self._spans(rare.terms[start:end]):
+                products = np.repeat(rare.weights[start:end], sizes[start:end])
+                products *= np.concatenate([self.weights[span] for span in spans])
+                np.add.at(total, np.concatenate([self.places[span] for span in spans]), products)
+        return totals
+
 
 class BlockMaxIndex:
-    """Finds for each query the ``k`` rows with the highest dot product; ties go to earlier rows."""
+    """Finds for each query the ``k`` rows with the highest dot product; ties go to earlier rows.
+
+    The first ``n_terms`` terms have block maxima. Any others are taken to be many and light, so
+    that their maxima would add up to no useful bound; their exact sums bound the blocks instead.
+    """
 
     def __init__(self, rows: SparseRows, n_terms: int, k: int, block_size: int = 64) -> None:
         self.k, self.block_size = k, block_size
         order = _similar_together(rows, k)
         self.n_blocks = max(1, -(-len(order) // block_size))
         self.rows = np.resize(order, (self.n_blocks, block_size))
+        self.light = LightTerms(rows, n_terms, order, self.rows.size)
 
+        rows = rows.only(rows.terms < n_terms)
         lengths = np.diff(rows.bounds)[order]
         entries = ranges(rows.bounds[order], lengths)
         block, place = np.divmod(owners(bounds_of(lengths)), block_size)
@@ -50,9 +123,17 @@ class BlockMaxIndex:
 
     def search(self, queries: SparseRows) -> tuple[np.ndarray, np.ndarray]:
         """Each query's rows and scores, best first. Where too few share a term, -1 and 0 follow."""
-        ceilings = np.zeros((len(queries.bounds) - 1, self.n_blocks))
+        starts = range(0, max(len(queries.bounds) - 1, 1), QUERIES_AT_ONCE)
+        found = [self._search(queries.between(at, at + QUERIES_AT_ONCE)) for at in starts]
+        rows, scores = zip(*found)
+        return np.vstack(rows), np.vstack(scores)
+
+    def _search(self, queries: SparseRows) -> tuple[np.ndarray, np.ndarray]:
+        light = self.light.products(queries).reshape(-1, self.n_blocks, self.block_size)
+        queries = queries.only(queries.terms < len(self.maxima))
+        ceilings = light.max(axis=2)
         for ceiling, (start, end) in zip(ceilings, pairwise(queries.bounds.tolist())):
-            ceiling[:] = queries.weights[start:end] @ self.maxima[queries.terms[start:end]]
+            ceiling += queries.weights[start:end] @ self.maxima[queries.terms[start:end]]
         best_rows = np.full((len(ceilings), self.k), -1)
         best_scores = np.zeros(best_rows.shape)
         active = np.arange(len(ceilings))
@@ -61,7 +142,8 @@ class BlockMaxIndex:
             active = active[(ceiling > 0) & (ceiling + 10**-DECIMALS >= best_scores[active, -1])]
             if not len(active):
                 break
-            scores = np.hstack([best_scores[active], self._score(queries, active, blocks[active])])
+            scores = self._score(queries, active, blocks[active]) + light[active, blocks[active]]
+            scores = np.hstack([best_scores[active], scores.round(DECIMALS)])
             rows = np.hstack([best_rows[active], self.rows[blocks[active]]])
             top = np.lexsort((rows, -scores))[:, : self.k]
             best_scores[active] = np.take_along_axis(scores, top, axis=1)
@@ -78,7 +160,7 @@ class BlockMaxIndex:
         products = np.repeat(queries.weights[entries], sizes) * self.weights[postings]
         slots = np.repeat(query, sizes) * self.block_size + self.places[postings]
         totals = np.bincount(slots, products, len(active) * self.block_size)
-        return totals.reshape(-1, self.block_size).round(DECIMALS)
+        return totals.reshape(-1, self.block_size)
 
 
 def _similar_together(rows: SparseRows, k: int) -> np.ndarray:
@@ -89,7 +171,7 @@ def _similar_together(rows: SparseRows, k: int) -> np.ndarray:
     keys, seen = {}, Counter()
     for row, (start, end) in enumerate(pairwise(rows.bounds.tolist())):
         terms, weights = rows.terms[start:end], rows.weights[start:end]
-        content = terms.tobytes() + weights.tobytes()
+        content = blake2b(terms.tobytes() + weights.tobytes(), digest_size=16).digest()
         seen[content] += 1
         if seen[content] <= k:
             keys[row] = terms[np.argsort(-weights, kind="stable")[:3]].tolist()

@@ -1,15 +1,16 @@
 """Scoring toxicity by the labelled documents that a text is most like.
 
 A few abusive words hardly move the cosine of two long texts, which topic and language dominate. So
-the TF-IDF space has one dimension for each word that marks toxic examples, and one for all other
-words together. A vector then tells which markers a text uses, and how densely.
+the TF-IDF space has a full dimension for each word or word prefix that marks toxic examples, while
+all other words together weigh as much as one term. Part of that weight goes to a dimension that
+they share, and the rest to one for each word. A vector then tells which markers a text uses, how
+densely, and among which words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -25,15 +26,23 @@ from milepost.llm.runtime import (
     list_array,
     map_batches,
     struct_array,
+    sum_batches,
     text_slices,
     whole_text,
     with_fields,
 )
-from milepost.llm.words import Words, bounds_of, owners, sums
+from milepost.llm.words import Words, bounds_of, hash_spans, owners, sums
 from milepost.scratch import materialize, scratch_scope
 
 OTHER_WORDS = 0
 CALIBRATE_ONE_IN = 5
+EXAMPLES_AT_ONCE = 1024
+
+# The forms of an inflected word pool their counts under a prefix of one of these lengths.
+PREFIX_CHARS = range(4, 9)
+
+# The share of the other words' squared weight that lies in their own dimensions.
+OWN_SHARE = 0.25
 
 # A marker is this many times as common in toxic as in clean examples, by a G-test at p < 0.001.
 MIN_LIFT, MIN_G = 4, 10.83
@@ -41,10 +50,43 @@ MIN_LIFT, MIN_G = 4, 10.83
 # The intercept and the weights of toxic and clean votes from which calibration starts.
 UNCALIBRATED = np.array([-1.0, 8.0, -8.0])
 
-TERM_COUNTS = "terms array<int>, counts array<long>"
+TERM_COUNTS = "terms array<int>, counts array<int>"
 VERDICT = "score double, evidence array<struct<doc_id long, similarity double, toxic int>>"
 
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """After ``OTHER_WORDS``, the terms are the hashed ``markers``, best first, and ``words``."""
+
+    markers: pd.Index
+    words: pd.Index
+
+    @property
+    def first_word(self) -> int:
+        return len(self.markers) + 1
+
+    def count(self, texts: pa.Array) -> pa.StructArray:
+        """How often each text has each term.
+
+        A word counts as the strongest marker among itself and its prefixes, or else as one of the
+        others. Only the words of examples can be shared with one, so only they have own terms.
+        """
+        words = Words.terms(texts)
+        n_terms, text = self.first_word + len(self.words), owners(words.bounds)
+        hashes, sources = _words_and_prefixes(words)
+        ranks = self.markers.get_indexer(hashes) + 1
+        strongest = np.full(len(text), self.first_word)
+        np.minimum.at(strongest, sources[ranks > 0], ranks[ranks > 0])
+        is_other = strongest == self.first_word
+        word = self.words.get_indexer(hashes[: len(text)][is_other])
+        full = text * n_terms + np.where(is_other, OTHER_WORDS, strongest)
+        own = (text[is_other] * n_terms + self.first_word + word)[word >= 0]
+        cells, counts = np.unique(np.concatenate([full, own]), return_counts=True)
+        bounds = np.searchsorted(cells, np.arange(len(texts) + 1) * n_terms)
+        terms, counts = (cells % n_terms).astype(np.int32), counts.astype(np.int32)
+        return struct_array(terms=list_array(bounds, terms), counts=list_array(bounds, counts))
+
+
 @dataclass(frozen=True)
 class Voters:
     """Indexed examples, in order of their ids."""
@@ -54,15 +96,14 @@ class Voters:
     labels: np.ndarray
 
     @classmethod
-    def of(cls, examples: pa.Table, idf: np.ndarray, neighbours: int) -> Voters:
-        vectors = tf_idf(examples["counts"].combine_chunks(), idf)
-        index = BlockMaxIndex(vectors, len(idf), neighbours)
+    def of(cls, examples: pa.Table, idf: np.ndarray, first_word: int, neighbours: int) -> Voters:
+        index = BlockMaxIndex(_vectors(examples, idf, first_word), first_word, neighbours)
         return cls(index, examples["doc_id"].to_numpy(), examples["label"].to_numpy())
 
     def vote(self, vectors: SparseRows) -> tuple[np.ndarray, pa.ListArray]:
         """For each vector: 1, the toxic and the clean votes; and the examples that cast them."""
         rows, cosines = self.index.search(vectors)
-        found = rows >= 0
+        found, cosines = rows >= 0, np.minimum(cosines, 1)
         is_toxic = np.zeros(rows.shape, bool)
         is_toxic[found] = self.labels[rows[found]]
         weights = cosines**2 / self.index.k
@@ -75,13 +116,14 @@ class Voters:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    markers: np.ndarray
+    vocabulary: Vocabulary
     idf: np.ndarray
     voters: Voters
     calibration: np.ndarray
 
     def assess(self, texts: pa.Array) -> pa.StructArray:
-        votes, evidence = self.voters.vote(tf_idf(count_terms(self.markers, texts), self.idf))
+        vectors = tf_idf(self.vocabulary.count(texts), self.idf, self.vocabulary.first_word)
+        votes, evidence = self.voters.vote(vectors)
         score = np.where(votes[:, 1:].any(axis=1), sigmoid(votes @ self.calibration), 0.0)
         return struct_array(score=score, evidence=evidence)
 
@@ -95,10 +137,10 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` documents with a ``labels.toxic``, drawn by hash.
 
-    The two limits bound the model, which every task gets. Document frequencies are counted over
-    all of ``docs``. A fifth of the examples have no say in the markers, and the votes of the rest
-    on them calibrate the score. Equal texts with one label are one example; null, repeated and
-    contradictory labels are treated as in ``usable_labels``.
+    Every task gets the model, which holds all words of the examples. Document frequencies are
+    counted over all of ``docs``. A fifth of the examples have no say in the markers, and the votes
+    of the rest on them calibrate the score. Equal texts with one label are one example; null,
+    repeated and contradictory labels are treated as in ``usable_labels``.
     """
     drawn = usable_labels(labels, "toxic").orderBy(F.xxhash64("doc_id")).limit(max_examples)
     labelled = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
@@ -107,16 +149,19 @@ def fit_toxicity(
     with scratch_scope(docs.sparkSession):
         labelled = materialize(labelled.withColumn("calibrates", calibrates))
         markers = _choose_markers(labelled.where(~F.col("calibrates")), max_markers)
-        counts = from_text(docs, partial(count_terms, markers), TERM_COUNTS).alias("counts")
+        others = np.setdiff1d(_all_words(labelled), markers)
+        vocabulary = Vocabulary(pd.Index(markers), pd.Index(others))
+        counts = from_text(docs, vocabulary.count, TERM_COUNTS).alias("counts")
         counted = labelled.select("doc_id", "label", "calibrates", counts)
         examples = counted.orderBy(counted.columns).limit(max_examples).toArrow()
-    idf = _inverse_frequencies(docs.select(counts), len(markers) + 1)
+    idf, first_word = _inverse_frequencies(docs, vocabulary), vocabulary.first_word
 
     held = examples["calibrates"].to_numpy()
-    trial, others = examples.filter(held), Voters.of(examples.filter(~held), idf, neighbours)
-    votes, _ = others.vote(tf_idf(trial["counts"].combine_chunks(), idf))
-    calibration = _calibrate(votes, trial["label"].to_numpy())
-    return ToxicityModel(markers, idf, Voters.of(examples, idf, neighbours), calibration)
+    trial = _vectors(examples.filter(held), idf, first_word)
+    votes, _ = Voters.of(examples.filter(~held), idf, first_word, neighbours).vote(trial)
+    calibration = _calibrate(votes, examples["label"].to_numpy()[held])
+    voters = Voters.of(examples, idf, first_word, neighbours)
+    return ToxicityModel(vocabulary, idf, voters, calibration)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -134,24 +179,58 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(from_text(docs, model.assess, VERDICT)["score"] < threshold)
 
 
-def count_terms(markers: np.ndarray, texts: pa.Array) -> pa.StructArray:
-    """How often each text has each term. Term i + 1 is the word with the hash ``markers[i]``."""
-    words = Words.terms(texts)
-    n_terms = len(markers) + 1
-    terms = pd.Index(markers).get_indexer(words.hashes()) + 1
-    cells, counts = np.unique(owners(words.bounds) * n_terms + terms, return_counts=True)
-    bounds = np.searchsorted(cells, np.arange(len(texts) + 1) * n_terms)
-    terms = (cells % n_terms).astype(np.int32)
-    return struct_array(terms=list_array(bounds, terms), counts=list_array(bounds, counts))
+def tf_idf(counted: pa.StructArray, idf: np.ndarray, first_word: int) -> SparseRows:
+    """Vectors of length 1 with the weights (1 + ln tf) * idf.
 
-
-def tf_idf(counted: pa.StructArray, idf: np.ndarray) -> SparseRows:
-    """Vectors of length 1 with the weights (1 + ln tf) * idf."""
+    The terms from ``first_word`` on are scaled down to take ``OWN_SHARE`` of ``OTHER_WORDS``.
+    """
     terms, counts = counted.flatten()
     bounds = bounds_of(terms.value_lengths().to_numpy())
-    terms = terms.flatten().to_numpy()
-    weights = (1 + np.log(counts.flatten().to_numpy())) * idf[terms]
-    return SparseRows(bounds, terms, weights / np.sqrt(sums(bounds, weights**2))[owners(bounds)])
+    terms, text = terms.flatten().to_numpy(), owners(bounds)
+    squares = ((1 + np.log(counts.flatten().to_numpy())) * idf[terms]) ** 2
+    is_own, is_shared = terms >= first_word, terms == OTHER_WORDS
+    own, shared = sums(bounds, squares * is_own), sums(bounds, squares * is_shared)
+    squares[is_own] *= OWN_SHARE * shared[text[is_own]] / own[text[is_own]]
+    squares[is_shared] *= 1 - OWN_SHARE
+    weights = np.sqrt(squares / sums(bounds, squares)[text])
+    return SparseRows(bounds, terms, weights.astype(np.float32))
+
+
+def _vectors(examples: pa.Table, idf: np.ndarray, first_word: int) -> SparseRows:
+    """``tf_idf`` of a few examples at a time, so that NumPy's temporaries stay small."""
+    counted = [batch["counts"] for batch in examples.to_batches(EXAMPLES_AT_ONCE)]
+    counted = counted or [examples["counts"].combine_chunks()]
+    bounds, terms, weights = zip(*(tf_idf(each, idf, first_word) for each in counted))
+    lengths = np.concatenate([np.diff(each) for each in bounds])
+    return SparseRows(bounds_of(lengths), np.concatenate(terms), np.concatenate(weights))
+
+
+def _words_and_prefixes(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words and then of their proper prefixes, and the word that each is of."""
+    longer, ends = np.arange(len(words.starts)), words.starts
+    hashes, sources = [words.hashes()], [longer]
+    for chars in range(1, PREFIX_CHARS.stop):
+        ends = ends + 1
+        while (in_character := words.data[ends] >> 6 == 0b10).any():
+            ends += in_character
+        goes_on = ends < words.ends[longer]
+        longer, ends = longer[goes_on], ends[goes_on]
+        if chars in PREFIX_CHARS:
+            # Inverted, so that a prefix differs from the word with the same letters.
+            hashes.append(~hash_spans(words.data, words.starts[longer], ends))
+            sources.append(longer)
+    return np.concatenate(hashes), np.concatenate(sources)
+
+
+def _all_words(examples: DataFrame) -> np.ndarray:
+    def of_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in text_slices(batch["text"]):
+                hashes = pd.unique(Words.terms(texts).hashes())
+                yield pa.record_batch({"word": hashes.view(np.int64)})
+
+    words = map_batches(examples.select("text"), of_slices, "word long").distinct()
+    return words.toArrow()["word"].to_numpy().view(np.uint64)
 
 
 def _choose_markers(examples: DataFrame, most: int) -> np.ndarray:
@@ -177,25 +256,32 @@ def _log_likelihood(hits: Column, trials: int) -> Column:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each slice of examples, how many toxic and clean ones have each word."""
+    """For each slice of examples, how many toxic and clean ones have each word and prefix."""
     for batch in batches:
         labels = batch["label"].to_numpy()
         for texts in text_slices(batch["text"], 2**22):
             words = Words.terms(texts)
-            codes, hashes = pd.factorize(words.hashes())
-            code, text = np.divmod(pd.unique(codes * len(texts) + owners(words.bounds)), len(texts))
+            terms, sources = _words_and_prefixes(words)
+            codes, hashes = pd.factorize(terms)
+            text = owners(words.bounds)[sources]
+            code, text = np.divmod(pd.unique(codes * len(texts) + text), len(texts))
             counts = np.bincount(2 * code + labels[text], minlength=2 * len(hashes))
             clean, toxic = counts[0::2], counts[1::2]
             yield pa.record_batch({"word": hashes.view(np.int64), "toxic": toxic, "clean": clean})
             labels = labels[len(texts) :]
 
 
-def _inverse_frequencies(counted: DataFrame, n_terms: int) -> np.ndarray:
+def _inverse_frequencies(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     """One extra term that every document gets tells their number."""
-    terms = counted.select(F.explode(F.array_append("counts.terms", n_terms)).alias("term"))
-    frequencies = np.zeros(n_terms + 1)
-    for term, count in terms.groupBy("term").count().collect():
-        frequencies[term] = count
+    n_terms = vocabulary.first_word + len(vocabulary.words)
+
+    def of_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in batches:
+            for texts in text_slices(batch["text"]):
+                terms = vocabulary.count(texts).field("terms").flatten().to_numpy()
+                yield np.append(np.bincount(terms, minlength=n_terms), len(texts))
+
+    frequencies = sum_batches(docs.select(whole_text().alias("text")), of_slices, n_terms + 1)
     return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))
 
 

@@ -43,6 +43,13 @@ def test_search_equals_brute_force(count, k):
     assert (found == np.where(scores > 0, nearest, -1)).all()
 
 
+def test_light_terms_count_like_all_others():
+    rows, queries = sparse(unit_vectors(700, 1)), sparse(unit_vectors(200, 2))
+    found, scores = BlockMaxIndex(rows, 2, 7, block_size=16).search(queries)
+    expected, cosines = BlockMaxIndex(rows, 40, 7, block_size=16).search(queries)
+    assert (found == expected).all() and scores == pytest.approx(cosines)
+
+
 def test_most_blocks_are_never_scored(monkeypatch):
     index, visits = BlockMaxIndex(sparse(unit_vectors(2000, 1)), 40, 3, block_size=8), []
     score = index._score
@@ -83,6 +90,26 @@ def test_unlabelled_documents_are_scored_well_with_evidence(spark):
     assert kept.schema == docs.schema and kept.count() == sum(row.score < 0.5 for row in got)
 
 
+def test_texts_without_markers_get_their_nearest_examples(spark):
+    writer = Writer(7)
+    texts = [writer.prose(80) for _ in range(60)]
+    docs = documents(spark, [*enumerate(texts), (100, f"{texts[41]} more"), (101, texts[57][20:])])
+    model = fit_toxicity(docs, frame(spark, [(n, 0) for n in range(60)], LABELS))
+    got = score_toxicity(docs, model).collect()
+    assert [row.evidence[0].doc_id for row in got] == [*range(60), 41, 57]
+
+
+def test_rare_forms_of_an_insult_pool_their_counts(spark):
+    writer = Writer(8)
+    texts = [writer.prose(80) for _ in range(360)]
+    # An invented insult, with another ending in every text.
+    texts[::6] = [f"{text} blörf{n}a blörf{n}en" for n, text in enumerate(texts[::6])]
+    docs = documents(spark, list(enumerate(texts)))
+    model = fit_toxicity(docs, frame(spark, [(n, int(n % 6 == 0)) for n in range(300)], LABELS))
+    unseen = score_toxicity(docs, model).collect()[300:]
+    assert [row.doc_id for row in unseen if row.score >= 0.5] == list(range(300, 360, 6))
+
+
 @pytest.mark.parametrize("rows", [[], ODD_DOCUMENTS], ids=["no documents", "no labels"])
 def test_without_examples_nothing_is_toxic(spark, rows):
     docs = documents(spark, rows)
