@@ -1,7 +1,8 @@
-"""What a stream remembers per key, in Spark's state store. A batch touches only its own keys."""
+"""What a stream remembers per key, in Spark's state store."""
 
 from __future__ import annotations
 
+import json
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
@@ -17,6 +18,12 @@ from milepost.shipping import ship_library
 
 REMEMBERED = "remembered"
 
+# Spark builds several pandas frames for each group of a stateful function, which costs far more
+# than a key's own work. So keys share groups. A checkpoint holds only for the number it began with.
+STATE_GROUPS = 2**13
+
+KEEP_NULLS = {"ignoreNullFields": "false"}
+
 Fact = tuple[int, ...]
 Rule = Callable[[tuple, list[Fact]], Iterable[Fact]]
 
@@ -54,45 +61,57 @@ def keyed_changes(facts: DataFrame, keys: Sequence[str], condense: Rule, derive:
     Each row of ``facts`` has the keys and a ``fact``, an array of whole numbers. From a key's
     sorted, distinct facts, ``condense`` picks those that can still matter, and ``derive`` computes
     the results from these. Facts are condensed before the shuffle too, which thins out a hot key.
+    Keys are stored in ``STATE_GROUPS`` groups by their hash, and a batch touches only its groups.
     """
     ship_library(facts.sparkSession)
-    facts = facts.select(*keys, F.col("fact").cast("array<bigint>"))
-    thinned = facts.mapInArrow(partial(_thin_out, condense), facts.schema)
-    return thinned.groupBy(*keys).applyInPandasWithState(
-        partial(_update, keys, condense, derive),
-        f"{facts.select(*keys).schema.toNullable().toDDL()}, result array<bigint>, change bigint",
-        "facts array<array<bigint>>",
+    key_type = facts.select(*keys).schema.toNullable()
+    as_text = facts.select(
+        F.to_json(F.struct(*keys), KEEP_NULLS).alias("key"),
+        F.to_json(F.col("fact").cast("array<bigint>")).alias("fact"),
+    )
+    thinned = as_text.mapInArrow(partial(_thin_out, condense), as_text.schema)
+    grouped = thinned.withColumn("group", F.pmod(F.xxhash64("key"), STATE_GROUPS)).groupBy("group")
+    changes = grouped.applyInPandasWithState(
+        partial(_update, condense, derive),
+        "key string, result array<bigint>, change bigint",
+        "facts_by_key string",
         "update",
         GroupStateTimeout.NoTimeout,
     )
+    changes = changes.where("change != 0").withColumn("key", F.from_json("key", key_type))
+    return changes.select("key.*", "result", "change")
+
+
+def _key_values(key: str) -> tuple:
+    return tuple(json.loads(key).values())
 
 
 def _thin_out(condense: Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         by_key = defaultdict(dict)
-        for row, (*key, fact) in enumerate(zip(*batch.to_pydict().values())):
-            by_key[tuple(key)][tuple(fact)] = row
+        for row, (key, fact) in enumerate(zip(*batch.to_pydict().values())):
+            by_key[_key_values(key)][tuple(json.loads(fact))] = row
         rows = [own[fact] for key, own in by_key.items() for fact in condense(key, sorted(own))]
         yield batch.take(rows)
 
 
 def _update(
-    keys: Sequence[str],
-    condense: Rule,
-    derive: Rule,
-    key: tuple,
-    arrived: Iterator[pd.DataFrame],
-    state: GroupState,
+    condense: Rule, derive: Rule, _: tuple, arrived: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    before = [tuple(fact) for fact in state.get[0]] if state.exists else []
-    after = before
+    held, earlier = json.loads(state.get[0]) if state.exists else {}, {}
     for rows in arrived:
-        new = {tuple(fact.tolist()) for fact in rows["fact"]}
-        after = list(condense(key, sorted(new.union(after))))
-    if after == before:
-        return
-    state.update(([list(fact) for fact in after],))
-    changes = Counter(derive(key, after))
-    changes.subtract(derive(key, before))
-    if changed := [(*key, list(result), change) for result, change in changes.items() if change]:
-        yield pd.DataFrame(changed, columns=[*keys, "result", "change"])
+        by_key = defaultdict(set)
+        for key, fact in zip(rows["key"].tolist(), rows["fact"].tolist()):
+            by_key[key].add(tuple(json.loads(fact)))
+        for key, new in by_key.items():
+            known = [tuple(fact) for fact in held.get(key, ())]
+            values, _ = earlier.setdefault(key, (_key_values(key), known))
+            held[key] = list(condense(values, sorted(new.union(known))))
+    changed = []
+    for key, (values, before) in earlier.items():
+        changes = Counter(derive(values, held[key]))
+        changes.subtract(derive(values, before))
+        changed += [(key, list(result), change) for result, change in changes.items() if change]
+    stored = json.dumps(held, separators=(",", ":"))
+    state.update((stored,))
+    yield pd.DataFrame(changed, columns=["key", "result", "change"])

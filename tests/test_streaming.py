@@ -15,6 +15,7 @@ from milepost.ml.scoring import score_reports
 from milepost.plain_sql import plain_sql
 from milepost.sources.datasets import read_dataset
 from milepost.streaming import alerts, counts, dashboard, intake, scoring
+from milepost.streaming import state as keyed_state
 from milepost.streaming.job import StreamJob
 from milepost.streaming.tables import MergedTable
 from tests.support import (
@@ -151,6 +152,21 @@ def test_a_batch_does_not_read_the_history(spark, workspace, tmp_path, kind):
     assert len(list(state)) == 2 and spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_many_keys_share_few_groups_of_state(workspace, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_state, "STATE_GROUPS", 4, raising=False)
+    cities = ['a "b", \\c', "", "null", "Ünï\n😀"]
+    feed = [
+        message(2**60 + n, str(n % 70), city=cities[n % 4], start_time=START + timedelta(n // 20))
+        for n in range(200)
+    ]
+    job = alerts.CityBursts(workspace)
+    query = job.follow(write_datasets(tmp_path / "inbox", accident_feed=feed), 2, availableNow=True)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 4
+    got = job.result().select("city", "accident_count", "report_count").collect()
+    assert sorted(got) == sorted((city, 5, 5) for city in cities * 10)
+
+
 def test_the_dashboard_follows_revisions_across_a_crash(spark, workspace, tmp_path):
     inbox, later = tmp_path / "inbox", START + timedelta(hours=1)
     first = [message(1, "a", later, severity=4), message(2, "b"), message(3, None)]
