@@ -22,6 +22,9 @@ REMEMBERED = "remembered"
 # than a key's own work. So keys share groups. A checkpoint holds only for the number it began with.
 STATE_GROUPS = 2**13
 
+# A worker holds back all new states until its function has put out a full Arrow batch of rows.
+STATE_BYTES_PER_ROW, GROUP_OVERHEAD_BYTES = 2**10, 2**14
+
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
 Fact = tuple[int, ...]
@@ -114,4 +117,7 @@ def _update(
         changed += [(key, list(result), change) for result, change in changes.items() if change]
     stored = json.dumps(held, separators=(",", ":"))
     state.update((stored,))
+    # Rows without a change make the worker hand over its states however rare results are.
+    fewest_rows = (GROUP_OVERHEAD_BYTES + len(stored)) // STATE_BYTES_PER_ROW
+    changed += [(None, None, 0)] * (fewest_rows - len(changed))
     yield pd.DataFrame(changed, columns=["key", "result", "change"])
