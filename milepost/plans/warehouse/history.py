@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milepost.operators import running
@@ -18,32 +18,63 @@ VERSION_COLUMNS = (
     "version", "message_id", "valid_from", "valid_to", "is_current", "changed_columns"
 )
 
+# An accident with more reports than this is spread over tasks.
+MOST_REPORTS_IN_ONE_TASK = 20_000
+
 
 def versions(accidents: DataFrame, messages: DataFrame) -> DataFrame:
     """Each report that differs from its accident's report before, with the ``VERSION_COLUMNS``.
 
-    A stored accident comes before all messages. One with very many of them is spread over tasks.
+    A stored accident comes before all messages. One with very many of them is spread over tasks,
+    which takes several passes. The reports of all others are brought together by a single shuffle.
     """
-    revisions = messages.where(F.isnotnull("id")).dropDuplicates(["message_id"])
-    reports = materialize(revisions.unionByName(accidents, allowMissingColumns=True))
-    previous = running.greatest(F.struct(*FEED_ORDER, *COLUMNS))
-    steps = running.with_preceding(reports, ["id"], FEED_ORDER, previous=previous)
+    revisions = materialize(messages.where(F.isnotnull("id")).dropDuplicates(["message_id"]))
+    reports = revisions.unionByName(accidents, allowMissingColumns=True)
+    sizes = reports.groupBy(F.col("id").alias("crowded_id")).count()
+    crowded = F.broadcast(materialize(sizes.where(F.col("count") > MOST_REPORTS_IN_ONE_TASK)))
+    is_crowded = F.col("id").eqNullSafe(F.col("crowded_id"))
+    parts = (
+        _versions_in_one_task(reports.join(crowded, is_crowded, "left_anti")),
+        _versions_across_tasks(materialize(reports.join(crowded, is_crowded, "left_semi"))),
+    )
+    few, many = (
+        part.withColumn("is_current", F.isnull("valid_to")).select(*VERSION_COLUMNS, *COLUMNS)
+        for part in parts
+    )
+    return few.union(many)
+
+
+def _openings(steps: DataFrame) -> DataFrame:
+    """The reports that differ from their ``previous`` one, with their ``changed_columns``."""
     differences = ", ".join(f"if({name} <=> previous.{name}, NULL, '{name}')" for name in COLUMNS)
     changed = F.expr(f"if(previous IS NULL, array(), array_compact(array({differences})))")
-    openings = steps.withColumn("changed_columns", changed).where(
-        F.isnull("previous") | (F.size("changed_columns") > 0)
+    opens = F.isnull("previous") | (F.size("changed_columns") > 0)
+    return steps.withColumn("changed_columns", changed).where(opens).drop("previous")
+
+
+def _versions_in_one_task(reports: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("id").orderBy(*FEED_ORDER)
+    # Column by column, because a struct to lag would be built first and shuffled beside them.
+    previous = F.struct(*(F.lag(name).over(in_order).alias(name) for name in COLUMNS))
+    steps = reports.withColumn("previous", F.when(F.row_number().over(in_order) > 1, previous))
+    return _openings(steps).select(
+        "*",
+        F.row_number().over(in_order).alias("version"),
+        F.col("received_at").alias("valid_from"),
+        F.lead("received_at").over(in_order).alias("valid_to"),
     )
+
+
+def _versions_across_tasks(reports: DataFrame) -> DataFrame:
+    previous = running.greatest(F.struct(*FEED_ORDER, *COLUMNS))
+    steps = running.with_preceding(reports, ["id"], FEED_ORDER, previous=previous)
     counted = running.with_preceding(
-        materialize(openings.drop("previous")), ["id"], FEED_ORDER, earlier=running.total(F.lit(1))
+        materialize(_openings(steps)), ["id"], FEED_ORDER, earlier=running.total(F.lit(1))
     )
     counted = materialize(counted.withColumnRenamed("received_at", "valid_from"))
     ends = counted.selectExpr("id", "int(earlier) AS version", "valid_from AS valid_to")
-    return (
-        counted.withColumn("version", (F.col("earlier") + 1).cast("int"))
-        .join(ends, ["id", "version"], "left")
-        .withColumn("is_current", F.isnull("valid_to"))
-        .select(*VERSION_COLUMNS, *COLUMNS)
-    )
+    numbered = counted.withColumn("version", (F.col("earlier") + 1).cast("int"))
+    return numbered.join(ends, ["id", "version"], "left")
 
 
 def as_known_at(history: DataFrame, moment: datetime | str) -> DataFrame:
