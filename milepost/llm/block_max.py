@@ -24,7 +24,7 @@ DECIMALS = 9
 QUERIES_AT_ONCE = 128
 
 # For a term in more than this share of the rows, a matrix product is faster than its postings.
-DENSE_SHARE = 1 / 8
+DENSE_SHARE = 1 / 16
 
 
 class SparseRows(NamedTuple):
@@ -70,36 +70,55 @@ class LightTerms:
 
     @cached_property
     def _matrix(self) -> np.ndarray:
-        matrix = np.zeros((len(self.dense_terms), self.n_places))
-        for line, span in zip(matrix, self._spans(self.dense_terms)):
+        matrix = np.zeros((self.n_places, len(self.dense_terms)), self.weights.dtype)
+        for line, span in zip(matrix.T, self._spans(self.dense_terms)):
             line[self.places[span]] = self.weights[span]
         return matrix
 
     def _spans(self, terms: np.ndarray) -> list[slice]:
         return list(map(slice, self.bounds[terms].tolist(), self.bounds[terms + 1].tolist()))
 
-    def products(self, queries: SparseRows) -> np.ndarray:
-        """What these terms add to the score of each query against each row."""
+    def products(self, queries: SparseRows, rare: np.ndarray, rough: np.ndarray) -> np.ndarray:
+        """Work out what these terms add to the score of each query against each row.
+
+        ``rare`` is filled with the sums over postings, and ``rough`` with those over dense terms
+        in the weights' own precision. Returns the queries' dense weights, for ``exactly``.
+        """
         queries = queries.only(queries.terms < len(self.is_dense))
         is_dense = self.is_dense[queries.terms]
-        common, rare = queries.only(is_dense), queries.only(~is_dense)
+        common, others = queries.only(is_dense), queries.only(~is_dense)
         dense = np.zeros((len(queries.bounds) - 1, len(self.dense_terms)))
         dense[owners(common.bounds), self.dense_terms.searchsorted(common.terms)] = common.weights
-        totals = dense @ self._matrix
-        sizes = self.bounds[rare.terms + 1] - self.bounds[rare.terms]
-        for total, (start, end) in zip(totals, pairwise(rare.bounds.tolist())):
-            if spans := self._spans(rare.terms[start:end]):
-                products = np.repeat(rare.weights[start:end], sizes[start:end])
-                products *= np.concatenate([self.weights[span] for span in spans])
-                np.add.at(total, np.concatenate([self.places[span] for span in spans]), products)
-        return totals
+        np.matmul(dense.astype(rough.dtype), self._matrix.T, out=rough)
+        sizes = self.bounds[others.terms + 1] - self.bounds[others.terms]
+        for total, (start, end) in zip(rare, pairwise(others.bounds.tolist())):
+            spans = self._spans(others.terms[start:end])
+            products = np.repeat(others.weights[start:end], sizes[start:end])
+            products *= _joined(self.weights, spans)
+            total.fill(0)
+            np.add.at(total, _joined(self.places, spans).astype(np.intp), products)
+        return dense
+
+    @property
+    def error(self) -> float:
+        """The largest share by which rounding can put a rough sum off."""
+        return (len(self.dense_terms) + 2) * float(np.finfo(self.weights.dtype).eps)
+
+    def exactly(self, dense: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """In double precision, the sums over dense terms for pairs of a query and a place."""
+        return np.einsum("ij,ij->i", dense, self._matrix[places])
+
+
+def _joined(values: np.ndarray, spans: list[slice]) -> np.ndarray:
+    """Many short spans are joined faster as bytes than as arrays."""
+    return np.frombuffer(b"".join(map(memoryview(values).__getitem__, spans)), values.dtype)
 
 
 class BlockMaxIndex:
     """Finds for each query the ``k`` rows with the highest dot product; ties go to earlier rows.
 
     The first ``n_terms`` terms have block maxima. Any others are taken to be many and light, so
-    that their maxima would add up to no useful bound; their exact sums bound the blocks instead.
+    that their maxima would add up to no useful bound; their sums bound the blocks instead.
     """
 
     def __init__(self, rows: SparseRows, n_terms: int, k: int, block_size: int = 64) -> None:
@@ -124,14 +143,24 @@ class BlockMaxIndex:
     def search(self, queries: SparseRows) -> tuple[np.ndarray, np.ndarray]:
         """Each query's rows and scores, best first. Where too few share a term, -1 and 0 follow."""
         starts = range(0, max(len(queries.bounds) - 1, 1), QUERIES_AT_ONCE)
-        found = [self._search(queries.between(at, at + QUERIES_AT_ONCE)) for at in starts]
+        shape = (min(len(queries.bounds) - 1, QUERIES_AT_ONCE), self.rows.size)
+        room = np.empty(shape), np.empty(shape, self.light.weights.dtype)
+        found = [self._search(queries.between(at, at + QUERIES_AT_ONCE), room) for at in starts]
         rows, scores = zip(*found)
         return np.vstack(rows), np.vstack(scores)
 
-    def _search(self, queries: SparseRows) -> tuple[np.ndarray, np.ndarray]:
-        light = self.light.products(queries).reshape(-1, self.n_blocks, self.block_size)
+    def _search(
+        self, queries: SparseRows, room: tuple[np.ndarray, np.ndarray]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        light = [each[: len(queries.bounds) - 1] for each in room]
+        dense = self.light.products(queries, *light)
+        rare, rough = (each.reshape(-1, self.n_blocks, self.block_size) for each in light)
+        ceilings = np.empty(rare.shape[:2])
+        for ceiling, own_rare, own_rough in zip(ceilings, rare, rough):
+            (own_rare + own_rough).max(axis=1, out=ceiling)
+        ceilings *= 1 + self.light.error
+        doubt = 2 * (self.light.error * ceilings.max(initial=0) + 10**-DECIMALS)
         queries = queries.only(queries.terms < len(self.maxima))
-        ceilings = light.max(axis=2)
         for ceiling, (start, end) in zip(ceilings, pairwise(queries.bounds.tolist())):
             ceiling += queries.weights[start:end] @ self.maxima[queries.terms[start:end]]
         best_rows = np.full((len(ceilings), self.k), -1)
@@ -142,12 +171,25 @@ class BlockMaxIndex:
             active = active[(ceiling > 0) & (ceiling + 10**-DECIMALS >= best_scores[active, -1])]
             if not len(active):
                 break
-            scores = self._score(queries, active, blocks[active]) + light[active, blocks[active]]
-            scores = np.hstack([best_scores[active], scores.round(DECIMALS)])
-            rows = np.hstack([best_rows[active], self.rows[blocks[active]]])
+            visited = active, blocks[active]
+            known = self._score(queries, *visited) + rare[visited]
+            scores = known + rough[visited]
+            # Only scores that may be among the best are worked out in full.
+            may_gain = scores.max(axis=1) >= best_scores[active, -1] - doubt
+            if not may_gain.any():
+                continue
+            gaining, known, scores = active[may_gain], known[may_gain], scores[may_gain]
+            last = np.sort(np.hstack([best_scores[gaining], scores]))[:, [-self.k]]
+            line, place = np.nonzero((scores >= last - doubt) & (scores > 0))
+            places = blocks[gaining[line]] * self.block_size + place
+            common = self.light.exactly(dense[gaining[line]], places)
+            scores = np.zeros_like(scores)
+            scores[line, place] = (known[line, place] + common).round(DECIMALS)
+            scores = np.hstack([best_scores[gaining], scores])
+            rows = np.hstack([best_rows[gaining], self.rows[blocks[gaining]]])
             top = np.lexsort((rows, -scores))[:, : self.k]
-            best_scores[active] = np.take_along_axis(scores, top, axis=1)
-            best_rows[active] = np.take_along_axis(rows, top, axis=1)
+            best_scores[gaining] = np.take_along_axis(scores, top, axis=1)
+            best_rows[gaining] = np.take_along_axis(rows, top, axis=1)
         return best_rows, best_scores
 
     def _score(self, queries: SparseRows, active: np.ndarray, blocks: np.ndarray) -> np.ndarray:

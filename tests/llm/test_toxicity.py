@@ -50,6 +50,31 @@ def test_light_terms_count_like_all_others():
     assert (found == expected).all() and scores == pytest.approx(cosines)
 
 
+def test_single_precision_weights_give_exact_scores():
+    random = np.random.default_rng(3)
+    rows = (0.15 + random.random((500, 40)) * 1e-7).astype(np.float32)
+    queries = unit_vectors(200, 2).astype(np.float32)
+    found, scores = BlockMaxIndex(sparse(rows), 2, 7, block_size=16).search(sparse(queries))
+    cosines = (queries.astype(float) @ rows.astype(float).T).round(DECIMALS)
+    nearest = np.argsort(-cosines, axis=1, kind="stable")[:, :7]
+    assert (scores == np.take_along_axis(cosines, nearest, axis=1)).all()
+    assert (found == np.where(scores > 0, nearest, -1)).all()
+
+
+def test_examples_are_weighed_and_searched_in_tasks_only(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("This work belongs in a task")
+
+    writer = Writer(9)
+    docs = documents(spark, [(n, writer.prose(50)) for n in range(40)])
+    fetched, to_arrow = [], type(docs).toArrow
+    monkeypatch.setattr(BlockMaxIndex, "search", refuse)
+    monkeypatch.setattr(type(docs), "toArrow", lambda rows: fetched.append(rows) or to_arrow(rows))
+    model = fit_toxicity(docs, frame(spark, [(n, n % 2) for n in range(40)], LABELS))
+    assert model.voters.doc_ids.tolist() == list(range(40))
+    assert {kind for rows in fetched for _, kind in rows.dtypes} <= {"int", "bigint", "double"}
+
+
 def test_most_blocks_are_never_scored(monkeypatch):
     index, visits = BlockMaxIndex(sparse(unit_vectors(2000, 1)), 40, 3, block_size=8), []
     score = index._score
