@@ -9,6 +9,7 @@ retrieval using block-max indexes", SIGIR 2011.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from functools import cached_property
 from hashlib import blake2b
 from itertools import pairwise
@@ -16,16 +17,26 @@ from typing import NamedTuple
 
 import numpy as np
 
-from milepost.llm.words import bounds_of, owners, ranges
+from milepost.llm.words import bounds_of, owners, ranges, sums
 
 # Scores are rounded to this many decimals, so that equal ones tie whatever the order of their sums.
 DECIMALS = 9
 
 QUERIES_AT_ONCE = 128
 
-# For a term in more than this share of the rows, a matrix product is faster than its postings.
+# Postings are copied in pieces of this length. What lies beyond a term's end is weighed by 0.
+PIECE = 32
+
+# Picking one line of a matrix for one query costs as much as this many lines in a matrix product.
+PICK_COST = 32
+
+# For a term in more than this share of a family, a matrix product is faster than its postings.
 DENSE_SHARE = 1 / 16
 
+# Families are told apart by the commonest terms of a sample. Centres nearer than this cosine join.
+MOST_FAMILIES, ROWS_PER_FAMILY, FAMILY_COSINE = 32, 256, 0.5
+FAMILY_SAMPLE, FAMILY_TERMS, FAMILY_PASSES = 1024, 1024, 8
+
 
 class SparseRows(NamedTuple):
     """Row i has the positive ``weights`` of ``terms`` from ``bounds[i]`` to ``bounds[i + 1]``."""
@@ -39,6 +50,16 @@ class SparseRows(NamedTuple):
         entries = slice(bounds[0], bounds[-1])
         return SparseRows(bounds - bounds[0], self.terms[entries], self.weights[entries])
 
+    def batches(self) -> Iterator[SparseRows]:
+        """``QUERIES_AT_ONCE`` rows at a time; without rows, one empty batch."""
+        for start in range(0, max(len(self.bounds) - 1, 1), QUERIES_AT_ONCE):
+            yield self.between(start, start + QUERIES_AT_ONCE)
+
+    def take(self, rows: np.ndarray) -> SparseRows:
+        lengths = self.bounds[rows + 1] - self.bounds[rows]
+        entries = ranges(self.bounds[rows], lengths)
+        return SparseRows(bounds_of(lengths), self.terms[entries], self.weights[entries])
+
     def only(self, is_kept: np.ndarray) -> SparseRows:
         """The same rows with just the marked entries, in double precision."""
         kept = np.flatnonzero(is_kept)
@@ -46,72 +67,167 @@ class SparseRows(NamedTuple):
         return SparseRows(bounds, self.terms[kept], self.weights[kept].astype(float))
 
 
+class Columns:
+    """Gives each of some terms a column of a dense matrix."""
+
+    def __init__(self, terms: np.ndarray) -> None:
+        self.count = count = len(terms)
+        self._by_term = np.full(terms.max(initial=0) + 2, count, np.min_scalar_type(count))
+        self._by_term[terms] = np.arange(count)
+
+    def of(self, terms: np.ndarray) -> np.ndarray:
+        """A term without a column gets ``count``."""
+        return self._by_term.take(terms, mode="clip")
+
+    def matrix(self, rows: SparseRows) -> np.ndarray:
+        bounds, terms, weights = rows.only(self.of(rows.terms) < self.count)
+        matrix = np.zeros((len(bounds) - 1, self.count))
+        matrix[owners(bounds), self.of(terms)] = weights
+        return matrix
+
+
+class Families:
+    """Sorts rows by the common terms that they use, as texts would be sorted by language.
+
+    The families are found by k-means on evenly spaced rows. Only the speed of a search depends on
+    them, never its result.
+    """
+
+    def __init__(self, rows: SparseRows, first: int) -> None:
+        count = len(rows.bounds) - 1
+        sample = rows.take(np.arange(0, count, count // FAMILY_SAMPLE + 1))
+        terms, sizes = np.unique(sample.terms[sample.terms >= first], return_counts=True)
+        self.columns = Columns(terms[np.argsort(-sizes, kind="stable")[:FAMILY_TERMS]])
+        points = self.columns.matrix(sample) > 0
+        wanted = min(MOST_FAMILIES, count // ROWS_PER_FAMILY + 1)
+        members = np.eye(wanted, len(points))
+        for _ in range(FAMILY_PASSES):
+            totals = members @ points
+            self.centres = totals / np.maximum(np.linalg.norm(totals, axis=1, keepdims=True), 1)
+            members = np.eye(wanted)[:, (points @ self.centres.T).argmax(axis=1)]
+        self.first_alike = (self.centres @ self.centres.T > FAMILY_COSINE).argmax(axis=1)
+
+    def of(self, rows: SparseRows) -> np.ndarray:
+        nearness = ((self.columns.matrix(part) > 0) @ self.centres.T for part in rows.batches())
+        return self.first_alike[np.concatenate([each.argmax(axis=1) for each in nearness])]
+
+
 class LightTerms:
-    """Plain postings of the terms from ``first`` on, for the rows in the given ``order``."""
-
-    def __init__(self, rows: SparseRows, first: int, order: np.ndarray, n_places: int) -> None:
-        def entries(row: int) -> SparseRows:
-            whole = rows.between(row, row + 1)
-            return whole.only(whole.terms >= first)
-
-        sizes = np.zeros(rows.terms.max(initial=0) + 1, np.int64)
-        for row in order:
-            sizes[entries(row).terms] += 1
-        self.n_places, self.bounds = n_places, bounds_of(sizes)
-        self.is_dense = sizes > DENSE_SHARE * n_places
-        self.dense_terms = np.flatnonzero(self.is_dense)
-        self.places = np.empty(self.bounds[-1], np.min_scalar_type(n_places))
-        self.weights = np.empty(self.bounds[-1], rows.weights.dtype)
+    """The terms from ``first`` on, for the rows in an ``order`` that keeps ``families`` together.
+
+    Each family has a matrix of the terms that are common in it. All other entries are postings.
+    """
+
+    def __init__(
+        self, rows: SparseRows, first: int, order: np.ndarray, families: np.ndarray, n_places: int
+    ) -> None:
+        def entries(places: slice) -> Iterator[tuple[int, SparseRows]]:
+            for start in range(places.start, places.stop, QUERIES_AT_ONCE):
+                whole = rows.take(order[start : min(start + QUERIES_AT_ONCE, places.stop)])
+                yield start, whole.only(whole.terms >= first)
+
+        edges = bounds_of(np.unique_counts(families).counts).tolist()
+        self.family_places = list(map(slice, edges, edges[1:]))
+        sizes, dense_in, n_dense = np.zeros(rows.terms.max(initial=0) + 1, np.int64), [], 0
+        for places in self.family_places:
+            own = np.zeros_like(sizes)
+            for _, part in entries(places):
+                np.add.at(own, part.terms, 1)
+            is_dense = own > DENSE_SHARE * (places.stop - places.start)
+            dense_in.append(is_dense)
+            n_dense += own[is_dense].sum()
+            np.add(sizes, own, out=sizes, where=~is_dense)
+        self.columns = Columns(np.flatnonzero(np.any(dense_in, axis=0)))
+        self.family_columns = [self.columns.of(np.flatnonzero(each)) for each in dense_in]
+
+        self.bounds = bounds_of(sizes)
+        self.places = np.zeros(self.bounds[-1] + PIECE, np.min_scalar_type(n_places))
+        self.weights = np.zeros(self.bounds[-1] + PIECE, rows.weights.dtype)
+        ends = np.zeros(len(order) + 1, np.int64)
+        columns = np.empty(n_dense, np.min_scalar_type(self.columns.count))
+        self.dense = SparseRows(ends, columns, np.empty(n_dense, rows.weights.dtype))
         free = self.bounds.copy()
-        for place, row in enumerate(order):
-            _, terms, weights = entries(row)
-            self.places[free[terms]], self.weights[free[terms]] = place, weights
-            free[terms] += 1
+        for places, is_dense in zip(self.family_places, dense_in):
+            for start, part in entries(places):
+                bounds, terms, weights = part.only(is_dense[part.terms])
+                ends[start : start + len(bounds)] = bounds = bounds + ends[start]
+                span = slice(bounds[0], bounds[-1])
+                columns[span], self.dense.weights[span] = self.columns.of(terms), weights
+                bounds, terms, weights = part.only(~is_dense[part.terms])
+                for place, span in enumerate(map(slice, bounds, bounds[1:]), start):
+                    slots = free[terms[span]]
+                    self.places[slots], self.weights[slots] = place, weights[span]
+                    free[terms[span]] = slots + 1
 
     @cached_property
-    def _matrix(self) -> np.ndarray:
-        matrix = np.zeros((self.n_places, len(self.dense_terms)), self.weights.dtype)
-        for line, span in zip(matrix.T, self._spans(self.dense_terms)):
-            line[self.places[span]] = self.weights[span]
-        return matrix
-
-    def _spans(self, terms: np.ndarray) -> list[slice]:
-        return list(map(slice, self.bounds[terms].tolist(), self.bounds[terms + 1].tolist()))
+    def _matrices(self) -> list[np.ndarray]:
+        matrices = []
+        for places, columns in zip(self.family_places, self.family_columns):
+            matrix = np.zeros((len(columns), places.stop - places.start), self.weights.dtype)
+            lines, start = Columns(columns.astype(np.intp)), 0
+            for bounds, terms, weights in self.dense.between(places.start, places.stop).batches():
+                matrix[lines.of(terms), start + owners(bounds)] = weights
+                start += len(bounds) - 1
+            matrices.append(matrix)
+        return matrices
 
     def products(self, queries: SparseRows, rare: np.ndarray, rough: np.ndarray) -> np.ndarray:
         """Work out what these terms add to the score of each query against each row.
 
-        ``rare`` is filled with the sums over postings, and ``rough`` with those over dense terms
-        in the weights' own precision. Returns the queries' dense weights, for ``exactly``.
+        ``rare`` is filled with the sums over postings, and ``rough`` with the whole sums in the
+        weights' own precision. Returns the queries' dense weights, for ``exactly``.
         """
-        queries = queries.only(queries.terms < len(self.is_dense))
-        is_dense = self.is_dense[queries.terms]
-        common, others = queries.only(is_dense), queries.only(~is_dense)
-        dense = np.zeros((len(queries.bounds) - 1, len(self.dense_terms)))
-        dense[owners(common.bounds), self.dense_terms.searchsorted(common.terms)] = common.weights
-        np.matmul(dense.astype(rough.dtype), self._matrix.T, out=rough)
-        sizes = self.bounds[others.terms + 1] - self.bounds[others.terms]
-        for total, (start, end) in zip(rare, pairwise(others.bounds.tolist())):
-            spans = self._spans(others.terms[start:end])
-            products = np.repeat(others.weights[start:end], sizes[start:end])
-            products *= _joined(self.weights, spans)
+        dense = self.columns.matrix(queries)
+        for places, columns, matrix in zip(self.family_places, self.family_columns, self._matrices):
+            own = dense.take(columns, axis=1).astype(rough.dtype)
+            _multiply(own, matrix, rough[:, places])
+        rough[:, len(self.dense.bounds) - 1 :] = 0
+        for total, whole, (places, products) in zip(rare, rough, self._postings(queries)):
             total.fill(0)
-            np.add.at(total, _joined(self.places, spans).astype(np.intp), products)
+            np.add.at(total, places, products)
+            whole += total.astype(whole.dtype)
         return dense
 
+    def _postings(self, queries: SparseRows) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, the places in its terms' postings, and what each adds to a score."""
+        bounds, terms, weights = queries.only(queries.terms < len(self.bounds) - 1)
+        sizes = self.bounds[terms + 1] - self.bounds[terms]
+        pieces = -(-sizes // PIECE)
+        starts = np.split(ranges(self.bounds[terms], pieces, PIECE), bounds_of(pieces)[bounds[1:]])
+        factors = np.column_stack([weights, np.zeros_like(weights)])
+        repeats = np.column_stack([sizes, pieces * PIECE - sizes])
+        places, values = _pieces(self.places), _pieces(self.weights)
+        for at, (start, end) in zip(starts, pairwise(bounds.tolist())):
+            products = np.repeat(factors[start:end], repeats[start:end].ravel())
+            products *= values[at].view(self.weights.dtype)
+            yield places[at].view(self.places.dtype), products
+
     @property
     def error(self) -> float:
         """The largest share by which rounding can put a rough sum off."""
-        return (len(self.dense_terms) + 2) * float(np.finfo(self.weights.dtype).eps)
+        longest = max(map(len, self.family_columns), default=0)
+        return (longest + 4) * float(np.finfo(self.weights.dtype).eps)
 
-    def exactly(self, dense: np.ndarray, places: np.ndarray) -> np.ndarray:
+    def exactly(self, dense: np.ndarray, queries: np.ndarray, places: np.ndarray) -> np.ndarray:
         """In double precision, the sums over dense terms for pairs of a query and a place."""
-        return np.einsum("ij,ij->i", dense, self._matrix[places])
+        bounds, columns, weights = self.dense.take(places)
+        return sums(bounds, dense[np.repeat(queries, np.diff(bounds)), columns] * weights)
+
 
+def _pieces(values: np.ndarray) -> np.ndarray:
+    """A view whose item i is the bytes of the ``PIECE`` values from i on."""
+    kind = f"V{PIECE * values.itemsize}"
+    return np.ndarray(len(values) - PIECE + 1, kind, values, strides=values.strides)
 
-def _joined(values: np.ndarray, spans: list[slice]) -> np.ndarray:
-    """Many short spans are joined faster as bytes than as arrays."""
-    return np.frombuffer(b"".join(map(memoryview(values).__getitem__, spans)), values.dtype)
+
+def _multiply(queries: np.ndarray, matrix: np.ndarray, out: np.ndarray) -> None:
+    """Queries of another family use few of its terms, so only those lines are read."""
+    if np.count_nonzero(queries) * PICK_COST > (len(queries) + PICK_COST) * len(matrix):
+        np.matmul(queries, matrix, out=out)
+        return
+    for query, total in zip(queries, out):
+        (used,) = query.nonzero()
+        total[:] = np.dot(query[used], matrix[used]) if len(used) else 0
 
 
 class BlockMaxIndex:
@@ -123,10 +239,12 @@ class BlockMaxIndex:
 
     def __init__(self, rows: SparseRows, n_terms: int, k: int, block_size: int = 64) -> None:
         self.k, self.block_size = k, block_size
-        order = _similar_together(rows, k)
+        self.families = Families(rows, n_terms)
+        families, order = self.families.of(rows), _similar_together(rows, k)
+        order = order[np.argsort(families[order], kind="stable")]
         self.n_blocks = max(1, -(-len(order) // block_size))
         self.rows = np.resize(order, (self.n_blocks, block_size))
-        self.light = LightTerms(rows, n_terms, order, self.rows.size)
+        self.light = LightTerms(rows, n_terms, order, families[order], self.rows.size)
 
         rows = rows.only(rows.terms < n_terms)
         lengths = np.diff(rows.bounds)[order]
@@ -142,12 +260,15 @@ class BlockMaxIndex:
 
     def search(self, queries: SparseRows) -> tuple[np.ndarray, np.ndarray]:
         """Each query's rows and scores, best first. Where too few share a term, -1 and 0 follow."""
-        starts = range(0, max(len(queries.bounds) - 1, 1), QUERIES_AT_ONCE)
+        families = self.families.of(queries)
+        order = np.argsort(families, kind="stable")
+        alike = np.split(order, np.flatnonzero(np.diff(families[order])) + 1)
         shape = (min(len(queries.bounds) - 1, QUERIES_AT_ONCE), self.rows.size)
         room = np.empty(shape), np.empty(shape, self.light.weights.dtype)
-        found = [self._search(queries.between(at, at + QUERIES_AT_ONCE), room) for at in starts]
-        rows, scores = zip(*found)
-        return np.vstack(rows), np.vstack(scores)
+        batches = (batch for own in alike for batch in queries.take(own).batches())
+        rows, scores = zip(*(self._search(batch, room) for batch in batches))
+        as_given = np.argsort(order)
+        return np.vstack(rows)[as_given], np.vstack(scores)[as_given]
 
     def _search(
         self, queries: SparseRows, room: tuple[np.ndarray, np.ndarray]
@@ -155,41 +276,38 @@ class BlockMaxIndex:
         light = [each[: len(queries.bounds) - 1] for each in room]
         dense = self.light.products(queries, *light)
         rare, rough = (each.reshape(-1, self.n_blocks, self.block_size) for each in light)
-        ceilings = np.empty(rare.shape[:2])
-        for ceiling, own_rare, own_rough in zip(ceilings, rare, rough):
-            (own_rare + own_rough).max(axis=1, out=ceiling)
-        ceilings *= 1 + self.light.error
+        ceilings = np.maximum.reduceat(light[1], np.arange(self.n_blocks) * self.block_size, axis=1)
+        ceilings = ceilings.astype(float) * (1 + self.light.error)
         doubt = 2 * (self.light.error * ceilings.max(initial=0) + 10**-DECIMALS)
         queries = queries.only(queries.terms < len(self.maxima))
         for ceiling, (start, end) in zip(ceilings, pairwise(queries.bounds.tolist())):
             ceiling += queries.weights[start:end] @ self.maxima[queries.terms[start:end]]
         best_rows = np.full((len(ceilings), self.k), -1)
         best_scores = np.zeros(best_rows.shape)
-        active = np.arange(len(ceilings))
-        for blocks in np.argsort(-ceilings, axis=1).T:
-            ceiling = ceilings[active, blocks[active]]
-            active = active[(ceiling > 0) & (ceiling + 10**-DECIMALS >= best_scores[active, -1])]
-            if not len(active):
+        in_order = np.argsort(-ceilings, axis=1)
+        # The best rows often lie in as many blocks, so that many are visited in one step.
+        for start in range(0, self.n_blocks, self.k):
+            blocks = in_order[:, start : start + self.k]
+            ceiling = np.take_along_axis(ceilings, blocks, axis=1)
+            may_gain = (ceiling > 0) & (ceiling + 10**-DECIMALS >= best_scores[:, -1:])
+            if not may_gain.any():
                 break
-            visited = active, blocks[active]
-            known = self._score(queries, *visited) + rare[visited]
-            scores = known + rough[visited]
+            active, block = visited = np.nonzero(may_gain)[0], blocks[may_gain]
+            heavy = self._score(queries, *visited)
+            seen = np.zeros((*blocks.shape, self.block_size))
+            seen[may_gain] = scores = heavy + rough[visited]
             # Only scores that may be among the best are worked out in full.
-            may_gain = scores.max(axis=1) >= best_scores[active, -1] - doubt
-            if not may_gain.any():
-                continue
-            gaining, known, scores = active[may_gain], known[may_gain], scores[may_gain]
-            last = np.sort(np.hstack([best_scores[gaining], scores]))[:, [-self.k]]
-            line, place = np.nonzero((scores >= last - doubt) & (scores > 0))
-            places = blocks[gaining[line]] * self.block_size + place
-            common = self.light.exactly(dense[gaining[line]], places)
-            scores = np.zeros_like(scores)
-            scores[line, place] = (known[line, place] + common).round(DECIMALS)
-            scores = np.hstack([best_scores[gaining], scores])
-            rows = np.hstack([best_rows[gaining], self.rows[blocks[gaining]]])
-            top = np.lexsort((rows, -scores))[:, : self.k]
-            best_scores[gaining] = np.take_along_axis(scores, top, axis=1)
-            best_rows[gaining] = np.take_along_axis(rows, top, axis=1)
+            last = np.sort(np.hstack([best_scores, seen.reshape(len(seen), -1)]))[:, [-self.k]]
+            line, place = np.nonzero((scores >= last[active] - doubt) & (scores > 0))
+            query, block = active[line], block[line]
+            known = heavy[line, place] + rare[query, block, place]
+            exact = known + self.light.exactly(dense, query, block * self.block_size + place)
+            query = np.append(np.repeat(np.arange(len(seen)), self.k), query)
+            rows = np.append(best_rows, self.rows[block, place])
+            scores = np.append(best_scores, exact.round(DECIMALS))
+            firsts = bounds_of(np.bincount(query))[:-1, None] + np.arange(self.k)
+            top = np.lexsort((rows, -scores, query))[firsts]
+            best_rows, best_scores = rows[top], scores[top]
         return best_rows, best_scores
 
     def _score(self, queries: SparseRows, active: np.ndarray, blocks: np.ndarray) -> np.ndarray:

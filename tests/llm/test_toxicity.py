@@ -61,6 +61,26 @@ def test_single_precision_weights_give_exact_scores():
     assert (found == np.where(scores > 0, nearest, -1)).all()
 
 
+def test_words_that_are_common_in_one_language_only_need_no_postings():
+    random = np.random.default_rng(5)
+
+    def texts(count: int) -> np.ndarray:
+        """Each of four languages has 200 words of its own, and all share 400 rare ones."""
+        is_own = random.integers(0, 4, (count, 1)) == np.arange(800) // 200
+        chances = np.hstack([is_own * 0.18, np.full((count, 400), 0.005)])
+        weights = random.random(chances.shape, np.float32) / 4
+        return weights * (random.random(chances.shape) < chances)
+
+    rows, queries = texts(5000), texts(700)
+    index = BlockMaxIndex(sparse(rows), 2, 7)
+    found, scores = index.search(sparse(queries))
+    cosines = (queries.astype(float) @ rows.astype(float).T).round(DECIMALS)
+    nearest = np.argsort(-cosines, axis=1, kind="stable")[:, :7]
+    assert (found == nearest).all()
+    assert (scores == np.take_along_axis(cosines, nearest, axis=1)).all()
+    assert len(index.light.places) < np.count_nonzero(rows) / 5
+
+
 def test_examples_are_weighed_and_searched_in_tasks_only(spark, monkeypatch):
     def refuse(*_):
         raise AssertionError("This work belongs in a task")
