@@ -21,6 +21,7 @@ from milepost.ml.layout import laid_out, task_count
 from milepost.ml.scoring import score_reports
 from milepost.ml.splits import fold_number, held_out_rows, training_rows
 from milepost.ml.training import Score, TrainingSet, best, fit_model
+from milepost.operators.metrics import overall_metrics
 from milepost.plans.features.vectors import vector_table
 from milepost.plans.training import dispatch, forest, promotion, stage
 from milepost.schema import ACCIDENT_SCHEMA, FEED_SCHEMA, REQUIRED
@@ -123,6 +124,20 @@ def test_every_forest_setting_is_scored_by_fits_of_its_own(spark, small_data):
     assert got[0].fold_f1 != got[1].fold_f1
 
 
+def test_no_scoring_job_carries_more_than_one_model(spark, monkeypatch):
+    scored = []
+
+    def count_and_score(predictions, *keys):
+        scored.append(predictions.count())
+        return overall_metrics(predictions, *keys)
+
+    monkeypatch.setattr("milepost.ml.training.overall_metrics", count_and_score)
+    rows = frame(spark, [accident(str(n), severity=1 + n % 2) for n in range(30)], ACCIDENT_SCHEMA)
+    with TrainingSet(examples(rows.select(*REQUIRED))) as training:
+        training.cross_validate(replace(FOREST, grid={"trees": (1, 2), "depth": (2,)}))
+    assert len(scored) == 6 and sum(scored) == 60
+
+
 def test_folds_without_rows_are_reported_and_not_scored(spark, caplog):
     with TrainingSet(examples(frame(spark, [accident("a")], ACCIDENT_SCHEMA))) as training:
         scores = training.cross_validate(FOREST)
