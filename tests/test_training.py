@@ -14,7 +14,7 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 
-from milepost.ml.families import FOREST, LOGISTIC, random_forest
+from milepost.ml.families import FOREST, LOGISTIC, logistic_regression, random_forest
 from milepost.ml.features import fit_features, learning_steps, row_steps
 from milepost.ml.frame import FeatureColumns, examples
 from milepost.ml.layout import laid_out, task_count
@@ -138,6 +138,19 @@ def test_no_scoring_job_carries_more_than_one_model(spark, monkeypatch):
     assert len(scored) == 6 and sum(scored) == 60
 
 
+def test_a_regression_gets_dense_rows_and_learns_the_same_from_them(spark, small_data):
+    rows = examples(read_dataset(spark, small_data, "accidents"))
+    with TrainingSet(rows) as training:
+        plain = checkpoint(training.features.transform(rows).select("features", "label"))
+        for l1 in (0.0, 0.5):
+            got = training.fit(logistic_regression(0.05, l1)).stages[-1]
+            expected = logistic_regression(0.05, l1).fit(plain)
+            assert got.summary.predictions.first().features.numNonzeros() == 41
+            for name in ("coefficientMatrix", "interceptVector"):
+                difference = getattr(got, name).toArray() - getattr(expected, name).toArray()
+                assert abs(difference).max() < 1e-6
+
+
 def test_folds_without_rows_are_reported_and_not_scored(spark, caplog):
     with TrainingSet(examples(frame(spark, [accident("a")], ACCIDENT_SCHEMA))) as training:
         scores = training.cross_validate(FOREST)
