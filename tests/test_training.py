@@ -151,6 +151,25 @@ def test_a_regression_gets_dense_rows_and_learns_the_same_from_them(spark, small
                 assert abs(difference).max() < 1e-6
 
 
+def test_a_single_fit_has_the_cache_to_itself(spark, monkeypatch):
+    rows = examples(frame(spark, [accident("a"), accident("b", severity=1)], ACCIDENT_SCHEMA))
+    learner, cached, in_memory = random_forest(trees=2), [], []
+    persist, fit = type(rows).persist, learner.fit
+
+    def note_and_persist(own, level):
+        cached.append(own)
+        return persist(own, level)
+
+    def look_and_fit(vectors):
+        in_memory.extend(own.storageLevel.useMemory for own in cached)
+        return fit(vectors)
+
+    monkeypatch.setattr(type(rows), "persist", note_and_persist)
+    monkeypatch.setattr(learner, "fit", look_and_fit)
+    assert fit_model(rows, learner).stages[-1].getNumTrees == 2
+    assert in_memory == [False]
+
+
 def test_folds_without_rows_are_reported_and_not_scored(spark, caplog):
     with TrainingSet(examples(frame(spark, [accident("a")], ACCIDENT_SCHEMA))) as training:
         scores = training.cross_validate(FOREST)
