@@ -39,8 +39,9 @@ class RefreshDashboard(StreamJob):
         self.publish()
 
     def publish(self) -> None:
-        stored = self.warehouse.read()
-        map_together(self.spark, lambda each: each.publish(stored, self.workspace), LIVE_ANALYSES)
+        stored, workspace = self.warehouse.read(), self.workspace
+        with self.warehouse.even_scans():
+            map_together(self.spark, lambda each: each.publish(stored, workspace), LIVE_ANALYSES)
 
     def result(self) -> DataFrame:
         tables = {each.name: self.workspace.table(f"{each.name}_out") for each in ANALYSES}

@@ -61,6 +61,23 @@ def test_a_load_replaces_only_its_own_states(spark, warehouse):
     assert before and files_of(warehouse, "07") == before
 
 
+def test_a_rewrite_spreads_large_states_over_tasks(spark, warehouse):
+    cores = spark.sparkContext.defaultParallelism
+    large = [accident(f"{n}", state=f"L{n % 4}") for n in range(400)]
+    small = [accident(f"s{n}", state=f"S{n}") for n in range(4 * cores)]
+    noise = "array_join(transform(sequence(1, 200), n -> sha2(concat(id, '-', n), 256)), '')"
+    description = F.when(F.col("state").startswith("L"), F.expr(noise))
+    rows = frame(spark, large + small, ACCIDENT_SCHEMA)
+    warehouse.load(rows.withColumn("description", description))
+    before = contents(warehouse)
+    warehouse.rewrite(sorted({state for _, state in before}), warehouse.read())
+    assert contents(warehouse) == before
+    journal = spark.read.parquet(f"{warehouse.table.location}_journal/rows")
+    tasks = journal.where("state LIKE 'L%'").groupBy("_metadata.file_name").count().collect()
+    assert max(task["count"] for task in tasks) <= 200
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
 def test_scans_prune_states_and_are_never_one_task_per_bucket(warehouse):
     one_state = plan_of(warehouse.read(F.col("state") == "AA").select("id"))
     assert re.search(r"PartitionFilters: \[[^]]*= AA", one_state)
