@@ -22,7 +22,8 @@ from milepost.llm.words import bounds_of, owners, ranges, sums
 # Scores are rounded to this many decimals, so that equal ones tie whatever the order of their sums.
 DECIMALS = 9
 
-QUERIES_AT_ONCE = 128
+# Matrix products gain from many queries. Ranking takes more memory for each, and gains little.
+QUERIES_AT_ONCE, RANKED_AT_ONCE = 128, 32
 
 # Postings are copied in pieces of this length. What lies beyond a term's end is weighed by 0.
 PIECE = 32
@@ -171,22 +172,25 @@ class LightTerms:
             matrices.append(matrix)
         return matrices
 
-    def products(self, queries: SparseRows, rare: np.ndarray, rough: np.ndarray) -> np.ndarray:
-        """Work out what these terms add to the score of each query against each row.
+    def dense_products(self, queries: SparseRows, rough: np.ndarray) -> np.ndarray:
+        """Work out what the matrices add to the score of each query against each row.
 
-        ``rare`` is filled with the sums over postings, and ``rough`` with the whole sums in the
-        weights' own precision. Returns the queries' dense weights, for ``exactly``.
+        ``rough`` is filled with these sums in the weights' own precision. Returns the queries'
+        dense weights, for ``exactly``.
         """
         dense = self.columns.matrix(queries)
         for places, columns, matrix in zip(self.family_places, self.family_columns, self._matrices):
             own = dense.take(columns, axis=1).astype(rough.dtype)
             _multiply(own, matrix, rough[:, places])
         rough[:, len(self.dense.bounds) - 1 :] = 0
+        return dense
+
+    def add_postings(self, queries: SparseRows, rare: np.ndarray, rough: np.ndarray) -> None:
+        """Fill ``rare`` with the sums over postings, and add them to ``rough``."""
         for total, whole, (places, products) in zip(rare, rough, self._postings(queries)):
             total.fill(0)
             np.add.at(total, places, products)
             whole += total.astype(whole.dtype)
-        return dense
 
     def _postings(self, queries: SparseRows) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each query, the places in its terms' postings, and what each adds to a score."""
@@ -263,18 +267,24 @@ class BlockMaxIndex:
         families = self.families.of(queries)
         order = np.argsort(families, kind="stable")
         alike = np.split(order, np.flatnonzero(np.diff(families[order])) + 1)
-        shape = (min(len(queries.bounds) - 1, QUERIES_AT_ONCE), self.rows.size)
-        room = np.empty(shape), np.empty(shape, self.light.weights.dtype)
-        batches = (batch for own in alike for batch in queries.take(own).batches())
-        rows, scores = zip(*(self._search(batch, room) for batch in batches))
+        rare = np.empty((min(len(order), RANKED_AT_ONCE), self.rows.size))
+        room = np.empty((QUERIES_AT_ONCE, self.rows.size), self.light.weights.dtype)
+        found = []
+        for batch in (batch for own in alike for batch in queries.take(own).batches()):
+            rough = room[: len(batch.bounds) - 1]
+            dense = self.light.dense_products(batch, rough)
+            for start in range(0, max(len(rough), 1), RANKED_AT_ONCE):
+                end = min(start + RANKED_AT_ONCE, len(rough))
+                light = rare[: end - start], rough[start:end]
+                found.append(self._search(batch.between(start, end), dense[start:end], light))
+        rows, scores = zip(*found)
         as_given = np.argsort(order)
         return np.vstack(rows)[as_given], np.vstack(scores)[as_given]
 
     def _search(
-        self, queries: SparseRows, room: tuple[np.ndarray, np.ndarray]
+        self, queries: SparseRows, dense: np.ndarray, light: tuple[np.ndarray, np.ndarray]
     ) -> tuple[np.ndarray, np.ndarray]:
-        light = [each[: len(queries.bounds) - 1] for each in room]
-        dense = self.light.products(queries, *light)
+        self.light.add_postings(queries, *light)
         rare, rough = (each.reshape(-1, self.n_blocks, self.block_size) for each in light)
         ceilings = np.maximum.reduceat(light[1], np.arange(self.n_blocks) * self.block_size, axis=1)
         ceilings = ceilings.astype(float) * (1 + self.light.error)

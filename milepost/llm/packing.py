@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from milepost.llm.hilbert import hilbert_index
 from milepost.llm.histogram_sort import histogram_sort, sortable
 from milepost.llm.runtime import binary_array, binary_values, from_text, struct_array, sum_batches
-from milepost.llm.tokens import shared_encoder
+from milepost.llm.tokens import Encoder, SharedTokenizer
 from milepost.llm.words import Words, owners
 from milepost.scratch import materialize
 
@@ -44,10 +44,11 @@ def pack_documents(
     if capacity < 1 or not 1 <= dimensions <= CURVE_BITS:
         raise ValueError(f"capacity must be positive, and dimensions from 1 to {CURVE_BITS}")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    id_bytes = shared_encoder(definition).dtype.itemsize
+    id_bytes = Encoder(definition).dtype.itemsize
     if not 0 <= end_id < 256**id_bytes:
         raise ValueError(f"end_id must fit in {id_bytes} bytes, like the vocabulary's ids")
-    encode = partial(_encode, docs.sparkSession.sparkContext.broadcast(definition), end_id)
+    tokenizer = docs.sparkSession.sparkContext.broadcast(SharedTokenizer(definition))
+    encode = partial(_encode, tokenizer, end_id)
     encoded = from_text(docs, encode, "doc_tokens long, vector binary, ids binary", 2**21)
     tie_break = F.concat(sortable(F.col("doc_id")), sortable(F.xxhash64("text")))
     rows = docs.select("doc_id", tie_break.alias("tie_break"), encoded.alias("encoded"))
@@ -84,10 +85,10 @@ def ids_checksum(ids: Column, length: Column) -> Column:
     return checksum(ids, length)
 
 
-def _encode(definition: Broadcast[str], end_id: int, texts: pa.Array) -> pa.StructArray:
+def _encode(tokenizer: Broadcast[SharedTokenizer], end_id: int, texts: pa.Array) -> pa.StructArray:
     words = Words.between_spaces(texts)
     hashes = words.hashes()
-    bounds, ids = shared_encoder(definition.value).encode(texts, words, hashes)
+    bounds, ids = tokenizer.value.encoder.encode(texts, words, hashes)
     row_numbers = np.arange(len(bounds))
     return struct_array(
         doc_tokens=np.diff(bounds) + 1,

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -111,7 +112,12 @@ class Encoder:
         return "".join(piece for piece, _ in splitter.pre_tokenize_str(normal))
 
 
-@lru_cache(maxsize=1)
-def shared_encoder(definition: str) -> Encoder:
-    """The process's encoder, whose memory of words outlasts a task."""
-    return Encoder(definition)
+@dataclass(frozen=True)
+class SharedTokenizer:
+    """A value to broadcast. A worker keeps its encoder until it gets a task that needs none."""
+
+    definition: str
+
+    @cached_property
+    def encoder(self) -> Encoder:
+        return Encoder(self.definition)

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import mmap
 from collections.abc import Iterator
+from concurrent.futures import ProcessPoolExecutor
+from multiprocessing import get_context
+from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
@@ -15,6 +20,7 @@ from milepost.llm.runtime import (
     from_text,
     map_batches,
     prepare_workers,
+    release_memory,
 )
 
 TEXTS, TEXT_BYTES = 200, 2**16
@@ -58,3 +64,20 @@ def test_a_limit_that_the_session_has_is_kept(spark):
     spark.conf.set(BATCH_BYTES_SETTING, "32MB")
     prepare_workers(spark)
     assert spark.conf.get(BATCH_BYTES_SETTING) == "32MB"
+
+
+def megabytes_kept() -> float:
+    """What stays resident of 200 MB of small arrays, when one in fifty is still in use."""
+
+    def resident() -> int:
+        return int(Path("/proc/self/statm").read_text().split()[1]) * mmap.PAGESIZE
+
+    before = resident()
+    in_use = [np.ones(2**13) for _ in range(3200)][49::50]
+    release_memory()
+    return (resident() - before - sum(each.nbytes for each in in_use)) / 2**20
+
+
+def test_freed_arrays_go_back_to_the_system():
+    with ProcessPoolExecutor(1, get_context("spawn")) as worker:
+        assert worker.submit(megabytes_kept).result() < 40

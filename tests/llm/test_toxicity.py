@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from statistics import fmean
 
 import numpy as np
@@ -81,6 +82,17 @@ def test_words_that_are_common_in_one_language_only_need_no_postings():
     assert len(index.light.places) < np.count_nonzero(rows) / 5
 
 
+def test_a_search_holds_exact_sums_for_few_queries_at_a_time():
+    random = np.random.default_rng(6)
+    rows, queries = (random.random((count, 6), np.float32) for count in (30_000, 128))
+    index = BlockMaxIndex(sparse(rows), 2, 7)
+    tracemalloc.start()
+    index.search(sparse(queries))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 8 * len(rows) * len(queries)
+
+
 def test_examples_are_weighed_and_searched_in_tasks_only(spark, monkeypatch):
     def refuse(*_):
         raise AssertionError("This work belongs in a task")
