@@ -12,7 +12,7 @@ from collections import Counter
 from collections.abc import Iterator
 from functools import cached_property
 from hashlib import blake2b
-from itertools import pairwise
+from itertools import pairwise, product
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +31,9 @@ PIECE = 32
 # Picking one line of a matrix for one query costs as much as this many lines in a matrix product.
 PICK_COST = 32
 
+# Up to this many cells, a matrix is multiplied in less time than it takes to pick any line.
+SMALL_MATRIX = 2**17
+
 # For a term in more than this share of a family, a matrix product is faster than its postings.
 DENSE_SHARE = 1 / 16
 
@@ -67,6 +70,11 @@ class SparseRows(NamedTuple):
         bounds = np.searchsorted(kept, self.bounds)
         return SparseRows(bounds, self.terms[kept], self.weights[kept].astype(float))
 
+    def lengths(self, first: int, end: float = np.inf) -> np.ndarray:
+        """Each row's Euclidean length within the terms from ``first`` up to ``end``."""
+        parts = (part.only((part.terms >= first) & (part.terms < end)) for part in self.batches())
+        return np.sqrt(np.concatenate([sums(part.bounds, part.weights**2) for part in parts]))
+
 
 class Columns:
     """Gives each of some terms a column of a dense matrix."""
@@ -189,7 +197,7 @@ class LightTerms:
         """Fill ``rare`` with the sums over postings, and add them to ``rough``."""
         for total, whole, (places, products) in zip(rare, rough, self._postings(queries)):
             total.fill(0)
-            np.add.at(total, places, products)
+            np.add.at(total, places.astype(np.intp), products)
             whole += total.astype(whole.dtype)
 
     def _postings(self, queries: SparseRows) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -226,7 +234,8 @@ def _pieces(values: np.ndarray) -> np.ndarray:
 
 def _multiply(queries: np.ndarray, matrix: np.ndarray, out: np.ndarray) -> None:
     """Queries of another family use few of its terms, so only those lines are read."""
-    if np.count_nonzero(queries) * PICK_COST > (len(queries) + PICK_COST) * len(matrix):
+    picking = np.count_nonzero(queries) * PICK_COST
+    if matrix.size <= SMALL_MATRIX or picking > (len(queries) + PICK_COST) * len(matrix):
         np.matmul(queries, matrix, out=out)
         return
     for query, total in zip(queries, out):
@@ -239,16 +248,27 @@ class BlockMaxIndex:
 
     The first ``n_terms`` terms have block maxima. Any others are taken to be many and light, so
     that their maxima would add up to no useful bound; their sums bound the blocks instead.
+    Given ascending ``members``, only the rows with these numbers are indexed.
     """
 
-    def __init__(self, rows: SparseRows, n_terms: int, k: int, block_size: int = 64) -> None:
+    def __init__(
+        self,
+        rows: SparseRows,
+        n_terms: int,
+        k: int,
+        block_size: int = 64,
+        members: np.ndarray | None = None,
+    ) -> None:
         self.k, self.block_size = k, block_size
         self.families = Families(rows, n_terms)
-        families, order = self.families.of(rows), _similar_together(rows, k)
-        order = order[np.argsort(families[order], kind="stable")]
+        members = np.arange(len(rows.bounds) - 1) if members is None else members
+        order = _similar_together(rows, members, k)
+        parts = np.array_split(order, len(order) // QUERIES_AT_ONCE + 1)
+        families = np.concatenate([self.families.of(rows.take(part)) for part in parts])
+        order = order[np.argsort(families, kind="stable")]
         self.n_blocks = max(1, -(-len(order) // block_size))
         self.rows = np.resize(order, (self.n_blocks, block_size))
-        self.light = LightTerms(rows, n_terms, order, families[order], self.rows.size)
+        self.light = LightTerms(rows, n_terms, order, np.sort(families), self.rows.size)
 
         rows = rows.only(rows.terms < n_terms)
         lengths = np.diff(rows.bounds)[order]
@@ -307,7 +327,8 @@ class BlockMaxIndex:
             seen = np.zeros((*blocks.shape, self.block_size))
             seen[may_gain] = scores = heavy + rough[visited]
             # Only scores that may be among the best are worked out in full.
-            last = np.sort(np.hstack([best_scores, seen.reshape(len(seen), -1)]))[:, [-self.k]]
+            rivals = np.hstack([best_scores, seen.reshape(len(seen), -1)])
+            last = np.partition(rivals, -self.k)[:, [-self.k]]
             line, place = np.nonzero((scores >= last[active] - doubt) & (scores > 0))
             query, block = active[line], block[line]
             known = heavy[line, place] + rare[query, block, place]
@@ -333,13 +354,52 @@ class BlockMaxIndex:
         return totals.reshape(-1, self.block_size)
 
 
-def _similar_together(rows: SparseRows, k: int) -> np.ndarray:
-    """The rows in order of their heaviest terms, which keeps the blocks' bounds tight.
+class TieredIndex:
+    """Finds what a ``BlockMaxIndex`` finds, but sums light terms only for rows that can matter.
+
+    Vectors in which term 0 weighs at least ``border`` form one tier, and the others a second. A
+    query searches its own tier, and then the other only if that could change its result. The light
+    terms add at most the product of their lengths to a score.
+    """
+
+    def __init__(self, rows: SparseRows, n_terms: int, k: int, border: float) -> None:
+        self.n_terms, self.k, self.border = n_terms, k, border
+        tiers, light = self._tiers_of(rows), rows.lengths(n_terms)
+        members = [np.flatnonzero(tiers == number) for number in range(2)]
+        self.tiers = [BlockMaxIndex(rows, n_terms, k, members=own) for own in members]
+        self.maxima = [tier.maxima.max(axis=1) for tier in self.tiers]
+        self.longest = [light[own].max(initial=0) for own in members]
+
+    def search(self, queries: SparseRows) -> tuple[np.ndarray, np.ndarray]:
+        """Each query's rows and scores, best first. Where too few share a term, -1 and 0 follow."""
+        tiers, light = self._tiers_of(queries), queries.lengths(self.n_terms)
+        bounds, terms, weights = queries.only(queries.terms < self.n_terms)
+        best_rows = np.full((len(tiers), self.k), -1)
+        best_scores = np.zeros(best_rows.shape)
+        for is_own, number in product((True, False), range(2)):
+            heavy = sums(bounds, weights * self.maxima[number][terms])
+            may_gain = heavy + light * self.longest[number] + 10**-DECIMALS >= best_scores[:, -1]
+            active = np.flatnonzero(may_gain & ((tiers == number) == is_own))
+            if len(active):
+                found = self.tiers[number].search(queries.take(active))
+                rows, scores = map(np.hstack, zip((best_rows[active], best_scores[active]), found))
+                top = np.lexsort((rows, -scores))[:, : self.k]
+                best_rows[active] = np.take_along_axis(rows, top, axis=1)
+                best_scores[active] = np.take_along_axis(scores, top, axis=1)
+        return best_rows, best_scores
+
+    def _tiers_of(self, vectors: SparseRows) -> np.ndarray:
+        return (vectors.lengths(0, 1) < self.border).astype(int)
+
+
+def _similar_together(rows: SparseRows, members: np.ndarray, k: int) -> np.ndarray:
+    """The members in order of their heaviest terms, which keeps the blocks' bounds tight.
 
     Of equal rows only the first ``k`` can ever be in a result, so the others are left out.
     """
     keys, seen = {}, Counter()
-    for row, (start, end) in enumerate(pairwise(rows.bounds.tolist())):
+    for row in members.tolist():
+        start, end = rows.bounds[row : row + 2]
         terms, weights = rows.terms[start:end], rows.weights[start:end]
         content = blake2b(terms.tobytes() + weights.tobytes(), digest_size=16).digest()
         seen[content] += 1

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.llm.block_max import BlockMaxIndex, SparseRows
+from milepost.llm.block_max import SparseRows, TieredIndex
 from milepost.llm.labels import usable_labels
 from milepost.llm.logistic import log_loss, minimise, sigmoid
 from milepost.llm.runtime import (
@@ -51,6 +51,9 @@ PREFIX_CHARS = range(4, 9)
 # The share of the other words' squared weight that lies in their own dimensions.
 OWN_SHARE = 0.25
 
+# Texts without markers are nearer to each other than to any in which OTHER_WORDS weighs less.
+PLAIN_WEIGHT = (1 - OWN_SHARE) ** 1.5
+
 # A marker is this many times as common in toxic as in clean examples, by a G-test at p < 0.001.
 MIN_LIFT, MIN_G = 4, 10.83
 
@@ -113,7 +116,7 @@ class Vocabulary:
 class Voters:
     """Indexed examples, in order of their ids."""
 
-    index: BlockMaxIndex
+    index: TieredIndex
     doc_ids: np.ndarray
     labels: np.ndarray
 
@@ -131,7 +134,7 @@ class Voters:
         terms, weights = np.frombuffer(terms, np.int32), np.frombuffer(weights, np.float32)
         vectors = SparseRows(np.array(ends) // terms.itemsize, terms, weights)
         release_memory()
-        index = BlockMaxIndex(vectors, first_word, neighbours)
+        index = TieredIndex(vectors, first_word, neighbours, PLAIN_WEIGHT)
         return cls(index, np.array(doc_ids, np.int64), np.array(labels, np.int32))
 
     def vote(self, vectors: SparseRows) -> tuple[np.ndarray, pa.ListArray]:
@@ -342,7 +345,7 @@ def _inverse_frequencies(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
 
     def of_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
-            for texts in text_slices(batch["text"]):
+            for texts in text_slices(batch["text"], SCORING_BYTES):
                 terms = vocabulary.count(texts).field("terms").flatten().to_numpy()
                 yield np.append(np.bincount(terms, minlength=n_terms), len(texts))
 

@@ -6,9 +6,10 @@ import tracemalloc
 from statistics import fmean
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from milepost.llm.block_max import DECIMALS, BlockMaxIndex, SparseRows
+from milepost.llm.block_max import DECIMALS, BlockMaxIndex, LightTerms, SparseRows, TieredIndex
 from milepost.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from milepost.llm.words import bounds_of
 from tests.llm.corpus import ODD_DOCUMENTS, Writer, documents
@@ -44,6 +45,33 @@ def test_search_equals_brute_force(count, k):
     assert (found == np.where(scores > 0, nearest, -1)).all()
 
 
+@pytest.mark.parametrize("border", [0, 0.3, 0.6, 2])
+@pytest.mark.parametrize(("count", "n_terms"), [(700, 1), (700, 4), (700, 40), (9, 4)])
+def test_a_search_in_tiers_equals_brute_force(count, n_terms, border):
+    rows, queries = unit_vectors(count, 1), unit_vectors(200, 2)
+    found, scores = TieredIndex(sparse(rows), n_terms, 7, border).search(sparse(queries))
+    cosines = (queries @ rows.T).round(DECIMALS)
+    nearest = np.argsort(-cosines, axis=1, kind="stable")[:, :7]
+    assert (scores == np.take_along_axis(cosines, nearest, axis=1)).all()
+    assert (found == np.where(scores > 0, nearest, -1)).all()
+
+
+def test_words_are_not_summed_for_examples_that_the_markers_rule_out(spark, monkeypatch):
+    writer, compared, add_postings = Writer(4), [], LightTerms.add_postings
+
+    def count_and_add(light, queries, rare, rough):
+        compared.append(rough.size)
+        add_postings(light, queries, rare, rough)
+
+    texts = [writer.prose(50) + f" {' '.join(INSULTS)}" * 3 * (n % 2) for n in range(296)]
+    labels = frame(spark, [{"doc_id": n, "toxic": n % 2} for n in range(256)], LABELS)
+    model = fit_toxicity(documents(spark, list(enumerate(texts))), labels)
+    monkeypatch.setattr(LightTerms, "add_postings", count_and_add)
+    scores = model.assess(pa.array(texts[256:])).field("score").to_numpy()
+    assert (scores >= 0.5).tolist() == [False, True] * 20
+    assert sum(compared) == 40 * 128
+
+
 def test_light_terms_count_like_all_others():
     rows, queries = sparse(unit_vectors(700, 1)), sparse(unit_vectors(200, 2))
     found, scores = BlockMaxIndex(rows, 2, 7, block_size=16).search(queries)
