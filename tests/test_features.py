@@ -110,6 +110,22 @@ def test_the_random_split_ignores_layout_and_labels(spark, small_data, dropped):
     assert sides(shuffled) == sides(accidents) != sides(accidents, seed=18)
 
 
+def test_learning_the_scales_looks_categories_up_once(spark, monkeypatch):
+    accidents = [accident(str(n), source=source) for n, source in enumerate("aaabbc")]
+    rows = frame(spark, accidents, ACCIDENT_SCHEMA).repartition(2)
+    plans, first = [], type(rows).first
+
+    def note_and_fetch(summary):
+        plans.append(summary._jdf.queryExecution().optimizedPlan().toJSON())
+        return first(summary)
+
+    monkeypatch.setattr(type(rows), "first", note_and_fetch)
+    scaled = fit_features(rows).transform(rows).orderBy("id").collect()
+    assert sum("Crc32" in plan for plan in plans) == 1
+    indices, place = np.array([0, 0, 0, 1, 1, 2]), CATEGORIES.index("source")
+    assert [row.features[place] for row in scaled] == pytest.approx(indices / indices.std(ddof=1))
+
+
 def test_exported_splits_are_scaled_by_the_training_rows(spark, workspace, odd_data):
     vectors.export_feature_splits(spark, odd_data, workspace)
     got = vectors.export_feature_splits(spark, odd_data, workspace).collect()
